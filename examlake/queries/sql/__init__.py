@@ -8,6 +8,11 @@ import re
 from importlib.resources import files
 
 
+def is_stated(name: str) -> bool:
+    """Whether there is SQL of this name."""
+    return files(__name__).joinpath(f"{name}.sql").is_file()
+
+
 def statement(name: str) -> str:
     """The named SELECT, preceded by those it builds on."""
     parts: dict[str, str] = {}
