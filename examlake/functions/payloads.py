@@ -1,15 +1,20 @@
 """Strict decoding of base64 and JSON, where Spark's own decoders forgive too much."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, VariantType
+from pyspark.sql.types import ArrayType
 
 from examlake.functions.text import matches
-from examlake.schemas import TEXT, struct_of
+from examlake.schemas import FLAG, TEXT, struct_of
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
 
 
 def decode_base64(text: Column) -> Column:
@@ -18,24 +23,28 @@ def decode_base64(text: Column) -> Column:
     return F.when(well_formed, F.unbase64(text))
 
 
-def parse_json_object(text: Column, fields: Iterable[str]) -> Column:
-    """The named top-level fields as variants; null unless the text is exactly one JSON object.
+def json_strings(text: Column, fields: Collection[str]) -> Column:
+    """A struct of the named top-level fields; null unless the text is exactly one JSON object.
 
-    ``from_json`` stops at the end of the first value and ignores what follows. The text is
-    therefore parsed as the first item of an array that ends with a seal, the text's own digest.
-    The seal comes second only if the text was one complete value. Of repeated names the last
-    counts.
+    A field that is missing or no string is null, and of repeated names the last counts.
+
+    ``from_json`` reads any value as a string and ignores whatever follows the object. So every
+    string in the text, names included, first gets the prefix ``s``, which tells strings from
+    other values. The text then goes into an array ahead of an ``end`` mark, which it can no
+    longer imitate, and which comes second only if the text was one complete value.
     """
-    seal = F.md5(text)
-    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
-    item = struct_of(**dict.fromkeys(fields, VariantType()), _seal=TEXT)
-    items = F.from_json(sealed, ArrayType(item), _STANDARD_JSON)
-    whole = F.filter(
-        F.array(items), lambda found: (F.size(found) == 2) & (F.get(found, 1)["_seal"] == seal)
-    )
-    return F.get(F.get(whole, 0), 0)
-
-
-def json_string(value: Column) -> Column:
-    """The text of a variant that is a JSON string; null for numbers, objects and the like."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    marked = F.regexp_replace(text, _JSON_STRING, '"s$1"')
+    enclosed = F.concat(F.lit('{"items":['), marked, F.lit(',{"end":true}]}'))
+    item = struct_of(**{f"s{name}": TEXT for name in fields}, end=FLAG)
+    parsed = F.from_json(enclosed, struct_of(items=ArrayType(item), corrupt=TEXT), _STANDARD_JSON)
+
+    def unmarked(document: Column) -> Column:
+        first, second = (F.get(document["items"], index) for index in (0, 1))
+        is_whole = document["corrupt"].isNull() & first.isNotNull() & second["end"]
+        return F.when(is_whole, F.struct(*(_string(first[f"s{key}"]).alias(key) for key in fields)))
+
+    return F.transform(F.array(parsed), unmarked)[0]
+
+
+def _string(marked: Column) -> Column:
+    return F.when(marked.startswith("s"), F.substr(marked, F.lit(2)))

@@ -8,7 +8,8 @@ from pyspark.sql.types import StructType
 from examlake import schemas
 from examlake.operators.quality import HOT, REJECTED
 from examlake.records import RecordKind
-from examlake.schemas import DELIVERY_KEY, HOSPITAL, LONG, TEXT, TEXT_LIST, struct_of
+from examlake.schemas import DELIVERY_KEY, HOSPITAL, INT, LONG, TEXT, TEXT_LIST, struct_of
+from examlake.sources import folders
 from examlake.sources.tables import Table
 from examlake.sources.uploads import read_uploads
 
@@ -27,6 +28,7 @@ class Lake:
 
     def read_landing(self, bucket: str | None = None) -> DataFrame:
         """The uploads that wait there now; ``bucket`` is the name by which events know it."""
+        folders.make(self.spark, self.landing)
         return read_uploads(self.spark, self.landing, bucket)
 
     @property
@@ -66,6 +68,11 @@ class Lake:
         schema = struct_of(*schemas.SERVICE, route=TEXT, hospital=TEXT)
         return self.table("service/exames_por_paciente", schema, "route", "hospital")
 
+    @property
+    def service_year(self) -> Table:
+        """One row: the year in which all ages of the service tables are reckoned."""
+        return self.table("service/year", struct_of(year=INT))
+
     @property
     def journal(self) -> Table:
         """The ledger entries of runs whose zones are written, ahead of moving their archives."""

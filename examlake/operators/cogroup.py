@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from examlake.operators.ranking import spread_positions, weight_before
+from examlake.operators.ranking import spread_row_numbers, weight_before
 from examlake.operators.skew import HEAVY_ROWS, split_heavy
 
 
@@ -38,7 +38,7 @@ def cogroup(
     position = weight_before(F.lit(1), side_key, names)
     numbered = [ordinary.repartition(*keys).withColumn("position", position)]
     if heavy is not None:
-        numbered.append(spread_positions(heavy, side_key, names, F.lit(1)))
+        numbered.append(spread_row_numbers(heavy, side_key, names))
 
     page_no = F.floor(F.col("position") / page_rows).cast("int").alias("page_no")
     lists = [F.sort_array(F.collect_list(name)).alias(name) for name in names]

@@ -4,14 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, NumericType, StringType, TimestampType
+from pyspark.sql.types import DataType, StringType
 
-from examlake.operators.skew import HEAVY_ROWS, heaviest, same_keys
+from examlake.operators.skew import HEAVY_ROWS, heaviest, salt, same_keys
 
 JOIN_TYPES = ("left", "right", "inner", "outer")
 
-_HASHED_TYPES = (StringType, NumericType, DateType, TimestampType)
-
 
 def merge_join(
     left: DataFrame,
@@ -28,9 +26,9 @@ def merge_join(
     once. In a pair it takes the right value (the left one in a right join), even if that is
     null; a row without a match keeps its own.
 
-    Arguments are checked before any data is read. A key that yields more than ``heavy_rows``
-    rows is spread over several tasks. Each input is evaluated twice, once for its keys alone,
-    and must give the same rows both times.
+    Arguments are checked before any data is read. The keys are then counted, at once, and one
+    that yields more than ``heavy_rows`` rows is spread over several tasks. The inputs are thus
+    evaluated twice, and must give the same rows both times.
     """
     right_on = left_on if right_on is None else right_on
     _check_arguments(left, right, left_on, right_on, how)
@@ -93,7 +91,11 @@ def _salted_join(
     key whose inputs are small but whose pairs are many. ``_left_copy`` and ``_right_copy`` tell
     whether a side's row is such a copy, and are null where the side has no row.
     """
-    plan = F.broadcast(_bucket_plan(left, right, left_keys, right_keys, heavy_rows))
+    plan = _bucket_plan(left, right, left_keys, right_keys, heavy_rows)
+    if plan is None:
+        return left.withColumn("_left_copy", F.lit(False)).join(
+            right.withColumn("_right_copy", F.lit(False)), same_keys(left_keys, right_keys), how
+        )
     pairs = _salted(left, left_keys, plan, "left").join(
         _salted(right, right_keys, plan, "right"),
         same_keys(left_keys, right_keys) & (F.col("_left_salt") == F.col("_right_salt")),
@@ -109,36 +111,30 @@ def _salted_join(
 
 def _bucket_plan(
     left: DataFrame, right: DataFrame, left_keys: list[str], right_keys: list[str], heavy_rows: int
-) -> DataFrame:
+) -> DataFrame | None:
     """For each heavy key, its number of ``_buckets`` and the side that is ``_dealt``."""
     keys = [f"_key_{index}" for index in range(len(left_keys))]
     tagged = left.select(*left_keys, F.lit(True)).union(right.select(*right_keys, F.lit(False)))
+    lefts, rights = F.count_if("is_left"), F.count_if(~F.col("is_left"))
+    output_rows = F.greatest(lefts, F.lit(1.0)) * F.greatest(rights, F.lit(1.0))
+    most_buckets = 4 * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counted = (
         tagged.toDF(*keys, "is_left")
         .groupBy(*keys)
-        .agg(F.count_if("is_left").alias("lefts"), F.count_if(~F.col("is_left")).alias("rights"))
-    )
-    output_rows = F.greatest("lefts", F.lit(1.0)) * F.greatest("rights", F.lit(1.0))
-    most_buckets = 4 * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = F.ceil(F.least(output_rows / heavy_rows, F.lit(most_buckets))).cast("int")
-    return heaviest(counted, keys, output_rows, heavy_rows).select(
-        *keys,
-        buckets.alias("_buckets"),
-        F.when(F.col("lefts") > F.col("rights"), "left").otherwise("right").alias("_dealt"),
+        .agg(
+            output_rows.alias("_rows"),
+            F.ceil(F.least(output_rows / heavy_rows, F.lit(most_buckets))).alias("_buckets"),
+            F.when(lefts > rights, "left").otherwise("right").alias("_dealt"),
+        )
     )
+    return heaviest(counted, keys, F.col("_rows"), heavy_rows)
 
 
 def _salted(rows: DataFrame, keys: list[str], plan: DataFrame, side: str) -> DataFrame:
-    """One side with its salt: 0 for an ordinary key, one bucket or all for a heavy one.
-
-    The bucket follows from a row's values and its input partition. The partition spreads exact
-    copies, and neither depends on row order, so a retried task deals its rows the same way.
-    """
-    values = [field.name for field in rows.schema if isinstance(field.dataType, _HASHED_TYPES)]
-    bucket = F.pmod(F.hash(F.spark_partition_id(), *values), F.col("_buckets"))
+    """One side with its salt: 0 for an ordinary key, one bucket or all for a heavy one."""
     salts = (
         F.when(F.isnull("_dealt"), F.array(F.lit(0)))
-        .when(F.col("_dealt") == side, F.array(bucket))
+        .when(F.col("_dealt") == side, F.array(salt(rows, F.col("_buckets"))))
         .otherwise(F.sequence(F.lit(0), F.col("_buckets") - 1))
     )
     return (

@@ -14,23 +14,20 @@ REJECTED = "rejected"
 Rules = Mapping[str, Column]
 
 
-def combine(standard: Rules, extra: Rules) -> Rules:
-    """The standard rules followed by the extra ones, which may not stand in for them."""
-    if clashes := sorted(standard.keys() & extra.keys()):
-        raise ValueError(f"rule names are already in use: {clashes}")
-    return {**standard, **extra}
-
-
 def passes(rules: Rules) -> Column:
     """A filter for the rows that meet every rule, plain enough to reach the scan."""
     return all_of(rules.values())
 
 
 def apply_rules(rows: DataFrame, rules: Rules) -> DataFrame:
-    """Add each row's ``zone`` and its ``reject_reasons``, the failed rules in their order."""
+    """Add each row's ``zone`` and its ``reject_reasons``, the failed rules in their order.
+
+    Rows that have reasons already keep them, so further rules can only reject more.
+    """
     none = F.array().cast("array<string>")
+    earlier = F.col("reject_reasons") if "reject_reasons" in rows.columns else none
     failures = [F.when(met, none).otherwise(F.array(F.lit(name))) for name, met in rules.items()]
     zone = F.when(F.size("reject_reasons") == 0, HOT).otherwise(REJECTED)
-    return rows.withColumn("reject_reasons", F.concat(none, *failures)).select(
-        *rows.columns, zone.alias("zone"), "reject_reasons"
+    return rows.withColumn("reject_reasons", F.concat(earlier, *failures)).select(
+        *rows.drop("zone", "reject_reasons").columns, zone.alias("zone"), "reject_reasons"
     )

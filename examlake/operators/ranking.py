@@ -31,24 +31,22 @@ def stitch_slices(
     return extents.withColumn("shift", shift).drop("start", "length")
 
 
-def spread_positions(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column
-) -> DataFrame:
-    """Add ``weight_before`` as ``position``, with each group cut into ranges over many tasks.
+def spread_row_numbers(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add each row's ``position`` in its group, from 0, with the groups cut over many tasks."""
+    ordered = _sliced(rows, keys, order).sortWithinPartitions(*keys, *order)
+    sliced = materialize(ordered.withColumn("_row", F.monotonically_increasing_id()))
+    shifted = _with_shift(sliced, keys, start=F.min("_row"), length=F.count("*"))
+    return shifted.select(*rows.columns, (F.col("_row") + F.col("shift")).alias("position"))
 
-    The input partition breaks ties, so that a run of equal rows is cut as well. Range limits
-    differ from run to run, which is why the slices are written before they are measured.
-    """
-    sliced = materialize(
-        rows.withColumn("_slice", F.spark_partition_id())
-        .repartitionByRange(*keys, *order, "_slice")
-        .withColumn("_slice", F.spark_partition_id())
-    )
-    slice_key = [*keys, "_slice"]
-    extents = sliced.groupBy(*slice_key).agg(F.lit(0).alias("start"), F.sum(weight).alias("length"))
-    shifts = materialize(stitch_slices(extents, keys, ["_slice"]))
-    position = F.col("shift") + weight_before(weight, slice_key, order)
-    return lookup(sliced, shifts, slice_key).select(*rows.columns, position.alias("position"))
+
+def spread_weight_before(
+    rows: DataFrame, weight: Column, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Add ``weight_before`` as ``position``, with the groups cut over many tasks."""
+    sliced = materialize(_sliced(rows, keys, order))
+    shifted = _with_shift(sliced, keys, start=F.lit(0), length=F.sum(weight))
+    position = weight_before(weight, [*keys, "_slice"], order) + F.col("shift")
+    return shifted.select(*rows.columns, position.alias("position"))
 
 
 def histogram(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
@@ -84,5 +82,24 @@ def order_statistics(
     if heavy is None:
         return found
     sizes = F.broadcast(heavy.groupBy(*keys).agg(F.sum(copies).alias("value_count")))
-    placed = lookup(spread_positions(heavy, keys, ["value"], copies), sizes, keys)
+    placed = lookup(spread_weight_before(heavy, copies, keys, ["value"]), sizes, keys)
     return found.unionByName(placed.groupBy(*keys, size).agg(*picks))
+
+
+def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The rows in consecutive ranges, numbered by ``_slice``.
+
+    The input partition breaks ties, so that a run of equal rows is cut as well. The limits of
+    the ranges differ from one evaluation to the next: write the slices before measuring them.
+    """
+    return (
+        rows.withColumn("_slice", F.spark_partition_id())
+        .repartitionByRange(*keys, *order, "_slice")
+        .withColumn("_slice", F.spark_partition_id())
+    )
+
+
+def _with_shift(sliced: DataFrame, keys: Sequence[str], start: Column, length: Column) -> DataFrame:
+    slice_key = [*keys, "_slice"]
+    extents = sliced.groupBy(*slice_key).agg(start.alias("start"), length.alias("length"))
+    return lookup(sliced, materialize(stitch_slices(extents, keys, ["_slice"])), slice_key)

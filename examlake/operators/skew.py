@@ -1,12 +1,12 @@
-"""Finding the keys that are too heavy for one task."""
+"""Finding the keys that are too heavy for one task, and sharing their rows out."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType, StringType, TimestampType
 
 from examlake.operators.columns import all_of
-from examlake.sources.scratch import materialize
 
 # A key is heavy when it stands for more rows than this.
 HEAVY_ROWS = 50_000
@@ -15,10 +15,22 @@ HEAVY_ROWS = 50_000
 # others holds less than one part in this many of the work, and takes the ordinary, exact way.
 MAX_HEAVY_KEYS = 10_000
 
+# The most keys that are broadcast to thin out the other side of a join.
+MAX_FILTER_KEYS = 1_000_000
 
-def heaviest(counted: DataFrame, keys: Sequence[str], load: Column, heavy_rows: int) -> DataFrame:
-    """Of a table with one row per key, the at most ``MAX_HEAVY_KEYS`` rows of heavy keys."""
-    return counted.where(load > heavy_rows).orderBy(load.desc(), *keys).limit(MAX_HEAVY_KEYS)
+_HASHED_TYPES = (StringType, NumericType, DateType, TimestampType)
+
+
+def heaviest(
+    counted: DataFrame, keys: Sequence[str], load: Column, heavy_rows: int
+) -> DataFrame | None:
+    """Of a table with one row per key, the rows of heavy keys; None if there are none.
+
+    They are computed now and once. There are at most ``MAX_HEAVY_KEYS``, marked for broadcast.
+    """
+    top = counted.where(load > heavy_rows).orderBy(load.desc(), *keys).limit(MAX_HEAVY_KEYS)
+    found = top.toArrow()
+    return F.broadcast(top.sparkSession.createDataFrame(found, top.schema)) if len(found) else None
 
 
 def same_keys(left: Sequence[str], right: Sequence[str]) -> Column:
@@ -37,16 +49,50 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(other, same_keys(keys, renamed), how).drop(*renamed)
 
 
+def salt(rows: DataFrame, buckets: Column) -> Column:
+    """One of so many buckets for each row, from its values and its input partition.
+
+    The partition spreads exact copies. Neither depends on the order of rows, so a task that is
+    run again after an executor is lost deals its rows the same way.
+    """
+    values = [field.name for field in rows.schema if isinstance(field.dataType, _HASHED_TYPES)]
+    return F.pmod(F.hash(F.spark_partition_id(), *values), buckets)
+
+
 def split_heavy(
     rows: DataFrame, keys: Sequence[str], heavy_rows: int = HEAVY_ROWS
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary keys, and those of heavy keys if there are any.
-
-    This runs one counting job, which reads only the key columns.
-    """
-    counted = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    heavy = materialize(heaviest(counted, keys, F.col("_rows"), heavy_rows).select(*keys))
-    if heavy.isEmpty():
+    """The rows of ordinary keys, and those of heavy keys if there are any."""
+    heavy = heaviest(_counted(rows, keys), keys, F.col("_rows"), heavy_rows)
+    if heavy is None:
         return rows, None
-    heavy = F.broadcast(heavy)
     return lookup(rows, heavy, keys, "left_anti"), lookup(rows, heavy, keys, "left_semi")
+
+
+def gather(rows: DataFrame, keys: Sequence[str], piece_rows: int) -> DataFrame:
+    """Bring each key's rows together, in pieces of about ``piece_rows`` where there are more.
+
+    The number of tasks follows from the number of rows, with at least one for each core.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, rows.count() // (4 * piece_rows))
+    heavy = heaviest(_counted(rows, keys), keys, F.col("_rows"), piece_rows)
+    if heavy is None:
+        return rows.repartition(tasks, *keys)
+    piece = salt(rows, F.ceil(F.col("_rows") / piece_rows))
+    pieces = lookup(rows, heavy, keys, "left").select(*rows.columns, piece.alias("_piece"))
+    return pieces.repartition(tasks, *keys, "_piece").drop("_piece")
+
+
+def thinned_for(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` ahead of an inner join with ``partners``: if those are few, only the matching ones.
+
+    This spares a long history the shuffle when a small batch is joined to it.
+    """
+    if partners.count() > MAX_FILTER_KEYS:
+        return rows
+    return lookup(rows, F.broadcast(partners.select(*keys).distinct()), keys, "left_semi")
+
+
+def _counted(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.count("*").alias("_rows"))

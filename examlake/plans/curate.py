@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from examlake.functions.text import has_text, is_present
 from examlake.lake import Lake
-from examlake.operators.quality import REJECTED, Rules, apply_rules, combine, passes
+from examlake.operators.quality import REJECTED, Rules, apply_rules, passes
 from examlake.plans.ingest import deliveries_of
 from examlake.records import KINDS, RecordKind
 from examlake.schemas import DELIVERY_KEY
@@ -20,7 +20,8 @@ def curate(raw: DataFrame, kind: RecordKind, extra_rules: Rules | None = None) -
     Extra rules see the cleaned values and come after the standard ones, so they can only
     reject more.
     """
-    return apply_rules(kind.clean(raw), combine(kind.rules(), extra_rules or {}))
+    curated = kind.clean(apply_rules(raw, kind.rules()))
+    return apply_rules(curated, extra_rules) if extra_rules else curated
 
 
 def hot_rows(raw: DataFrame, kind: RecordKind) -> DataFrame:
@@ -67,8 +68,10 @@ def curate_files(lake: Lake, files: DataFrame) -> None:
     run_for_each(lake.spark, KINDS, lambda kind: curate_zone(lake, kind, deliveries[kind]))
 
 
-def recurate_delivery(lake: Lake, kind: RecordKind, hospital: str, delivery: str) -> DataFrame:
+def recurate_delivery(
+    lake: Lake, kind: RecordKind, hospital: str, delivery: str, extra_rules: Rules | None = None
+) -> DataFrame:
     """Curate one stored delivery again, touching no other, and return what is stored for it."""
     selected = lake.spark.range(1).select(F.lit(hospital), F.lit(delivery)).toDF(*DELIVERY_KEY)
-    curate_zone(lake, kind, selected)
+    curate_zone(lake, kind, selected, extra_rules)
     return lake.curated(kind).read(selected)

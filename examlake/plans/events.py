@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from examlake.functions import names
-from examlake.functions.payloads import decode_base64, json_string, parse_json_object
+from examlake.functions.payloads import decode_base64, json_strings
 from examlake.functions.text import is_present
 from examlake.lake import Lake
 from examlake.operators.columns import with_column_once
@@ -51,7 +51,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     The status is ``ok`` or names the first layer that is broken; the event is then all null.
     """
     text = F.col("_text")
-    event = F.when(F.is_valid_utf8(text), parse_json_object(text, MESSAGE_FIELDS))
+    event = F.when(F.is_valid_utf8(text), json_strings(text, MESSAGE_FIELDS))
     status = (
         F.when(~is_present(F.col("payload")), "no_payload")
         .when(text.isNull(), "bad_base64")
@@ -63,7 +63,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return with_column_once(decoded, "_event", event).select(
         *messages.columns,
         status.alias("status"),
-        *(json_string(F.col("_event")[key]).alias(name) for key, name in MESSAGE_FIELDS.items()),
+        *(F.col("_event")[key].alias(name) for key, name in MESSAGE_FIELDS.items()),
     )
 
 

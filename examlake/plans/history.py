@@ -5,17 +5,22 @@ from functools import partial
 
 from examlake.functions.dates import as_utc
 from examlake.lake import Lake
+from examlake.operators.skew import gather
 from examlake.plans import serve
 from examlake.plans.curate import curate, hot_rows
 from examlake.records import EXAMS, PATIENTS, RecordKind, Tables
+from examlake.schemas import DELIVERY_KEY
 from examlake.session import run_for_each, run_together
 
+# A delivery of more rows than this is written by several tasks.
+PIECE_ROWS = 500_000
+
 
 def store_raw(lake: Lake, raw: Tables) -> None:
     """Make these records the raw zones, filed by hospital and delivery."""
 
     def store(kind: RecordKind) -> None:
-        lake.raw(kind).overwrite(lake.raw(kind).clustered(raw[kind]))
+        lake.raw(kind).overwrite(gather(raw[kind], DELIVERY_KEY, PIECE_ROWS))
 
     run_for_each(lake.spark, raw, store)
 
@@ -24,18 +29,20 @@ def store_curated(lake: Lake, raw: Tables) -> None:
     """Curate these records, and make the outcome the whole of the hot and rejected tables."""
 
     def store(kind: RecordKind) -> None:
-        lake.curated(kind).overwrite(curate(lake.raw(kind).clustered(raw[kind]), kind))
+        lake.curated(kind).overwrite(curate(gather(raw[kind], DELIVERY_KEY, PIECE_ROWS), kind))
 
     run_for_each(lake.spark, raw, store)
 
 
 def import_history(lake: Lake, raw: Tables, load_time: datetime | None = None) -> None:
-    """Fill the raw, curated and service zones, so that later loads build on this history."""
+    """Fill a new lake's raw, curated and service zones, for later loads to build on."""
+    if lake.ledger.exists():
+        raise FileExistsError(f"{lake.root} has loads of its own, which a history would replace")
     patients, exams = (hot_rows(raw[kind], kind) for kind in (PATIENTS, EXAMS))
-    served = serve.exams_per_patient(patients, exams, as_utc(load_time).year)
+    year = as_utc(load_time).year
     run_together(
         lake.spark,
         partial(store_raw, lake, raw),
         partial(store_curated, lake, raw),
-        partial(serve.publish, lake, served),
+        lambda: serve.publish(lake, serve.exams_per_patient(patients, exams, year), year),
     )

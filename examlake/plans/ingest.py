@@ -20,16 +20,24 @@ from examlake.sources.scratch import Workspace
 HEADER = "header"
 EMPTY = "empty"
 
+TEXT_BYTES_PER_TASK = 256 << 20
+
 
 def archive_lines(uploads: DataFrame, files: DataFrame, work: Workspace) -> DataFrame:
     """The lines of some of the uploads' ``data_files``, each with the columns of its file.
 
-    A file without lines gives one row with a null ``line_no``.
+    An upload has at most two such files. One without lines gives one row with a null ``line_no``.
     """
-    members = F.collect_list(F.struct(*files.columns)).alias("members")
-    wanted = work.keep(files.groupBy(*UPLOAD_KEY).agg(members))
+    wanted = work.keep(
+        files.groupBy(*UPLOAD_KEY).agg(
+            F.collect_list(F.struct(*files.columns)).alias("members"),
+            F.sum("text_bytes").alias("text_bytes"),
+        )
+    )
+    text_bytes = wanted.agg(F.sum("text_bytes")).first()[0] or 0
+    cores = uploads.sparkSession.sparkContext.defaultParallelism
     archives = uploads.select(*UPLOAD_KEY, "zip_bytes").join(wanted, UPLOAD_KEY)
-    return read_lines(archives, F.col("members"))
+    return read_lines(archives, F.col("members"), max(cores, text_bytes // TEXT_BYTES_PER_TASK))
 
 
 def of_kind(rows: DataFrame, kind: RecordKind) -> DataFrame:

@@ -13,9 +13,6 @@ from examlake.schemas import EXAM_FIELDS, HOSPITAL, PATIENT_KEY, SERVICE
 # The state whose patients have a service table of their own: São Paulo.
 HOME_STATE = "SP"
 
-# The folder levels of the export for warehouse readers, and the columns they are named after.
-PLACE_FOLDERS = {"country": "cd_pais", "state": "cd_uf"}
-
 
 def in_home_state() -> Column:
     """Whether ``cd_uf`` is exactly the home state; never null."""
@@ -50,19 +47,28 @@ def exams_per_patient_once(patients: DataFrame, exams: DataFrame, year: int) ->
     return exams_per_patient(current_patients(patients), _exam_side(exams).distinct(), year)
 
 
-def publish(lake: Lake, rows: DataFrame, hospitals: DataFrame | None = None) -> None:
+def publish(lake: Lake, rows: DataFrame, year: int, hospitals: DataFrame | None = None) -> None:
     """Write both service tables in one pass, replacing these hospitals' rows or all rows."""
     filed = lake.service.clustered(rows.withColumn("hospital", F.col(HOSPITAL)))
-    lake.service.replace(filed, None if hospitals is None else hospitals.toDF("hospital"))
+    if hospitals is not None:
+        lake.service.replace(filed, hospitals.toDF("hospital"))
+        return
+    _record_year(lake, None)
+    lake.service.overwrite(filed)
+    _record_year(lake, year)
 
 
 def refresh(lake: Lake, year: int, hospitals: DataFrame | None = None) -> None:
     """Rebuild the service tables from the hot zones, for some hospitals or for all.
 
     Ids never match across hospitals, so refreshing those that changed equals a full rebuild.
+    That holds within one year of ages, and after a full rebuild that ran to its end; otherwise
+    all hospitals are rebuilt.
     """
+    if lake.service_year.read().where(F.col("year") == year).isEmpty():
+        hospitals = None
     patients, exams = (lake.hot(kind).read(hospitals) for kind in (PATIENTS, EXAMS))
-    publish(lake, exams_per_patient(patients, exams, year), hospitals)
+    publish(lake, exams_per_patient(patients, exams, year), year, hospitals)
 
 
 def read_service(lake: Lake) -> DataFrame:
@@ -70,6 +76,10 @@ def read_service(lake: Lake) -> DataFrame:
     return lake.service.read().drop("hospital")
 
 
+def _record_year(lake: Lake, year: int | None) -> None:
+    lake.service_year.overwrite(lake.spark.sql("SELECT CAST(? AS INT) AS year", [year]))
+
+
 def _patient_side(patients: DataFrame, year: int) -> DataFrame:
     aged = patients.withColumn("vl_idade", age_text(year, F.col("aa_nascimento")))
     return aged.select(*(name for name in SERVICE.names if name in aged.columns))

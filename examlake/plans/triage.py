@@ -55,6 +55,7 @@ def inspect(uploads: DataFrame) -> DataFrame:
             F.lit(kind.role).alias("file_role"),
             member["ordinal"].alias("ordinal"),
             member["member_name"].alias("member_name"),
+            member["size_bytes"].alias("text_bytes"),
             names.file_sender(chosen[PATIENTS]["member_name"]).alias(HOSPITAL),
             names.file_delivery(member["member_name"]).alias("delivery"),
         )

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from examlake.plans import curate, patients
+from examlake.plans import curate, export, patients
 from examlake.plans.history import store_curated, store_raw
 from examlake.queries import inputs
 from examlake.records import EXAMS, PATIENTS, RecordKind
@@ -33,7 +33,8 @@ def recurate_one_delivery(
 
 def exams_rejected_literal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the rejected exams under the rule that discards blank results."""
-    rejected = curate.rejected_with_a_result(curate.curate(inputs.raw(spark, data_dir, EXAMS), EXAMS))
+    curated = curate.curate(inputs.raw(spark, data_dir, EXAMS), EXAMS)
+    rejected = curate.rejected_with_a_result(curated)
     return inputs.new_lake(spark).store("reports/rejected_exams", rejected)
 
 
@@ -48,8 +49,7 @@ def custom_quality_rules(
 def export_rejected_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the rejected exams as JSON for the hospitals, and read the files back."""
     rejected = curate.rejected_rows(curate.curate(inputs.raw(spark, data_dir, EXAMS), EXAMS))
-    folder = inputs.new_lake(spark).export("rejected_exams")
-    exports.write_json(rejected, folder)
+    folder = export.rejected_as_json(inputs.new_lake(spark), rejected)
     return exports.read_json(spark, folder, rejected.schema)
 
 

@@ -50,7 +50,10 @@ def text_lines(spark: SparkSession, data_dir: str, kind: RecordKind) -> DataFram
 
 
 def raw(spark: SparkSession, data_dir: str, kind: RecordKind) -> DataFrame:
-    """One kind's raw zone."""
+    """One kind's raw zone. The root of a lake will do in place of a snapshot."""
+    stored = Lake(spark, data_dir).raw(kind)
+    if stored.exists():
+        return stored.read(verify=True)
     return read_table(spark, data_dir, f"raw_{kind.role}")
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from examlake.plans import serve
+from examlake.plans import export, serve
 from examlake.plans.history import store_curated
 from examlake.queries import inputs
 from examlake.queries.inputs import LOAD_TIME
@@ -33,29 +33,26 @@ def service_without_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return service tables in which whatever was sent twice counts once."""
     lake = inputs.new_lake(spark)
     sides = inputs.hot_patients(spark, data_dir), inputs.hot_exams(spark, data_dir)
-    serve.publish(lake, serve.exams_per_patient_once(*sides, LOAD_TIME.year))
+    serve.publish(lake, serve.exams_per_patient_once(*sides, LOAD_TIME.year), LOAD_TIME.year)
     return serve.read_service(lake)
 
 
 def service_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the service tables, then write and return the dashboard figures read from them."""
     lake = inputs.new_lake(spark)
-    serve.publish(lake, inputs.service_rows(spark, data_dir))
+    serve.publish(lake, inputs.service_rows(spark, data_dir), LOAD_TIME.year)
     return lake.store("reports/dashboard", volumes.dashboard(serve.read_service(lake)))
 
 
 def export_service_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the service rows as CSV, and read the files back."""
-    folder = inputs.new_lake(spark).export("service_csv")
-    exports.write_csv(inputs.service_rows(spark, data_dir).drop("route"), folder)
+    folder = export.service_as_csv(inputs.new_lake(spark), inputs.service_rows(spark, data_dir))
     return exports.read_csv(spark, folder, SERVICE.names)
 
 
 def export_by_country_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the service rows in folders by country and state, and count what the files hold."""
-    folder = inputs.new_lake(spark).export("service_by_place")
-    rows = inputs.service_rows(spark, data_dir)
-    exports.write_partitioned(rows, folder, SERVICE, serve.PLACE_FOLDERS)
+    folder = export.service_by_place(inputs.new_lake(spark), inputs.service_rows(spark, data_dir))
     return volumes.by_place(exports.read_partitioned(spark, folder, SERVICE))
 
 

@@ -168,6 +168,9 @@ PATIENT_HISTORY = struct_of(
     valid_to=DATE,
 )
 
+# The rows of Spark's ``binaryFile`` source.
+BINARY_FILE = struct_of(path=TEXT, modificationTime=TIME, length=LONG, content=BYTES)
+
 UPLOADS = struct_of(
     zip_path=TEXT, zip_bucket=TEXT, modified_at=TIME, content_type=TEXT, zip_bytes=BYTES
 )

@@ -13,8 +13,9 @@ from examlake.sources.task_io import inflate, list_intact
 
 LISTING = ArrayType(struct_of(ordinal=INT, member_name=TEXT, size_bytes=LONG))
 
+# Text leaves an archive in blocks of this size, and a piece of so many blocks stays together.
 BLOCK_BYTES = 2 << 20
-BLOCKS_PER_TASK = 32
+BLOCKS_PER_PIECE = 16
 
 
 def list_members(content: Column) -> Column:
@@ -28,7 +29,9 @@ def list_members(content: Column) -> Column:
     return F.arrow_udf(listing, LISTING).asNondeterministic()(content)
 
 
-def read_lines(archives: DataFrame, members: Column, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def read_lines(
+    archives: DataFrame, members: Column, tasks: int | None = None, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """The lines of chosen members of intact archives (``zip_bytes``), byte for byte.
 
     ``members`` is an array of structs, each with the ``ordinal`` of an entry. The result has
@@ -37,7 +40,7 @@ def read_lines(archives: DataFrame, members: Column, block_bytes: int = BLOCK_BY
 
     A compressed stream cannot be entered midway, so one task inflates each archive. It does
     no more than that: it hands on blocks of lines, and the blocks of a large member are spread
-    over the cluster before they become rows.
+    over ``tasks`` tasks (by default, as many as Spark sees fit) before they become rows.
     """
     wanted = archives.select("zip_bytes", members.alias("members")).where(F.size("members") > 0)
     block = struct_of(
@@ -46,9 +49,12 @@ def read_lines(archives: DataFrame, members: Column, block_bytes: int = BLOCK_BY
         first_line=LONG,
         lines=ArrayType(BYTES),
     )
-    return (
-        wanted.mapInArrow(partial(inflate, block_bytes=block_bytes), block)
-        .repartition("member", F.floor(F.col("block_no") / BLOCKS_PER_TASK))
-        .select("member", "first_line", F.posexplode_outer("lines").alias("offset", "line_bytes"))
-        .select("member.*", (F.col("first_line") + F.col("offset")).alias("line_no"), "line_bytes")
-    )
+    blocks = wanted.mapInArrow(partial(inflate, block_bytes=block_bytes), block)
+    blocks = blocks.withColumn("piece", F.floor(F.col("block_no") / BLOCKS_PER_PIECE))
+    if tasks:
+        blocks = blocks.repartition(tasks, "member", "piece")
+    else:
+        blocks = blocks.hint("rebalance", "member", "piece")
+    lines = F.posexplode_outer("lines").alias("offset", "line_bytes")
+    line_no = (F.col("first_line") + F.col("offset")).alias("line_no")
+    return blocks.select("member", "first_line", lines).select("member.*", line_no, "line_bytes")

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from examlake.schemas import TEXT, conform, struct_of
 from examlake.sources import folders
+from examlake.sources.tables import MAX_FILE_ROWS
 
 # RFC 4180: inner quotes are doubled, not backslashed, and outer spaces belong to the value.
 _CSV = {
@@ -22,11 +23,12 @@ _CSV = {
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Export with one header line per file. Null and empty text both become empty fields."""
     _require_export_folder(rows.sparkSession, folder, "part-")
-    rows.write.options(**_CSV, emptyValue="").mode("overwrite").csv(folder)
+    writer = rows.write.options(**_CSV, emptyValue="", maxRecordsPerFile=MAX_FILE_ROWS)
+    writer.mode("overwrite").csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
-    """Read an export as text, checking its headers. Quoted values may span lines."""
+    """Read an export as text, checking its headers. Values may span lines, so files do not split."""
     reader = spark.read.schema(struct_of(**dict.fromkeys(columns, TEXT)))
     reader = reader.options(**_CSV, multiLine=True, lineSep="\n", enforceSchema=False)
     return reader.csv(folders.literal(folder))
@@ -57,7 +59,7 @@ def write_partitioned(
         checked.withColumns({level: F.col(column) for level, column in levels.items()})
         .hint("rebalance", *levels)
         .write.partitionBy(*levels)
-        .option("partitionOverwriteMode", "static")
+        .options(partitionOverwriteMode="static", maxRecordsPerFile=MAX_FILE_ROWS)
         .parquet(folder, mode="overwrite", compression="snappy")
     )
 

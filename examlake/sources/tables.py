@@ -3,12 +3,13 @@
 import re
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from examlake.schemas import TEXT, conform, require_fields
+from examlake.schemas import BINARY_FILE, TEXT, conform, require_fields, struct_of
 from examlake.sources import folders
 from examlake.sources.scratch import Workspace
 
@@ -16,6 +17,17 @@ from examlake.sources.scratch import Workspace
 # listed. A larger selection is joined to the whole table instead.
 MAX_LITERAL_KEYS = 10_000
 
+# Readers split their work by bytes. Repetitive rows take next to none, so without this limit
+# one small file could hand a task any number of them.
+MAX_FILE_ROWS = 1_000_000
+
+
+class _Selection(NamedTuple):
+    """The folders to list for some partitions, and how to narrow their rows to exactly those."""
+
+    paths: list[str]
+    narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
 
 @dataclass(frozen=True)
 class Table:
@@ -37,6 +49,10 @@ class Table:
         schema = StructType([field for field in self.schema if field.name != column])
         return Table(self.spark, f"{self.path}/{column}={value}", schema, tuple(others))
 
+    def exists(self) -> bool:
+        """Whether anything was ever written."""
+        return folders.exists(self.spark, self.path)
+
     def is_complete(self) -> bool:
         """Whether an ``overwrite`` of this folder ran to its end."""
         return folders.exists(self.spark, f"{self.path}/_SUCCESS")
@@ -47,13 +63,14 @@ class Table:
         With ``verify``, it is an error if the files lack a declared column. One of them is
         looked at, as when Spark infers a schema.
         """
-        stored = self._scan(within)
-        if stored is None:
+        selection = self._select(within)
+        if not selection.paths:
             return self._no_rows()
-        if verify and (found := stored.select("_file").first()):
+        rows = self._scan(selection, "parquet", self.schema)
+        if verify and (found := rows.select("_file").first()):
             footer = self.spark.read.parquet(folders.literal(found["_file"])).schema
             require_fields(footer, self._no_rows().drop(*self.partition_by).schema, self.path)
-        return stored.drop("_file")
+        return rows.select(*self.schema.names)
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together to write few files; large ones are split again."""
@@ -65,33 +82,34 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self.path)
+        self._overwriter(rows, "static").parquet(self.path)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which the rows fall, and no others."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
+        self._overwriter(rows, "dynamic").parquet(self.path)
 
     def replace(self, rows: DataFrame, within: DataFrame | None) -> None:
         """Replace the selected partitions, or all, including those for which there are no rows.
 
         A dynamic overwrite skips a partition that gets no rows. Such a partition is known by
-        still having its old files afterwards, and is then overwritten with an empty file.
+        still having its old files afterwards, and is then overwritten with no rows by name.
         """
         if within is None:
             self.overwrite(rows)
             return
-        before = self._scan(within)
-        if before is None:
+        selection = self._select(within)
+        if not selection.paths:
             self.overwrite_partitions(rows)
             return
         with Workspace(self.spark) as work:
-            old_files = work.keep(before.select("_file").distinct())
+            old_files = work.keep(self._files(selection))
             self.overwrite_partitions(rows)
-            if not old_files.isEmpty():
-                files = self._scan(within).select("_file").distinct()
-                self._empty_folders_of(files.join(old_files, "_file", "left_semi"))
+            if old_files.isEmpty():
+                return
+            left_over = self._files(selection).join(old_files, "_file", "left_semi")
+            skipped = left_over.select(F.regexp_replace("_file", r"/[^/]*\z", "")).distinct()
+            for (folder,) in skipped.toLocalIterator():
+                self._overwriter(self._no_rows(), "static").parquet(folder)
 
     def upsert(self, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that ``changes`` touch as ``merge`` of their stored rows."""
@@ -103,49 +121,50 @@ class Table:
             conform(rows, self.schema, self.path)
             .write.partitionBy(*self.partition_by)
             .option("compression", "snappy")
+            .option("maxRecordsPerFile", MAX_FILE_ROWS)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         )
 
+    def _overwriter(self, rows: DataFrame, scope: str) -> DataFrameWriter:
+        return self._writer(rows).mode("overwrite").option("partitionOverwriteMode", scope)
+
     def _no_rows(self) -> DataFrame:
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-        return self.spark.range(0).select(*nulls).where(F.lit(False))
-
-    def _empty_folders_of(self, files: DataFrame) -> None:
-        nothing = self._no_rows().drop(*self.partition_by)
-        parents = files.select(F.regexp_replace("_file", r"/[^/]*\z", "")).distinct()
-        for (folder,) in parents.toLocalIterator():
-            nothing.write.mode("overwrite").parquet(folder)
-
-    def _scan(self, within: DataFrame | None) -> DataFrame | None:
-        """The selected rows, each with its ``_file``; None if there is no folder to read."""
-        if not folders.exists(self.spark, self.path):
-            return None
+        return self.spark.createDataFrame([], self.schema).limit(0)
+
+    def _select(self, within: DataFrame | None) -> _Selection:
+        if not self.exists():
+            return _Selection([])
         if within is None:
-            return self._scan_folders([self.path])
+            return _Selection([self.path])
         columns = sorted(within.columns, key=self.partition_by.index)
         label = F.to_json(F.struct(*columns))
         keys = within.distinct().select(columns[0], label).take(MAX_LITERAL_KEYS + 1)
+        if not keys:
+            return _Selection([])
         if len(keys) > MAX_LITERAL_KEYS:
-            return self._scan_folders([self.path]).join(within, columns, "left_semi")
-        candidates = self._folders_like(columns[0], {key[0] for key in keys}) if keys else []
-        if not candidates:
-            return None
-        return self._scan_folders(candidates).where(label.isin([key[1] for key in keys]))
+            return _Selection([self.path], lambda rows: rows.join(within, columns, "left_semi"))
+        values, labels = zip(*keys)
+        is_selected = label.isin(*labels)
+        return _Selection(self._folders_like(columns[0], values), lambda rows: rows.where(is_selected))
 
     def _folders_like(self, column: str, values: Iterable[object]) -> list[str]:
         """Folders that may hold the values; a wildcard stands for whatever Spark might escape."""
-        names = ",".join(re.sub("[^A-Za-z0-9_-]+", "*", str(value)) or "*" for value in values)
+        names = {re.sub("[^A-Za-z0-9_-]+", "*", str(value)) or "*" for value in values}
         outer = self.partition_by[: self.partition_by.index(column)]
-        pattern = "".join(f"{name}=*/" for name in outer) + f"{column}={{{names}}}"
+        pattern = "".join(f"{name}=*/" for name in outer) + f"{column}={{{','.join(names)}}}"
         return folders.matching(self.spark, self.path, pattern)
 
-    def _scan_folders(self, paths: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        columns = [
-            F.coalesce(field.name, F.lit("")).alias(field.name)
-            if field.name in self.partition_by and field.dataType == TEXT
-            else field.name
-            for field in self.schema
-        ]
-        rows = reader.parquet(*map(folders.literal, paths))
-        return rows.select(*columns, folders.scanned_file().alias("_file"))
+    def _files(self, selection: _Selection) -> DataFrame:
+        """One row per selected ``_file``, from the listing alone."""
+        schema = struct_of(*BINARY_FILE, *(self.schema[name] for name in self.partition_by))
+        return self._scan(selection, "binaryFile", schema).select("_file")
+
+    def _scan(self, selection: _Selection, source: str, schema: StructType) -> DataFrame:
+        reader = self.spark.read.format(source).schema(schema).option("basePath", self.path)
+        unnamed_folders = {
+            name: F.coalesce(name, F.lit(""))
+            for name in self.partition_by
+            if schema[name].dataType == TEXT
+        }
+        rows = reader.load([folders.literal(path) for path in selection.paths])
+        return selection.narrow(rows.withColumns(unnamed_folders | {"_file": folders.scanned_file()}))

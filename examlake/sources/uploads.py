@@ -11,18 +11,17 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examlake.schemas import BYTES, LONG, TEXT, TIME, struct_of
+from examlake.schemas import BINARY_FILE, TEXT, struct_of
 from examlake.sources import folders
 from examlake.sources.task_io import move_files, put_files
 
-_BINARY_FILE = struct_of(path=TEXT, modificationTime=TIME, length=LONG, content=BYTES)
 _RESTORED = r"\A(.*)@(-?[0-9]{1,18})us\z"
 
 
 def read_uploads(spark: SparkSession, folder: str, bucket: str | None = None) -> DataFrame:
     """Every file below the folder, whole. Spark passes over empty and hidden files."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return _as_uploads(reader.schema(_BINARY_FILE).load(folders.literal(folder)), folder, bucket)
+    return _as_uploads(reader.schema(BINARY_FILE).load(folders.literal(folder)), folder, bucket)
 
 
 def stream_uploads(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
@@ -36,7 +35,7 @@ def stream_uploads(spark: SparkSession, folder: str, files_per_batch: int) -> Da
         maxFileAge=folders.ANY_AGE,
         maxFilesPerTrigger=files_per_batch,
     )
-    return _as_uploads(reader.schema(_BINARY_FILE).load(folders.literal(folder)), folder, None)
+    return _as_uploads(reader.schema(BINARY_FILE).load(folders.literal(folder)), folder, None)
 
 
 def restore_uploads(uploads: DataFrame, folder: str) -> None:

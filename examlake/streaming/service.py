@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from examlake.functions.dates import as_utc
 from examlake.lake import Lake
+from examlake.operators.skew import thinned_for
 from examlake.plans import serve
 from examlake.plans.curate import hot_rows
 from examlake.plans.ingest import of_kind
@@ -75,8 +76,10 @@ def _remember(lake: Lake, batch: DataFrame, batch_id: int, kind: RecordKind) ->
 def _serve(lake: Lake, hospitals: DataFrame, batch_id: int, year: int) -> None:
     patients, exams = (seen(lake, kind).read(hospitals) for kind in (PATIENTS, EXAMS))
     is_new = F.col("batch_id") == batch_id
-    pairs = serve.exams_per_patient(patients, exams.where(is_new), year, "inner").union(
-        serve.exams_per_patient(patients.where(is_new), exams.where(~is_new), year, "inner")
+    new_patients, new_exams = patients.where(is_new), exams.where(is_new)
+    join = partial(serve.exams_per_patient, year=year, how="inner")
+    pairs = join(thinned_for(patients, new_exams, PATIENT_KEY), new_exams).union(
+        join(new_patients, thinned_for(exams.where(~is_new), new_patients, PATIENT_KEY))
     )
     examined = exams.select(*PATIENT_KEY).distinct()
     waiting = serve.patients_without_exams(patients.join(examined, PATIENT_KEY, "left_anti"), year)

@@ -279,7 +279,10 @@ BROKEN_DOCUMENTS = [
     b'{"name": "", "bucket": "\\u00e9\\n\\"\\/\\ud83d\\ude00", "more": {"name": "inner"}}',
     b'{"name": {"a": 1, "a": 2}, "bucket": "after"}',
     b'{"name": 1e999, "selfLink": 1234567890123456789012345678901234567890123, "bucket": "b"}',
-    b'{"_seal": [1], "name": "null"}',
+    b'{"end": true, "corrupt": [1], "name": "null", "bucket": [1], "selfLink": "a:"}',
+    b'{"name": {"x": {"a": 1, "a": 2}, "y": 1}, "\\u0062ucket": "escaped name"}',
+    b'{},{"end": true}]}',
+    b'{}],"items":[{}',
     b'{"name": "a"} trailing',
     b'{"name": "a"}{"name": "b"}',
     b'{"name": "a"},{"name": "b"}',

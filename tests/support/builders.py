@@ -1,16 +1,22 @@
 """Builders of test input. Every patient, result and hospital in the tests is made up."""
 
+import base64
 import io
+import json
+import os
 import warnings
 import zipfile
 from collections.abc import Iterable
 from datetime import date, datetime, timedelta, timezone
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from examlake.lake import Lake
+
 PATIENT_HEADER = "ID_PACIENTE|IC_SEXO|AA_NASCIMENTO|CD_UF|CD_MUNICIPIO|CD_CEPREDUZIDO|CD_PAIS"
 EXAM_HEADER = (
     "ID_PACIENTE|DT_COLETA|DE_ORIGEM|DE_EXAME|DE_ANALITO|DE_RESULTADO|CD_UNIDADE|"
@@ -76,6 +82,15 @@ def upload(path: str, content: bytes, minutes: float = 0, **changes: object) ->
     } | changes
 
 
+def land(lake: Lake, name: str, content: bytes, minutes: float = 0) -> Path:
+    """Put a file in the lake's landing folder, as a hospital's upload would."""
+    path = Path(lake.landing, name)
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(content)
+    os.utime(path, (at(minutes).timestamp(),) * 2)
+    return path
+
+
 def event(event_id: int, name: str | None, minutes: float = 0, **changes: object) -> dict:
     """A storage event."""
     return {
@@ -92,6 +107,12 @@ def event(event_id: int, name: str | None, minutes: float = 0, **changes: object
     } | changes
 
 
+def message(message_id: int, name: str, minutes: float = 0) -> dict:
+    """A queue message that announces an object."""
+    payload = base64.b64encode(json.dumps({"bucket": BUCKET, "name": name}).encode()).decode()
+    return {"message_id": message_id, "published_at": at(minutes), "payload": payload}
+
+
 def patient(patient_id: str | None = "p1", **changes: object) -> dict:
     """A raw patient that passes every rule, unless the changes break one."""
     return {
