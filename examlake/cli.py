@@ -24,12 +24,13 @@ _KINDS = {kind.role: kind for kind in KINDS}
 _OPTIONS = {
     "--load-time": {"type": datetime.fromisoformat, "help": "ISO time, UTC unless said; or now"},
     "--stop-after": {"choices": load.STEPS, "help": "give up once this zone is written"},
-    "--strict": {"action": "store_true", "help": "one malformed line stops its whole delivery"},
+    "--strict": {"action": "store_true", "help": "load nothing that has a malformed line"},
     "--every": {"help": "keep running, with a batch this often, such as '1 minute'"},
     "--earliest": {"type": date.fromisoformat, "help": "also apply the exam plausibility rules"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
     "bucket": {"help": "the name by which events know the landing folder"},
     "feed": {"help": "a folder of Parquet files"},
+    "name": {"choices": all_queries(), "metavar": "name", "help": "one of %(choices)s"},
     "kind": {"choices": _KINDS},
     "format": {"choices": ("csv", "parquet", "json")},
 }
@@ -37,7 +38,7 @@ _OPTIONS = {
 
 def _load(lake: Lake, args: Namespace) -> None:
     """Load the archives that wait in ROOT/landing/input."""
-    load.load_landing(lake.spark, lake.root, args.load_time, args.stop_after)
+    load.load_landing(lake.spark, lake.root, args.load_time, args.strict, args.stop_after)
 
 
 def _load_text(lake: Lake, args: Namespace) -> None:
@@ -158,7 +159,7 @@ def _query(lake: Lake, args: Namespace) -> None:
 
 
 _COMMANDS: dict[Callable[[Lake, Namespace], None], list[str]] = {
-    _load: ["--load-time", "--stop-after"],
+    _load: ["--load-time", "--strict", "--stop-after"],
     _load_text: ["patient_folder", "exam_folder", "--load-time", "--strict"],
     _load_events: ["feed", "bucket", "--load-time"],
     _import_history: ["snapshot", "--load-time"],
@@ -182,7 +183,6 @@ _COMMANDS: dict[Callable[[Lake, Namespace], None], list[str]] = {
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands; each takes a root folder first."""
-    options = _OPTIONS | {"name": {"choices": all_queries(), "metavar": "name", "help": "%(choices)s"}}
     parser = argparse.ArgumentParser(prog="examlake", description=__doc__)
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -192,7 +192,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         command.add_argument("root", metavar="ROOT", help="the lake's folder or URI")
         for argument in arguments:
-            command.add_argument(argument, **options.get(argument, {}))
+            command.add_argument(argument, **_OPTIONS.get(argument, {}))
     return parser
 
 

@@ -31,6 +31,11 @@ def utc_hour(instant: Column) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(instant) / 3600) * 3600)
 
 
+def utc_day(instant: Column) -> Column:
+    """The instant's date in UTC."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))
+
+
 def month_start(day: Column | str) -> Column:
     """The first day of the day's month."""
     return F.trunc(day, "month")

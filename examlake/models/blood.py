@@ -48,7 +48,8 @@ def score_positivity(examples: DataFrame) -> DataFrame:
     if 0 < positives < total:
         scores = (F.coalesce(score, F.lit(0.0)) for score in _standard_scores(training).values())
         limit = F.lit(FEATURE_LIMIT)
-        features = array_to_vector(F.array(*(F.greatest(-limit, F.least(s, limit)) for s in scores)))
+        clipped = (F.greatest(-limit, F.least(score, limit)) for score in scores)
+        features = array_to_vector(F.array(*clipped))
         regression = GeneralizedLinearRegression(
             family="binomial", regParam=1e-3, tol=1e-4, predictionCol="probability"
         )

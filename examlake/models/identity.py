@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from examlake.functions.text import is_present
 from examlake.operators.components import connected_components
+from examlake.operators.joins import merge_join
 from examlake.reports.results import BLOOD_COUNT
 from examlake.schemas import HOSPITAL, PATIENT_KEY, VISIT_KEY
 from examlake.sources.scratch import Workspace
@@ -44,12 +45,12 @@ def link_ids(hot_exams: DataFrame, min_pairs: int = 8) -> DataFrame:
             .agg(F.min("id_paciente").alias("least_id"), F.count("*").alias("ids"))
             .where(F.col("ids") > 1)
         )
-        links = sampled.join(shared, PANEL_KEY).select(
+        links = merge_join(sampled, shared, PANEL_KEY).select(
             F.struct(*PATIENT_KEY).alias("one"),
             F.struct(HOSPITAL, F.col("least_id").alias("id_paciente")).alias("other"),
         )
         members = connected_components(links)
     sizes = members.groupBy("root").agg(F.count("*").alias("group_size"))
-    return members.join(sizes, "root").select(
+    return merge_join(members, sizes, ["root"]).select(
         "node.*", F.col("root.id_paciente").alias("person_id"), "group_size"
     )

@@ -1,7 +1,7 @@
 """Small helpers for building conditions and columns."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """Each column under its name."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that later filters will test.
 

@@ -8,6 +8,7 @@ its chains, and the number of edges never grows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from examlake.operators.joins import merge_join
 from examlake.sources.scratch import Workspace, materialize
 
 
@@ -16,7 +17,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two columns of one orderable type. Direction, repeats and links from a node
     to itself do not matter. Neighbours are only ever aggregated to their minimum and joined
-    back, so a node with very many of them is never gathered into a list.
+    back with salting, so no task gets all of a node's neighbours when they are many.
     """
     one, other = links.columns
     edges = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
@@ -28,19 +29,19 @@ def connected_components(links: DataFrame) -> DataFrame:
         return materialize(edges.union(roots).toDF("node", "root"))
 
 
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
+def _least_neighbours(edges: DataFrame, end: str) -> DataFrame:
+    return edges.groupBy("high").agg(F.min("low")).toDF(end, "least")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every node's greater neighbours at the least node it knows, itself included."""
-    known = edges.join(_least_neighbours(edges), F.col("low") == F.col("node"), "left")
+    known = merge_join(edges, _least_neighbours(edges, "low"), ["low"], how="left")
     return known.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point every node and its lesser neighbours at the least of them."""
-    known = edges.join(_least_neighbours(edges), F.col("high") == F.col("node"))
+    known = merge_join(edges, _least_neighbours(edges, "high"), ["high"])
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return known.select(moved.alias("high"), F.col("least").alias("low")).distinct()
 

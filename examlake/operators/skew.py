@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType, StringType, TimestampType
+from pyspark.sql.types import DataType, DateType, NumericType, StringType, StructType, TimestampType
 
 from examlake.operators.columns import all_of
 
@@ -18,8 +18,6 @@ MAX_HEAVY_KEYS = 10_000
 # The most keys that are broadcast to thin out the other side of a join.
 MAX_FILTER_KEYS = 1_000_000
 
-_HASHED_TYPES = (StringType, NumericType, DateType, TimestampType)
-
 
 def heaviest(
     counted: DataFrame, keys: Sequence[str], load: Column, heavy_rows: int
@@ -55,7 +53,7 @@ def salt(rows: DataFrame, buckets: Column) -> Column:
     The partition spreads exact copies. Neither depends on the order of rows, so a task that is
     run again after an executor is lost deals its rows the same way.
     """
-    values = [field.name for field in rows.schema if isinstance(field.dataType, _HASHED_TYPES)]
+    values = [field.name for field in rows.schema if _is_plain(field.dataType)]
     return F.pmod(F.hash(F.spark_partition_id(), *values), buckets)
 
 
@@ -94,5 +92,11 @@ def thinned_for(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> Da
     return lookup(rows, F.broadcast(partners.select(*keys).distinct()), keys, "left_semi")
 
 
+def _is_plain(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return all(_is_plain(field.dataType) for field in kind)
+    return isinstance(kind, (StringType, NumericType, DateType, TimestampType))
+
+
 def _counted(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("_rows"))

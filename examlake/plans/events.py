@@ -13,7 +13,7 @@ from examlake.lake import Lake
 from examlake.operators.columns import with_column_once
 from examlake.plans import ledger
 from examlake.plans.load import Run
-from examlake.plans.triage import ACCEPTED
+from examlake.plans.triage import ACCEPTED, UPLOAD_KEY
 from examlake.sources.scratch import Workspace
 
 OBJECT_KEY = ["bucket_name", "object_path"]
@@ -78,9 +78,15 @@ def load_announced(
 
     Returns what the ``Run`` inspected. Objects that are not there are simply absent from it.
     """
-    wanted = work.keep(objects.select(*OBJECT_KEY).distinct().toDF("zip_bucket", "zip_path"))
     ledger.recover(lake)
-    run = Run(lake, read_bucket().join(wanted, wanted.columns, "left_semi"), load_time, work)
+    bucket = read_bucket()
+    named = objects.select(*OBJECT_KEY).distinct().toDF("zip_bucket", "zip_path")
+    wanted = work.keep(
+        bucket.select("zip_bucket", *UPLOAD_KEY)
+        .join(named, named.columns, "left_semi")
+        .join(ledger.read_ledger(lake), UPLOAD_KEY, "left_anti")
+    )
+    run = Run(lake, bucket.join(wanted, wanted.columns, "left_semi"), load_time, work)
     run.load()
     return run.inspected
 

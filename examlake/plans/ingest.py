@@ -4,10 +4,11 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from examlake.lake import Lake
+from examlake.operators.columns import named
 from examlake.operators.parsing import FAULTS, parse_lines
 from examlake.operators.quality import HOT, REJECTED, passes
 from examlake.plans.triage import UPLOAD_KEY
@@ -57,38 +58,38 @@ def raw_rows(lines: DataFrame, kind: RecordKind, load_day: date) -> DataFrame:
     return conform(records.withColumn("data_carga", F.lit(load_day)), kind.raw_schema)
 
 
-def judge(lines: DataFrame) -> DataFrame:
-    """Add each line's ``verdict``: header, empty, one of the parser's faults, rejected or hot."""
+def classify(lines: DataFrame) -> DataFrame:
+    """Add each line's ``fate``: header, empty, one of the parser's faults, rejected or hot."""
     skipped = F.when(F.col("line_no") == 0, HEADER).when(F.length("line_bytes") == 0, EMPTY)
-    judged = lines.where(F.isnotnull("line_no")).withColumn("verdict", skipped)
+    rows = lines.where(F.isnotnull("line_no")).withColumn("fate", skipped)
     for kind in KINDS:
-        undecided = F.isnull("verdict") & (F.col("file_role") == kind.role)
+        undecided = F.isnull("fate") & (F.col("file_role") == kind.role)
         outcome = F.coalesce("reason", F.when(passes(kind.rules()), HOT).otherwise(REJECTED))
-        judged = parse_lines(judged, F.when(undecided, F.col("line_bytes")), kind.layout).select(
-            *lines.columns, F.when(undecided, outcome).otherwise(F.col("verdict")).alias("verdict")
+        rows = parse_lines(rows, F.when(undecided, F.col("line_bytes")), kind.layout).select(
+            *lines.columns, F.when(undecided, outcome).otherwise(F.col("fate")).alias("fate")
         )
-    return judged
+    return rows
 
 
-def faulty_lines(judged: DataFrame) -> DataFrame:
-    """The judged lines that are malformed, unchanged, with their origin and the ``reason``."""
-    faulty = judged.where(F.col("verdict").isin(*FAULTS))
-    return conform(faulty.withColumnRenamed("verdict", "reason"), MALFORMED_LINES)
+def faulty_lines(classified: DataFrame) -> DataFrame:
+    """The classified lines that are malformed, unchanged, with their origin and the ``reason``."""
+    faulty = classified.where(F.col("fate").isin(*FAULTS))
+    return conform(faulty.withColumnRenamed("fate", "reason"), MALFORMED_LINES)
 
 
-def tally(judged: DataFrame, files: DataFrame) -> DataFrame:
-    """The ``data_files`` with the number of their judged lines by fate; zeros if there are none."""
-    verdict = F.col("verdict")
+def tally(classified: DataFrame, files: DataFrame) -> DataFrame:
+    """The ``data_files`` with the number of their classified lines by fate; zeros if there are none."""
+    fate = F.col("fate")
     counts = {
         "line_count": F.count("*"),
-        "data_lines": F.count_if(verdict != HEADER),
-        "empty_lines": F.count_if(verdict == EMPTY),
-        "malformed_count": F.count_if(verdict.isin(*FAULTS)),
-        "rejected_rows": F.count_if(verdict == REJECTED),
-        "hot_rows": F.count_if(verdict == HOT),
+        "data_lines": F.count_if(fate != HEADER),
+        "empty_lines": F.count_if(fate == EMPTY),
+        "malformed_count": F.count_if(fate.isin(*FAULTS)),
+        "rejected_rows": F.count_if(fate == REJECTED),
+        "hot_rows": F.count_if(fate == HOT),
     }
     key = [*UPLOAD_KEY, "file_role"]
-    counted = judged.groupBy(*key).agg(*(count.alias(name) for name, count in counts.items()))
+    counted = classified.groupBy(*key).agg(*named(counts))
     return files.join(counted, key, "left").fillna(0, list(counts))
 
 
@@ -107,9 +108,9 @@ def ingest(
     """Replace the deliveries of ``files`` in the raw zone and the quarantine by their ``lines``.
 
     A delivery is replaced whole, even by no rows, so running this again adds nothing. Staged
-    lines bring their verdict, and are not parsed a second time to find the malformed ones.
+    lines bring their fate, and are not parsed a second time to find the malformed ones.
     """
-    faulty = faulty_lines(lines if "verdict" in lines.columns else judge(lines))
+    faulty = faulty_lines(lines if "fate" in lines.columns else classify(lines))
     writes = []
     for kind in kinds:
         deliveries = deliveries_of(files, kind)

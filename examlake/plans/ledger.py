@@ -20,8 +20,9 @@ from examlake.sources.uploads import move_uploads
 
 
 def finished_runs(lake: Lake) -> int:
-    """How many runs reached the end; they are numbered from 1."""
-    begun = len(folders.matching(lake.spark, lake.ledger.path, "run_no=*"))
+    """The number of the last run that reached its end. Runs are numbered from 1."""
+    runs = folders.matching(lake.spark, lake.ledger.path, "run_no=*")
+    begun = max((int(folder.rpartition("=")[2]) for folder in runs), default=0)
     return begun if begun == 0 or lake.ledger.partition(begun).is_complete() else begun - 1
 
 

@@ -26,34 +26,38 @@ class LoadStopped(RuntimeError):
     """A load was told to stop before it was complete. Starting it again finishes it."""
 
 
+class MalformedDelivery(ValueError):
+    """A strict load met a line that it cannot parse."""
+
+
 def load_landing(
     spark: SparkSession,
     root: str,
     load_time: datetime | None = None,
+    strict: bool = False,
     stop_after: str | None = None,
 ) -> Lake:
     """Load the archives that wait in ``<root>/landing`` and move them to ``<root>/processed``.
 
     Bad uploads are reported and left where they are. Any failure is raised, with the archives
     still in the landing folder; running again, from nothing but what is stored, gives the
-    result of a run that never failed. ``stop_after`` names one of ``STEPS`` after which to
-    give up in just that way, to look at a zone before it is published or to drill a recovery.
+    result of a run that never failed.
+
+    With ``strict``, a malformed line is such a failure, raised before the raw zone changes.
+    ``stop_after`` names one of ``STEPS`` after which to give up in the same way, to look at a
+    zone before it is published or to drill a recovery.
     """
     lake = Lake(spark, root)
     ledger.recover(lake)
-    load_uploads(lake, lake.read_landing(), load_time, stop_after)
+    with Workspace(spark) as work:
+        Run(lake, lake.read_landing(), load_time, work, strict).load(stop_after)
     return lake
 
 
-def load_uploads(
-    lake: Lake,
-    uploads: DataFrame,
-    load_time: datetime | None = None,
-    stop_after: str | None = None,
-) -> None:
+def load_uploads(lake: Lake, uploads: DataFrame, load_time: datetime | None = None) -> None:
     """Load uploads from any source: files, a batch of a stream, or rows of a table."""
     with Workspace(lake.spark) as work:
-        Run(lake, uploads, load_time, work).load(stop_after)
+        Run(lake, uploads, load_time, work).load()
 
 
 def ingest_uploads(
@@ -77,13 +81,19 @@ class Run:
     """
 
     def __init__(
-        self, lake: Lake, uploads: DataFrame, load_time: datetime | None, work: Workspace
+        self,
+        lake: Lake,
+        uploads: DataFrame,
+        load_time: datetime | None,
+        work: Workspace,
+        strict: bool = False,
     ) -> None:
         if "file_uri" not in uploads.columns:
             uploads = uploads.withColumn("file_uri", F.lit(None).cast("string"))
         self._uploads = uploads.select(*UPLOAD_KEY, "zip_bucket", "file_uri", "zip_bytes")
         self._lake = lake
         self._work = work
+        self._strict = strict
         self._load_time = as_utc(load_time)
         self._number = ledger.recover(lake)
         self._ledger = ledger.read_ledger(lake)
@@ -134,12 +144,15 @@ class Run:
         """Unpack the accepted archives, once; every later step reads splittable Parquet."""
         lines = ingest.archive_lines(self._uploads, triage.data_files(self.inspected), self._work)
         stamp = F.lit(self._load_time.strftime(STAMP_FORMAT))
-        self._stage.overwrite(ingest.judge(lines).withColumn("load_stamp", stamp))
+        self._stage.overwrite(ingest.classify(lines).withColumn("load_stamp", stamp))
 
     def write_raw(self, kinds: Sequence[RecordKind] = KINDS) -> None:
         """Replace the current files' deliveries in the raw zone and the quarantine."""
         files, day = self.current_files, self._load_time.date()
         lines = self._stage.read().join(files, [*UPLOAD_KEY, "file_role"], "left_semi")
+        if self._strict and (fault := ingest.faulty_lines(lines).first()):
+            place = f"{fault.zip_path}, {fault.member_name}, line {fault.line_no}"
+            raise MalformedDelivery(f"{fault.reason} in {place}")
         ingest.ingest(self._lake, lines, files, day, kinds)
 
     def write_curated(self) -> None:

@@ -161,20 +161,20 @@ def _files(lines: DataFrame) -> DataFrame:
 
 def _checked_files(lines: DataFrame) -> DataFrame:
     """Each file with its numbers of records and of malformed lines, and the first of those."""
-    verdict = F.col("verdict")
+    fate = F.col("fate")
     failure = F.struct(
         F.col("member_name").alias("failed_file"),
         F.col("line_no").alias("failed_line"),
-        verdict.alias("reason"),
+        fate.alias("reason"),
     )
     marker = F.when(_is(PATIENTS), PATIENTS.marker).otherwise(EXAMS.marker)
     return (
-        ingest.judge(lines)
+        ingest.classify(lines)
         .groupBy(*FILE_KEY, *DELIVERY_KEY)
         .agg(
-            F.count_if(~verdict.isin(ingest.HEADER, ingest.EMPTY)).alias("records"),
-            F.count_if(verdict.isin(*FAULTS)).alias("malformed_count"),
-            F.min(F.when(verdict.isin(*FAULTS), failure)).alias("failure"),
+            F.count_if(~fate.isin(ingest.HEADER, ingest.EMPTY)).alias("records"),
+            F.count_if(fate.isin(*FAULTS)).alias("malformed_count"),
+            F.min(F.when(fate.isin(*FAULTS), failure)).alias("failure"),
         )
         .withColumn("delivery_name", F.replace("member_name", marker, F.lit("*")))
     )

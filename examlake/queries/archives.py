@@ -43,7 +43,7 @@ def malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     waiting = inputs.uploads(spark, data_dir)
     with Workspace(spark) as work:
         files = triage.newest(triage.data_files(triage.inspect(waiting)))
-        faulty = ingest.faulty_lines(ingest.judge(ingest.archive_lines(waiting, files, work)))
+        faulty = ingest.faulty_lines(ingest.classify(ingest.archive_lines(waiting, files, work)))
         columns = ["zip_path", "file_role", "member_name", "line_no", "reason", "line_bytes"]
         return inputs.new_lake(spark).store("quarantine/lines", faulty.select(*columns))
 
@@ -53,7 +53,7 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     waiting, work = inputs.uploads(spark, data_dir), Workspace(spark)
     files = work.keep(triage.data_files(triage.inspect(waiting)))
     counts = ["data_lines", "empty_lines", "malformed_count", "rejected_rows", "hot_rows"]
-    tallies = ingest.tally(ingest.judge(ingest.archive_lines(waiting, files, work)), files)
+    tallies = ingest.tally(ingest.classify(ingest.archive_lines(waiting, files, work)), files)
     return tallies.select("zip_path", "file_role", *DELIVERY_KEY, *counts)
 
 

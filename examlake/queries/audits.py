@@ -48,6 +48,11 @@ def small_patient_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return patients.small_groups(hot_patients(spark, data_dir))
 
 
+def publishable_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the current patient records with places hidden wherever under five would share one."""
+    return patients.withhold_places(inputs.patients(spark, data_dir))
+
+
 def unserved_exams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the accepted exams that never reach the service tables, and say why."""
     curated = curate(inputs.raw(spark, data_dir, PATIENTS), PATIENTS)

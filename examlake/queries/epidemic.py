@@ -27,6 +27,11 @@ def time_to_negative(spark: SparkSession, data_dir: str) -> DataFrame:
     return epidemiology.clearance_times(hot_exams(spark, data_dir))
 
 
+def clearance_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate per hospital the share of cases still positive after so many days."""
+    return epidemiology.clearance_curve(hot_exams(spark, data_dir))
+
+
 def antibody_after_positive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each antibody result to the patient's most recent positive test."""
     return epidemiology.antibody_timing(hot_exams(spark, data_dir))

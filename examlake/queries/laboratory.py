@@ -51,6 +51,16 @@ def latest_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.latest(hot_exams(spark, data_dir))
 
 
+def contradictory_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the analytes with different results for one patient on one day."""
+    return results.contradictions(hot_exams(spark, data_dir))
+
+
+def result_delta_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the values that moved over threefold within a week, as after a specimen mix-up."""
+    return results.sudden_changes(hot_exams(spark, data_dir))
+
+
 def approx_result_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and the central 95% range of every analyte."""
     return results.estimated_percentiles(hot_exams(spark, data_dir))

@@ -45,7 +45,7 @@ def stream_arrivals_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep totals of the objects and bytes that arrive in each folder per hour."""
     lake = inputs.new_lake(spark)
     replay(partial(monitors.watch_arrivals, lake), "received_at", inputs.arrivals(spark, data_dir))
-    return monitors.hourly_arrivals(lake).read().drop("batch_id")
+    return monitors.hourly_arrivals(lake).read().drop("batch_id", "day")
 
 
 def stream_reject_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from examlake.functions.text import is_present
 from examlake.operators.ranking import histogram, weight_before
 from examlake.records import EXAMS, PATIENTS, Tables
 from examlake.schemas import DELIVERY_KEY, EXAM_FIELDS, HOSPITAL
+from examlake.sources.scratch import materialize
 
 LATE_AFTER_DAYS = 60
 
@@ -59,7 +60,8 @@ def correction_diff(stored: DataFrame, corrected: DataFrame, deliveries: DataFra
     """
     record = [*DELIVERY_KEY, *EXAM_FIELDS.names]
     old = stored.join(deliveries, DELIVERY_KEY, "left_semi")
-    new = corrected.join(old.select(*DELIVERY_KEY).distinct(), DELIVERY_KEY, "left_semi")
+    known = materialize(old.select(*DELIVERY_KEY).distinct())
+    new = corrected.join(known, DELIVERY_KEY, "left_semi")
     return (
         old.select(*record, F.lit(True).alias("is_old"))
         .union(new.select(*record, F.lit(False)))

@@ -11,7 +11,7 @@ from examlake.functions.dates import week_start
 from examlake.functions.numbers import age_band, age_in
 from examlake.operators.columns import with_column_once
 from examlake.plans.serve import route
-from examlake.schemas import PATIENT_KEY, VISIT_KEY
+from examlake.schemas import HOSPITAL, PATIENT_KEY, VISIT_KEY
 
 # The virus test and the antibody, each with its two conclusive results in normalised form.
 VIRUS_TEST, DETECTED, NOT_DETECTED = "RT-PCR", "detectado", "não detectado"
@@ -101,6 +101,28 @@ def clearance_times(hot_exams: DataFrame) -> DataFrame:
     )
 
 
+def clearance_curve(hot_exams: DataFrame) -> DataFrame:
+    """Per hospital, the share of cases still positive so many days after their first test.
+
+    This is the Kaplan-Meier estimate. A case that never tested negative counts until its last
+    test and is then censored; leaving such cases out would make clearance look too fast.
+    """
+    by_days = Window.partitionBy(HOSPITAL).orderBy("days")
+    from_here_on = by_days.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    followed = F.coalesce("days_to_negative", F.datediff("last_tested", "first_positive"))
+    surviving = 1 - F.col("cleared") / F.col("at_risk")
+    return (
+        clearance_times(hot_exams)
+        .groupBy(HOSPITAL, followed.alias("days"))
+        .agg(
+            F.count("first_negative").alias("cleared"),
+            F.count_if(F.isnull("first_negative")).alias("censored"),
+        )
+        .withColumn("at_risk", F.sum(F.col("cleared") + F.col("censored")).over(from_here_on))
+        .withColumn("still_positive", F.product(surviving).over(by_days))
+    )
+
+
 def antibody_timing(hot_exams: DataFrame) -> DataFrame:
     """Each day's antibody result with the patient's latest positive test up to that day.
 

@@ -1,6 +1,6 @@
 """Patients and their ids: field quality, privacy, and how their exams join to them.
 
-Each table is reduced to one row per patient before any join, so no id can weigh on a task.
+Exams are reduced to one row per patient before any join, so no id can weigh on a task.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 
 from examlake.functions.text import is_present
 from examlake.operators.columns import all_of, most_frequent
+from examlake.operators.joins import merge_join
 from examlake.operators.quality import HOT
 from examlake.plans.serve import in_home_state
 from examlake.records import HIDDEN, PATIENTS, WITHHELD_CODES
 from examlake.schemas import HOSPITAL, PATIENT_KEY
+from examlake.sources.scratch import materialize
 
 # Together these can single a person out, although none of them is a name.
 QUASI_IDENTIFIERS = ["ic_sexo", "aa_nascimento", "cd_uf", "cd_municipio", "cd_cepreduzido"]
+SMALLEST_SAFE_GROUP = 5
 
 
 def field_profile(raw_patients: DataFrame) -> DataFrame:
@@ -43,7 +46,7 @@ def field_profile(raw_patients: DataFrame) -> DataFrame:
     )
 
 
-def small_groups(hot_patients: DataFrame, smallest_safe: int = 5) -> DataFrame:
+def small_groups(hot_patients: DataFrame, smallest_safe: int = SMALLEST_SAFE_GROUP) -> DataFrame:
     """Combinations of quasi-identifiers that too few patients share while a place is visible."""
     fully_hidden = all_of(F.col(name).eqNullSafe(HIDDEN) for name in WITHHELD_CODES)
     return (
@@ -54,6 +57,22 @@ def small_groups(hot_patients: DataFrame, smallest_safe: int = 5) -> DataFrame:
     )
 
 
+def withhold_places(patients: DataFrame, smallest_safe: int = SMALLEST_SAFE_GROUP) -> DataFrame:
+    """Current patient records with just enough places hidden to leave no ``small_groups``.
+
+    A group that is too small loses its postcode first, and its municipality only if it is then
+    still too small together with the others that have no postcode.
+    """
+    columns = patients.columns
+    for place in ("cd_cepreduzido", "cd_municipio"):
+        patients = materialize(patients)
+        sizes = patients.groupBy(*QUASI_IDENTIFIERS).count()
+        withheld = F.when(F.col("count") < smallest_safe, HIDDEN).otherwise(F.col(place))
+        sized = merge_join(patients, sizes, QUASI_IDENTIFIERS)
+        patients = sized.withColumn(place, withheld).select(*columns)
+    return patients
+
+
 def exam_summary(hot_patients: DataFrame, hot_exams: DataFrame) -> DataFrame:
     """Each patient's number of exams, kinds of exam and collection days; zeros without exams."""
     summaries = (

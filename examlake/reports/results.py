@@ -142,6 +142,46 @@ def latest(hot_exams: DataFrame) -> DataFrame:
     )
 
 
+def contradictions(hot_exams: DataFrame) -> DataFrame:
+    """The analytes for which one patient has different results on one day in the same unit.
+
+    Numbers compare by value, so a resend with another decimal mark contradicts nothing.
+    """
+    result = F.col("de_resultado")
+    reading = F.coalesce((parse_number(result) + 0.0).cast("string"), F.concat(F.lit("="), result))
+    return (
+        hot_exams.where(F.isnotnull("dt_coleta") & is_present(F.col("de_analito")))
+        .groupBy(*VISIT_KEY, *MEASURE_KEY)
+        .agg(
+            F.count_distinct(reading).alias("different_results"),
+            F.count("*").alias("exam_rows"),
+            F.min(F.struct("data_carga", result))["de_resultado"].alias("first_result"),
+            F.max(F.struct("data_carga", result))["de_resultado"].alias("last_result"),
+        )
+        .where(F.col("different_results") > 1)
+    )
+
+
+def sudden_changes(hot_exams: DataFrame, within_days: int = 7, factor: float = 3.0) -> DataFrame:
+    """Delta checks: positive values that moved by over ``factor`` times since a recent sample.
+
+    Such a jump is the usual sign of mixed-up specimens or units. Of a day's values the one
+    loaded last counts.
+    """
+    timeline = Window.partitionBy(*PATIENT_KEY, *MEASURE_KEY).orderBy("dt_coleta")
+    value, previous = F.col("result_value"), F.col("previous_value")
+    return (
+        measurements(hot_exams.where(F.isnotnull("dt_coleta") & is_present(F.col("de_analito"))))
+        .where(value > 0)
+        .groupBy(*VISIT_KEY, *MEASURE_KEY)
+        .agg(F.max(F.struct("data_carga", value))["result_value"].alias("result_value"))
+        .withColumn("previous_date", F.lag("dt_coleta").over(timeline))
+        .withColumn("previous_value", F.lag(value).over(timeline))
+        .where(F.datediff("dt_coleta", "previous_date") <= within_days)
+        .where(F.greatest(value, previous) > factor * F.least(value, previous))
+    )
+
+
 def estimated_percentiles(hot_exams: DataFrame) -> DataFrame:
     """The median and the central 95% range of every analyte and unit, from quantile sketches."""
     estimates = F.percentile_approx("result_value", list(PERCENTILES.values()))

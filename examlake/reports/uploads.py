@@ -65,7 +65,7 @@ def layout_report(text_lines: DataFrame, kind: RecordKind) -> DataFrame:
     """
     line, layout = F.col("line_text"), kind.layout
     is_header = F.col("line_no") == 0
-    header_fits = F.lower(line).isin(layout.header, f"﻿{layout.header}")
+    header_fits = F.lower(line).isin(layout.header, f"\ufeff{layout.header}")
     surplus = F.when(~is_header & (line != ""), F.size(layout.split(line)) - len(layout.fields))
     return (
         text_lines.withColumn("surplus", surplus)

@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from examlake.functions.dates import month_start
 from examlake.functions.numbers import age_band
 from examlake.functions.text import matches
+from examlake.operators.columns import named
 from examlake.reports.epidemiology import virus_found
 from examlake.schemas import EXAM_FIELDS, HOSPITAL, PATIENT_KEY, VISIT_KEY
 
 # A sketch keeps up to 2**13 hashes: it is exact below that, and errs by about 1% above.
 SKETCH_SIZE_LOG2 = 13
 
-DASHBOARD_PANELS = ("state", "hospital", "sex", "age_band", "month", "exam")
-
 
 def rollup(hot_exams: DataFrame) -> DataFrame:
     """Exam rows and exact distinct patients by hospital, origin and month, with all subtotals.
@@ -37,13 +36,13 @@ def rollup(hot_exams: DataFrame) -> DataFrame:
 
 def top_exams(hot_patients: DataFrame, hot_exams: DataFrame, top: int = 10) -> DataFrame:
     """Each state's most ordered exams. An order is one exam of one patient on one day."""
-    orders = (
-        hot_exams.select(*VISIT_KEY, "de_exame").distinct().groupBy(*PATIENT_KEY, "de_exame").count()
-    )
+    orders = hot_exams.select(*VISIT_KEY, "de_exame").distinct()
     states = hot_patients.select(*PATIENT_KEY, "cd_uf").distinct()
     ranking = Window.partitionBy("cd_uf").orderBy(F.desc("order_count"), "de_exame")
     return (
-        orders.join(states, PATIENT_KEY)
+        orders.groupBy(*PATIENT_KEY, "de_exame")
+        .count()
+        .join(states, PATIENT_KEY)
         .groupBy("cd_uf", "de_exame")
         .agg(F.sum("count").alias("order_count"))
         .select("cd_uf", F.row_number().over(ranking).alias("exam_rank"), "de_exame", "order_count")
@@ -99,12 +98,13 @@ def by_place(service: DataFrame) -> DataFrame:
 def dashboard(service: DataFrame) -> DataFrame:
     """The figures of a dashboard over the service tables: one row per route, panel and label.
 
-    The ``total`` panel has one row per route, and each of ``DASHBOARD_PANELS`` one per value;
+    The ``total`` panel has one row per route, and each of the other panels one per value;
     a null label is an unknown one. Patients are counted exactly, once per row of the result.
     Tested patients have a conclusive virus test among that row's exams.
     """
     age = F.col("vl_idade")
     labels = {
+        "total": F.lit("all"),
         "state": F.col("cd_uf"),
         "hospital": F.col(HOSPITAL),
         "sex": F.col("ic_sexo"),
@@ -114,16 +114,16 @@ def dashboard(service: DataFrame) -> DataFrame:
     }
     sums = [F.sum(name).alias(name) for name in ("service_rows", "exam_rows")]
     return (
-        service.groupBy("route", *PATIENT_KEY, *(labels[name].alias(name) for name in labels))
+        service.groupBy("route", *PATIENT_KEY, *named(labels))
         .agg(
             F.count("*").alias("service_rows"),
             F.count("de_exame").alias("exam_rows"),
             F.bool_or(virus_found()).alias("positive"),
         )
-        .withColumns({"total": F.lit("all")} | {name: F.col(name).cast("string") for name in labels})
+        .withColumns({name: F.col(name).cast("string") for name in labels})
         .unpivot(
             ["route", *PATIENT_KEY, "service_rows", "exam_rows", "positive"],
-            ["total", *DASHBOARD_PANELS],
+            list(labels),
             "panel",
             "label",
         )

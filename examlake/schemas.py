@@ -117,7 +117,7 @@ SOURCE_LINES = struct_of(
     line_bytes=BYTES,
 )
 
-STAGED_LINES = struct_of(*SOURCE_LINES, modified_at=TIME, verdict=TEXT, load_stamp=TEXT)
+STAGED_LINES = struct_of(*SOURCE_LINES, modified_at=TIME, fate=TEXT, load_stamp=TEXT)
 
 MALFORMED_LINES = struct_of(*SOURCE_LINES, reason=TEXT)
 

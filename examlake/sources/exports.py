@@ -28,7 +28,7 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 
 
 def read_csv(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
-    """Read an export as text, checking its headers. Values may span lines, so files do not split."""
+    """Read an export as text, checking its headers. Values may span lines, so no file splits."""
     reader = spark.read.schema(struct_of(**dict.fromkeys(columns, TEXT)))
     reader = reader.options(**_CSV, multiLine=True, lineSep="\n", enforceSchema=False)
     return reader.csv(folders.literal(folder))

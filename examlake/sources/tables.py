@@ -144,8 +144,8 @@ class Table:
         if len(keys) > MAX_LITERAL_KEYS:
             return _Selection([self.path], lambda rows: rows.join(within, columns, "left_semi"))
         values, labels = zip(*keys)
-        is_selected = label.isin(*labels)
-        return _Selection(self._folders_like(columns[0], values), lambda rows: rows.where(is_selected))
+        paths, is_selected = self._folders_like(columns[0], values), label.isin(*labels)
+        return _Selection(paths, lambda rows: rows.where(is_selected))
 
     def _folders_like(self, column: str, values: Iterable[object]) -> list[str]:
         """Folders that may hold the values; a wildcard stands for whatever Spark might escape."""
@@ -167,4 +167,5 @@ class Table:
             if schema[name].dataType == TEXT
         }
         rows = reader.load([folders.literal(path) for path in selection.paths])
-        return selection.narrow(rows.withColumns(unnamed_folders | {"_file": folders.scanned_file()}))
+        rows = rows.withColumns(unnamed_folders | {"_file": folders.scanned_file()})
+        return selection.narrow(rows)

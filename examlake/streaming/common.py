@@ -22,8 +22,8 @@ def read_stream(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that arrive in a folder, which may be a partitioned zone."""
-    reader = spark.readStream.options(maxFileAge=folders.ANY_AGE, maxFilesPerTrigger=files_per_batch)
-    return reader.schema(schema).parquet(folders.literal(folder))
+    reader = spark.readStream.schema(schema).option("maxFileAge", folders.ANY_AGE)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folders.literal(folder))
 
 
 def start(

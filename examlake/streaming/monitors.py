@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from examlake.functions.dates import parse_instant, utc_hour
+from examlake.functions.dates import parse_instant, utc_day, utc_hour
 from examlake.functions.names import top_folder
 from examlake.functions.text import matches
 from examlake.lake import Lake
@@ -23,9 +23,9 @@ WINDOW_DAYS = 7
 def hourly_arrivals(lake: Lake) -> Table:
     """Objects and bytes per folder and hour of creation."""
     schema = struct_of(
-        hour_start=TIME, folder=TEXT, event_count=LONG, total_bytes=LONG, batch_id=LONG
+        hour_start=TIME, folder=TEXT, event_count=LONG, total_bytes=LONG, batch_id=LONG, day=TEXT
     )
-    return lake.table("monitors/hourly_arrivals", schema, "folder")
+    return lake.table("monitors/hourly_arrivals", schema, "day")
 
 
 def reject_rates(lake: Lake) -> Table:
@@ -57,15 +57,16 @@ def rolling_positivity(lake: Lake) -> Table:
 
 def watch_arrivals(lake: Lake, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep ``hourly_arrivals`` current. Retries count once; an unreadable time is a null hour."""
-    size = F.col("object_size")
+    created, size = parse_instant(F.col("time_created")), F.col("object_size")
     size_bytes = F.when(matches(size, "[0-9]{1,15}"), size.try_cast("bigint")).otherwise(0)
 
     def handle(new_events: DataFrame, batch_id: int) -> None:
         increments = new_events.groupBy(
-            utc_hour(parse_instant(F.col("time_created"))).alias("hour_start"),
+            F.coalesce(utc_day(created).cast("string"), F.lit("")).alias("day"),
+            utc_hour(created).alias("hour_start"),
             top_folder(F.col("object_name")).alias("folder"),
         ).agg(F.count("*").alias("event_count"), F.sum(size_bytes).alias("total_bytes"))
-        add_to_totals(hourly_arrivals(lake), increments, batch_id, ["hour_start", "folder"])
+        add_to_totals(hourly_arrivals(lake), increments, batch_id, ["day", "hour_start", "folder"])
 
     identities = arrivals.select("event_id", "object_name", "object_size", "time_created")
     return start(first_sightings(identities), handle, lake.progress("hourly_arrivals"), every)

@@ -40,11 +40,12 @@ PLACES = ["SANTOS", "MMMM", "mmmm", "CCCC", ' a,"b"\\ ', "x\ny\r\nz\r", '""', "#
 RESULTS = ["Detectado", " DETECTADO\t", "Não\u00a0 detectado", "NÃO DETECTADO", "Reagente"]
 RESULTS += ["não\x1freagente", "inconclusivo", "\u2003\x85", "\u200b", "a\x00b\x01", "", None]
 NUMBERS = ["13,5", "13.5", " 12 ", "16,5", "-3", "-0", "0", "43", "93,0", "1e3", "1.250,5", "< 5"]
-RANGES = ["12,0 a 16,5", "ATÉ  43", "< 43", "> 93,0", "-3 a 0", "20 a 1", "<43", "1 a 2 x", "", None]
+RANGES = ["12,0 a 16,5", "ATÉ  43", "< 43", "> 93,0", "-3 a 0", "20 a 1", "<43", "1 a 2x", "", None]
 BLOOD = ["Hemoglobina", "HEMATÓCRITO", "Leuco\u0301citos", "Neutrofilos", "Linfócitos"]
 BLOOD += ["Monócitos", "Eosinófilos", "Plaquetas"]
 DATES = ["5/3/2020", "05/03/2020", "29/2/2020", "29/2/2021", "1/1/0001", "1/1/0000", "10/10/1582"]
-DATES += ["31/12/9999", "5/3/20", " 5/3/2020", "5/3/2020 ", "005/3/2020", "５/3/2020", "0/1/2020", ""]
+DATES += ["31/12/9999", "5/3/20", " 5/3/2020", "5/3/2020 ", "005/3/2020", "５/3/2020", "0/1/2020"]
+DATES += [""]
 
 PATIENT_LINES = [
     patient_line("p1"),
@@ -96,7 +97,8 @@ def _uploads() -> list[dict]:
     patients, exams = text_file(PATIENT_HEADER, PATIENT_LINES), text_file(EXAM_HEADER, EXAM_LINES)
     whole = delivery("HOSPB", 1, PATIENT_LINES, EXAM_LINES)
     stored = zipped(("X_Pacientes_1", patients), ("X_Exames_1", exams), method=zipfile.ZIP_STORED)
-    not_utf8 = b"\xef\xbb\xbfh\np1|F|1|SP|S\xc3O|1|BR\n\xed\xa0\x80\n\xc0\xaf\n\xf4\x90\x80\x80\r\n\r"
+    not_utf8 = b"\xef\xbb\xbfh\np1|F|1|SP|S\xc3O|1|BR\n"
+    not_utf8 += b"\xed\xa0\x80\n\xc0\xaf\n\xf4\x90\x80\x80\r\n\r"
 
     def small(hospital: str, number: int, result: str) -> bytes:
         return delivery(hospital, number, [patient_line("p1")], [exam_line("p1", result)])
@@ -199,6 +201,8 @@ def _exams(chance: random.Random) -> list[dict]:
         for who in ids
         for name in BLOOD
     ]
+    jumps = {0: "1", 7: "3,1", 8: "1", 9: "3", 17: "100"}
+    rows += [exam(de_exame="Salto", dt_coleta=day(n), de_resultado=r) for n, r in jumps.items()]
     on_the_limit = ["0,1"] * 27 + ["0,7"] * 3
     rows += [exam(de_exame="Limite", de_resultado=result) for result in on_the_limit]
     rows += [exam(de_exame="Zero", de_resultado="0", dt_coleta=day(n)) for n in range(50)]

@@ -279,7 +279,8 @@ class Snapshot:
 
     def resume_stopped_load(self):
         stored = [(pair[0].key[0], "ledger") for pair in self.accepted.values()]
-        stored += [(row["id_entidade"], f"service_{row['route']}") for row in self.load_deliveries()]
+        for row in self.load_deliveries():
+            stored.append((row["id_entidade"], f"service_{row['route']}"))
         for role in MARKERS:
             for row in self.ingested(role):
                 zones = ("raw", "hot" if is_hot(row) else "rejected")

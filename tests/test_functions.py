@@ -34,7 +34,7 @@ def test_white_space_is_exactly_that_of_unicode(spark):
 
 
 def test_normalising_matches_python_and_is_idempotent(evaluate):
-    values = ["  NÃO \t Detectado ", "İ ΟΔΟΣ Σ", "\x1c\x85 ", "a​b", "\x00 A", ""]
+    values = ["  NÃO \t Detectado\u00a0", "İ ΟΔΟΣ Σ", "\x1c\x85\u2028", "a\u200bb", "\x00 A", ""]
     expected = {value: " ".join(value.lower().split()) for value in values} | {None: None}
     assert evaluate(text.normalize_text, expected) == expected
     assert evaluate(lambda v: text.normalize_text(text.normalize_text(v)), expected) == expected
@@ -47,7 +47,7 @@ def test_presence_tests_are_never_null(evaluate):
 
 
 def test_folding_ignores_case_spacing_and_accents(evaluate):
-    spellings = ["SATURAÇÃO  de O2", "Saturação de O2 ", "saturacao de o2"]
+    spellings = ["SATURAÇÃO  de O2", "Saturac\u0327a\u0303o de O2 ", "saturacao de o2"]
     assert set(evaluate(text.fold, spellings).values()) == {"saturacao de o2"}
 
 
@@ -93,7 +93,8 @@ def test_dates_are_real_days_in_exactly_one_form(evaluate):
 def test_hours_are_those_of_utc_whatever_the_session_zone(evaluate):
     ten = datetime(2021, 5, 11, 10, tzinfo=timezone.utc)
     expected = dict.fromkeys(["2021-05-11T10:59:59.9999999Z", "2021-05-11T15:30:00+05:30"], ten)
-    expected |= dict.fromkeys(["2021-02-30T10:00:00Z", "2021-05-11T24:00:00Z", "2021-05-11T10:00:00"])
+    invalid = ["2021-02-30T10:00:00Z", "2021-05-11T24:00:00Z", "2021-05-11T10:00:00"]
+    expected |= dict.fromkeys(invalid)
     assert evaluate(lambda value: dates.utc_hour(dates.parse_instant(value)), expected) == expected
 
 

@@ -10,7 +10,7 @@ import pytest
 
 from examlake.plans import curate, events, ledger, serve, text_load
 from examlake.plans.history import import_history
-from examlake.plans.load import STEPS, LoadStopped, load_landing
+from examlake.plans.load import STEPS, LoadStopped, MalformedDelivery, load_landing
 from examlake.plans.patients import current_patients, upsert_patients
 from examlake.records import EXAMS, PATIENTS
 from examlake.reports.zones import row_counts
@@ -144,6 +144,14 @@ def test_the_first_load_of_a_year_brings_every_hospitals_ages_up_to_date(lake):
     assert_same_rows(serve.read_service(lake).select("vl_idade"), [("42",), ("42",)])
 
 
+def test_a_strict_load_names_the_bad_line_and_changes_no_zone(lake):
+    archive = land(lake, "input/aMaio.zip", delivery("HOSPA", 1, [patient_line("p1"), "short"], []))
+    with pytest.raises(MalformedDelivery, match="short_line.*HOSPA_Pacientes_1.csv, line 2"):
+        load(lake, strict=True)
+    assert archive.exists()
+    assert counts(lake) == {}
+
+
 def test_a_run_may_stop_after_any_step(lake):
     archive = land(lake, "input/HOSPAAgosto.zip", FIRST)
     for number, step in enumerate(STEPS, 1):

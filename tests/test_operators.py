@@ -90,13 +90,13 @@ def test_components_of_chains_stars_and_random_links(spark, monkeypatch):
     for link in links:
         merged = groups[link[0]] | groups[link[1]] | set(link)
         groups.update(dict.fromkeys(merged, merged))
-    passes_taken, small_star = [], components._small_star
-    monkeypatch.setattr(components, "_small_star", lambda e: passes_taken.append(1) or small_star(e))
+    steps, small_star = [], components._small_star
+    monkeypatch.setattr(components, "_small_star", lambda e: steps.append(1) or small_star(e))
 
     found = components.connected_components(spark.createDataFrame(links * 2, "a int, b int"))
 
-    assert_same_rows(found, [(node, min(group)) for node, group in groups.items() if len(group) > 1])
-    assert len(passes_taken) <= 12
+    assert_same_rows(found, [(node, min(ids)) for node, ids in groups.items() if len(ids) > 1])
+    assert len(steps) <= 12
 
 
 def test_gather_keeps_small_keys_whole_and_cuts_large_ones(spark):

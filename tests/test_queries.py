@@ -4,6 +4,7 @@ import pytest
 
 from examlake.queries.catalog import all_queries
 from examlake.queries.sql import is_stated
+from examlake.reports.patients import small_groups
 from tests.support.awkward import write_snapshot
 from tests.support.brute_force import Snapshot
 from tests.support.compare import assert_same_rows, stated
@@ -28,3 +29,7 @@ def test_query_matches_brute_force(spark, data_dir, name):
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_on_empty_tables_gives_no_rows(spark, tmp_path, name):
     assert QUERIES[name](spark, write_snapshot(tmp_path)).collect() == []
+
+
+def test_publishable_patients_form_no_small_group(spark, data_dir):
+    assert small_groups(QUERIES["publishable_patients"](spark, data_dir)).isEmpty()

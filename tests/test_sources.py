@@ -58,7 +58,8 @@ def test_damage_anywhere_in_an_archive_never_fails_the_job(spark):
     # A made-up archive with each of its bytes corrupted in turn, and cut at each length.
     whole = zipped(("A_Exames_1.csv", "abc\n" * 50))
     flipped = [whole[:n] + bytes([whole[n] ^ 0xFF]) + whole[n + 1 :] for n in range(len(whole))]
-    rows = [(False, content) for content in flipped] + [(True, whole[:n]) for n in range(len(whole))]
+    rows = [(False, content) for content in flipped]
+    rows += [(True, whole[:n]) for n in range(len(whole))]
     listed = spark.createDataFrame(rows, "cut boolean, zip_bytes binary").withColumn(
         "members", archives.list_members(F.col("zip_bytes"))
     )
@@ -155,7 +156,7 @@ def test_a_missing_or_mistyped_column_is_an_error(spark, table, tmp_path):
 
 def test_csv_is_what_other_tools_expect(spark, tmp_path):
     values = [" outer ", "007", "13,5", '"', '""', 'a"b', "a\\", "\\\"", "x\ny", "x\r\ny", "x\r"]
-    values += ["#x", "\x00", "﻿é", "\t", "long " * 20_000]
+    values += ["#x", "\x00", "\ufeffé", "\t", "long " * 20_000]
     rows = [(value, value) for value in values]
     folder = str(tmp_path / "csv")
     exports.write_csv(spark.createDataFrame([("old", "old")], ["a", "b"]), folder)
