@@ -1,6 +1,7 @@
 """The merging equi-join: one column per name, null keys that match, and heavy keys salted."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,15 @@ from examlake.operators.skew import HEAVY_ROWS, heaviest, salt, same_keys
 
 JOIN_TYPES = ("left", "right", "inner", "outer")
 
+# The most rows per task for which a side is held in a hash table; beyond that both are sorted.
+MAX_HASHED_ROWS = 250_000
+
+
+class _Side(NamedTuple):
+    name: str
+    rows: DataFrame
+    keys: list[str]
+
 
 def merge_join(
     left: DataFrame,
@@ -17,6 +27,7 @@ def merge_join(
     left_on: Sequence[str],
     right_on: Sequence[str] | None = None,
     how: str = "inner",
+    left_is_smaller: bool = False,
     heavy_rows: int = HEAVY_ROWS,
 ) -> DataFrame:
     """Join two tables as if each pair of matching records were merged into one.
@@ -28,20 +39,16 @@ def merge_join(
 
     Arguments are checked before any data is read. The keys are then counted, at once, and one
     that yields more than ``heavy_rows`` rows is spread over several tasks. The inputs are thus
-    evaluated twice, and must give the same rows both times.
+    evaluated twice, and must give the same rows both times. With ``left_is_smaller``, the left
+    side is hashed if a count shows that it fits, which spares sorting the right one.
     """
     right_on = left_on if right_on is None else right_on
     _check_arguments(left, right, left_on, right_on, how)
     in_left = {name: f"_left_{index}" for index, name in enumerate(left.columns)}
     in_right = {name: f"_right_{index}" for index, name in enumerate(right.columns)}
-    pairs = _salted_join(
-        left.toDF(*in_left.values()),
-        right.toDF(*in_right.values()),
-        [in_left[name] for name in left_on],
-        [in_right[name] for name in right_on],
-        how,
-        heavy_rows,
-    )
+    left_side = _Side("left", left.toDF(*in_left.values()), [in_left[key] for key in left_on])
+    right_side = _Side("right", right.toDF(*in_right.values()), [in_right[key] for key in right_on])
+    pairs = _salted_join(left_side, right_side, how, left_is_smaller, heavy_rows)
     right_wins = F.isnull("_left_copy") if how == "right" else F.isnotnull("_right_copy")
 
     def merged(name: str) -> Column:
@@ -78,12 +85,7 @@ def _is_text(kind: DataType) -> bool:
 
 
 def _salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    left_keys: list[str],
-    right_keys: list[str],
-    how: str,
-    heavy_rows: int,
+    left: _Side, right: _Side, how: str, left_is_smaller: bool, heavy_rows: int
 ) -> DataFrame:
     """Join with each heavy key's larger side dealt into buckets and the other copied to all.
 
@@ -91,58 +93,57 @@ def _salted_join(
     key whose inputs are small but whose pairs are many. ``_left_copy`` and ``_right_copy`` tell
     whether a side's row is such a copy, and are null where the side has no row.
     """
-    plan = _bucket_plan(left, right, left_keys, right_keys, heavy_rows)
+    tasks = int(left.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    plan = _bucket_plan(left, right, heavy_rows, most_buckets=4 * tasks)
+    left_rows, right_rows = _salted(left, plan), _salted(right, plan)
+    spark_may_broadcast = plan is None and how in ("inner", "right")
+    if left_is_smaller and not spark_may_broadcast and left.rows.count() <= MAX_HASHED_ROWS * tasks:
+        left_rows = left_rows.hint("shuffle_hash")
+    matching = same_keys(left.keys, right.keys)
     if plan is None:
-        return left.withColumn("_left_copy", F.lit(False)).join(
-            right.withColumn("_right_copy", F.lit(False)), same_keys(left_keys, right_keys), how
-        )
-    pairs = _salted(left, left_keys, plan, "left").join(
-        _salted(right, right_keys, plan, "right"),
-        same_keys(left_keys, right_keys) & (F.col("_left_salt") == F.col("_right_salt")),
-        how,
-    )
+        return left_rows.join(right_rows, matching, how)
+    same_bucket = F.col("_left_salt") == F.col("_right_salt")
+    pairs = left_rows.join(right_rows, matching & same_bucket, how)
     # The dealt side of a heavy key has rows, so a copy that meets none only fell into an empty
     # bucket: its matches are in the others.
-    stray = (F.col("_left_copy") & F.isnull("_right_copy")) | (
-        F.col("_right_copy") & F.isnull("_left_copy")
-    )
-    return pairs.where(~stray)
+    left_copy, right_copy = F.col("_left_copy"), F.col("_right_copy")
+    return pairs.where(~(left_copy & right_copy.isNull()) & ~(right_copy & left_copy.isNull()))
 
 
-def _bucket_plan(
-    left: DataFrame, right: DataFrame, left_keys: list[str], right_keys: list[str], heavy_rows: int
-) -> DataFrame | None:
+def _bucket_plan(left: _Side, right: _Side, heavy_rows: int, most_buckets: int) -> DataFrame | None:
     """For each heavy key, its number of ``_buckets`` and the side that is ``_dealt``."""
-    keys = [f"_key_{index}" for index in range(len(left_keys))]
-    tagged = left.select(*left_keys, F.lit(True)).union(right.select(*right_keys, F.lit(False)))
+    keys = [f"_key_{index}" for index in range(len(left.keys))]
+    one, other = (side.rows.select(*side.keys, F.lit(side is left)) for side in (left, right))
     lefts, rights = F.count_if("is_left"), F.count_if(~F.col("is_left"))
     output_rows = F.greatest(lefts, F.lit(1.0)) * F.greatest(rights, F.lit(1.0))
-    most_buckets = 4 * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counted = (
-        tagged.toDF(*keys, "is_left")
+        one.union(other)
+        .toDF(*keys, "is_left")
         .groupBy(*keys)
         .agg(
             output_rows.alias("_rows"),
             F.ceil(F.least(output_rows / heavy_rows, F.lit(most_buckets))).alias("_buckets"),
-            F.when(lefts > rights, "left").otherwise("right").alias("_dealt"),
+            F.when(lefts > rights, left.name).otherwise(right.name).alias("_dealt"),
         )
     )
     return heaviest(counted, keys, F.col("_rows"), heavy_rows)
 
 
-def _salted(rows: DataFrame, keys: list[str], plan: DataFrame, side: str) -> DataFrame:
+def _salted(side: _Side, plan: DataFrame | None) -> DataFrame:
     """One side with its salt: 0 for an ordinary key, one bucket or all for a heavy one."""
+    if plan is None:
+        return side.rows.withColumn(f"_{side.name}_copy", F.lit(False))
     salts = (
         F.when(F.isnull("_dealt"), F.array(F.lit(0)))
-        .when(F.col("_dealt") == side, F.array(salt(rows, F.col("_buckets"))))
+        .when(F.col("_dealt") == side.name, F.array(salt(side.rows, F.col("_buckets"))))
         .otherwise(F.sequence(F.lit(0), F.col("_buckets") - 1))
     )
     return (
-        rows.join(plan, same_keys(keys, plan.columns[: len(keys)]), "left")
+        side.rows.join(plan, same_keys(side.keys, plan.columns[: len(side.keys)]), "left")
         .withColumn("_salts", salts)
         .select(
-            *rows.columns,
-            F.coalesce(F.col("_dealt") != side, F.lit(False)).alias(f"_{side}_copy"),
-            F.explode("_salts").alias(f"_{side}_salt"),
+            *side.rows.columns,
+            F.coalesce(F.col("_dealt") != side.name, F.lit(False)).alias(f"_{side.name}_copy"),
+            F.explode("_salts").alias(f"_{side.name}_salt"),
         )
     )

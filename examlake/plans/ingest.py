@@ -78,7 +78,7 @@ def faulty_lines(classified: DataFrame) -> DataFrame:
 
 
 def tally(classified: DataFrame, files: DataFrame) -> DataFrame:
-    """The ``data_files`` with the number of their classified lines by fate; zeros if there are none."""
+    """The ``data_files`` with their numbers of lines by fate; zeros if there are none."""
     fate = F.col("fate")
     counts = {
         "line_count": F.count("*"),

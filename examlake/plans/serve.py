@@ -1,5 +1,7 @@
 """From the hot zones to the service tables: each patient with age and exams, routed by state."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from examlake.operators.joins import merge_join
 from examlake.plans.patients import current_patients
 from examlake.records import EXAMS, PATIENTS
 from examlake.schemas import EXAM_FIELDS, HOSPITAL, PATIENT_KEY, SERVICE
+from examlake.session import run_together
+from examlake.sources.scratch import materialize
 
 # The state whose patients have a service table of their own: São Paulo.
 HOME_STATE = "SP"
@@ -33,7 +37,8 @@ def exams_per_patient(
     kept with null exam columns, unless ``how`` is ``inner``. A placeholder id that collects a
     large share of all exams is spread over many tasks by the join.
     """
-    joined = merge_join(_patient_side(patients, year), _exam_side(exams), PATIENT_KEY, how=how)
+    sides = _patient_side(patients, year), _exam_side(exams)
+    joined = merge_join(*sides, PATIENT_KEY, how=how, left_is_smaller=True)
     return joined.select(*SERVICE.names, route())
 
 
@@ -44,7 +49,9 @@ def patients_without_exams(patients: DataFrame, year: int) -> DataFrame:
 
 def exams_per_patient_once(patients: DataFrame, exams: DataFrame, year: int) -> DataFrame:
     """Service rows in which resends count once: current patient records and distinct exams."""
-    return exams_per_patient(current_patients(patients), _exam_side(exams).distinct(), year)
+    once = current_patients(patients), _exam_side(exams).distinct()
+    kept = run_together(exams.sparkSession, *(partial(materialize, rows) for rows in once))
+    return exams_per_patient(*kept, year)
 
 
 def publish(lake: Lake, rows: DataFrame, year: int, hospitals: DataFrame | None = None) -> None:

@@ -52,5 +52,5 @@ def _own_columns(kind: RecordKind) -> list[str]:
 
 def _join(spark: SparkSession, data_dir: str, how: str) -> DataFrame:
     raw = inputs.raw_zones(spark, data_dir)
-    joined = merge_join(raw[PATIENTS], raw[EXAMS], PATIENT_KEY, how=how)
+    joined = merge_join(raw[PATIENTS], raw[EXAMS], PATIENT_KEY, how=how, left_is_smaller=True)
     return joined.select(*PATIENT_KEY, *_own_columns(PATIENTS), *_own_columns(EXAMS), *_SHARED)

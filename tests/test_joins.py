@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from examlake.operators import skew
+from examlake.operators import joins, skew
 from examlake.operators.joins import JOIN_TYPES, merge_join
 from tests.support.compare import assert_same_rows, records
 
@@ -45,9 +45,10 @@ def sides(spark):
 
 
 @pytest.mark.parametrize("heavy_rows", [3, 10_000])
+@pytest.mark.parametrize("hashed", [False, True])
 @pytest.mark.parametrize("how", JOIN_TYPES)
-def test_join_equals_nested_loops(sides, how, heavy_rows):
-    joined = merge_join(*sides, ["k", "n"], how=how, heavy_rows=heavy_rows)
+def test_join_equals_nested_loops(sides, how, hashed, heavy_rows):
+    joined = merge_join(*sides, ["k", "n"], how=how, left_is_smaller=hashed, heavy_rows=heavy_rows)
     assert_same_rows(joined, nested_loops(*sides, ["k", "n"], ["k", "n"], how))
 
 
@@ -64,6 +65,13 @@ def test_differently_named_keys_both_survive(sides):
     assert_same_rows(joined, nested_loops(left, right, *keys, "outer"))
 
 
+def test_a_side_is_hashed_only_if_it_fits(sides, monkeypatch, capsys):
+    for limit, hashed in ((1000, True), (1, False)):
+        monkeypatch.setattr(joins, "MAX_HASHED_ROWS", limit)
+        merge_join(*sides, ["k"], how="left", left_is_smaller=True).explain()
+        assert ("ShuffledHashJoin" in capsys.readouterr().out) == hashed
+
+
 def test_a_table_joins_to_itself(sides):
     left = sides[0]
     joined = merge_join(left, left, ["k"], heavy_rows=3)
