@@ -85,7 +85,7 @@ class Lake:
 
     @property
     def bad_uploads(self) -> Table:
-        """The uploads that were refused, unreadable or incomplete."""
+        """The uploads that were refused, too large, unreadable or incomplete."""
         return self.table("quarantine/uploads", schemas.BAD_UPLOADS)
 
     @property

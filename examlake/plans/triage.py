@@ -33,8 +33,8 @@ def inspect(uploads: DataFrame) -> DataFrame:
     """Each upload's ``status`` and ``size_bytes`` in place of its bytes.
 
     The status is the first that applies of refused (by its name, without being opened),
-    unreadable, incomplete and accepted. An accepted upload has ``files``: its patient and its
-    exam member, both credited to the hospital that the patient member names.
+    too_large, unreadable, incomplete and accepted. An accepted upload has ``files``: its
+    patient and its exam member, both credited to the hospital that the patient member names.
     """
     well_named = names.names_a_delivery(F.col("zip_path"))
     listed = uploads.withColumns(
@@ -46,6 +46,7 @@ def inspect(uploads: DataFrame) -> DataFrame:
     chosen = {kind: chosen_member(F.col("members"), kind) for kind in KINDS}
     status = (
         F.when(~well_named, "refused")
+        .when(F.isnull("zip_bytes"), "too_large")
         .when(F.isnull("members"), "unreadable")
         .when(F.exists(F.array(*chosen.values()), F.isnull), "incomplete")
         .otherwise(ACCEPTED)

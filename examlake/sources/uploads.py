@@ -15,6 +15,10 @@ from examlake.schemas import BINARY_FILE, TEXT, struct_of
 from examlake.sources import folders
 from examlake.sources.task_io import move_files, put_files
 
+# A task holds an upload whole. A larger file comes without its bytes, to be reported rather
+# than fail the run; a delivery of that size should be sent unzipped.
+MAX_UPLOAD_BYTES = 1 << 30
+
 _RESTORED = r"\A(.*)@(-?[0-9]{1,18})us\z"
 
 
@@ -80,6 +84,8 @@ def _as_uploads(files: DataFrame, folder: str, bucket: str | None) -> DataFrame:
     restored = name.rlike(_RESTORED)
     original_name = folders.unescaped(F.regexp_extract(name, _RESTORED, 1))
     original_time = F.timestamp_micros(F.regexp_extract(name, _RESTORED, 2).try_cast("bigint"))
+    fits = F.col("length") <= MAX_UPLOAD_BYTES
+    files = files.where(fits).union(files.where(~fits).withColumn("content", F.lit(None)))
     return files.select(
         F.coalesce(F.when(restored, original_name), name).alias("zip_path"),
         F.lit(bucket).cast("string").alias("zip_bucket"),

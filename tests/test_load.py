@@ -16,6 +16,7 @@ from examlake.records import EXAMS, PATIENTS
 from examlake.reports.zones import row_counts
 from examlake.schemas import ARRIVAL_EVENTS, RAW_EXAMS, RAW_PATIENTS, SERVICE
 from examlake.sources.tables import Table
+from examlake.streaming.loads import watch_landing
 from tests.support.builders import (
     BUCKET,
     EXAM_HEADER,
@@ -114,6 +115,16 @@ def test_a_delivery_reaches_every_zone_and_a_second_run_changes_nothing(lake):
     assert files(lake) == before
 
 
+def test_an_oversized_upload_is_reported_without_being_read(lake, monkeypatch, set_conf):
+    monkeypatch.setattr("examlake.sources.uploads.MAX_UPLOAD_BYTES", 100)
+    set_conf("spark.sql.sources.binaryFile.maxLength", "100")
+    land(lake, "input/aMaio.zip", FIRST)
+    load(lake)
+    land(lake, "input/bMaio.zip", FIRST)
+    watch_landing(lake).awaitTermination()
+    assert_same_rows(lake.bad_uploads.read().select("status"), [("too_large",)] * 2)
+
+
 def test_a_correction_replaces_its_delivery_whole_and_touches_no_other(lake):
     land(lake, "input/aMaio.zip", FIRST, 10)
     land(lake, "input/bMaio.zip", delivery("HOSPA", 20, [], [exam_line("p9")]))
