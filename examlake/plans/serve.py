@@ -17,6 +17,10 @@ from examlake.sources.scratch import materialize
 # The state whose patients have a service table of their own: São Paulo.
 HOME_STATE = "SP"
 
+# For up to this many hospitals the join's own tasks write files of a fair size, and the rows
+# need no second shuffle into their folders.
+FEW_HOSPITALS = 4
+
 
 def in_home_state() -> Column:
     """Whether ``cd_uf`` is exactly the home state; never null."""
@@ -56,13 +60,14 @@ def exams_per_patient_once(patients: DataFrame, exams: DataFrame, year: int) ->
 
 def publish(lake: Lake, rows: DataFrame, year: int, hospitals: DataFrame | None = None) -> None:
     """Write both service tables in one pass, replacing these hospitals' rows or all rows."""
-    filed = lake.service.clustered(rows.withColumn("hospital", F.col(HOSPITAL)))
-    if hospitals is not None:
-        lake.service.replace(filed, hospitals.toDF("hospital"))
-        return
-    _record_year(lake, None)
-    lake.service.overwrite(filed)
-    _record_year(lake, year)
+    table, filed = lake.service, rows.withColumn("hospital", F.col(HOSPITAL))
+    if hospitals is None:
+        _record_year(lake, None)
+        table.overwrite(table.clustered(filed))
+        _record_year(lake, year)
+    else:
+        are_few = hospitals.distinct().count() <= FEW_HOSPITALS
+        table.replace(filed if are_few else table.clustered(filed), hospitals.toDF("hospital"))
 
 
 def refresh(lake: Lake, year: int, hospitals: DataFrame | None = None) -> None:

@@ -1,6 +1,7 @@
 """Parquet tables with a declared schema, read and replaced partition by partition."""
 
 import re
+import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -77,8 +78,8 @@ class Table:
         return rows.hint("rebalance", *self.partition_by)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows."""
-        self._writer(rows).mode("append").parquet(self.path)
+        """Add rows in a folder of their own, out of reach of what a killed write left behind."""
+        self._writer(rows).parquet(f"{self.path}/added={uuid.uuid4()}")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""

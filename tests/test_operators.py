@@ -109,6 +109,12 @@ def test_gather_keeps_small_keys_whole_and_cuts_large_ones(spark):
     assert_same_rows(gathered, rows)
 
 
+def test_salts_do_not_depend_on_the_order_in_which_a_task_meets_its_rows(spark):
+    rows = spark.range(0, 500, 1, 4)
+    reordered = rows.sortWithinPartitions(F.desc("id"))
+    assert_same_rows(*(r.withColumn("salt", skew.salt(r, F.lit(7))) for r in (rows, reordered)))
+
+
 def test_thinning_applies_only_within_its_size_bound(spark, monkeypatch):
     rows, partners = spark.range(10), spark.range(3)
     assert skew.thinned_for(rows, partners, ["id"]).count() == 3

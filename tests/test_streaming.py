@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -104,6 +105,7 @@ def test_a_request_is_written_once_however_late_the_retry(lake, feed, catch_up):
         catch_up(partial(loads.request_runs, lake, feed(ARRIVAL_EVENTS, *batch)))
     requests = loads.run_requests(lake).read().select("object_version", "batch_id")
     assert_same_rows(requests, [(None, 0), ("1", 1)])
+    assert "RocksDB" in Path(lake.progress("run_requests"), "offsets/1").read_text()
 
 
 def test_hourly_totals_count_a_retried_event_once(lake, feed, catch_up):
