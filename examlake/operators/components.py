@@ -24,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     with Workspace(links.sparkSession) as work:
         edges = work.keep(edges.where(F.col("high") != F.col("low")).distinct())
         while not _only_stars(edges):
-            edges = work.keep(_small_star(_large_star(edges)))
+            edges = work.keep(_small_star(work.keep(_large_star(edges))))
         roots = edges.select("low", "low").distinct()
         return materialize(edges.union(roots).toDF("node", "root"))
 

@@ -30,6 +30,10 @@ class MalformedDelivery(ValueError):
     """A strict load met a line that it cannot parse."""
 
 
+class UploadChanged(RuntimeError):
+    """An archive was replaced or removed while it was being loaded. Run the load again."""
+
+
 def load_landing(
     spark: SparkSession,
     root: str,
@@ -69,7 +73,8 @@ def ingest_uploads(
     """Merge uploads into the raw zone and go no further; they do not count as consumed."""
     with Workspace(lake.spark) as work:
         run = Run(lake, uploads, load_time, work)
-        run.write_stage()
+        roles = [kind.role for kind in kinds]
+        run.write_stage(run.current_files.where(F.col("file_role").isin(roles)))
         run.write_raw(kinds)
 
 
@@ -122,13 +127,20 @@ class Run:
         if accepted.isEmpty():
             log.info("nothing new to load into %s", self._lake.root)
             return
-        writers = (self.write_stage, self.write_raw, self.write_curated, self.write_service)
-        for step, write in zip(STEPS, writers):
-            write()
+
+        def finished(step: str) -> None:
             log.info("run %d wrote the %s zone", self._number, step)
             if step == stop_after:
                 raise LoadStopped(f"run {self._number} stopped after the {step} zone")
-        tallies = ingest.tally(self._stage.read(), triage.data_files(accepted))
+
+        tallies = self.write_stage(triage.data_files(accepted))
+        finished("stage")
+        self.write_raw()
+        finished("raw")
+        curate.curate_files(self._lake, self.current_files)
+        finished("curated")
+        serve.refresh(self._lake, self._load_time.year, self.current_files.select(HOSPITAL))
+        finished("service")
         ledger.commit(self._lake, self._number, ledger.entries(accepted, tallies, self._load_time))
         log.info("run %d is in the ledger", self._number)
 
@@ -140,11 +152,20 @@ class Run:
         if not unreported.isEmpty():
             table.append(unreported)
 
-    def write_stage(self) -> None:
-        """Unpack the accepted archives, once; every later step reads splittable Parquet."""
-        lines = ingest.archive_lines(self._uploads, triage.data_files(self.inspected), self._work)
+    def write_stage(self, files: DataFrame) -> DataFrame:
+        """Unpack some ``data_files`` into splittable Parquet, and return their ``tally``.
+
+        A file that yields nothing although it had text when it was inspected must not pass for
+        an empty correction, which would withdraw its delivery.
+        """
+        lines = ingest.classify(ingest.archive_lines(self._uploads, files, self._work))
         stamp = F.lit(self._load_time.strftime(STAMP_FORMAT))
-        self._stage.overwrite(ingest.classify(lines).withColumn("load_stamp", stamp))
+        self._stage.overwrite(lines.withColumn("load_stamp", stamp))
+        tallies = self._work.keep(ingest.tally(self._stage.read(), files))
+        had_text = (F.col("text_bytes") > 0) & ~F.col("member_name").endswith("/")
+        if lost := tallies.where(had_text & (F.col("line_count") == 0)).first():
+            raise UploadChanged(f"{lost.zip_path} changed after it was inspected")
+        return tallies
 
     def write_raw(self, kinds: Sequence[RecordKind] = KINDS) -> None:
         """Replace the current files' deliveries in the raw zone and the quarantine."""
@@ -154,11 +175,3 @@ class Run:
             place = f"{fault.zip_path}, {fault.member_name}, line {fault.line_no}"
             raise MalformedDelivery(f"{fault.reason} in {place}")
         ingest.ingest(self._lake, lines, files, day, kinds)
-
-    def write_curated(self) -> None:
-        """Replace the hot and rejected rows of those deliveries."""
-        curate.curate_files(self._lake, self.current_files)
-
-    def write_service(self) -> None:
-        """Rebuild the service rows of the hospitals that sent those deliveries."""
-        serve.refresh(self._lake, self._load_time.year, self.current_files.select(HOSPITAL))

@@ -28,6 +28,9 @@ BLOOD_ANALYTES = [
 
 PERCENTILES = {"p025": 0.025, "p500": 0.5, "p975": 0.975}
 
+# An estimated percentile is off by at most one rank in this many.
+PERCENTILE_ACCURACY = 1000
+
 
 def measurements(hot_exams: DataFrame) -> DataFrame:
     """The exams whose whole result is a number, with that ``result_value``."""
@@ -184,7 +187,7 @@ def sudden_changes(hot_exams: DataFrame, within_days: int = 7, factor: float = 3
 
 def estimated_percentiles(hot_exams: DataFrame) -> DataFrame:
     """The median and the central 95% range of every analyte and unit, from quantile sketches."""
-    estimates = F.percentile_approx("result_value", list(PERCENTILES.values()))
+    estimates = F.percentile_approx("result_value", list(PERCENTILES.values()), PERCENTILE_ACCURACY)
     return (
         measurements(hot_exams)
         .groupBy(*MEASURE_KEY)

@@ -13,6 +13,9 @@ from examlake.schemas import EXAM_FIELDS, HOSPITAL, PATIENT_KEY, VISIT_KEY
 # A sketch keeps up to 2**13 hashes: it is exact below that, and errs by about 1% above.
 SKETCH_SIZE_LOG2 = 13
 
+# The sketches of so many input partitions are merged first, so that no task merges them all.
+SKETCHES_PER_MERGE = 1000
+
 
 def rollup(hot_exams: DataFrame) -> DataFrame:
     """Exam rows and exact distinct patients by hospital, origin and month, with all subtotals.
@@ -58,16 +61,19 @@ def estimated_reach(hot_exams: DataFrame) -> DataFrame:
     """
     patients = F.theta_sketch_agg(F.xxhash64(*PATIENT_KEY), SKETCH_SIZE_LOG2)
     so_far = Window.partitionBy("de_exame").orderBy("month_start")
-    to_date = F.theta_union_agg("sketch", SKETCH_SIZE_LOG2).over(so_far)
+    merged = F.theta_union_agg("sketch", SKETCH_SIZE_LOG2)
     return (
         hot_exams.where(F.isnotnull("dt_coleta"))
-        .groupBy("de_exame", month_start("dt_coleta").alias("month_start"))
+        .withColumn("merge_no", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
+        .groupBy("de_exame", month_start("dt_coleta").alias("month_start"), "merge_no")
         .agg(patients.alias("sketch"))
+        .groupBy("de_exame", "month_start")
+        .agg(merged.alias("sketch"))
         .select(
             "de_exame",
             "month_start",
             F.theta_sketch_estimate("sketch").alias("month_patients"),
-            F.theta_sketch_estimate(to_date).alias("patients_to_date"),
+            F.theta_sketch_estimate(merged.over(so_far)).alias("patients_to_date"),
         )
     )
 

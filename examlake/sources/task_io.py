@@ -95,6 +95,10 @@ def _is_taken(system: fs.FileSystem, path: str) -> bool:
     return system.get_file_info(path).type != fs.FileType.NotFound
 
 
+def _is_unchanged(file: fs.FileInfo, seen_second: int | None) -> bool:
+    return file.is_file and (seen_second is None or file.mtime_ns // 10**9 <= seen_second)
+
+
 def put_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     """Write each ``content`` to its ``target`` below the folder. No reader sees half a file."""
     system, root = _open_folder(folder)
@@ -112,13 +116,14 @@ def put_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.Rec
 def move_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     """Rename each ``source`` below the folder to its ``target``, never onto another file.
 
-    A taken name gets a numbered suffix. A source that is gone was moved by an earlier attempt.
+    A taken name gets a numbered suffix. A source that is gone was moved by an earlier attempt,
+    and one that was modified after its ``seen_second`` is left alone.
     """
     system, root = _open_folder(folder)
     for batch in batches:
         for move in batch.to_pylist():
             source, target = f"{root}/{move['source']}", f"{root}/{move['target']}"
-            if _is_taken(system, source):
+            if _is_unchanged(system.get_file_info(source), move["seen_second"]):
                 names = chain([target], (f"{target}.{number}" for number in count(2)))
                 system.create_dir(posixpath.dirname(target))
                 system.move(source, next(name for name in names if not _is_taken(system, name)))

@@ -52,12 +52,16 @@ def restore_uploads(uploads: DataFrame, folder: str) -> None:
 
 
 def move_uploads(moves: DataFrame, root: str) -> None:
-    """Move each ``file_uri`` to its ``processed_path``, both below the root. Safe to repeat."""
+    """Move each ``file_uri`` to its ``processed_path``, both below the root. Safe to repeat.
+
+    A file that was uploaded again since its ``modified_at`` stays, to be loaded in its turn.
+    """
     root = folders.qualified(moves.sparkSession, root)
     # A name may come from anywhere; with its dot folders escaped it cannot lead out of the root.
     target = F.regexp_replace("processed_path", r"(?<=/)\.(?=\.?/)", "%2E")
     source = folders.below(root, F.col("file_uri"))
-    files = moves.select(source.alias("source"), target.alias("target"))
+    seen = F.when(~source.rlike(_RESTORED), F.unix_seconds("modified_at"))
+    files = moves.select(source, target, seen).toDF("source", "target", "seen_second")
     _run_tasks(files.repartition("target"), partial(move_files, folder=root))
 
 

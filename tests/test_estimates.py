@@ -41,7 +41,7 @@ def test_distinct_patient_estimates_are_exact_while_the_sketch_has_room(spark, d
     assert_same_rows(laboratory.approx_distinct_patients(spark, data_dir), expected)
 
 
-def test_distinct_patient_estimates_stay_close_and_ignore_repeats(spark):
+def test_distinct_patient_estimates_stay_close_and_ignore_repeats(spark, monkeypatch):
     def month(first_id, first_day):
         return spark.range(first_id, first_id + 200_000).select(
             F.lit("A").alias("id_entidade"),
@@ -54,6 +54,7 @@ def test_distinct_patient_estimates_stay_close_and_ignore_repeats(spark):
     estimates = volumes.estimated_reach(exams).orderBy("month_start").collect()
     found = [count for row in estimates for count in row[2:]]
     assert found == pytest.approx([200_000, 200_000, 200_000, 300_000], rel=0.05)
+    monkeypatch.setattr(volumes, "SKETCHES_PER_MERGE", 2)
     assert_same_rows(volumes.estimated_reach(exams.union(exams).repartition(5)), estimates)
 
 

@@ -1,6 +1,7 @@
 """The batch loads on real folders: zones, corrections, failures and restarts."""
 
 import os
+from contextlib import nullcontext
 from datetime import datetime
 from functools import partial
 from pathlib import Path
@@ -10,7 +11,14 @@ import pytest
 
 from examlake.plans import curate, events, ledger, serve, text_load
 from examlake.plans.history import import_history
-from examlake.plans.load import STEPS, LoadStopped, MalformedDelivery, load_landing
+from examlake.plans.load import (
+    STEPS,
+    LoadStopped,
+    MalformedDelivery,
+    Run,
+    UploadChanged,
+    load_landing,
+)
 from examlake.plans.patients import current_patients, upsert_patients
 from examlake.records import EXAMS, PATIENTS
 from examlake.reports.zones import row_counts
@@ -199,6 +207,21 @@ def test_a_half_written_table_fails_the_run_and_never_counts(lake, folder, monke
     assert len(files(lake, ".zip")) == len(files(lake, "processed/")) == 1
 
 
+@pytest.mark.parametrize("step", ["write_stage", "write_raw"])
+def test_an_archive_that_is_uploaded_again_during_its_load_is_not_lost(lake, step, monkeypatch):
+    def upload_again_then_go_on(*arguments):
+        monkeypatch.undo()
+        land(lake, "input/aMaio.zip", delivery("HOSPA", 2, [patient_line("new")], []), 1)
+        return getattr(Run, step)(*arguments)
+
+    land(lake, "input/aMaio.zip", FIRST)
+    monkeypatch.setattr(Run, step, upload_again_then_go_on)
+    with pytest.raises(UploadChanged) if step == "write_stage" else nullcontext():
+        load(lake)
+    load(lake)
+    assert_same_rows(serve.read_service(lake).select("id_paciente"), [("new",)])
+
+
 def test_events_load_each_archive_once_across_calls(spark, lake):
     def handle(*rows):
         arrivals = frame(spark, rows, ARRIVAL_EVENTS)

@@ -4,6 +4,7 @@ import csv
 import json
 import random
 import zipfile
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -82,9 +83,10 @@ def test_moving_overwrites_nothing_stays_below_the_root_and_may_repeat(spark, tm
     targets = {"a": "processed/x.zip", "b": "processed/x.zip", "c": "processed/../../c.zip"}
     for name in targets:
         (tmp_path / name).write_text(name)
-    moves = [(f"file:{tmp_path / name}", target) for name, target in targets.items()]
+    rows = [(f"file:{tmp_path / name}", target, datetime.now()) for name, target in targets.items()]
+    moves = spark.createDataFrame(rows, ["file_uri", "processed_path", "modified_at"])
     for _ in range(2):
-        move_uploads(spark.createDataFrame(moves, ["file_uri", "processed_path"]), str(tmp_path))
+        move_uploads(moves, str(tmp_path))
     assert [path.name for path in tmp_path.iterdir()] == ["processed"]
     assert sorted(path.read_text() for path in tmp_path.rglob("*.zip*")) == ["a", "b", "c"]
 
