@@ -8,7 +8,16 @@ from pyspark.sql.types import StructType
 from examlake import schemas
 from examlake.operators.quality import HOT, REJECTED
 from examlake.records import RecordKind
-from examlake.schemas import DELIVERY_KEY, HOSPITAL, INT, LONG, TEXT, TEXT_LIST, struct_of
+from examlake.schemas import (
+    DELIVERY_KEY,
+    FILED_SERVICE,
+    HOSPITAL,
+    INT,
+    LONG,
+    TEXT,
+    TEXT_LIST,
+    struct_of,
+)
 from examlake.sources import folders
 from examlake.sources.tables import Table
 from examlake.sources.uploads import read_uploads
@@ -60,13 +69,8 @@ class Lake:
 
     @property
     def service(self) -> Table:
-        """Both service tables, one per ``route``.
-
-        ``hospital`` repeats ``id_entidade`` as a folder name, so that each file holds all of
-        the service columns and yet one hospital can be refreshed alone.
-        """
-        schema = struct_of(*schemas.SERVICE, route=TEXT, hospital=TEXT)
-        return self.table("service/exames_por_paciente", schema, "route", "hospital")
+        """Both service tables, one per ``route``."""
+        return self.table("service/exames_por_paciente", FILED_SERVICE, *schemas.SERVICE_FOLDERS)
 
     @property
     def service_year(self) -> Table:

@@ -1,6 +1,8 @@
 """Models of the blood count: the chance of a positive virus test, and typical profiles."""
 
+import math
 from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
@@ -21,6 +23,26 @@ TRAIN, TEST = "train", "test"
 # A value further out than this many deviations is more likely a typing slip than a finding.
 FEATURE_LIMIT = 4.0
 
+# Each analyte's mean and standard deviation; None where it was never measured.
+Scaling = Mapping[str, tuple[float | None, float | None]]
+
+
+@dataclass(frozen=True)
+class PositivityModel:
+    """A logistic regression on the standardised logarithms of the blood values.
+
+    It holds plain numbers only, so it can be kept as JSON and applied to later blood counts.
+    """
+
+    scaling: Scaling
+    weights: Mapping[str, float]
+    intercept: float
+
+    def probability(self) -> Column:
+        """The chance of a positive test, for any row of ``blood_counts``."""
+        terms = (self.weights[name] * value for name, value in _features(self.scaling).items())
+        return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
+
 
 def labelled_counts(hot_exams: DataFrame, test_from: date) -> DataFrame:
     """Blood counts with the same day's virus test as ``label``, split by date into ``subset``."""
@@ -33,31 +55,29 @@ def labelled_counts(hot_exams: DataFrame, test_from: date) -> DataFrame:
     return blood_counts(hot_exams).join(labels, VISIT_KEY).withColumn("subset", subset)
 
 
-def score_positivity(examples: DataFrame) -> DataFrame:
-    """The ``probability`` of a positive test for all ``labelled_counts``, from blood alone.
+def fit_positivity(training: DataFrame) -> PositivityModel:
+    """Learn a ``PositivityModel`` from stored blood counts that have a ``label``.
 
-    A ridge logistic regression on standardised logarithms, in which a missing analyte counts as
-    average. The scaling and the weights come from the training rows only. Reweighted least
-    squares needs only a handful of passes over them.
+    Reweighted least squares with a small ridge needs only a handful of passes over them.
+    Without both labels there is nothing to learn, and the model is the smoothed base rate.
     """
-    logs = {name: F.log1p(F.greatest(name, F.lit(0.0))) for name in BLOOD_ANALYTES}
-    logs = {name: F.when(_is_finite(F.col(name)), log) for name, log in logs.items()}
-    examples = materialize(examples.withColumns(logs))
-    training = examples.where(F.col("subset") == TRAIN)
+    scaling = _scaling(training, _logarithms())
     positives, total = training.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
-    if 0 < positives < total:
-        scores = (F.coalesce(score, F.lit(0.0)) for score in _standard_scores(training).values())
-        limit = F.lit(FEATURE_LIMIT)
-        clipped = (F.greatest(-limit, F.least(score, limit)) for score in scores)
-        features = array_to_vector(F.array(*clipped))
-        regression = GeneralizedLinearRegression(
-            family="binomial", regParam=1e-3, tol=1e-4, predictionCol="probability"
-        )
-        model = regression.fit(training.withColumn("features", features))
-        scored = model.transform(examples.withColumn("features", features))
-    else:
-        scored = examples.withColumn("probability", F.lit((positives + 1) / (total + 2)))
-    return scored.select(*VISIT_KEY, "subset", "label", "probability")
+    if positives in (0, total):
+        odds = (positives + 1) / (total - positives + 1)
+        return PositivityModel(scaling, dict.fromkeys(BLOOD_ANALYTES, 0.0), math.log(odds))
+    features = array_to_vector(F.array(*_features(scaling).values()))
+    regression = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-4)
+    fitted = regression.fit(training.withColumn("features", features))
+    weights = dict(zip(BLOOD_ANALYTES, fitted.coefficients.toArray().tolist()))
+    return PositivityModel(scaling, weights, fitted.intercept)
+
+
+def score_positivity(examples: DataFrame) -> DataFrame:
+    """The ``probability`` of all ``labelled_counts``, by a model of the training rows only."""
+    examples = materialize(examples)
+    model = fit_positivity(examples.where(F.col("subset") == TRAIN))
+    return examples.select(*VISIT_KEY, "subset", "label", model.probability().alias("probability"))
 
 
 def held_out_quality(scored: DataFrame) -> DataFrame:
@@ -84,7 +104,8 @@ def cluster_profiles(counts: DataFrame, clusters: int = 5, seed: int = 1) -> Dat
     logs = materialize(complete.withColumns({name: F.log(name) for name in BLOOD_ANALYTES}))
     if logs.isEmpty():
         return logs.select(*VISIT_KEY, F.lit(0).alias("cluster_id"), F.lit(0.0).alias("distance"))
-    points = logs.withColumns(_standard_scores(logs))
+    by_name = dict(zip(BLOOD_ANALYTES, values))
+    points = logs.withColumns(_standardized(by_name, _scaling(logs, by_name)))
     points = points.withColumn("features", array_to_vector(F.array(*values)))
     model = KMeans(k=clusters, seed=seed, tol=0.02, predictionCol="cluster_id").fit(points)
     assigned = model.transform(points)
@@ -99,12 +120,30 @@ def _is_finite(value: Column) -> Column:
     return F.abs(value) < float("inf")
 
 
-def _standard_scores(population: DataFrame) -> Mapping[str, Column]:
-    """Each analyte in deviations from its mean in the population; 0 if it does not vary there."""
-    moments = population.agg(
-        *(F.struct(F.avg(name), F.stddev_pop(name)) for name in BLOOD_ANALYTES)
-    ).first()
+def _logarithms() -> dict[str, Column]:
+    return {
+        name: F.when(_is_finite(F.col(name)), F.log1p(F.greatest(name, F.lit(0.0))))
+        for name in BLOOD_ANALYTES
+    }
+
+
+def _scaling(population: DataFrame, values: Mapping[str, Column]) -> Scaling:
+    moments = (F.struct(F.avg(value), F.stddev_pop(value)) for value in values.values())
+    return dict(zip(values, map(tuple, population.agg(*moments).first())))
+
+
+def _standardized(values: Mapping[str, Column], scaling: Scaling) -> dict[str, Column]:
+    """Each value in deviations from its mean; 0 if it does not vary."""
+    return {
+        name: (values[name] - mean) / deviation if deviation else F.lit(0.0)
+        for name, (mean, deviation) in scaling.items()
+    }
+
+
+def _features(scaling: Scaling) -> dict[str, Column]:
+    """The model's inputs, in which a missing analyte counts as average."""
+    limit = F.lit(FEATURE_LIMIT)
     return {
-        name: (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
-        for name, (mean, deviation) in zip(BLOOD_ANALYTES, moments)
+        name: F.greatest(-limit, F.least(F.coalesce(score, F.lit(0.0)), limit))
+        for name, score in _standardized(_logarithms(), scaling).items()
     }

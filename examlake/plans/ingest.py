@@ -11,7 +11,7 @@ from examlake.lake import Lake
 from examlake.operators.columns import named
 from examlake.operators.parsing import FAULTS, parse_lines
 from examlake.operators.quality import HOT, REJECTED, passes
-from examlake.plans.triage import UPLOAD_KEY
+from examlake.plans.triage import FILE_KEY, UPLOAD_KEY
 from examlake.records import KINDS, RecordKind
 from examlake.schemas import DELIVERY_KEY, MALFORMED_LINES, conform
 from examlake.session import run_together
@@ -88,9 +88,8 @@ def tally(classified: DataFrame, files: DataFrame) -> DataFrame:
         "rejected_rows": F.count_if(fate == REJECTED),
         "hot_rows": F.count_if(fate == HOT),
     }
-    key = [*UPLOAD_KEY, "file_role"]
-    counted = classified.groupBy(*key).agg(*named(counts))
-    return files.join(counted, key, "left").fillna(0, list(counts))
+    counted = classified.groupBy(*FILE_KEY).agg(*named(counts))
+    return files.join(counted, FILE_KEY, "left").fillna(0, list(counts))
 
 
 def deliveries_of(files: DataFrame, kind: RecordKind) -> DataFrame:

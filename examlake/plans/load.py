@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from examlake.functions.dates import as_utc
 from examlake.functions.names import STAMP_FORMAT
 from examlake.lake import Lake
-from examlake.plans import curate, ingest, ledger, serve, triage
-from examlake.plans.triage import ACCEPTED, UPLOAD_KEY
+from examlake.plans import curate, extend, ingest, ledger, serve, triage
+from examlake.plans.triage import ACCEPTED, FILE_KEY, UPLOAD_KEY
 from examlake.records import KINDS, RecordKind
 from examlake.schemas import HOSPITAL
 from examlake.sources.scratch import Workspace
@@ -133,13 +133,15 @@ class Run:
             if step == stop_after:
                 raise LoadStopped(f"run {self._number} stopped after the {step} zone")
 
+        is_retry = self._stage.exists()
         tallies = self.write_stage(triage.data_files(accepted))
         finished("stage")
+        growing = None if is_retry else self._growing_hospitals(tallies)
         self.write_raw()
         finished("raw")
         curate.curate_files(self._lake, self.current_files)
         finished("curated")
-        serve.refresh(self._lake, self._load_time.year, self.current_files.select(HOSPITAL))
+        self._write_service(growing)
         finished("service")
         ledger.commit(self._lake, self._number, ledger.entries(accepted, tallies, self._load_time))
         log.info("run %d is in the ledger", self._number)
@@ -170,8 +172,20 @@ class Run:
     def write_raw(self, kinds: Sequence[RecordKind] = KINDS) -> None:
         """Replace the current files' deliveries in the raw zone and the quarantine."""
         files, day = self.current_files, self._load_time.date()
-        lines = self._stage.read().join(files, [*UPLOAD_KEY, "file_role"], "left_semi")
+        lines = self._stage.read().join(files, FILE_KEY, "left_semi")
         if self._strict and (fault := ingest.faulty_lines(lines).first()):
             place = f"{fault.zip_path}, {fault.member_name}, line {fault.line_no}"
             raise MalformedDelivery(f"{fault.reason} in {place}")
         ingest.ingest(self._lake, lines, files, day, kinds)
+
+    def _growing_hospitals(self, tallies: DataFrame) -> DataFrame | None:
+        files = tallies.join(self.current_files, FILE_KEY, "left_semi")
+        return extend.extendable(self._lake, files, self._load_time.year, self._work)
+
+    def _write_service(self, growing: DataFrame | None) -> None:
+        """Add to the service rows of the growing hospitals, and rebuild those of the others."""
+        files, year = self.current_files, self._load_time.year
+        if growing is not None:
+            extend.extend(self._lake, files.join(growing, HOSPITAL), year, f"run-{self._number}")
+            files = files.join(growing, HOSPITAL, "left_anti")
+        serve.refresh(self._lake, year, files.select(HOSPITAL))

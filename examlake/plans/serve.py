@@ -17,6 +17,9 @@ from examlake.sources.scratch import materialize
 # The state whose patients have a service table of their own: São Paulo.
 HOME_STATE = "SP"
 
+# The part of the service tables that holds the patients who have no exam yet.
+WAITING = "waiting"
+
 # For up to this many hospitals the join's own tasks write files of a fair size, and the rows
 # need no second shuffle into their folders.
 FEW_HOSPITALS = 4
@@ -58,26 +61,36 @@ def exams_per_patient_once(patients: DataFrame, exams: DataFrame, year: int) ->
     return exams_per_patient(*kept, year)
 
 
+def filed(rows: DataFrame, part: str) -> DataFrame:
+    """Service rows with their folders: pairs go to ``part``, and lone patients to ``WAITING``."""
+    part_of_row = F.when(F.isnull("de_exame"), WAITING).otherwise(part)
+    return rows.withColumns({"hospital": F.col(HOSPITAL), "part": part_of_row})
+
+
+def is_current(lake: Lake, year: int) -> bool:
+    """Whether the last full rebuild ran to its end, and reckoned the ages in this year."""
+    return not lake.service_year.read().where(F.col("year") == year).isEmpty()
+
+
 def publish(lake: Lake, rows: DataFrame, year: int, hospitals: DataFrame | None = None) -> None:
     """Write both service tables in one pass, replacing these hospitals' rows or all rows."""
-    table, filed = lake.service, rows.withColumn("hospital", F.col(HOSPITAL))
+    table, rows = lake.service, filed(rows, "base")
     if hospitals is None:
         _record_year(lake, None)
-        table.overwrite(table.clustered(filed))
+        table.overwrite(table.clustered(rows))
         _record_year(lake, year)
     else:
         are_few = hospitals.distinct().count() <= FEW_HOSPITALS
-        table.replace(filed if are_few else table.clustered(filed), hospitals.toDF("hospital"))
+        table.replace(rows if are_few else table.clustered(rows), hospitals.toDF("hospital"))
 
 
 def refresh(lake: Lake, year: int, hospitals: DataFrame | None = None) -> None:
     """Rebuild the service tables from the hot zones, for some hospitals or for all.
 
     Ids never match across hospitals, so refreshing those that changed equals a full rebuild.
-    That holds within one year of ages, and after a full rebuild that ran to its end; otherwise
-    all hospitals are rebuilt.
+    Tables with the ages of another year, or left half built, are always rebuilt whole.
     """
-    if lake.service_year.read().where(F.col("year") == year).isEmpty():
+    if not is_current(lake, year):
         hospitals = None
     patients, exams = (lake.hot(kind).read(hospitals) for kind in (PATIENTS, EXAMS))
     publish(lake, exams_per_patient(patients, exams, year), year, hospitals)
@@ -85,7 +98,7 @@ def refresh(lake: Lake, year: int, hospitals: DataFrame | None = None) -> None:
 
 def read_service(lake: Lake) -> DataFrame:
     """Both stored service tables together, with ``route``."""
-    return lake.service.read().drop("hospital")
+    return lake.service.read().drop("hospital", "part")
 
 
 def _record_year(lake: Lake, year: int | None) -> None:

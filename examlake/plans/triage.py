@@ -12,6 +12,7 @@ ACCEPTED = "accepted"
 
 # An upload's identity, and also the order of versions: by time, then by path.
 UPLOAD_KEY = ["modified_at", "zip_path"]
+FILE_KEY = [*UPLOAD_KEY, "file_role"]
 
 
 def is_dictionary(member: Column) -> Column:

@@ -106,6 +106,11 @@ SERVICE = struct_of(
     de_valor_referencia=TEXT,
 )
 
+# The service columns with the folder levels of a service table. ``hospital`` repeats
+# ``id_entidade``, so that each file holds all of the service columns.
+SERVICE_FOLDERS = ("route", "hospital", "part")
+FILED_SERVICE = struct_of(*SERVICE, **dict.fromkeys(SERVICE_FOLDERS, TEXT))
+
 # A delivered line and where it came from; ``zip_path`` is null for an unzipped file.
 SOURCE_LINES = struct_of(
     zip_path=TEXT,

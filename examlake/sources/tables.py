@@ -73,6 +73,10 @@ class Table:
             require_fields(footer, self._no_rows().drop(*self.partition_by).schema, self.path)
         return rows.select(*self.schema.names)
 
+    def files(self, within: DataFrame | None = None) -> DataFrame:
+        """Each selected file's partition values and ``length``, from the listing alone."""
+        return self._files(self._select(within)).select(*self.partition_by, "length")
+
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together to write few files; large ones are split again."""
         return rows.hint("rebalance", *self.partition_by)
@@ -103,7 +107,7 @@ class Table:
             self.overwrite_partitions(rows)
             return
         with Workspace(self.spark) as work:
-            old_files = work.keep(self._files(selection))
+            old_files = work.keep(self._files(selection).select("_file"))
             self.overwrite_partitions(rows)
             if old_files.isEmpty():
                 return
@@ -138,7 +142,7 @@ class Table:
         if within is None:
             return _Selection([self.path])
         columns = sorted(within.columns, key=self.partition_by.index)
-        label = F.to_json(F.struct(*columns))
+        label = F.concat_ws("/", *(F.url_encode(F.col(name).cast("string")) for name in columns))
         keys = within.distinct().select(columns[0], label).take(MAX_LITERAL_KEYS + 1)
         if not keys:
             return _Selection([])
@@ -156,9 +160,10 @@ class Table:
         return folders.matching(self.spark, self.path, pattern)
 
     def _files(self, selection: _Selection) -> DataFrame:
-        """One row per selected ``_file``, from the listing alone."""
         schema = struct_of(*BINARY_FILE, *(self.schema[name] for name in self.partition_by))
-        return self._scan(selection, "binaryFile", schema).select("_file")
+        if not selection.paths:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self._scan(selection, "binaryFile", schema).drop("content")
 
     def _scan(self, selection: _Selection, source: str, schema: StructType) -> DataFrame:
         reader = self.spark.read.format(source).schema(schema).option("basePath", self.path)

@@ -2,8 +2,7 @@
 
 A stream-stream outer join needs a time limit between partners, and cannot take back the row of
 a patient whose first exam comes later. Here the hot rows seen so far are tables, and each batch
-adds only the pairs that it completes. The patients still waiting for an exam have a part of
-their own in the service tables, which is rewritten for the hospitals in the batch.
+adds only the pairs that it completes. A pair keeps the age of the year in which it was added.
 """
 
 from datetime import datetime
@@ -15,19 +14,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from examlake.functions.dates import as_utc
 from examlake.lake import Lake
-from examlake.operators.skew import thinned_for
-from examlake.plans import serve
 from examlake.plans.curate import hot_rows
+from examlake.plans.extend import Growth, add_part
 from examlake.plans.ingest import of_kind
 from examlake.records import EXAMS, KINDS, PATIENTS, RecordKind
-from examlake.schemas import HOSPITAL, LONG, PATIENT_KEY, SERVICE, TEXT, struct_of
+from examlake.schemas import FILED_SERVICE, HOSPITAL, LONG, SERVICE_FOLDERS, struct_of
 from examlake.session import run_for_each
 from examlake.sources.scratch import Workspace
 from examlake.sources.tables import Table
 from examlake.streaming.common import append_batch, start
 
-WAITING = "waiting"
-
 
 def seen(lake: Lake, kind: RecordKind) -> Table:
     """The hot rows that the streams have brought so far."""
@@ -37,8 +33,7 @@ def seen(lake: Lake, kind: RecordKind) -> Table:
 
 def live_service(lake: Lake) -> Table:
     """Both service tables, one per ``route``, in parts: each batch's pairs, and the waiting."""
-    schema = struct_of(*SERVICE, route=TEXT, hospital=TEXT, part=TEXT)
-    return lake.table("live/exames_por_paciente", schema, "route", "hospital", "part")
+    return lake.table("live/exames_por_paciente", FILED_SERVICE, *SERVICE_FOLDERS)
 
 
 def read_live_service(lake: Lake) -> DataFrame:
@@ -63,7 +58,9 @@ def join_streams(
         with Workspace(lake.spark) as work:
             hospitals = work.keep(batch.select(HOSPITAL).distinct())
             run_for_each(lake.spark, KINDS, partial(_remember, lake, batch, batch_id))
-            _serve(lake, hospitals, batch_id, as_utc(load_time).year)
+            sides = (_growth(lake, kind, hospitals, batch_id) for kind in (PATIENTS, EXAMS))
+            year = as_utc(load_time).year
+            add_part(live_service(lake), hospitals, *sides, year, f"batch-{batch_id}")
 
     both = patients.unionByName(exams, allowMissingColumns=True)
     return start(both, handle, lake.progress("live_service"), every)
@@ -73,22 +70,7 @@ def _remember(lake: Lake, batch: DataFrame, batch_id: int, kind: RecordKind) ->
     append_batch(seen(lake, kind), of_kind(batch, kind).hint("rebalance", HOSPITAL), batch_id)
 
 
-def _serve(lake: Lake, hospitals: DataFrame, batch_id: int, year: int) -> None:
-    patients, exams = (seen(lake, kind).read(hospitals) for kind in (PATIENTS, EXAMS))
+def _growth(lake: Lake, kind: RecordKind, hospitals: DataFrame, batch_id: int) -> Growth:
+    rows = seen(lake, kind).read(hospitals)
     is_new = F.col("batch_id") == batch_id
-    new_patients, new_exams = patients.where(is_new), exams.where(is_new)
-    join = partial(serve.exams_per_patient, year=year, how="inner")
-    pairs = join(thinned_for(patients, new_exams, PATIENT_KEY), new_exams).union(
-        join(new_patients, thinned_for(exams.where(~is_new), new_patients, PATIENT_KEY))
-    )
-    examined = exams.select(*PATIENT_KEY).distinct()
-    waiting = serve.patients_without_exams(patients.join(examined, PATIENT_KEY, "left_anti"), year)
-
-    table = live_service(lake)
-    parts = pairs.withColumn("part", F.lit(f"batch-{batch_id}")).union(
-        waiting.withColumn("part", F.lit(WAITING))
-    )
-    table.replace(
-        table.clustered(parts.withColumn("hospital", F.col(HOSPITAL))),
-        hospitals.select(F.col(HOSPITAL).alias("hospital"), F.lit(WAITING).alias("part")),
-    )
+    return Growth(old=rows.where(~is_new), new=rows.where(is_new))

@@ -1,8 +1,10 @@
 """Sketches against exact answers, and learned models against held-out or planted truth."""
 
+import json
 import math
 import random
 from collections import defaultdict
+from dataclasses import asdict
 from datetime import timedelta
 
 import numpy as np
@@ -13,7 +15,7 @@ from examlake.models import blood, demand, identity, vocabulary
 from examlake.queries import inputs, laboratory, learning
 from examlake.queries.sql import statement
 from examlake.reports import volumes
-from examlake.reports.results import BLOOD_ANALYTES
+from examlake.reports.results import BLOOD_ANALYTES, blood_counts
 from examlake.schemas import MEASURE_KEY, RAW_EXAMS, VISIT_KEY
 from tests.support.builders import day, exam, frame
 from tests.support.compare import assert_same_rows, records, run_sql, stated
@@ -87,6 +89,17 @@ def test_the_positivity_model_ranks_held_out_rows_and_never_sees_their_labels(sp
     assert_same_rows(rescored.drop("label"), scored.drop("label"))
 
 
+def test_a_saved_positivity_model_scores_unlabelled_counts(spark, sample_dir):
+    exams = inputs.hot_exams(spark, sample_dir)
+    training = blood.labelled_counts(exams, learning.TEST_FROM).where("subset = 'train'")
+    saved = json.dumps(asdict(blood.fit_positivity(training)))
+    probability = blood.PositivityModel(**json.loads(saved)).probability()
+    expected = learning.predict_positive_from_blood_count(spark, sample_dir)
+    counts = blood_counts(exams).join(expected, VISIT_KEY, "left_semi")
+    scored = counts.select(*VISIT_KEY, probability.alias("probability"))
+    assert_same_rows(scored, expected.drop("subset", "label"))
+
+
 @pytest.mark.parametrize("train_labels", [[], [1], [0, 1], [0, 0, 1, 1]])
 def test_the_positivity_model_scores_every_row_however_poor_the_training(spark, train_labels):
     values = [1.0, None, -5.0, math.inf, 1e300, 0.0]

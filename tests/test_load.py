@@ -1,5 +1,6 @@
 """The batch loads on real folders: zones, corrections, failures and restarts."""
 
+import itertools
 import os
 from contextlib import nullcontext
 from datetime import datetime
@@ -9,7 +10,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from examlake.plans import curate, events, ledger, serve, text_load
+from examlake.plans import curate, events, extend, ledger, serve, text_load
 from examlake.plans.history import import_history
 from examlake.plans.load import (
     STEPS,
@@ -155,6 +156,41 @@ def test_a_correction_replaces_its_delivery_whole_and_touches_no_other(lake):
     assert ledger.read_stage(lake).select("zip_path").distinct().count() == 5
 
 
+def test_a_large_hospital_is_added_to_until_a_correction_or_a_retry_rebuilds_it(lake, monkeypatch):
+    monkeypatch.setattr(extend, "MIN_EXTENDED_BYTES", 0)
+    clock = itertools.count()
+
+    def send(hospital, number, patient_ids, exam_ids):
+        lines = map(patient_line, patient_ids), map(exam_line, exam_ids)
+        land(lake, f"input/{hospital}Maio.zip", delivery(hospital, number, *lines), next(clock))
+
+    def parts_after_load():
+        load(lake)
+        rebuilt = serve.exams_per_patient(lake.hot(PATIENTS).read(), lake.hot(EXAMS).read(), 2021)
+        assert_same_rows(serve.read_service(lake), rebuilt)
+        return {row.part for row in lake.service.files().where("hospital = 'A'").collect()}
+
+    send("A", 1, "abc", "ad")
+    send("B", 1, "a", "a")
+    assert parts_after_load() == {"base", "waiting"}
+    base = files(lake, "hospital=A/part=base")
+
+    send("A", 2, "ade", "abcdz")
+    send("B", 1, "b", "b")
+    assert parts_after_load() == {"base", "run-2", "waiting"}
+    send("A", 3, "z", "e")
+    assert parts_after_load() == {"base", "run-2", "run-3"}
+    assert files(lake, "hospital=A/part=base") == base
+
+    send("A", 2, "a", "a")
+    assert parts_after_load() == {"base", "waiting"}
+
+    send("A", 4, "b", "bcz")
+    with pytest.raises(LoadStopped):
+        load(lake, stop_after="service")
+    assert parts_after_load() == {"base"}
+
+
 def test_the_first_load_of_a_year_brings_every_hospitals_ages_up_to_date(lake):
     land(lake, "input/aMaio.zip", delivery("HOSPA", 1, [patient_line("p1")], []))
     load(lake)
