@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 # File streams ignore files much older than the newest they have seen, unless told this age.
 ANY_AGE = "36500d"
 
+# The folder name that Spark gives to an empty partition value.
+_UNNAMED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """Hadoop's file system and path objects for a URI."""
@@ -55,6 +58,12 @@ def scanned_file() -> Column:
     return unescaped(F.col("_metadata.file_path"))
 
 
+def partition_value(path: Column, column: str) -> Column:
+    """The text for which Spark named a folder of the path ``<column>=...``."""
+    name = F.substring_index(F.substring_index(path, f"/{column}=", -1), "/", 1)
+    return F.when(name == _UNNAMED_PARTITION, "").otherwise(unescaped(name))
+
+
 def below(folder: str, uri: Column) -> Column:
     """The part of a file's URI that follows the qualified folder it lies in."""
     return F.substr(uri, F.lit(len(folder) + 2))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from examlake.schemas import BINARY_FILE, TEXT, conform, require_fields, struct_of
+from examlake.schemas import BINARY_FILE, TEXT, conform, require_fields
 from examlake.sources import folders
 from examlake.sources.scratch import Workspace
 
@@ -67,7 +67,7 @@ class Table:
         selection = self._select(within)
         if not selection.paths:
             return self._no_rows()
-        rows = self._scan(selection, "parquet", self.schema)
+        rows = self._rows(selection)
         if verify and (found := rows.select("_file").first()):
             footer = self.spark.read.parquet(folders.literal(found["_file"])).schema
             require_fields(footer, self._no_rows().drop(*self.partition_by).schema, self.path)
@@ -159,19 +159,24 @@ class Table:
         pattern = "".join(f"{name}=*/" for name in outer) + f"{column}={{{','.join(names)}}}"
         return folders.matching(self.spark, self.path, pattern)
 
-    def _files(self, selection: _Selection) -> DataFrame:
-        schema = struct_of(*BINARY_FILE, *(self.schema[name] for name in self.partition_by))
-        if not selection.paths:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self._scan(selection, "binaryFile", schema).drop("content")
-
-    def _scan(self, selection: _Selection, source: str, schema: StructType) -> DataFrame:
-        reader = self.spark.read.format(source).schema(schema).option("basePath", self.path)
+    def _rows(self, selection: _Selection) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         unnamed_folders = {
             name: F.coalesce(name, F.lit(""))
             for name in self.partition_by
-            if schema[name].dataType == TEXT
+            if self.schema[name].dataType == TEXT
         }
-        rows = reader.load([folders.literal(path) for path in selection.paths])
+        rows = reader.parquet(*map(folders.literal, selection.paths))
         rows = rows.withColumns(unnamed_folders | {"_file": folders.scanned_file()})
         return selection.narrow(rows)
+
+    def _files(self, selection: _Selection) -> DataFrame:
+        """Partition values come from the paths: Spark finds none in folders without files."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        file = folders.scanned_file()
+        values = (
+            folders.partition_value(file, name).cast(self.schema[name].dataType).alias(name)
+            for name in self.partition_by
+        )
+        listed = reader.schema(BINARY_FILE).load([*map(folders.literal, selection.paths)])
+        return selection.narrow(listed.select(*values, "length", file.alias("_file")))

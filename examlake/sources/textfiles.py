@@ -11,10 +11,6 @@ from examlake.operators.ranking import stitch_slices
 from examlake.sources import folders
 from examlake.sources.scratch import Workspace
 
-# How Spark names the subfolder of a file that it writes, and that of a file without a name.
-_PARTITION = "file_name="
-_NAMELESS = f"{_PARTITION}__HIVE_DEFAULT_PARTITION__"
-
 
 def read_text_files(spark: SparkSession, folder: str, work: Workspace) -> DataFrame:
     """``file_name``, ``line_no`` from 0 and ``line_text`` without its LF or CRLF.
@@ -74,9 +70,5 @@ def _without_carriage_return(line: Column) -> Column:
 
 
 def _file_name(entry: Column) -> Column:
-    written_name = folders.unescaped(F.substr(entry, F.lit(len(_PARTITION) + 1)))
-    return (
-        F.when(entry == _NAMELESS, "")
-        .when(entry.startswith(_PARTITION), written_name)
-        .otherwise(entry)
-    )
+    written_name = folders.partition_value(F.concat(F.lit("/"), entry), "file_name")
+    return F.when(entry.startswith("file_name="), written_name).otherwise(entry)

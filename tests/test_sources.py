@@ -135,6 +135,15 @@ def test_replace_changes_exactly_the_selected_partitions(spark, table, literal_k
     assert_same_rows(table.read(within), new_rows)
 
 
+def test_a_folder_that_was_emptied_altogether_can_be_filled_again(spark, table):
+    within = spark.createDataFrame([("007",)], "a string")
+    for rows in ([], [], [(2, "007", "y")]):
+        table.replace(spark.createDataFrame(rows, table.schema), within)
+        assert_same_rows(table.read(within), rows)
+        assert_same_rows(table.files(within).drop("length"), [row[1:] for row in rows])
+    assert table.files(within.limit(0)).isEmpty()
+
+
 def test_a_selection_opens_no_other_partition(spark, table):
     # Other partitions are deliberately corrupted, so that reading them would fail.
     for path in Path(table.path).rglob("*.parquet"):
