@@ -113,7 +113,8 @@ class Table:
                 return
             left_over = self._files(selection).join(old_files, "_file", "left_semi")
             skipped = left_over.select(F.regexp_replace("_file", r"/[^/]*\z", "")).distinct()
-            for (folder,) in skipped.toLocalIterator():
+            # Kept first: a task that is run again could not find the files that are gone by then.
+            for (folder,) in work.keep(skipped).toLocalIterator():
                 self._overwriter(self._no_rows(), "static").parquet(folder)
 
     def upsert(self, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
