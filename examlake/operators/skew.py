@@ -61,7 +61,7 @@ def split_heavy(
     rows: DataFrame, keys: Sequence[str], heavy_rows: int = HEAVY_ROWS
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys, and those of heavy keys if there are any."""
-    heavy = heaviest(_counted(rows, keys), keys, F.col("_rows"), heavy_rows)
+    heavy = _heavy_keys(rows, keys, heavy_rows)
     if heavy is None:
         return rows, None
     return lookup(rows, heavy, keys, "left_anti"), lookup(rows, heavy, keys, "left_semi")
@@ -73,8 +73,9 @@ def gather(rows: DataFrame, keys: Sequence[str], piece_rows: int) -> DataFrame:
     The number of tasks follows from the number of rows, with at least one for each core.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, rows.count() // (4 * piece_rows))
-    heavy = heaviest(_counted(rows, keys), keys, F.col("_rows"), piece_rows)
+    total = rows.count()
+    tasks = max(cores, total // (4 * piece_rows))
+    heavy = _heavy_keys(rows, keys, piece_rows) if total > piece_rows else None
     if heavy is None:
         return rows.repartition(tasks, *keys)
     piece = salt(rows, F.ceil(F.col("_rows") / piece_rows))
@@ -98,5 +99,6 @@ def _is_plain(kind: DataType) -> bool:
     return isinstance(kind, (StringType, NumericType, DateType, TimestampType))
 
 
-def _counted(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+def _heavy_keys(rows: DataFrame, keys: Sequence[str], heavy_rows: int) -> DataFrame | None:
+    counted = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    return heaviest(counted, keys, F.col("_rows"), heavy_rows)

@@ -110,7 +110,7 @@ def missed_months(raw: Tables) -> DataFrame:
 
     A hospital is due from its own first load through the latest load of any hospital.
     """
-    sent = (
+    sent = materialize(
         _stacked(raw, HOSPITAL, "data_carga")
         .groupBy(HOSPITAL, month_start("data_carga").alias("month_start"))
         .agg(
