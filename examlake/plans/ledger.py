@@ -47,7 +47,7 @@ def consumed_files(ledger: DataFrame) -> DataFrame:
 def entries(accepted: DataFrame, tallies: DataFrame, load_time: datetime) -> DataFrame:
     """Ledger rows for inspected uploads, given the ``tally`` of their files.
 
-    An upload that is a row of a table rather than a file stays there, and has no processed path.
+    An upload from anywhere but the landing folder stays there, and has no processed path.
     """
     figures = [figure for kind in KINDS for figure in _figures(kind)]
     kept_at = F.when(F.isnotnull("file_uri"), names.processed_path(F.col("zip_path"), load_time))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examlake.functions.dates import as_utc
@@ -15,6 +15,7 @@ from examlake.plans import curate, extend, ingest, ledger, serve, triage
 from examlake.plans.triage import ACCEPTED, FILE_KEY, UPLOAD_KEY
 from examlake.records import KINDS, RecordKind
 from examlake.schemas import HOSPITAL
+from examlake.sources import folders
 from examlake.sources.scratch import Workspace
 
 STEPS = ("stage", "raw", "curated", "service")
@@ -93,9 +94,8 @@ class Run:
         work: Workspace,
         strict: bool = False,
     ) -> None:
-        if "file_uri" not in uploads.columns:
-            uploads = uploads.withColumn("file_uri", F.lit(None).cast("string"))
-        self._uploads = uploads.select(*UPLOAD_KEY, "zip_bucket", "file_uri", "zip_bytes")
+        file_uri = _landed_file(lake, uploads).alias("file_uri")
+        self._uploads = uploads.select(*UPLOAD_KEY, "zip_bucket", file_uri, "zip_bytes")
         self._lake = lake
         self._work = work
         self._strict = strict
@@ -189,3 +189,9 @@ class Run:
             extend.extend(self._lake, files.join(growing, HOSPITAL), year, f"run-{self._number}")
             files = files.join(growing, HOSPITAL, "left_anti")
         serve.refresh(self._lake, year, files.select(HOSPITAL))
+
+
+def _landed_file(lake: Lake, uploads: DataFrame) -> Column:
+    """An upload's file if that is in the lake's own landing folder; no other is ever moved."""
+    uri = F.col("file_uri") if "file_uri" in uploads.columns else F.lit("")
+    return F.when(uri.startswith(f"{folders.qualified(lake.spark, lake.landing)}/"), uri)

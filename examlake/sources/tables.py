@@ -109,19 +109,24 @@ class Table:
         with Workspace(self.spark) as work:
             old_files = work.keep(self._files(selection).select("_file"))
             self.overwrite_partitions(rows)
-            if old_files.isEmpty():
-                return
-            left_over = self._files(selection).join(old_files, "_file", "left_semi")
-            skipped = left_over.select(F.regexp_replace("_file", r"/[^/]*\z", "")).distinct()
-            # Kept first: a task that is run again could not find the files that are gone by then.
-            for (folder,) in work.keep(skipped).toLocalIterator():
-                self._overwriter(self._no_rows(), "static").parquet(folder)
+            if not old_files.isEmpty():
+                self._clear(self._files(selection).join(old_files, "_file", "left_semi"), work)
 
     def upsert(self, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that ``changes`` touch as ``merge`` of their stored rows."""
         stored = self.read(within=changes.select(*self.partition_by))
         self.overwrite_partitions(self.clustered(merge(stored)))
 
+    def _clear(self, files: DataFrame, work: Workspace) -> None:
+        """Overwrite the innermost partitions that hold these files, and no other folder.
+
+        The list is kept first, since a task that is run again would not find the files any more.
+        """
+        partition = F.regexp_extract("_file", rf"\A(.*/{self.partition_by[-1]}=[^/]*)/[^/]*\z", 1)
+        found = files.select(partition.alias("folder")).where(F.col("folder") != "").distinct()
+        for (folder,) in work.keep(found).toLocalIterator():
+            self._overwriter(self._no_rows(), "static").parquet(folder)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return (
             conform(rows, self.schema, self.path)
@@ -180,4 +185,5 @@ class Table:
             for name in self.partition_by
         )
         listed = reader.schema(BINARY_FILE).load([*map(folders.literal, selection.paths)])
-        return selection.narrow(listed.select(*values, "length", file.alias("_file")))
+        files = selection.narrow(listed.select(*values, "length", file.alias("_file")))
+        return files.coalesce(self.spark.sparkContext.defaultParallelism)

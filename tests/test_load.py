@@ -19,12 +19,14 @@ from examlake.plans.load import (
     Run,
     UploadChanged,
     load_landing,
+    load_uploads,
 )
 from examlake.plans.patients import current_patients, upsert_patients
 from examlake.records import EXAMS, PATIENTS
 from examlake.reports.zones import row_counts
 from examlake.schemas import ARRIVAL_EVENTS, RAW_EXAMS, RAW_PATIENTS, SERVICE
 from examlake.sources.tables import Table
+from examlake.sources.uploads import read_uploads
 from examlake.streaming.loads import watch_landing
 from tests.support.builders import (
     BUCKET,
@@ -124,6 +126,16 @@ def test_a_delivery_reaches_every_zone_and_a_second_run_changes_nothing(lake):
     assert files(lake) == before
 
 
+def test_an_archive_from_another_folder_is_loaded_but_stays_there(spark, lake, tmp_path):
+    archive = tmp_path / "elsewhere/input/aMaio.zip"
+    archive.parent.mkdir(parents=True)
+    archive.write_bytes(FIRST)
+    for _ in range(2):
+        load_uploads(lake, read_uploads(spark, str(tmp_path / "elsewhere")), LOAD_TIME)
+    assert archive.exists()
+    assert_same_rows(ledger.read_ledger(lake).select("processed_path", "exam_rows"), [(None, 4)])
+
+
 def test_an_oversized_upload_is_reported_without_being_read(lake, monkeypatch, set_conf):
     monkeypatch.setattr("examlake.sources.uploads.MAX_UPLOAD_BYTES", 100)
     set_conf("spark.sql.sources.binaryFile.maxLength", "100")

@@ -144,6 +144,15 @@ def test_a_folder_that_was_emptied_altogether_can_be_filled_again(spark, table):
     assert table.files(within.limit(0)).isEmpty()
 
 
+def test_a_stray_file_does_not_get_the_folder_around_it_cleared(spark, table):
+    stray = Path(table.path, "a=A/notes.txt")
+    stray.write_text("keep")
+    rows = spark.createDataFrame([(2, "A", "x")], table.schema)
+    table.replace(rows, rows.select("a"))
+    assert stray.exists()
+    assert [path.parent.name for path in stray.parent.rglob("*.parquet")] == ["b=x"]
+
+
 def test_a_selection_opens_no_other_partition(spark, table):
     # Other partitions are deliberately corrupted, so that reading them would fail.
     for path in Path(table.path).rglob("*.parquet"):
