@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 # every separator character. The regular expression class \s covers only a part of it.
 WHITE_SPACE = r"\t-\r\x1c-\x1f\x85\p{Z}"
 
+BYTE_ORDER_MARK = "\ufeff"
+
 # Each precomposed letter of the Latin blocks, with the letter that carries its accents.
 _BASE_LETTERS = {
     letter: decomposed[0]

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from examlake.functions import names
+from examlake.functions.text import BYTE_ORDER_MARK
 from examlake.operators.joins import merge_join
 from examlake.plans.triage import chosen_member, holds, is_dictionary
 from examlake.records import EXAMS, KINDS, PATIENTS, RecordKind
@@ -65,7 +66,7 @@ def layout_report(text_lines: DataFrame, kind: RecordKind) -> DataFrame:
     """
     line, layout = F.col("line_text"), kind.layout
     is_header = F.col("line_no") == 0
-    header_fits = F.lower(line).isin(layout.header, f"\ufeff{layout.header}")
+    header_fits = F.lower(line).isin(layout.header, BYTE_ORDER_MARK + layout.header)
     surplus = F.when(~is_header & (line != ""), F.size(layout.split(line)) - len(layout.fields))
     return (
         text_lines.withColumn("surplus", surplus)

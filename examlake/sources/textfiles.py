@@ -4,9 +4,10 @@ A file is either a plain file directly in the folder, or a subfolder of parts th
 other in the order of their names, as Spark and Hadoop write them.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from examlake.functions.text import BYTE_ORDER_MARK
 from examlake.operators.ranking import stitch_slices
 from examlake.sources import folders
 from examlake.sources.scratch import Workspace
@@ -34,7 +35,7 @@ def read_text_files(spark: SparkSession, folder: str, work: Workspace) -> DataFr
         .agg(F.min("position").alias("start"), F.count("*").alias("length"))
         .withColumn("file_name", _file_name(F.substring_index(path, "/", 1)))
     )
-    shifts = stitch_slices(extents, ["file_name"], [F.length("part"), "part", "split_start"])
+    shifts = stitch_slices(extents, ["file_name"], ["part", "split_start"])
     return splits.join(work.keep(shifts), ["part", "split_start"]).select(
         "file_name",
         (F.col("position") + F.col("shift")).alias("line_no"),
@@ -42,11 +43,12 @@ def read_text_files(spark: SparkSession, folder: str, work: Workspace) -> DataFr
     )
 
 
-def write_text_files(lines: DataFrame, folder: str) -> None:
+def write_text_files(lines: DataFrame, folder: str, part_lines: int = 250_000) -> None:
     """Write numbered lines back as files in parts, the inverse of ``read_text_files``.
 
     A file without a line 0 starts with an empty line, so that no data is taken for its header.
-    Lines end in CRLF, which preserves a carriage return at the end of the text itself.
+    Lines end in CRLF, which preserves a carriage return at the end of the text itself. Readers
+    drop a byte order mark at the start of a part, so one that belongs to the text is doubled.
     """
     blank_headers = (
         lines.groupBy("file_name")
@@ -54,12 +56,17 @@ def write_text_files(lines: DataFrame, folder: str) -> None:
         .where(~F.col("has_header"))
         .select("file_name", F.lit(0).alias("line_no"), F.lit("").alias("line_text"))
     )
+    part = F.format_string("%012d", F.floor(F.col("line_no") / part_lines))
+    in_part = Window.partitionBy("file_name", "part").orderBy("line_no")
+    opens_part = F.row_number().over(in_part) == 1
+    guard = F.when(opens_part & F.col("line_text").startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK)
     (
         lines.unionByName(blank_headers)
-        .repartitionByRange("file_name", "line_no")
-        .sortWithinPartitions("file_name", "line_no")
-        .select("file_name", "line_text")
-        .write.partitionBy("file_name")
+        .withColumn("part", part)
+        .withColumn("line_text", F.concat(guard.otherwise(""), "line_text"))
+        .sortWithinPartitions("file_name", "part", "line_no")
+        .select("file_name", "part", "line_text")
+        .write.partitionBy("file_name", "part")
         .text(folder, lineSep="\r\n")
     )
 

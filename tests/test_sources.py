@@ -107,9 +107,9 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, set_con
 
 def test_text_files_round_trip_through_many_parts(spark, tmp_path, set_conf):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = [(name, n, f"{n}\r" * (n % 3)) for name in ODD_NAMES for n in range(len(name) ** 3 + 1)]
+    rows = [(name, n, f"\ufeff{n}\r" * (n % 3)) for name in ODD_NAMES for n in range(40)]
     random.Random(8).shuffle(rows)
-    write_text_files(spark.createDataFrame(rows, TEXT_LINES), str(tmp_path / "text"))
+    write_text_files(spark.createDataFrame(rows, TEXT_LINES), str(tmp_path / "text"), part_lines=7)
     with Workspace(spark) as work:
         assert_same_rows(read_text_files(spark, str(tmp_path / "text"), work), rows)
 
