@@ -25,6 +25,7 @@ from examlake.plans.patients import current_patients, upsert_patients
 from examlake.records import EXAMS, PATIENTS
 from examlake.reports.zones import row_counts
 from examlake.schemas import ARRIVAL_EVENTS, RAW_EXAMS, RAW_PATIENTS, SERVICE
+from examlake.sources.scratch import shared_folder
 from examlake.sources.tables import Table
 from examlake.sources.uploads import read_uploads
 from examlake.streaming.loads import watch_landing
@@ -95,9 +96,12 @@ def test_a_delivery_reaches_every_zone_and_a_second_run_changes_nothing(lake):
     land(lake, "input/HOSPAAgosto.zip", FIRST)
     land(lake, "input/cutMaio.zip", FIRST[:100])
     land(lake, "input/HOSPA.zip", FIRST)
+    scratch = Path(shared_folder(lake.spark))
+    earlier_scratch = set(scratch.iterdir())
 
     load(lake)
 
+    assert set(scratch.iterdir()) == earlier_scratch
     assert counts(lake) == FIRST_COUNTS
     shown = ["route", "id_paciente", "vl_idade", "cd_municipio", "dt_coleta", "de_resultado"]
     assert_same_rows(
