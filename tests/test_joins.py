@@ -44,6 +44,20 @@ def sides(spark):
     return side(0, "only.left"), side(1, "only right")
 
 
+def test_a_worked_example_of_which_side_wins(spark):
+    left = spark.createDataFrame([(1, "l1"), (2, "l2"), (None, "l3")], "k int, v string")
+    right = spark.createDataFrame([(1, "r1"), (1, None), (3, "r3"), (None, "r4")], left.schema)
+    pairs = [(1, "r1"), (1, None), (None, "r4")]
+    expected = {
+        "inner": pairs,
+        "left": [*pairs, (2, "l2")],
+        "outer": [*pairs, (2, "l2"), (3, "r3")],
+        "right": [(1, "l1"), (1, "l1"), (None, "l3"), (3, "r3")],
+    }
+    for how, rows in expected.items():
+        assert_same_rows(merge_join(left, right, ["k"], how=how), rows)
+
+
 @pytest.mark.parametrize("heavy_rows", [3, 10_000])
 @pytest.mark.parametrize("hashed", [False, True])
 @pytest.mark.parametrize("how", JOIN_TYPES)

@@ -31,5 +31,14 @@ def test_query_on_empty_tables_gives_no_rows(spark, tmp_path, name):
     assert QUERIES[name](spark, write_snapshot(tmp_path)).collect() == []
 
 
+@pytest.mark.parametrize(
+    "other",
+    [[], [("a", 1.0)] * 2, [("", 1.0)], [(None, 1.0)], [("a", 1.000001)], [{"x": "a", "n": 1.0}]],
+)
+def test_the_comparison_notices_a_difference(other):
+    with pytest.raises(AssertionError):
+        assert_same_rows(other, [{"text": "a", "n": 1.0}])
+
+
 def test_publishable_patients_form_no_small_group(spark, data_dir):
     assert small_groups(QUERIES["publishable_patients"](spark, data_dir)).isEmpty()
