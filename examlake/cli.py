@@ -9,7 +9,22 @@ from functools import partial
 
 from examlake.functions.dates import as_utc
 from examlake.lake import Lake
-from examlake.plans import curate, events, export, history, load, patients, serve, text_load
+from examlake.plans import (
+    compact,
+    curate,
+    events,
+    export,
+    extend,
+    history,
+    load,
+    patients,
+    repair,
+    rollback,
+    runs,
+    serve,
+    text_load,
+    withdraw,
+)
 from examlake.queries import inputs
 from examlake.queries.catalog import all_queries
 from examlake.records import EXAMS, KINDS, PATIENTS
@@ -23,11 +38,13 @@ _KINDS = {kind.role: kind for kind in KINDS}
 
 _OPTIONS = {
     "--load-time": {"type": datetime.fromisoformat, "help": "ISO time, UTC unless said; or now"},
-    "--stop-after": {"choices": load.STEPS, "help": "give up once this zone is written"},
+    "--stop-after": {"choices": runs.STEPS, "help": "give up once this zone is written"},
     "--strict": {"action": "store_true", "help": "load nothing that has a malformed line"},
     "--every": {"help": "keep running, with a batch this often, such as '1 minute'"},
     "--earliest": {"type": date.fromisoformat, "help": "also apply the exam plausibility rules"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
+    "--target-mib": {"type": int, "default": compact.TARGET_FILE_BYTES >> 20, "help": "file size"},
+    "since": {"type": datetime.fromisoformat, "help": "ISO upload time, UTC unless said"},
     "bucket": {"help": "the name by which events know the landing folder"},
     "feed": {"help": "a folder of Parquet files"},
     "name": {"choices": all_queries(), "metavar": "name", "help": "one of %(choices)s"},
@@ -37,7 +54,7 @@ _OPTIONS = {
 
 
 def _load(lake: Lake, args: Namespace) -> None:
-    """Load the archives that wait in ROOT/landing/input."""
+    """Load the archives in ROOT/landing/input and the text files in ROOT/landing/text."""
     load.load_landing(lake.spark, lake.root, args.load_time, args.strict, args.stop_after)
 
 
@@ -61,8 +78,7 @@ def _recurate(lake: Lake, args: Namespace) -> None:
     """Curate one stored delivery again, and refresh its hospital's service rows."""
     rules = curate.plausibility_rules(args.earliest) if args.earliest else None
     curate.recurate_delivery(lake, _KINDS[args.kind], args.hospital, args.delivery, rules)
-    hospital = lake.spark.createDataFrame([(args.hospital,)], "id_entidade string")
-    serve.refresh(lake, as_utc(args.load_time).year, hospital)
+    extend.update_service(lake, as_utc(args.load_time).year)
 
 
 def _serve(lake: Lake, args: Namespace) -> None:
@@ -70,11 +86,35 @@ def _serve(lake: Lake, args: Namespace) -> None:
     serve.refresh(lake, as_utc(args.load_time).year)
 
 
+def _compact(lake: Lake, args: Namespace) -> None:
+    """Merge the small files of every zone."""
+    compact.compact_lake(lake.spark, lake.root, args.target_mib << 20)
+
+
+def _withdraw(lake: Lake, args: Namespace) -> None:
+    """Take the patients that a table of requests names out of everything stored."""
+    of_streams = [service.live_service(lake)]
+    for kind in KINDS:
+        of_streams += [service.seen(lake, kind), lines.curated_lines(lake, kind)]
+    requests = lake.spark.read.parquet(args.feed)
+    withdraw.withdraw_patients(lake.spark, lake.root, requests, of_streams)
+
+
+def _roll_back(lake: Lake, args: Namespace) -> None:
+    """Undo the loads of what was uploaded since a time."""
+    rollback.roll_back(lake.spark, lake.root, args.since, args.load_time).show(truncate=False)
+
+
+def _recover(lake: Lake, args: Namespace) -> None:
+    """Repair and load the quarantined lines that can be repaired."""
+    repair.recover_quarantine(lake.spark, lake.root, args.load_time).groupBy("zone").count().show()
+
+
 def _patients(lake: Lake, _: Namespace) -> None:
     """Bring the patient master table and the patient history up to date."""
     hot = lake.hot(PATIENTS).read()
     patients.upsert_patients(lake, hot)
-    lake.patient_history.overwrite(patients.patient_versions(hot))
+    lake.patient_history.overwrite(lake.patient_history.clustered(patients.patient_versions(hot)))
 
 
 def _dashboard(lake: Lake, _: Namespace) -> None:
@@ -99,7 +139,7 @@ def _status(lake: Lake, _: Namespace) -> None:
 
 
 def _watch_landing(lake: Lake, args: Namespace) -> None:
-    """Stream: load archives as they land."""
+    """Stream: load uploads as they land."""
     loads.watch_landing(lake, args.load_time, args.every).awaitTermination()
 
 
@@ -165,6 +205,10 @@ _COMMANDS: dict[Callable[[Lake, Namespace], None], list[str]] = {
     _import_history: ["snapshot", "--load-time"],
     _recurate: ["kind", "hospital", "delivery", "--earliest", "--load-time"],
     _serve: ["--load-time"],
+    _compact: ["--target-mib"],
+    _withdraw: ["feed"],
+    _roll_back: ["since", "--load-time"],
+    _recover: ["--load-time"],
     _patients: [],
     _dashboard: [],
     _export: ["format"],

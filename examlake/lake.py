@@ -2,20 +2,20 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from examlake import schemas
 from examlake.operators.quality import HOT, REJECTED
-from examlake.records import RecordKind
+from examlake.records import KINDS, RecordKind
 from examlake.schemas import (
     DELIVERY_KEY,
     FILED_SERVICE,
     HOSPITAL,
-    INT,
     LONG,
     TEXT,
     TEXT_LIST,
+    TIME,
     struct_of,
 )
 from examlake.sources import folders
@@ -35,14 +35,25 @@ class Lake:
         """The folder that hospitals upload to; deliveries belong in its ``input`` subfolder."""
         return f"{self.root}/landing"
 
+    def text_landing(self, kind: RecordKind) -> str:
+        """The part of the landing folder for one kind's unzipped files."""
+        return f"{self.landing}/text/{kind.folder}"
+
     def read_landing(self, bucket: str | None = None) -> DataFrame:
-        """The uploads that wait there now; ``bucket`` is the name by which events know it."""
-        folders.make(self.spark, self.landing)
-        return read_uploads(self.spark, self.landing, bucket)
+        """All other uploads that wait there; ``bucket`` is the name by which events know it."""
+        uploads = read_uploads(self.spark, self.landing, bucket)
+        for kind in KINDS:
+            text_folder = folders.qualified(self.spark, self.text_landing(kind))
+            uploads = uploads.where(~uploads["file_uri"].startswith(f"{text_folder}/"))
+        return uploads
+
+    def has_landed(self, file_uri: Column) -> Column:
+        """Whether a file is in this lake's own landing folder. No other is ever moved."""
+        return file_uri.startswith(f"{folders.qualified(self.spark, self.landing)}/")
 
     @property
     def stage(self) -> Table:
-        """The source lines of every consumed archive, by run and load time."""
+        """The source lines of every consumed upload, by run and load time."""
         schema = struct_of(*schemas.STAGED_LINES, run_no=LONG)
         return self.table("stage", schema, "run_no", "load_stamp", "file_role")
 
@@ -50,6 +61,10 @@ class Lake:
         """Parsed records as they were sent, in the newest version of each delivery."""
         return self.table(f"raw/{kind.folder}", kind.raw_schema, *DELIVERY_KEY)
 
+    def replaced_history(self, kind: RecordKind) -> Table:
+        """Imported raw records whose delivery an upload has replaced, kept for a rollback."""
+        return self.table(f"replaced/{kind.folder}", kind.raw_schema, *DELIVERY_KEY)
+
     def malformed(self, kind: RecordKind) -> Table:
         """The lines of those deliveries that could not be parsed."""
         return self.table(f"quarantine/{kind.folder}", schemas.MALFORMED_LINES, *DELIVERY_KEY)
@@ -73,23 +88,29 @@ class Lake:
         return self.table("service/exames_por_paciente", FILED_SERVICE, *schemas.SERVICE_FOLDERS)
 
     @property
-    def service_year(self) -> Table:
-        """One row: the year in which all ages of the service tables are reckoned."""
-        return self.table("service/year", struct_of(year=INT))
+    def served(self) -> Table:
+        """The version of each hot delivery that the service tables hold."""
+        return self.table("service/deliveries", schemas.SERVED_DELIVERIES)
 
     @property
     def journal(self) -> Table:
-        """The ledger entries of runs whose zones are written, ahead of moving their archives."""
+        """The ledger entries of runs whose lines are staged, written ahead of any other zone."""
         return self.table("journal", struct_of(*schemas.LEDGER, run_no=LONG), "run_no")
 
     @property
     def ledger(self) -> Table:
-        """One row per consumed archive."""
+        """One row per consumed upload."""
         return self.table("ledger", struct_of(*schemas.LEDGER, run_no=LONG), "run_no")
 
+    @property
+    def taken_back(self) -> Table:
+        """The consumed uploads that a rollback has undone."""
+        schema = struct_of(zip_path=TEXT, modified_at=TIME, run_no=LONG, taken_back_at=TIME)
+        return self.table("taken_back", schema)
+
     @property
     def bad_uploads(self) -> Table:
-        """The uploads that were refused, too large, unreadable or incomplete."""
+        """The uploads that were refused, unreadable or incomplete."""
         return self.table("quarantine/uploads", schemas.BAD_UPLOADS)
 
     @property
@@ -105,7 +126,13 @@ class Lake:
     @property
     def patient_history(self) -> Table:
         """Every version of each patient's record."""
-        return self.table("patients/history", schemas.PATIENT_HISTORY)
+        return self.table("patients/history", schemas.PATIENT_HISTORY, HOSPITAL)
+
+    @property
+    def zones(self) -> list[Table]:
+        """Every table in which a load keeps delivered lines or records."""
+        per_kind = (self.raw, self.replaced_history, self.malformed, self.curated)
+        return [self.stage, *(table(kind) for table in per_kind for kind in KINDS), self.service]
 
     def export(self, name: str) -> str:
         """The folder of an export for other tools."""

@@ -1,5 +1,6 @@
 """The merging equi-join: one column per name, null keys that match, and heavy keys salted."""
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -7,7 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
-from examlake.operators.skew import HEAVY_ROWS, heaviest, salt, same_keys
+from examlake.operators.columns import column
+from examlake.operators.skew import (
+    HEAVY_ROWS,
+    fetch_heaviest,
+    for_broadcast,
+    is_small,
+    lookup,
+    salt,
+    same_keys,
+)
 
 JOIN_TYPES = ("left", "right", "inner", "outer")
 
@@ -21,6 +31,16 @@ class _Side(NamedTuple):
     keys: list[str]
 
 
+class KeyCensus(NamedTuple):
+    """What a count of both sides' keys found: how to split the heavy ones, and the left rows.
+
+    It serves any join of the same two tables. ``KeyCensus()`` serves all, and splits no key.
+    """
+
+    heavy: DataFrame | None = None
+    left_rows: float = math.inf
+
+
 def merge_join(
     left: DataFrame,
     right: DataFrame,
@@ -29,6 +49,7 @@ def merge_join(
     how: str = "inner",
     left_is_smaller: bool = False,
     heavy_rows: int = HEAVY_ROWS,
+    census: KeyCensus | None = None,
 ) -> DataFrame:
     """Join two tables as if each pair of matching records were merged into one.
 
@@ -39,8 +60,9 @@ def merge_join(
 
     Arguments are checked before any data is read. The keys are then counted, at once, and one
     that yields more than ``heavy_rows`` rows is spread over several tasks. The inputs are thus
-    evaluated twice, and must give the same rows both times. With ``left_is_smaller``, the left
-    side is hashed if a count shows that it fits, which spares sorting the right one.
+    evaluated twice, and must give the same rows both times. Passing their ``census`` spares the
+    count. With ``left_is_smaller``, the left side is hashed if the count shows that it fits,
+    which spares sorting the right one.
     """
     right_on = left_on if right_on is None else right_on
     _check_arguments(left, right, left_on, right_on, how)
@@ -48,7 +70,8 @@ def merge_join(
     in_right = {name: f"_right_{index}" for index, name in enumerate(right.columns)}
     left_side = _Side("left", left.toDF(*in_left.values()), [in_left[key] for key in left_on])
     right_side = _Side("right", right.toDF(*in_right.values()), [in_right[key] for key in right_on])
-    pairs = _salted_join(left_side, right_side, how, left_is_smaller, heavy_rows)
+    census = census or count_keys(left, right, left_on, right_on, heavy_rows)
+    pairs = _salted_join(left_side, right_side, how, left_is_smaller, census)
     right_wins = F.isnull("_left_copy") if how == "right" else F.isnotnull("_right_copy")
 
     def merged(name: str) -> Column:
@@ -59,6 +82,55 @@ def merge_join(
     return pairs.select(*(merged(name).alias(name) for name in in_left | in_right))
 
 
+def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Give rows the columns of a stored table with one row per key, however heavy a key is.
+
+    The table is broadcast if measuring shows that it is small; otherwise the join is salted.
+    """
+    if is_small(table):
+        return lookup(rows, F.broadcast(table), keys, how)
+    return merge_join(rows, table, keys, how=how)
+
+
+def count_keys(
+    left: DataFrame,
+    right: DataFrame,
+    left_on: Sequence[str],
+    right_on: Sequence[str],
+    heavy_rows: int = HEAVY_ROWS,
+) -> KeyCensus:
+    """Count a join's keys in one job that reads no other column.
+
+    Each heavy key gets its number of ``_buckets`` and the side that is ``_dealt`` into them.
+    """
+    keys = [f"_key_{index}" for index in range(len(left_on))]
+    one, other = (
+        rows.select(*map(column, on), F.lit(is_left))
+        for rows, on, is_left in ((left, left_on, True), (right, right_on, False))
+    )
+    lefts, rights = F.count_if("is_left"), F.count_if(~F.col("is_left"))
+    output_rows = F.greatest(lefts, F.lit(1.0)) * F.greatest(rights, F.lit(1.0))
+    buckets = F.ceil(F.least(output_rows / heavy_rows, F.lit(4 * _shuffle_tasks(left))))
+    counted = (
+        one.union(other)
+        .toDF(*keys, "is_left")
+        .groupingSets([keys, []], *keys)
+        .agg(
+            F.when(F.grouping_id() == 0, output_rows).otherwise(math.inf).alias("_rows"),
+            buckets.alias("_buckets"),
+            F.when(lefts > rights, "left").otherwise("right").alias("_dealt"),
+            lefts.alias("_lefts"),
+        )
+    )
+    # The grand total counts as infinitely heavy, so it comes first.
+    found = fetch_heaviest(counted, keys, F.col("_rows"), heavy_rows)
+    return KeyCensus(for_broadcast(found[1:], counted), sum(found["_lefts"][:1].to_pylist()))
+
+
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _check_arguments(
     left: DataFrame, right: DataFrame, left_on: Sequence[str], right_on: Sequence[str], how: str
 ) -> None:
@@ -85,7 +157,7 @@ def _is_text(kind: DataType) -> bool:
 
 
 def _salted_join(
-    left: _Side, right: _Side, how: str, left_is_smaller: bool, heavy_rows: int
+    left: _Side, right: _Side, how: str, left_is_smaller: bool, census: KeyCensus
 ) -> DataFrame:
     """Join with each heavy key's larger side dealt into buckets and the other copied to all.
 
@@ -93,11 +165,10 @@ def _salted_join(
     key whose inputs are small but whose pairs are many. ``_left_copy`` and ``_right_copy`` tell
     whether a side's row is such a copy, and are null where the side has no row.
     """
-    tasks = int(left.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    plan = _bucket_plan(left, right, heavy_rows, most_buckets=4 * tasks)
+    tasks, plan = _shuffle_tasks(left.rows), census.heavy
     left_rows, right_rows = _salted(left, plan), _salted(right, plan)
     spark_may_broadcast = plan is None and how in ("inner", "right")
-    if left_is_smaller and not spark_may_broadcast and left.rows.count() <= MAX_HASHED_ROWS * tasks:
+    if left_is_smaller and not spark_may_broadcast and census.left_rows <= MAX_HASHED_ROWS * tasks:
         left_rows = left_rows.hint("shuffle_hash")
     matching = same_keys(left.keys, right.keys)
     if plan is None:
@@ -110,25 +181,6 @@ def _salted_join(
     return pairs.where(~(left_copy & right_copy.isNull()) & ~(right_copy & left_copy.isNull()))
 
 
-def _bucket_plan(left: _Side, right: _Side, heavy_rows: int, most_buckets: int) -> DataFrame | None:
-    """For each heavy key, its number of ``_buckets`` and the side that is ``_dealt``."""
-    keys = [f"_key_{index}" for index in range(len(left.keys))]
-    one, other = (side.rows.select(*side.keys, F.lit(side is left)) for side in (left, right))
-    lefts, rights = F.count_if("is_left"), F.count_if(~F.col("is_left"))
-    output_rows = F.greatest(lefts, F.lit(1.0)) * F.greatest(rights, F.lit(1.0))
-    counted = (
-        one.union(other)
-        .toDF(*keys, "is_left")
-        .groupBy(*keys)
-        .agg(
-            output_rows.alias("_rows"),
-            F.ceil(F.least(output_rows / heavy_rows, F.lit(most_buckets))).alias("_buckets"),
-            F.when(lefts > rights, left.name).otherwise(right.name).alias("_dealt"),
-        )
-    )
-    return heaviest(counted, keys, F.col("_rows"), heavy_rows)
-
-
 def _salted(side: _Side, plan: DataFrame | None) -> DataFrame:
     """One side with its salt: 0 for an ordinary key, one bucket or all for a heavy one."""
     if plan is None:

@@ -10,6 +10,9 @@ from examlake.operators.columns import all_of
 HOT = "hot"
 REJECTED = "rejected"
 
+# The zone of lines that never became rows.
+MALFORMED = "malformed"
+
 # Each rule's name, with the condition that a good row meets. A null condition is a failure.
 Rules = Mapping[str, Column]
 

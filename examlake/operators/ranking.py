@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 from examlake.operators.skew import HEAVY_ROWS, lookup, split_heavy
 from examlake.sources.scratch import materialize
 
+# The two ranks whose values' mean is the median.
+MIDDLE_RANKS = {
+    "lower": lambda size: F.floor((size + 1) / 2),
+    "upper": lambda size: F.floor(size / 2) + 1,
+}
+
 
 def weight_before(weight: Column, keys: Sequence[str], order: Sequence[Column | str]) -> Column:
     """The total weight of a group's earlier rows. One task goes through the whole group."""
@@ -49,6 +55,21 @@ def spread_weight_before(
     return shifted.select(*rows.columns, position.alias("position"))
 
 
+def with_weight_before(
+    rows: DataFrame,
+    weight: Column,
+    keys: Sequence[str],
+    order: Sequence[str],
+    heavy_rows: int = HEAVY_ROWS,
+) -> DataFrame:
+    """Add ``weight_before`` as ``position`` to stored rows, cutting only the heavy groups."""
+    ordinary, heavy = split_heavy(rows, keys, heavy_rows)
+    placed = ordinary.withColumn("position", weight_before(weight, keys, order))
+    if heavy is None:
+        return placed
+    return placed.union(spread_weight_before(heavy, weight, keys, order))
+
+
 def histogram(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
     """Each group's distinct values (``value``) with their numbers of rows (``copies``)."""
     return rows.groupBy(*keys, value.alias("value")).agg(F.count("*").alias("copies"))

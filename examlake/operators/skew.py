@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, NumericType, StringType, StructType, TimestampType
@@ -15,8 +17,9 @@ HEAVY_ROWS = 50_000
 # others holds less than one part in this many of the work, and takes the ordinary, exact way.
 MAX_HEAVY_KEYS = 10_000
 
-# The most keys that are broadcast to thin out the other side of a join.
-MAX_FILTER_KEYS = 1_000_000
+# The largest stored table that is broadcast after measuring it, and what one value adds to a row.
+MAX_BROADCAST_BYTES = 64 << 20
+_VALUE_BYTES = 16
 
 
 def heaviest(
@@ -26,9 +29,22 @@ def heaviest(
 
     They are computed now and once. There are at most ``MAX_HEAVY_KEYS``, marked for broadcast.
     """
-    top = counted.where(load > heavy_rows).orderBy(load.desc(), *keys).limit(MAX_HEAVY_KEYS)
-    found = top.toArrow()
-    return F.broadcast(top.sparkSession.createDataFrame(found, top.schema)) if len(found) else None
+    return for_broadcast(fetch_heaviest(counted, keys, load, heavy_rows), counted)
+
+
+def fetch_heaviest(
+    counted: DataFrame, keys: Sequence[str], load: Column, heavy_rows: int
+) -> pa.Table:
+    """The rows of ``heaviest`` on the driver, the heaviest first."""
+    heavy = counted.where(load > heavy_rows)
+    return heavy.orderBy(load.desc(), *keys).limit(MAX_HEAVY_KEYS).toArrow()
+
+
+def for_broadcast(fetched: pa.Table, origin: DataFrame) -> DataFrame | None:
+    """Rows that were fetched from a table, marked for broadcast; None if there are none."""
+    if not len(fetched):
+        return None
+    return F.broadcast(origin.sparkSession.createDataFrame(fetched, origin.schema))
 
 
 def same_keys(left: Sequence[str], right: Sequence[str]) -> Column:
@@ -47,14 +63,26 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(other, same_keys(keys, renamed), how).drop(*renamed)
 
 
-def salt(rows: DataFrame, buckets: Column) -> Column:
-    """One of so many buckets for each row, from its values and its input partition.
+def row_hash(rows: DataFrame) -> Column:
+    """A hash that spreads rows, exact copies too, and is the same when a lost task runs again.
 
-    The partition spreads exact copies. Neither depends on the order of rows, so a task that is
-    run again after an executor is lost deals its rows the same way.
+    Rows straight from a Parquet scan are hashed by their file and their place in it. That needs
+    none of their columns, so filters and column pruning still reach the scan. Other rows are
+    hashed by their values and their input partition.
     """
-    values = [field.name for field in rows.schema if _is_plain(field.dataType)]
-    return F.pmod(F.hash(F.spark_partition_id(), *values), buckets)
+    try:
+        origin = rows.metadataColumn("_metadata")
+        place = F.hash(origin["file_name"], origin["row_index"])
+        rows.select(place)
+    except AnalysisException:
+        values = [field.name for field in rows.schema if _is_plain(field.dataType)]
+        return F.hash(F.spark_partition_id(), *values)
+    return place
+
+
+def salt(rows: DataFrame, buckets: Column) -> Column:
+    """One of so many buckets for each row."""
+    return F.pmod(row_hash(rows), buckets)
 
 
 def split_heavy(
@@ -67,30 +95,16 @@ def split_heavy(
     return lookup(rows, heavy, keys, "left_anti"), lookup(rows, heavy, keys, "left_semi")
 
 
-def gather(rows: DataFrame, keys: Sequence[str], piece_rows: int) -> DataFrame:
-    """Bring each key's rows together, in pieces of about ``piece_rows`` where there are more.
+def is_small(table: DataFrame) -> bool:
+    """Whether a stored table of plain columns takes at most ``MAX_BROADCAST_BYTES`` in memory."""
+    texts = (field.name for field in table.schema if isinstance(field.dataType, StringType))
+    row_bytes = F.octet_length(F.concat_ws("", *texts)) + _VALUE_BYTES * len(table.columns)
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
-    The number of tasks follows from the number of rows, with at least one for each core.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    total = rows.count()
-    tasks = max(cores, total // (4 * piece_rows))
-    heavy = _heavy_keys(rows, keys, piece_rows) if total > piece_rows else None
-    if heavy is None:
-        return rows.repartition(tasks, *keys)
-    piece = salt(rows, F.ceil(F.col("_rows") / piece_rows))
-    pieces = lookup(rows, heavy, keys, "left").select(*rows.columns, piece.alias("_piece"))
-    return pieces.repartition(tasks, *keys, "_piece").drop("_piece")
 
-
-def thinned_for(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``rows`` ahead of an inner join with ``partners``: if those are few, only the matching ones.
-
-    This spares a long history the shuffle when a small batch is joined to it.
-    """
-    if partners.count() > MAX_FILTER_KEYS:
-        return rows
-    return lookup(rows, F.broadcast(partners.select(*keys).distinct()), keys, "left_semi")
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """The table, marked for broadcast if it ``is_small``."""
+    return F.broadcast(table) if is_small(table) else table
 
 
 def _is_plain(kind: DataType) -> bool:

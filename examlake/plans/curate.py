@@ -63,9 +63,13 @@ def curate_zone(
 
 
 def curate_files(lake: Lake, files: DataFrame) -> None:
-    """Curate the deliveries of freshly ingested files, both kinds at once."""
-    deliveries = {kind: deliveries_of(files, kind) for kind in KINDS}
-    run_for_each(lake.spark, KINDS, lambda kind: curate_zone(lake, kind, deliveries[kind]))
+    """Curate the deliveries of files that were ingested just now, and so have the right schema."""
+
+    def replace(kind: RecordKind) -> None:
+        deliveries = deliveries_of(files, kind)
+        lake.curated(kind).replace(curate(lake.raw(kind).read(deliveries), kind), deliveries)
+
+    run_for_each(lake.spark, KINDS, replace)
 
 
 def recurate_delivery(

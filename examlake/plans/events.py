@@ -11,16 +11,15 @@ from examlake.functions.payloads import decode_base64, json_strings
 from examlake.functions.text import is_present
 from examlake.lake import Lake
 from examlake.operators.columns import with_column_once
-from examlake.plans import ledger
-from examlake.plans.load import Run
-from examlake.plans.triage import ACCEPTED, UPLOAD_KEY
+from examlake.plans import ledger, runs
+from examlake.plans.load import load_uploads
 from examlake.sources.scratch import Workspace
 
 OBJECT_KEY = ["bucket_name", "object_path"]
 
 DECODED = "ok"
 
-# Gives the uploads that are in the bucket at the time of the call.
+# Lists the uploads that are in the bucket at the time of the call.
 BucketReader = Callable[[], DataFrame]
 
 # The fields of a storage notification, and the event columns they become.
@@ -74,21 +73,15 @@ def load_announced(
     load_time: datetime | None,
     work: Workspace,
 ) -> DataFrame:
-    """Fetch the named objects from the bucket and load those not yet consumed.
+    """Load the named objects that are in the bucket and not yet consumed, opening no others.
 
-    Returns what the ``Run`` inspected. Objects that are not there are simply absent from it.
+    Returns the named objects that were there, whether or not they could be loaded.
     """
-    ledger.recover(lake)
-    bucket = read_bucket()
+    runs.resume(lake)
     named = objects.select(*OBJECT_KEY).distinct().toDF("zip_bucket", "zip_path")
-    wanted = work.keep(
-        bucket.select("zip_bucket", *UPLOAD_KEY)
-        .join(named, named.columns, "left_semi")
-        .join(ledger.read_ledger(lake), UPLOAD_KEY, "left_anti")
-    )
-    run = Run(lake, bucket.join(wanted, wanted.columns, "left_semi"), load_time, work)
-    run.load()
-    return run.inspected
+    present = work.keep(read_bucket().join(named, named.columns, "left_semi"))
+    load_uploads(lake, present, load_time)
+    return present
 
 
 def handle_events(
@@ -104,11 +97,11 @@ def handle_events(
         recorded = lake.event_outcomes.read()
         fresh = work.keep(gate(_first_receipts(events)).join(recorded, "event_id", "left_anti"))
         announced = fresh.where("accepted")
-        inspected = load_announced(lake, announced, read_bucket, load_time, work)
+        present = load_announced(lake, announced, read_bucket, load_time, work)
         objects = (
             announced.groupBy(*OBJECT_KEY)
             .agg(F.min(F.struct("received_at", "event_id"))["event_id"].alias("first_event"))
-            .join(_latest_versions(lake, inspected), OBJECT_KEY)
+            .join(_latest_versions(lake, present), OBJECT_KEY)
             .join(_claims(recorded), [*OBJECT_KEY, "modified_at"], "left")
         )
         lake.event_outcomes.append(_outcomes(fresh, work.keep(objects)))
@@ -119,13 +112,12 @@ def _first_receipts(events: DataFrame) -> DataFrame:
     return events.groupBy("event_id").agg(receipt).select("event_id", "receipt.*")
 
 
-def _latest_versions(lake: Lake, inspected: DataFrame) -> DataFrame:
+def _latest_versions(lake: Lake, present: DataFrame) -> DataFrame:
     """The latest known version of each object, with its row counts unless it failed."""
-    failed = inspected.where(F.col("status") != ACCEPTED)
     version = F.max(F.struct("modified_at", "patient_rows", "exam_rows")).alias("version")
     return (
         ledger.read_ledger(lake)
-        .unionByName(failed, allowMissingColumns=True)
+        .unionByName(present, allowMissingColumns=True)
         .groupBy(F.col("zip_bucket").alias("bucket_name"), F.col("zip_path").alias("object_path"))
         .agg(version)
         .select(*OBJECT_KEY, "version.*")

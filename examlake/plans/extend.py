@@ -1,27 +1,29 @@
-"""Adding to the service tables without rewriting what they hold.
+"""Bringing the service tables up to date by what has changed in the hot zones.
 
 New rows on either side only add pairs, and those go into a new part of the tables. The one
 thing they take away is the row of a patient who had no exam yet. Such rows have a part of their
-own, which is small and is rewritten.
+own, which is small and is rewritten. Any other change rebuilds its hospital.
 """
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from examlake.lake import Lake
-from examlake.operators.skew import thinned_for
+from examlake.operators.skew import broadcast_if_small
 from examlake.plans import serve
 from examlake.plans.ingest import deliveries_of
-from examlake.records import EXAMS, KINDS, PATIENTS, RecordKind
+from examlake.records import EXAMS, PATIENTS, RecordKind
 from examlake.schemas import DELIVERY_KEY, HOSPITAL, PATIENT_KEY
+from examlake.session import run_together
 from examlake.sources.scratch import Workspace
-from examlake.sources.tables import Table
 
-# A hospital whose service files are smaller is simply rebuilt, which also keeps them few.
-MIN_EXTENDED_BYTES = 128 << 20
+_SERVED_KEY = ["file_role", *DELIVERY_KEY]
 
 
 class Growth(NamedTuple):
@@ -31,52 +33,105 @@ class Growth(NamedTuple):
     new: DataFrame
 
 
-def add_part(
-    table: Table, hospitals: DataFrame, patients: Growth, exams: Growth, year: int, part: str
-) -> None:
-    """Write the pairs that the hospitals' new rows complete as ``part``, and their waiting rows."""
-    all_patients, all_exams = patients.old.union(patients.new), exams.old.union(exams.new)
-    join = partial(serve.exams_per_patient, year=year, how="inner")
-    pairs = join(thinned_for(all_patients, exams.new, PATIENT_KEY), exams.new).union(
-        join(patients.new, thinned_for(exams.old, patients.new, PATIENT_KEY))
-    )
-    waiting = all_patients.join(all_exams.select(*PATIENT_KEY).distinct(), PATIENT_KEY, "left_anti")
-    rows = serve.filed(pairs.union(serve.patients_without_exams(waiting, year)), part)
-    waiting_parts = hospitals.select(HOSPITAL, F.lit(serve.WAITING)).toDF("hospital", "part")
-    table.replace(table.clustered(rows), waiting_parts)
-
+def update_service(lake: Lake, year: int, part: str | None = None) -> None:
+    """Make the service tables equal a full rebuild, whatever job changed the hot zones.
 
-def extendable(lake: Lake, files: DataFrame, year: int, work: Workspace) -> DataFrame | None:
-    """The large hospitals whose tallied files all bring hot rows and replace none, if any.
-
-    Ask this before the files reach the curated zone. Afterwards they look like corrections,
-    which is how a hospital that a failed run left half done comes to be rebuilt.
+    The listing of the hot zones is compared with the versions that are served. A hospital that
+    only has further deliveries gets their pairs as ``part``. One with a served delivery that has
+    changed, has gone or has the ages of another year is rebuilt. The others are not read.
+    """
+    if not lake.served.is_complete():
+        serve.refresh(lake, year)
+        return
+    with Workspace(lake.spark) as work:
+        states = work.keep(_delivery_states(lake, year))
+        stale, growing = states.where("is_stale"), states.where("is_growing")
+        any_stale, any_growing = states.agg(F.bool_or("is_stale"), F.bool_or("is_growing")).first()
+        jobs = [partial(serve.rebuild, lake, stale.select(HOSPITAL), year)] if any_stale else []
+        if any_growing:
+            # Adding cannot be repeated, so these count as stale until it has succeeded.
+            doubted = F.when(~F.col("is_stale") & ~F.col("is_growing"), F.col("version"))
+            lake.served.overwrite(states.withColumn("version", doubted))
+            jobs.append(partial(_extend, lake, growing, year, part or uuid.uuid4().hex, work))
+        if jobs:
+            run_together(lake.spark, *jobs)
+            lake.served.overwrite(states.where(F.isnotnull("version")))
+
+
+@contextmanager
+def in_step(lake: Lake) -> Iterator[None]:
+    """Around a job that rewrites hot files and itself leaves the service tables right for them.
+
+    Deliveries that were served before it count as served after it, which spares a rebuild.
     """
-    if not serve.is_current(lake, year):
-        return None
-    sizes = (
-        lake.service.files(files.select(F.col(HOSPITAL).alias("hospital")))
-        .groupBy(F.col("hospital").alias(HOSPITAL))
-        .agg(F.sum("length").alias("bytes"))
+    if not lake.served.is_complete():
+        yield
+        return
+    with Workspace(lake.spark) as work:
+        before = serve.hot_versions(lake).withColumnRenamed("version", "before")
+        served = work.keep(lake.served.read().join(before, _SERVED_KEY, "left"))
+        yield
+        after = serve.hot_versions(lake).withColumnRenamed("version", "after")
+        version = F.when(F.col("version") == F.col("before"), F.col("after"))
+        compared = served.join(after, _SERVED_KEY, "left")
+        if not compared.where(~F.col("before").eqNullSafe(F.col("after"))).isEmpty():
+            lake.served.overwrite(compared.withColumn("version", version))
+
+
+def waiting_parts(hospitals: DataFrame) -> DataFrame:
+    """The partitions that hold these hospitals' patients without exams."""
+    return hospitals.select(HOSPITAL, F.lit(serve.WAITING)).toDF("hospital", "part")
+
+
+def with_growth(
+    waiting: DataFrame, patients: Growth, exams: Growth, year: int, part: str, work: Workspace
+) -> DataFrame:
+    """What replaces the stored ``waiting`` rows: those that wait now, and new pairs as ``part``.
+
+    Only patients that a new row names are looked at. While those are few, the history is
+    filtered in its scan and never shuffled. Applied to its own result, this gives the same again.
+    """
+    named = patients.new.select(*PATIENT_KEY, F.lit(True).alias("was_sent")).union(
+        exams.new.select(*PATIENT_KEY, F.lit(False))
+    )
+    touched = broadcast_if_small(
+        work.keep(named.groupBy(*PATIENT_KEY).agg(F.bool_or("was_sent").alias("was_sent")))
     )
-    large = sizes.where(F.col("bytes") >= MIN_EXTENDED_BYTES).select(HOSPITAL)
-    if large.isEmpty():
-        return None
-    withdrawing = files.where(F.col("hot_rows") == 0).select(HOSPITAL)
-    for kind in KINDS:
-        replaced = lake.hot(kind).files(deliveries_of(files, kind))
-        withdrawing = withdrawing.union(replaced.select(HOSPITAL))
-    growing = work.keep(large.join(withdrawing, HOSPITAL, "left_anti"))
-    return None if growing.isEmpty() else growing
 
+    def flagged(side: Growth, wanted: DataFrame, flag: str) -> DataFrame:
+        old = side.old.join(wanted, PATIENT_KEY, "left_semi").withColumn(flag, F.lit(True))
+        return old.unionByName(side.new, allowMissingColumns=True)
+
+    flags = ["is_old_patient", "is_old_exam"]
+    sides = map(flagged, (patients, exams), (touched, touched.where("was_sent")), flags)
+    joined = serve.exams_per_patient(*sides, year, carried=flags)
+    fresh = joined.where(F.isnull("is_old_patient") | F.isnull("is_old_exam")).drop(*flags)
+    return serve.filed(fresh, part).unionByName(waiting.join(touched, PATIENT_KEY, "left_anti"))
+
+
+def _delivery_states(lake: Lake, year: int) -> DataFrame:
+    """Every hot or served delivery, with what its hospital needs."""
+    served = lake.served.read().select(*_SERVED_KEY, F.struct("version", "year").alias("served"))
+    is_new, hospital = F.isnull("served"), Window.partitionBy(HOSPITAL)
+    is_same = (F.col("served.version") == F.col("version")) & (F.col("served.year") == year)
+    has_changed = ~is_new & ~F.coalesce(is_same, F.lit(False))
+    return (
+        serve.hot_versions(lake)
+        .join(served, _SERVED_KEY, "full")
+        .withColumns({"is_new": is_new, "year": F.lit(year)})
+        .withColumn(
+            "is_stale", F.bool_or(has_changed).over(hospital) | F.bool_and(is_new).over(hospital)
+        )
+        .withColumn("is_growing", ~F.col("is_stale") & F.bool_or(is_new).over(hospital))
+    )
 
-def extend(lake: Lake, files: DataFrame, year: int, part: str) -> None:
-    """Serve the newly curated deliveries of ``extendable`` hospitals."""
-    hospitals = files.select(HOSPITAL)
 
+def _extend(lake: Lake, states: DataFrame, year: int, part: str, work: Workspace) -> None:
     def growth(kind: RecordKind) -> Growth:
-        hot, deliveries = lake.hot(kind), deliveries_of(files, kind)
-        old = hot.read(hospitals).join(deliveries, DELIVERY_KEY, "left_anti")
-        return Growth(old.select(*hot.schema.names), hot.read(deliveries))
+        old, new = states.where(~F.col("is_new")), states.where("is_new")
+        return Growth(*(lake.hot(kind).read(deliveries_of(some, kind)) for some in (old, new)))
 
-    add_part(lake.service, hospitals, growth(PATIENTS), growth(EXAMS), year, part)
+    table, parts = lake.service, waiting_parts(states)
+    inputs = partial(table.read, parts), partial(growth, PATIENTS), partial(growth, EXAMS)
+    rows = with_growth(*run_together(lake.spark, *inputs), year, part, work)
+    table.replace(table.clustered(rows), parts)

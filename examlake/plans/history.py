@@ -1,48 +1,91 @@
 """Starting a lake from raw records that were parsed earlier, and that come in any order."""
 
+from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame
 
 from examlake.functions.dates import as_utc
 from examlake.lake import Lake
-from examlake.operators.skew import gather
-from examlake.plans import serve
+from examlake.plans import ledger, serve
 from examlake.plans.curate import curate, hot_rows
-from examlake.records import EXAMS, PATIENTS, RecordKind, Tables
+from examlake.plans.ingest import deliveries_of
+from examlake.records import EXAMS, KINDS, PATIENTS, RecordKind, Tables
 from examlake.schemas import DELIVERY_KEY
 from examlake.session import run_for_each, run_together
-
-# A delivery of more rows than this is written by several tasks.
-PIECE_ROWS = 500_000
+from examlake.sources import folders
+from examlake.sources.tables import Table
 
 
-def store_raw(lake: Lake, raw: Tables) -> None:
-    """Make these records the raw zones, filed by hospital and delivery."""
+def store_raw(lake: Lake, raw: Tables, *further: Tables) -> None:
+    """Make these batches of records the raw zones, filed by hospital and delivery."""
 
     def store(kind: RecordKind) -> None:
-        lake.raw(kind).overwrite(gather(raw[kind], DELIVERY_KEY, PIECE_ROWS))
+        _fill(lake.raw(kind), [_by_delivery(batch[kind]) for batch in (raw, *further)])
 
     run_for_each(lake.spark, raw, store)
 
 
-def store_curated(lake: Lake, raw: Tables) -> None:
-    """Curate these records, and make the outcome the whole of the hot and rejected tables."""
+def store_curated(lake: Lake, raw: Tables, *further: Tables) -> None:
+    """Curate these batches, and make the outcome the whole of the hot and rejected tables."""
 
     def store(kind: RecordKind) -> None:
-        lake.curated(kind).overwrite(curate(gather(raw[kind], DELIVERY_KEY, PIECE_ROWS), kind))
+        batches = [curate(_by_delivery(batch[kind]), kind) for batch in (raw, *further)]
+        _fill(lake.curated(kind), batches)
 
     run_for_each(lake.spark, raw, store)
 
 
-def import_history(lake: Lake, raw: Tables, load_time: datetime | None = None) -> None:
-    """Fill a new lake's raw, curated and service zones, for later loads to build on."""
-    if lake.ledger.exists():
+def import_history(
+    lake: Lake, raw: Tables | Sequence[Tables], load_time: datetime | None = None
+) -> None:
+    """Fill a new lake's raw, curated and service zones, for later loads to build on.
+
+    The history may come as several batches, which are written one after another.
+    """
+    if lake.journal.exists():
         raise FileExistsError(f"{lake.root} has loads of its own, which a history would replace")
-    patients, exams = (hot_rows(raw[kind], kind) for kind in (PATIENTS, EXAMS))
+    batches = raw if isinstance(raw, Sequence) else [raw]
+    patients, exams = (
+        hot_rows(reduce(DataFrame.union, (batch[kind] for batch in batches)), kind)
+        for kind in (PATIENTS, EXAMS)
+    )
     year = as_utc(load_time).year
     run_together(
         lake.spark,
-        partial(store_raw, lake, raw),
-        partial(store_curated, lake, raw),
-        lambda: serve.publish(lake, serve.exams_per_patient(patients, exams, year), year),
+        partial(store_raw, lake, *batches),
+        partial(store_curated, lake, *batches),
+        lambda: serve.publish(lake, serve.exams_per_patient(patients, exams, year)),
     )
+    serve.record_served(lake, year)
+    for kind in KINDS:
+        folders.make(lake.spark, lake.replaced_history(kind).path)
+
+
+def set_aside(lake: Lake, files: DataFrame) -> None:
+    """Copy the imported deliveries that these files are about to replace, if there was an import.
+
+    Uploads can be restored from the stage, but imported records have no other copy.
+    """
+    kinds = [kind for kind in KINDS if lake.replaced_history(kind).exists()]
+    if not kinds:
+        return
+    firsts = files.join(ledger.consumed_files(lake), ["file_role", *DELIVERY_KEY], "left_anti")
+
+    def copy(kind: RecordKind) -> None:
+        imported = lake.raw(kind).read(deliveries_of(firsts, kind))
+        lake.replaced_history(kind).overwrite_partitions(imported)
+
+    run_for_each(lake.spark, kinds, copy)
+
+
+def _by_delivery(rows: DataFrame) -> DataFrame:
+    """Each delivery's rows together, to write few files; Spark splits the large ones again."""
+    return rows.hint("rebalance", *DELIVERY_KEY)
+
+
+def _fill(table: Table, batches: Sequence[DataFrame]) -> None:
+    table.overwrite(batches[0])
+    for rows in batches[1:]:
+        table.add_to_partitions(rows)

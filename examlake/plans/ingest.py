@@ -4,19 +4,18 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from examlake.lake import Lake
 from examlake.operators.columns import named
 from examlake.operators.parsing import FAULTS, parse_lines
 from examlake.operators.quality import HOT, REJECTED, passes
-from examlake.plans.triage import FILE_KEY, UPLOAD_KEY
+from examlake.plans.triage import FILE_KEY
 from examlake.records import KINDS, RecordKind
 from examlake.schemas import DELIVERY_KEY, MALFORMED_LINES, conform
 from examlake.session import run_together
 from examlake.sources.archives import read_lines
-from examlake.sources.scratch import Workspace
 
 HEADER = "header"
 EMPTY = "empty"
@@ -24,21 +23,16 @@ EMPTY = "empty"
 TEXT_BYTES_PER_TASK = 256 << 20
 
 
-def archive_lines(uploads: DataFrame, files: DataFrame, work: Workspace) -> DataFrame:
-    """The lines of some of the uploads' ``data_files``, each with the columns of its file.
+def archive_lines(files: DataFrame) -> DataFrame:
+    """The lines of some stored ``data_files`` of archive files, each with the columns of its file.
 
-    An upload has at most two such files. One without lines gives one row with a null ``line_no``.
+    A file without lines gives one row with a null ``line_no``.
     """
-    wanted = work.keep(
-        files.groupBy(*UPLOAD_KEY).agg(
-            F.collect_list(F.struct(*files.columns)).alias("members"),
-            F.sum("text_bytes").alias("text_bytes"),
-        )
-    )
-    text_bytes = wanted.agg(F.sum("text_bytes")).first()[0] or 0
-    cores = uploads.sparkSession.sparkContext.defaultParallelism
-    archives = uploads.select(*UPLOAD_KEY, "zip_bytes").join(wanted, UPLOAD_KEY)
-    return read_lines(archives, F.col("members"), max(cores, text_bytes // TEXT_BYTES_PER_TASK))
+    text_bytes = files.agg(F.sum("text_bytes")).first()[0] or 0
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, text_bytes // TEXT_BYTES_PER_TASK)
+    member = F.struct(*files.drop("file_uri", "file_stamp").columns)
+    return read_lines(files.repartition(tasks, "file_uri", "file_role"), F.array(member), tasks)
 
 
 def of_kind(rows: DataFrame, kind: RecordKind) -> DataFrame:
@@ -52,17 +46,17 @@ def parse(lines: DataFrame, kind: RecordKind) -> DataFrame:
     return parse_lines(data, F.col("line_bytes"), kind.layout)
 
 
-def raw_rows(lines: DataFrame, kind: RecordKind, load_day: date) -> DataFrame:
+def raw_rows(lines: DataFrame, kind: RecordKind, load_day: date | Column) -> DataFrame:
     """The records of the well-formed lines, stamped with the load day."""
     records = parse(lines, kind).where(F.isnull("reason"))
     return conform(records.withColumn("data_carga", F.lit(load_day)), kind.raw_schema)
 
 
-def classify(lines: DataFrame) -> DataFrame:
+def classify(lines: DataFrame, kinds: Sequence[RecordKind] = KINDS) -> DataFrame:
     """Add each line's ``fate``: header, empty, one of the parser's faults, rejected or hot."""
     skipped = F.when(F.col("line_no") == 0, HEADER).when(F.length("line_bytes") == 0, EMPTY)
     rows = lines.where(F.isnotnull("line_no")).withColumn("fate", skipped)
-    for kind in KINDS:
+    for kind in kinds:
         undecided = F.isnull("fate") & (F.col("file_role") == kind.role)
         outcome = F.coalesce("reason", F.when(passes(kind.rules()), HOT).otherwise(REJECTED))
         rows = parse_lines(rows, F.when(undecided, F.col("line_bytes")), kind.layout).select(
@@ -109,7 +103,7 @@ def ingest(
     A delivery is replaced whole, even by no rows, so running this again adds nothing. Staged
     lines bring their fate, and are not parsed a second time to find the malformed ones.
     """
-    faulty = faulty_lines(lines if "fate" in lines.columns else classify(lines))
+    faulty = faulty_lines(lines if "fate" in lines.columns else classify(lines, kinds))
     writes = []
     for kind in kinds:
         deliveries = deliveries_of(files, kind)

@@ -1,80 +1,105 @@
-"""The record of consumed archives, and the order of steps that makes a run count exactly once.
-
-A run writes its zones, then its journal entries, then moves its archives, and writes its
-ledger rows last. Up to the journal every step simply repeats when the run is started again,
-under the same run number. From the journal on, a later run finishes the remaining two steps.
-"""
+"""The record of consumed uploads, and of the runs that consumed them."""
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from examlake.functions import names
 from examlake.lake import Lake
+from examlake.operators.joins import attach
+from examlake.plans import triage
 from examlake.plans.triage import UPLOAD_KEY
-from examlake.records import KINDS, RecordKind
-from examlake.schemas import HOSPITAL
+from examlake.records import KINDS, PATIENTS, RecordKind
+from examlake.schemas import DELIVERY_KEY, HOSPITAL
 from examlake.sources import folders
-from examlake.sources.uploads import move_uploads
+from examlake.sources.uploads import move_uploads, storable
+
+# A path can be uploaded to again with the same time, so a consumed upload is also told by its run.
+CONSUMED_KEY = [*UPLOAD_KEY, "run_no"]
 
 
 def finished_runs(lake: Lake) -> int:
     """The number of the last run that reached its end. Runs are numbered from 1."""
-    runs = folders.matching(lake.spark, lake.ledger.path, "run_no=*")
-    begun = max((int(folder.rpartition("=")[2]) for folder in runs), default=0)
-    return begun if begun == 0 or lake.ledger.partition(begun).is_complete() else begun - 1
+    markers = folders.matching(lake.spark, lake.ledger.path, "_finished/*")
+    return max((int(marker.rpartition("/")[2]) for marker in markers), default=0)
 
 
 def read_ledger(lake: Lake) -> DataFrame:
-    """The archives that finished runs consumed."""
+    """The uploads that finished runs consumed, those taken back since included."""
     return lake.ledger.read().where(F.col("run_no") <= finished_runs(lake))
 
 
 def read_stage(lake: Lake) -> DataFrame:
-    """The source lines of those archives."""
+    """The source lines of those uploads."""
     return lake.stage.read().where(F.col("run_no") <= finished_runs(lake))
 
 
-def consumed_files(ledger: DataFrame) -> DataFrame:
-    """The ledger as one row per version of a delivery, to be compared with new ``data_files``."""
-    deliveries = {f"{kind.noun}_delivery": kind.role for kind in KINDS}
-    return ledger.withColumnsRenamed(deliveries).unpivot(
-        [*UPLOAD_KEY, HOSPITAL], list(deliveries.values()), "file_role", "delivery"
-    )
-
+def consumed_files(lake: Lake) -> DataFrame:
+    """One row for each version of a delivery that was consumed and not taken back."""
+    in_force = read_ledger(lake).join(lake.taken_back.read(), CONSUMED_KEY, "left_anti")
+    return in_force.select(*CONSUMED_KEY, F.inline("files")).drop("is_current")
 
-def entries(accepted: DataFrame, tallies: DataFrame, load_time: datetime) -> DataFrame:
-    """Ledger rows for inspected uploads, given the ``tally`` of their files.
 
-    An upload from anywhere but the landing folder stays there, and has no processed path.
-    """
-    figures = [figure for kind in KINDS for figure in _figures(kind)]
-    kept_at = F.when(F.isnotnull("file_uri"), names.processed_path(F.col("zip_path"), load_time))
-    return accepted.join(tallies.groupBy(*UPLOAD_KEY, HOSPITAL).agg(*figures), UPLOAD_KEY).select(
-        "*", kept_at.alias("processed_path"), F.lit(load_time).alias("loaded_at")
-    )
+def current_files(lake: Lake) -> DataFrame:
+    """Of the ``consumed_files``, those whose rows the zones hold."""
+    return triage.newest(consumed_files(lake))
 
 
-def commit(lake: Lake, run_no: int, new_entries: DataFrame) -> None:
-    """End a run whose zones are all written."""
-    lake.journal.partition(run_no).overwrite(new_entries)
-    _finish(lake, run_no)
+def staged_lines(lake: Lake, files: DataFrame) -> DataFrame:
+    """The lines of some stored ``consumed_files``, with the day of their load as ``load_day``."""
+    key = [*CONSUMED_KEY, "file_role"]
+    lines = attach(lake.stage.read(files.select("run_no")), files.select(*key), key)
+    return lines.withColumn("load_day", F.to_date(F.left("load_stamp", F.lit(10)), "yyyy_MM_dd"))
 
 
-def recover(lake: Lake) -> int:
-    """Finish a run that stopped after its journal, if there is one; return the next run number."""
-    run_no = finished_runs(lake) + 1
-    if not lake.journal.partition(run_no).is_complete():
-        return run_no
-    _finish(lake, run_no)
-    return run_no + 1
+def entries(lake: Lake, accepted: DataFrame, tallies: DataFrame, load_time: datetime) -> DataFrame:
+    """Ledger rows for accepted uploads, given the ``tally`` of their files."""
+    files = F.struct("file_role", *DELIVERY_KEY, "is_current")
+    summaries = tallies.groupBy(*UPLOAD_KEY).agg(
+        F.max(F.when(F.col("file_role") == PATIENTS.role, F.col(HOSPITAL))).alias(HOSPITAL),
+        F.sort_array(F.collect_list(files)).alias("files"),
+        *(figure for kind in KINDS for figure in _figures(kind)),
+    )
+    placed = _with_places(lake, accepted, load_time)
+    return placed.join(summaries, UPLOAD_KEY).withColumn("loaded_at", F.lit(load_time))
 
 
-def _finish(lake: Lake, run_no: int) -> None:
+def commit(lake: Lake, run_no: int) -> None:
+    """End a run whose zones are all written: move its files, then enter it in the ledger."""
     journal = lake.journal.partition(run_no).read()
-    move_uploads(journal.where(F.isnotnull("file_uri")), lake.root)
+    move_uploads(journal.select(F.inline("moves")))
     lake.ledger.partition(run_no).overwrite(journal)
+    folders.make(lake.spark, f"{lake.ledger.path}/_finished/{run_no}")
+
+
+def _with_places(lake: Lake, accepted: DataFrame, load_time: datetime) -> DataFrame:
+    """Settle where each landed upload is kept; one from elsewhere stays there and has no place.
+
+    Uploads that would share a processed path, in this run or with an earlier one, are numbered
+    from the second on. An upload of several files has its path as their folder.
+    """
+    has_landed = lake.has_landed(F.col("parts")[0]["file_uri"])
+    wish = F.when(has_landed, names.processed_path(F.col("zip_path"), load_time))
+    unnumbered = F.regexp_replace("processed_path", r"\.[0-9]+\z", "").alias("wish")
+    taken = read_ledger(lake).where(F.col("loaded_at") == load_time).groupBy(unnumbered).count()
+    rivals = Window.partitionBy(F.coalesce("wish", "zip_path")).orderBy("zip_path", "modified_at")
+    number = F.coalesce("count", F.lit(0)) + F.row_number().over(rivals)
+    ending = F.when(number > 1, F.concat(F.lit("."), number)).otherwise("")
+    root = F.lit(f"{folders.qualified(lake.spark, lake.root)}/")
+
+    def move(part: Column) -> Column:
+        kept = F.concat(root, storable(F.concat_ws("/", "processed_path", part["name"])))
+        origin = (part[name].alias(name) for name in ("file_uri", "file_stamp"))
+        return F.struct(*origin, kept.alias("kept_uri"))
+
+    return (
+        accepted.drop("files")
+        .withColumn("wish", wish)
+        .join(taken, "wish", "left")
+        .withColumn("processed_path", F.concat("wish", ending))
+        .withColumn("moves", F.when(has_landed, F.transform("parts", move)))
+    )
 
 
 def _figures(kind: RecordKind) -> list[Column]:

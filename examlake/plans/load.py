@@ -1,39 +1,19 @@
-"""The whole load: zipped deliveries through the stage, raw and curated zones to the service."""
+"""The whole load: uploads through the stage, raw and curated zones to the service tables."""
 
-import logging
 from collections.abc import Sequence
 from datetime import datetime
-from functools import cached_property
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examlake.functions.dates import as_utc
-from examlake.functions.names import STAMP_FORMAT
 from examlake.lake import Lake
-from examlake.plans import curate, extend, ingest, ledger, serve, triage
-from examlake.plans.triage import ACCEPTED, FILE_KEY, UPLOAD_KEY
+from examlake.plans import ingest, ledger, runs, text_load, triage
+from examlake.plans.triage import ACCEPTED, UPLOAD_KEY, ZIP_FORM
 from examlake.records import KINDS, RecordKind
-from examlake.schemas import HOSPITAL
-from examlake.sources import folders
 from examlake.sources.scratch import Workspace
 
-STEPS = ("stage", "raw", "curated", "service")
-
-log = logging.getLogger(__name__)
-
-
-class LoadStopped(RuntimeError):
-    """A load was told to stop before it was complete. Starting it again finishes it."""
-
-
-class MalformedDelivery(ValueError):
-    """A strict load met a line that it cannot parse."""
-
-
-class UploadChanged(RuntimeError):
-    """An archive was replaced or removed while it was being loaded. Run the load again."""
-
 
 def load_landing(
     spark: SparkSession,
@@ -42,27 +22,31 @@ def load_landing(
     strict: bool = False,
     stop_after: str | None = None,
 ) -> Lake:
-    """Load the archives that wait in ``<root>/landing`` and move them to ``<root>/processed``.
+    """Load what waits in ``<root>/landing``, zipped or not, and move it to ``<root>/processed``.
 
-    Bad uploads are reported and left where they are. Any failure is raised, with the archives
+    Bad uploads are reported and left where they are. Any failure is raised, with the uploads
     still in the landing folder; running again, from nothing but what is stored, gives the
     result of a run that never failed.
 
     With ``strict``, a malformed line is such a failure, raised before the raw zone changes.
-    ``stop_after`` names one of ``STEPS`` after which to give up in the same way, to look at a
-    zone before it is published or to drill a recovery.
+    ``stop_after`` names one of ``runs.STEPS`` after which to give up in the same way, to look at
+    a zone before it is published or to drill a recovery.
     """
     lake = Lake(spark, root)
-    ledger.recover(lake)
+    runs.resume(lake, stop_after)
     with Workspace(spark) as work:
-        Run(lake, lake.read_landing(), load_time, work, strict).load(stop_after)
+        consume = partial(runs.consume, lake, work=work, strict=strict, stop_after=stop_after)
+        if text_pairs := text_load.landed_pairs(lake, work):
+            consume(text_pairs, load_time)
+        consume(archive_intake(lake, lake.read_landing(), work), load_time)
     return lake
 
 
 def load_uploads(lake: Lake, uploads: DataFrame, load_time: datetime | None = None) -> None:
-    """Load uploads from any source: files, a batch of a stream, or rows of a table."""
+    """Load the archives among some ``read_uploads``, of any folder."""
+    runs.resume(lake)
     with Workspace(lake.spark) as work:
-        Run(lake, uploads, load_time, work).load()
+        runs.consume(lake, archive_intake(lake, uploads, work), load_time, work)
 
 
 def ingest_uploads(
@@ -71,127 +55,33 @@ def ingest_uploads(
     load_time: datetime | None = None,
     kinds: Sequence[RecordKind] = KINDS,
 ) -> None:
-    """Merge uploads into the raw zone and go no further; they do not count as consumed."""
+    """Merge archives into the raw zone and go no further; they do not count as consumed."""
+    runs.resume(lake)
     with Workspace(lake.spark) as work:
-        run = Run(lake, uploads, load_time, work)
-        roles = [kind.role for kind in kinds]
-        run.write_stage(run.current_files.where(F.col("file_role").isin(roles)))
-        run.write_raw(kinds)
+        intake = archive_intake(lake, uploads, work)
+        is_wanted = F.col("is_current") & F.col("file_role").isin([kind.role for kind in kinds])
+        files = work.keep(runs.Run(lake).data_files(intake.accepted).where(is_wanted))
+        lines = work.keep(ingest.classify(intake.read_lines(files), kinds))
+        ingest.ingest(lake, lines, files, as_utc(load_time).date(), kinds)
 
 
-class Run:
-    """One attempt to load a set of uploads. Every step may be repeated without harm.
+def archive_intake(lake: Lake, uploads: DataFrame, work: Workspace) -> runs.Intake:
+    """Inspect the uploads that are neither consumed nor known to be bad, and report new bad ones.
 
-    An archive is consumed once. Each of its two files replaces its delivery only if no newer
-    version is in the same run or in the ledger, so the order of arrival does not matter.
+    A consumed upload leaves the landing folder, so whatever is there now is a new one, even with
+    the path and time of an earlier one. Those of other folders stay, and are known by the ledger.
     """
-
-    def __init__(
-        self,
-        lake: Lake,
-        uploads: DataFrame,
-        load_time: datetime | None,
-        work: Workspace,
-        strict: bool = False,
-    ) -> None:
-        file_uri = _landed_file(lake, uploads).alias("file_uri")
-        self._uploads = uploads.select(*UPLOAD_KEY, "zip_bucket", file_uri, "zip_bytes")
-        self._lake = lake
-        self._work = work
-        self._strict = strict
-        self._load_time = as_utc(load_time)
-        self._number = ledger.recover(lake)
-        self._ledger = ledger.read_ledger(lake)
-        self._stage = lake.stage.partition(self._number)
-
-    @cached_property
-    def inspected(self) -> DataFrame:
-        """The uploads that no earlier run consumed, with their status."""
-        inspected = triage.inspect(self._uploads)
-        return self._work.keep(inspected.join(self._ledger, UPLOAD_KEY, "left_anti"))
-
-    @cached_property
-    def current_files(self) -> DataFrame:
-        """This run's files that are the newest version of their delivery."""
-        versions = triage.data_files(self.inspected).unionByName(
-            ledger.consumed_files(self._ledger), allowMissingColumns=True
-        )
-        return self._work.keep(triage.newest(versions).where(F.isnotnull("member_name")))
-
-    def load(self, stop_after: str | None = None) -> None:
-        """Take every step, and enter the consumed archives in the ledger."""
-        if stop_after not in (None, *STEPS):
-            raise ValueError(f"unknown step {stop_after!r}; use one of {STEPS}")
-        self.report_bad_uploads()
-        accepted = self.inspected.where(F.col("status") == ACCEPTED)
-        if accepted.isEmpty():
-            log.info("nothing new to load into %s", self._lake.root)
-            return
-
-        def finished(step: str) -> None:
-            log.info("run %d wrote the %s zone", self._number, step)
-            if step == stop_after:
-                raise LoadStopped(f"run {self._number} stopped after the {step} zone")
-
-        is_retry = self._stage.exists()
-        tallies = self.write_stage(triage.data_files(accepted))
-        finished("stage")
-        growing = None if is_retry else self._growing_hospitals(tallies)
-        self.write_raw()
-        finished("raw")
-        curate.curate_files(self._lake, self.current_files)
-        finished("curated")
-        self._write_service(growing)
-        finished("service")
-        ledger.commit(self._lake, self._number, ledger.entries(accepted, tallies, self._load_time))
-        log.info("run %d is in the ledger", self._number)
-
-    def report_bad_uploads(self) -> None:
-        """Record each upload that cannot load, once however long it stays."""
-        table = self._lake.bad_uploads
-        bad = self.inspected.where(F.col("status") != ACCEPTED)
-        unreported = bad.join(table.read(), UPLOAD_KEY, "left_anti")
-        if not unreported.isEmpty():
-            table.append(unreported)
-
-    def write_stage(self, files: DataFrame) -> DataFrame:
-        """Unpack some ``data_files`` into splittable Parquet, and return their ``tally``.
-
-        A file that yields nothing although it had text when it was inspected must not pass for
-        an empty correction, which would withdraw its delivery.
-        """
-        lines = ingest.classify(ingest.archive_lines(self._uploads, files, self._work))
-        stamp = F.lit(self._load_time.strftime(STAMP_FORMAT))
-        self._stage.overwrite(lines.withColumn("load_stamp", stamp))
-        tallies = self._work.keep(ingest.tally(self._stage.read(), files))
-        had_text = (F.col("text_bytes") > 0) & ~F.col("member_name").endswith("/")
-        if lost := tallies.where(had_text & (F.col("line_count") == 0)).first():
-            raise UploadChanged(f"{lost.zip_path} changed after it was inspected")
-        return tallies
-
-    def write_raw(self, kinds: Sequence[RecordKind] = KINDS) -> None:
-        """Replace the current files' deliveries in the raw zone and the quarantine."""
-        files, day = self.current_files, self._load_time.date()
-        lines = self._stage.read().join(files, FILE_KEY, "left_semi")
-        if self._strict and (fault := ingest.faulty_lines(lines).first()):
-            place = f"{fault.zip_path}, {fault.member_name}, line {fault.line_no}"
-            raise MalformedDelivery(f"{fault.reason} in {place}")
-        ingest.ingest(self._lake, lines, files, day, kinds)
-
-    def _growing_hospitals(self, tallies: DataFrame) -> DataFrame | None:
-        files = tallies.join(self.current_files, FILE_KEY, "left_semi")
-        return extend.extendable(self._lake, files, self._load_time.year, self._work)
-
-    def _write_service(self, growing: DataFrame | None) -> None:
-        """Add to the service rows of the growing hospitals, and rebuild those of the others."""
-        files, year = self.current_files, self._load_time.year
-        if growing is not None:
-            extend.extend(self._lake, files.join(growing, HOSPITAL), year, f"run-{self._number}")
-            files = files.join(growing, HOSPITAL, "left_anti")
-        serve.refresh(self._lake, year, files.select(HOSPITAL))
-
-
-def _landed_file(lake: Lake, uploads: DataFrame) -> Column:
-    """An upload's file if that is in the lake's own landing folder; no other is ever moved."""
-    uri = F.col("file_uri") if "file_uri" in uploads.columns else F.lit("")
-    return F.when(uri.startswith(f"{folders.qualified(lake.spark, lake.landing)}/"), uri)
+    from_elsewhere = ledger.read_ledger(lake).where(F.isnull("processed_path"))
+    unseen = uploads.join(from_elsewhere, UPLOAD_KEY, "left_anti").join(
+        lake.bad_uploads.read(), ["file_uri", "file_stamp"], "left_anti"
+    )
+    inspected = work.keep(triage.inspect(unseen))
+    bad = inspected.where(F.col("status") != ACCEPTED)
+    if not bad.isEmpty():
+        run_no = F.lit(runs.Run(lake).number).cast("long")
+        lake.bad_uploads.append(bad.withColumns({"run_no": run_no, "reported_at": F.now()}))
+    part = F.struct("file_uri", "file_stamp", F.lit(None).cast("string").alias("name"))
+    accepted = inspected.where(F.col("status") == ACCEPTED).withColumns(
+        {"upload_form": F.lit(ZIP_FORM), "parts": F.array(part)}
+    )
+    return runs.Intake(accepted, ingest.archive_lines)

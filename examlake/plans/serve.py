@@ -1,5 +1,6 @@
 """From the hot zones to the service tables: each patient with age and exams, routed by state."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,7 @@ from examlake.lake import Lake
 from examlake.operators.joins import merge_join
 from examlake.plans.patients import current_patients
 from examlake.records import EXAMS, PATIENTS
-from examlake.schemas import EXAM_FIELDS, HOSPITAL, PATIENT_KEY, SERVICE
+from examlake.schemas import DELIVERY_KEY, EXAM_FIELDS, HOSPITAL, PATIENT_KEY, SERVICE
 from examlake.session import run_together
 from examlake.sources.scratch import materialize
 
@@ -36,27 +37,24 @@ def route() -> Column:
 
 
 def exams_per_patient(
-    patients: DataFrame, exams: DataFrame, year: int, how: str = "left"
+    patients: DataFrame, exams: DataFrame, year: int, carried: Sequence[str] = ()
 ) -> DataFrame:
     """The service rows of hot patients and hot exams, with ``route`` and the age in ``year``.
 
     Every patient row meets every exam row of the same hospital and id. One that meets none is
-    kept with null exam columns, unless ``how`` is ``inner``. A placeholder id that collects a
-    large share of all exams is spread over many tasks by the join.
+    kept with null exam columns. A placeholder id that collects a large share of all exams is
+    spread over many tasks by the join. ``carried`` names further columns of either side to keep.
     """
-    sides = _patient_side(patients, year), _exam_side(exams)
-    joined = merge_join(*sides, PATIENT_KEY, how=how, left_is_smaller=True)
-    return joined.select(*SERVICE.names, route())
-
-
-def patients_without_exams(patients: DataFrame, year: int) -> DataFrame:
-    """The service rows of hot patients who are known to have no exams."""
-    return _patient_side(patients, year).to(SERVICE).select("*", route())
+    aged = patients.withColumn("vl_idade", age_text(year, F.col("aa_nascimento")))
+    wanted = [*SERVICE.names, *carried]
+    sides = (side.drop(*set(side.columns).difference(wanted)) for side in (aged, exams))
+    joined = merge_join(*sides, PATIENT_KEY, how="left", left_is_smaller=True)
+    return joined.select(*wanted, route())
 
 
 def exams_per_patient_once(patients: DataFrame, exams: DataFrame, year: int) -> DataFrame:
     """Service rows in which resends count once: current patient records and distinct exams."""
-    once = current_patients(patients), _exam_side(exams).distinct()
+    once = current_patients(patients), exams.select(HOSPITAL, *EXAM_FIELDS.names).distinct()
     kept = run_together(exams.sparkSession, *(partial(materialize, rows) for rows in once))
     return exams_per_patient(*kept, year)
 
@@ -67,48 +65,43 @@ def filed(rows: DataFrame, part: str) -> DataFrame:
     return rows.withColumns({"hospital": F.col(HOSPITAL), "part": part_of_row})
 
 
-def is_current(lake: Lake, year: int) -> bool:
-    """Whether the last full rebuild ran to its end, and reckoned the ages in this year."""
-    return not lake.service_year.read().where(F.col("year") == year).isEmpty()
-
+def publish(lake: Lake, rows: DataFrame) -> None:
+    """Make these rows both service tables, in one pass. No delivery counts as served by that."""
+    if lake.served.exists():
+        lake.served.discard()
+    lake.service.overwrite(lake.service.clustered(filed(rows, "base")))
 
-def publish(lake: Lake, rows: DataFrame, year: int, hospitals: DataFrame | None = None) -> None:
-    """Write both service tables in one pass, replacing these hospitals' rows or all rows."""
-    table, rows = lake.service, filed(rows, "base")
-    if hospitals is None:
-        _record_year(lake, None)
-        table.overwrite(table.clustered(rows))
-        _record_year(lake, year)
-    else:
-        are_few = hospitals.distinct().count() <= FEW_HOSPITALS
-        table.replace(rows if are_few else table.clustered(rows), hospitals.toDF("hospital"))
 
+def refresh(lake: Lake, year: int) -> None:
+    """Rebuild both service tables from the whole of the hot zones."""
+    patients, exams = (lake.hot(kind).read() for kind in (PATIENTS, EXAMS))
+    publish(lake, exams_per_patient(patients, exams, year))
+    record_served(lake, year)
 
-def refresh(lake: Lake, year: int, hospitals: DataFrame | None = None) -> None:
-    """Rebuild the service tables from the hot zones, for some hospitals or for all.
 
-    Ids never match across hospitals, so refreshing those that changed equals a full rebuild.
-    Tables with the ages of another year, or left half built, are always rebuilt whole.
-    """
-    if not is_current(lake, year):
-        hospitals = None
+def rebuild(lake: Lake, hospitals: DataFrame, year: int) -> None:
+    """Replace some hospitals' service rows. Ids never match across hospitals, so that is exact."""
     patients, exams = (lake.hot(kind).read(hospitals) for kind in (PATIENTS, EXAMS))
-    publish(lake, exams_per_patient(patients, exams, year), year, hospitals)
-
-
-def read_service(lake: Lake) -> DataFrame:
-    """Both stored service tables together, with ``route``."""
-    return lake.service.read().drop("hospital", "part")
+    table, rows = lake.service, filed(exams_per_patient(patients, exams, year), "base")
+    are_few = hospitals.distinct().count() <= FEW_HOSPITALS
+    table.replace(rows if are_few else table.clustered(rows), hospitals.toDF("hospital"))
 
 
-def _record_year(lake: Lake, year: int | None) -> None:
-    lake.service_year.overwrite(lake.spark.sql("SELECT CAST(? AS INT) AS year", [year]))
+def hot_versions(lake: Lake) -> DataFrame:
+    """Each hot delivery with a ``version``: a hash of its file names, which every write renews."""
+    patients, exams = (
+        lake.hot(kind).files().withColumn("file_role", F.lit(kind.role))
+        for kind in (PATIENTS, EXAMS)
+    )
+    version = F.bit_xor(F.xxhash64(F.substring_index("file_uri", "/", -1)))
+    return patients.union(exams).groupBy("file_role", *DELIVERY_KEY).agg(version.alias("version"))
 
 
-def _patient_side(patients: DataFrame, year: int) -> DataFrame:
-    aged = patients.withColumn("vl_idade", age_text(year, F.col("aa_nascimento")))
-    return aged.select(*(name for name in SERVICE.names if name in aged.columns))
+def record_served(lake: Lake, year: int) -> None:
+    """Note that the service tables hold the hot zones as they are now."""
+    lake.served.overwrite(hot_versions(lake).withColumn("year", F.lit(year)))
 
 
-def _exam_side(exams: DataFrame) -> DataFrame:
-    return exams.select(HOSPITAL, *EXAM_FIELDS.names)
+def read_service(lake: Lake) -> DataFrame:
+    """Both stored service tables together, with ``route``."""
+    return lake.service.read().drop("hospital", "part")

@@ -1,26 +1,33 @@
-"""Loading unzipped data files, the way in for deliveries too large to be one ZIP.
+"""Loading unzipped data files. Unlike an archive, one such file is read by many tasks.
 
-The functions take numbered lines (``file_name``, ``line_no``, ``line_text``). Each file stands
-for the hospital and the delivery in its own name.
+Each file stands for the hospital and the delivery in its own name. A patient file's partner has
+its name with ``Exames`` in place of every ``Pacientes``, and the two together are one upload,
+which goes through the same stage and ledger as an archive.
 """
 
+import codecs
+from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from examlake.functions import names
 from examlake.functions.dates import as_utc
 from examlake.lake import Lake
+from examlake.operators.joins import attach
 from examlake.operators.parsing import FAULTS
-from examlake.plans import curate, ingest, serve
+from examlake.plans import ingest, ledger, runs
+from examlake.plans.triage import TEXT_FORM, UPLOAD_KEY
 from examlake.records import EXAMS, KINDS, PATIENTS, RecordKind
 from examlake.schemas import DELIVERY_KEY, HOSPITAL, LONG, TEXT, struct_of
 from examlake.session import run_together
+from examlake.sources import folders
 from examlake.sources.scratch import Workspace
 from examlake.sources.tables import Table
-from examlake.sources.textfiles import read_text_files
+from examlake.sources.textfiles import TEXT_FILE_KEY, list_text_files, read_text_files
+from examlake.sources.uploads import read_label
 
 FILE_KEY = ["file_role", "member_name"]
 
@@ -76,39 +83,34 @@ def load_folders(
     load_time: datetime | None = None,
     strict: bool = False,
 ) -> None:
-    """The whole load, from two folders of text files to the service tables."""
-    load_time = as_utc(load_time)
-    with Workspace(lake.spark) as work:
-        patient_lines, exam_lines = run_together(
-            lake.spark,
-            partial(read_text_files, lake.spark, patient_folder, work),
-            partial(read_text_files, lake.spark, exam_folder, work),
-        )
-        ingest_files = ingest_strictly if strict else ingest_partnered
-        files = ingest_files(lake, patient_lines, exam_lines, load_time, work)
-        curate.curate_files(lake, files)
-        serve.refresh(lake, load_time.year, files.select(HOSPITAL))
-
-
-def ingest_partnered(
-    lake: Lake,
-    patient_lines: DataFrame,
-    exam_lines: DataFrame,
-    load_time: datetime,
-    work: Workspace,
-) -> DataFrame:
-    """Ingest the files that have a partner, report the others, and return the former.
+    """The whole load, from two folders of text files to the service tables.
 
-    A patient file's partner has its name with ``Exames`` in place of every ``Pacientes``.
+    Files of one delivery in these folders add up to one version of it, as new as the newest of
+    them. They stay where they are, and are loaded again only once they have changed. With
+    ``strict``, only deliveries that pass ``check_strictly`` are loaded.
     """
-    lines = source_lines(patient_lines, PATIENTS).union(source_lines(exam_lines, EXAMS))
-    name = F.col("member_name")
-    partner = F.replace(name, F.lit(PATIENTS.marker), F.lit(EXAMS.marker))
-    pair = F.when(_is(PATIENTS), partner).otherwise(name)
-    files = work.keep(_files(lines).withColumn("pair", pair))
-    pairs = files.groupBy("pair").agg(_both_kinds().alias("complete")).where("complete")
-    unpartnered_files(lake).overwrite(files.join(pairs, "pair", "left_anti"))
-    return _ingest_files(lake, lines, work.keep(files.join(pairs, "pair", "left_semi")), load_time)
+    runs.resume(lake)
+    places = {PATIENTS: patient_folder, EXAMS: exam_folder}
+    with Workspace(lake.spark) as work:
+        pairs = _pairs(lake, places, work)
+        name = F.col("patients.file_name")
+        if strict:
+            readers = (partial(read_text_files, lake.spark, places[kind], work) for kind in KINDS)
+            lines = _both_kinds_of_line(*run_together(lake.spark, *readers))
+            sound = ingest.of_kind(check_strictly(lake, lines, work), PATIENTS)
+            pairs = pairs.join(sound, name == F.col("member_name"), "left_semi")
+        delivery = Window.partitionBy(names.file_sender(name), names.file_delivery(name))
+        pairs = pairs.withColumns({key: F.max(key).over(delivery) for key in UPLOAD_KEY})
+        unseen = work.keep(pairs.join(ledger.read_ledger(lake), UPLOAD_KEY, "left_anti"))
+        runs.consume(lake, _intake(unseen, places, work), load_time, work)
+
+
+def landed_pairs(lake: Lake, work: Workspace) -> runs.Intake | None:
+    """The pairs in the landing folder, each an upload of its own; None if it takes no text."""
+    places = {kind: lake.text_landing(kind) for kind in KINDS}
+    if not any(folders.exists(lake.spark, place) for place in places.values()):
+        return None
+    return _intake(work.keep(_pairs(lake, places, work)), places, work)
 
 
 def ingest_strictly(
@@ -117,13 +119,20 @@ def ingest_strictly(
     exam_lines: DataFrame,
     load_time: datetime,
     work: Workspace,
-) -> DataFrame:
-    """Ingest each delivery whole or not at all, write the ``strict_report``, return the files.
+) -> None:
+    """Ingest, from numbered lines, the deliveries that pass ``check_strictly``."""
+    lines = _both_kinds_of_line(patient_lines, exam_lines)
+    files = check_strictly(lake, lines, work)
+    chosen = attach(lines, files.select(*FILE_KEY), FILE_KEY)
+    ingest.ingest(lake, chosen, files, as_utc(load_time).date())
+
+
+def check_strictly(lake: Lake, lines: DataFrame, work: Workspace) -> DataFrame:
+    """Write the ``strict_report`` on some ``source_lines``, and return the files that may load.
 
     A delivery needs both its files, and one malformed line in either stops it. It is named like
     its files, with ``*`` in place of the kind.
     """
-    lines = source_lines(patient_lines, PATIENTS).union(source_lines(exam_lines, EXAMS))
     files = work.keep(_checked_files(lines))
     status = (
         F.when(~_both_kinds(), "incomplete")
@@ -143,8 +152,77 @@ def ingest_strictly(
     report = strict_report(lake)
     report.overwrite(outcomes.select("*", "failure.*"))
     loaded = report.read().where(F.col("status") == "loaded")
-    loadable = work.keep(files.join(loaded, "delivery_name", "left_semi"))
-    return _ingest_files(lake, lines, loadable, load_time)
+    return work.keep(files.join(loaded, "delivery_name", "left_semi"))
+
+
+def _pairs(lake: Lake, places: Mapping[RecordKind, str], work: Workspace) -> DataFrame:
+    """Each pair of partners with the name and time of its upload. Other files are reported."""
+    patients, exams = (
+        list_text_files(lake.spark, places[kind]).withColumn("file_role", F.lit(kind.role))
+        for kind in KINDS
+    )
+    name = F.col("file_name")
+    partner = F.replace(name, F.lit(PATIENTS.marker), F.lit(EXAMS.marker))
+    pair = F.when(F.col("is_hidden"), None).when(_is(PATIENTS), partner).otherwise(name)
+    files = work.keep(patients.union(exams).withColumns({"pair": pair, "member_name": name}))
+    patients, exams = (
+        files.where(_is(kind)).select("pair", "label", F.struct("*").alias(kind.role))
+        for kind in KINDS
+    )
+    pairs = patients.join(exams, ["pair", "label"])
+    unpartnered_files(lake).overwrite(files.join(pairs, ["pair", "label"], "left_anti"))
+    origin = read_label(F.col("label"))
+    completed_at = F.greatest("patients.modified_at", "exams.modified_at")
+    return pairs.select(
+        F.coalesce(F.nullif(origin["name"], F.lit("")), "patients.file_name").alias("zip_path"),
+        F.coalesce(origin["time"], completed_at).alias("modified_at"),
+        "patients",
+        "exams",
+    )
+
+
+def _intake(pairs: DataFrame, places: Mapping[RecordKind, str], work: Workspace) -> runs.Intake:
+    def data_file(kind: RecordKind) -> Column:
+        name = F.max(f"{kind.role}.file_name")
+        # A byte order mark is no text: a file that holds nothing else has no line.
+        text_bytes = F.max(f"{kind.role}.size_bytes") - len(codecs.BOM_UTF8)
+        return F.struct(
+            F.lit(kind.role).alias("file_role"),
+            name.alias("member_name"),
+            text_bytes.alias("text_bytes"),
+            names.file_sender(name).alias(HOSPITAL),
+            names.file_delivery(name).alias("delivery"),
+        )
+
+    def parts(kind: RecordKind) -> Column:
+        return F.transform(
+            F.flatten(F.collect_list(f"{kind.role}.parts")),
+            lambda part: part.withField("name", F.concat(F.lit(f"{kind.folder}/"), part["name"])),
+        )
+
+    def lines_of(files: DataFrame, kind: RecordKind) -> DataFrame:
+        stored = pairs.select(*UPLOAD_KEY, *(f"{kind.role}.{name}" for name in TEXT_FILE_KEY))
+        chosen = ingest.of_kind(files, kind).join(stored.distinct(), UPLOAD_KEY)
+        return read_text_files(pairs.sparkSession, places[kind], work, chosen).withColumns(
+            {"member_name": F.col("file_name"), "line_bytes": F.col("line_text").cast("binary")}
+        )
+
+    def read_lines(files: DataFrame) -> DataFrame:
+        readers = (partial(lines_of, files, kind) for kind in KINDS)
+        return DataFrame.union(*run_together(pairs.sparkSession, *readers))
+
+    accepted = pairs.groupBy(*UPLOAD_KEY).agg(
+        F.lit(None).cast(TEXT).alias("zip_bucket"),
+        F.lit(TEXT_FORM).alias("upload_form"),
+        F.sum(F.col("patients.size_bytes") + F.col("exams.size_bytes")).alias("size_bytes"),
+        F.array(*map(data_file, KINDS)).alias("files"),
+        F.concat(*map(parts, KINDS)).alias("parts"),
+    )
+    return runs.Intake(accepted, read_lines)
+
+
+def _both_kinds_of_line(patient_lines: DataFrame, exam_lines: DataFrame) -> DataFrame:
+    return source_lines(patient_lines, PATIENTS).union(source_lines(exam_lines, EXAMS))
 
 
 def _is(kind: RecordKind) -> Column:
@@ -178,8 +256,3 @@ def _checked_files(lines: DataFrame) -> DataFrame:
         )
         .withColumn("delivery_name", F.replace("member_name", marker, F.lit("*")))
     )
-
-
-def _ingest_files(lake: Lake, lines: DataFrame, files: DataFrame, load_time: datetime) -> DataFrame:
-    ingest.ingest(lake, lines.join(files, FILE_KEY, "left_semi"), files, as_utc(load_time).date())
-    return files

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from examlake.functions import names
 from examlake.records import DICTIONARY_MARKER, KINDS, PATIENTS, RecordKind
 from examlake.schemas import DELIVERY_KEY, HOSPITAL
-from examlake.sources.archives import list_members
+from examlake.sources.archives import with_members
 
 ACCEPTED = "accepted"
+ZIP_FORM, TEXT_FORM = "zip", "text"
 
 # An upload's identity, and also the order of versions: by time, then by path.
 UPLOAD_KEY = ["modified_at", "zip_path"]
@@ -31,23 +32,17 @@ def chosen_member(members: Column, kind: RecordKind) -> Column:
 
 
 def inspect(uploads: DataFrame) -> DataFrame:
-    """Each upload's ``status`` and ``size_bytes`` in place of its bytes.
+    """Add each upload's ``status``, and drop its bytes if it came with them.
 
     The status is the first that applies of refused (by its name, without being opened),
-    too_large, unreadable, incomplete and accepted. An accepted upload has ``files``: its
-    patient and its exam member, both credited to the hospital that the patient member names.
+    unreadable, incomplete and accepted. An accepted upload has ``files``: its patient and its
+    exam member, both credited to the hospital that the patient member names.
     """
     well_named = names.names_a_delivery(F.col("zip_path"))
-    listed = uploads.withColumns(
-        {
-            "size_bytes": F.length("zip_bytes").cast("bigint"),
-            "members": list_members(F.when(well_named, F.col("zip_bytes"))),
-        }
-    )
+    listed = with_members(uploads, to_open=well_named)
     chosen = {kind: chosen_member(F.col("members"), kind) for kind in KINDS}
     status = (
         F.when(~well_named, "refused")
-        .when(F.isnull("zip_bytes"), "too_large")
         .when(F.isnull("members"), "unreadable")
         .when(F.exists(F.array(*chosen.values()), F.isnull), "incomplete")
         .otherwise(ACCEPTED)
@@ -76,12 +71,13 @@ def file_of(kind: RecordKind) -> Column:
 
 
 def data_files(inspected: DataFrame) -> DataFrame:
-    """One row per chosen member of each accepted upload."""
-    return inspected.select(*UPLOAD_KEY, F.inline("files"))
+    """One row per chosen member of each accepted upload, with its archive's file if it has one."""
+    stored_at = [name for name in ("file_uri", "file_stamp") if name in inspected.columns]
+    return inspected.select(*UPLOAD_KEY, *stored_at, F.inline("files"))
 
 
 def newest(files: DataFrame) -> DataFrame:
-    """Of the ``data_files`` that are versions of one delivery, the newest."""
+    """Of the files that are versions of one delivery, the newest; other columns break ties."""
     key = ["file_role", *DELIVERY_KEY]
     others = [name for name in files.columns if name not in key + UPLOAD_KEY]
     latest = F.max(F.struct(*UPLOAD_KEY, *others)).alias("latest")

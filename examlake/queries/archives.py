@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from examlake.lake import Lake
 from examlake.plans import ingest, triage
 from examlake.queries import inputs
 from examlake.records import EXAMS
@@ -40,31 +41,32 @@ def delivery_triage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the current files' lines that cannot be parsed, with origin and reason."""
-    waiting = inputs.uploads(spark, data_dir)
+    lake = inputs.landed_lake(spark, data_dir)
     with Workspace(spark) as work:
-        files = triage.newest(triage.data_files(triage.inspect(waiting)))
-        faulty = ingest.faulty_lines(ingest.classify(ingest.archive_lines(waiting, files, work)))
+        files = work.keep(triage.newest(_waiting_files(lake)))
+        faulty = ingest.faulty_lines(ingest.classify(ingest.archive_lines(files)))
         columns = ["zip_path", "file_role", "member_name", "line_no", "reason", "line_bytes"]
-        return inputs.new_lake(spark).store("quarantine/lines", faulty.select(*columns))
+        return lake.store("quarantine/lines", faulty.select(*columns))
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every line of every accepted archive: empty, malformed, rejected or hot."""
-    waiting, work = inputs.uploads(spark, data_dir), Workspace(spark)
-    files = work.keep(triage.data_files(triage.inspect(waiting)))
+    files = materialize(_waiting_files(inputs.landed_lake(spark, data_dir)))
     counts = ["data_lines", "empty_lines", "malformed_count", "rejected_rows", "hot_rows"]
-    tallies = ingest.tally(ingest.classify(ingest.archive_lines(waiting, files, work)), files)
+    tallies = ingest.tally(ingest.classify(ingest.archive_lines(files)), files)
     return tallies.select("zip_path", "file_role", *DELIVERY_KEY, *counts)
 
 
 def redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which exam records the waiting corrections would add or withdraw."""
-    waiting, work = inputs.uploads(spark, data_dir), Workspace(spark)
-    files = triage.newest(triage.data_files(triage.inspect(waiting)))
-    files = work.keep(ingest.of_kind(files, EXAMS))
-    lines = ingest.archive_lines(waiting, files, work)
+    current = triage.newest(_waiting_files(inputs.landed_lake(spark, data_dir)))
+    files = materialize(ingest.of_kind(current, EXAMS))
     return deliveries.correction_diff(
         inputs.raw(spark, data_dir, EXAMS),
-        ingest.raw_rows(lines, EXAMS, inputs.LOAD_TIME.date()),
+        ingest.raw_rows(ingest.archive_lines(files), EXAMS, inputs.LOAD_TIME.date()),
         ingest.deliveries_of(files, EXAMS),
     )
+
+
+def _waiting_files(lake: Lake) -> DataFrame:
+    return triage.data_files(triage.inspect(lake.read_landing()))

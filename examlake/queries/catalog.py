@@ -18,6 +18,7 @@ from examlake.queries import (
     streams,
     text,
     triggers,
+    upkeep,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -28,6 +29,7 @@ TOPICS = (
     text,
     triggers,
     curation,
+    upkeep,
     serving,
     joins,
     audits,

@@ -64,7 +64,8 @@ def upsert_current_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 def patient_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return every version of each patient's record, with its period."""
     table = inputs.new_lake(spark).patient_history
-    table.overwrite(patients.patient_versions(inputs.hot_patients(spark, data_dir)))
+    versions = patients.patient_versions(inputs.hot_patients(spark, data_dir))
+    table.overwrite(table.clustered(versions))
     return table.read()
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from examlake.lake import Lake
 from examlake.plans.curate import hot_rows
+from examlake.plans.history import import_history
+from examlake.plans.load import load_landing
 from examlake.plans.patients import current_patients
 from examlake.plans.serve import exams_per_patient
 from examlake.records import EXAMS, KINDS, PATIENTS, RecordKind
@@ -29,6 +31,13 @@ def landed_lake(spark: SparkSession, data_dir: str) -> Lake:
     return lake
 
 
+def loaded_lake(spark: SparkSession, data_dir: str) -> Lake:
+    """A new lake with the snapshot's raw tables as its history, and its uploads loaded on top."""
+    lake = landed_lake(spark, data_dir)
+    import_history(lake, raw_zones(spark, data_dir), LOAD_TIME)
+    return load_landing(spark, lake.root, LOAD_TIME)
+
+
 def uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The objects in the landing bucket."""
     return read_table(spark, data_dir, "delivery_zips")

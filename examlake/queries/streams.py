@@ -28,9 +28,9 @@ def stream_load_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_load_on_notification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each archive that the queue announces, once, and list those loads."""
-    lake, read_bucket = inputs.new_lake(spark), partial(inputs.uploads, spark, data_dir)
-    job = partial(loads.load_on_notification, lake, read_bucket=read_bucket, load_time=LOAD_TIME)
-    replay(job, "published_at", inputs.messages(spark, data_dir))
+    lake = inputs.landed_lake(spark, data_dir)
+    job = partial(loads.load_on_notification, lake, read_bucket=lake.read_landing)
+    replay(partial(job, load_time=LOAD_TIME), "published_at", inputs.messages(spark, data_dir))
     return loads.announced_loads(lake)
 
 

@@ -1,7 +1,5 @@
 """The storage events and queue messages that set a load off."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from examlake.plans import events
@@ -27,6 +25,6 @@ def decode_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_on_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load what the storage events announce, and return each event's outcome."""
-    lake, read_bucket = inputs.new_lake(spark), partial(inputs.uploads, spark, data_dir)
-    events.handle_events(lake, inputs.arrivals(spark, data_dir), read_bucket, inputs.LOAD_TIME)
+    lake, arrivals = inputs.landed_lake(spark, data_dir), inputs.arrivals(spark, data_dir)
+    events.handle_events(lake, arrivals, lake.read_landing, inputs.LOAD_TIME)
     return lake.event_outcomes.read().drop("bucket_name", "modified_at")

@@ -10,7 +10,7 @@ from examlake.functions.text import BYTE_ORDER_MARK
 from examlake.operators.joins import merge_join
 from examlake.plans.triage import chosen_member, holds, is_dictionary
 from examlake.records import EXAMS, KINDS, PATIENTS, RecordKind
-from examlake.sources.archives import list_members, read_lines
+from examlake.sources.archives import read_lines, with_members
 
 
 def manifest(uploads: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def manifest(uploads: DataFrame) -> DataFrame:
     member, name = F.col("member"), F.col("member.member_name")
     chosen = (chosen_member(F.col("members"), kind)["ordinal"].alias(kind.role) for kind in KINDS)
     return (
-        _listed(uploads)
+        with_members(uploads)
         .select("zip_path", "members", *chosen)
         .withColumn("member", F.explode("members"))
         .select(
@@ -126,13 +126,9 @@ def events_against_uploads(events: DataFrame, uploads: DataFrame) -> DataFrame:
     return joined.select(*announced.drop("content_type").columns, *waiting.columns)
 
 
-def _listed(uploads: DataFrame) -> DataFrame:
-    return uploads.withColumn("members", list_members(F.col("zip_bytes")))
-
-
 def _lines(uploads: DataFrame, members: Column) -> DataFrame:
     def origin(member: Column) -> Column:
         fields = (member[name].alias(name) for name in ("ordinal", "member_name"))
         return F.struct("zip_path", *fields)
 
-    return read_lines(_listed(uploads), F.transform(members, origin))
+    return read_lines(with_members(uploads), F.transform(members, origin))

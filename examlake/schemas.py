@@ -111,7 +111,7 @@ SERVICE = struct_of(
 SERVICE_FOLDERS = ("route", "hospital", "part")
 FILED_SERVICE = struct_of(*SERVICE, **dict.fromkeys(SERVICE_FOLDERS, TEXT))
 
-# A delivered line and where it came from; ``zip_path`` is null for an unzipped file.
+# A delivered line and where it came from. ``zip_path`` names its upload, zipped or not.
 SOURCE_LINES = struct_of(
     zip_path=TEXT,
     file_role=TEXT,
@@ -122,12 +122,26 @@ SOURCE_LINES = struct_of(
     line_bytes=BYTES,
 )
 
-STAGED_LINES = struct_of(*SOURCE_LINES, modified_at=TIME, fate=TEXT, load_stamp=TEXT)
+# ``is_current`` tells whether the line's file was its delivery's newest version when it came.
+STAGED_LINES = struct_of(
+    *SOURCE_LINES, modified_at=TIME, is_current=FLAG, fate=TEXT, load_stamp=TEXT
+)
 
 MALFORMED_LINES = struct_of(*SOURCE_LINES, reason=TEXT)
 
-BAD_UPLOADS = struct_of(zip_path=TEXT, modified_at=TIME, size_bytes=LONG, status=TEXT)
+# ``run_no`` is the run that was next when the upload was reported.
+BAD_UPLOADS = struct_of(
+    zip_path=TEXT,
+    modified_at=TIME,
+    size_bytes=LONG,
+    status=TEXT,
+    file_uri=TEXT,
+    file_stamp=TEXT,
+    run_no=LONG,
+    reported_at=TIME,
+)
 
+# ``files`` are an upload's two data files, and ``moves`` say where each landed file is kept.
 LEDGER = struct_of(
     zip_path=TEXT,
     id_entidade=TEXT,
@@ -140,11 +154,18 @@ LEDGER = struct_of(
     loaded_at=TIME,
     zip_bucket=TEXT,
     modified_at=TIME,
-    file_uri=TEXT,
+    upload_form=TEXT,
     patient_rows=LONG,
     exam_rows=LONG,
     hot_patients=LONG,
     hot_exams=LONG,
+    files=ArrayType(struct_of(file_role=TEXT, id_entidade=TEXT, delivery=TEXT, is_current=FLAG)),
+    moves=ArrayType(struct_of(file_uri=TEXT, file_stamp=TEXT, kept_uri=TEXT)),
+)
+
+# A hot delivery in the ``version`` that the service tables hold, with the year of its ages.
+SERVED_DELIVERIES = struct_of(
+    file_role=TEXT, id_entidade=TEXT, delivery=TEXT, version=LONG, year=INT
 )
 
 EVENT_OUTCOMES = struct_of(
@@ -196,3 +217,7 @@ ARRIVAL_EVENTS = struct_of(
 )
 
 NOTIFICATIONS = struct_of(message_id=LONG, published_at=TIME, payload=TEXT)
+
+WITHDRAWAL_REQUESTS = struct_of(
+    request_id=LONG, requested_at=TIME, id_entidade=TEXT, id_paciente=TEXT
+)

@@ -1,5 +1,6 @@
 """Spark sessions for the command line and the tests, and running independent jobs side by side."""
 
+import sys
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
@@ -8,6 +9,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from examlake.sources import folders
+
 T = TypeVar("T")
 
 # Results do not depend on any of these settings; they only make runs faster and logs uniform.
@@ -22,13 +25,16 @@ SETTINGS = {
 }
 
 # On one machine inputs are small: cut them finer so that every core has work, and list
-# folders directly instead of launching a job for it.
+# folders directly instead of launching a job for it. Without its native library, Hadoop starts
+# a process for each local file: start those the cheap way.
 LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
+if sys.platform == "linux":
+    LOCAL_SETTINGS["spark.driver.defaultJavaOptions"] = "-Djdk.lang.Process.launchMechanism=vfork"
 
 
 def build_session(
@@ -42,7 +48,11 @@ def build_session(
             .config("spark.sql.shuffle.partitions", local_cores)
             .config(map=LOCAL_SETTINGS)
         )
-    return builder.config(map=dict(overrides or {})).getOrCreate()
+    spark = builder.config(map=dict(overrides or {})).getOrCreate()
+    if local_cores:
+        # Parquet has checksums of its own, and a file of them beside each doubles the files.
+        folders.locate(spark, "file:/")[0].setWriteChecksum(False)
+    return spark
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:

@@ -1,4 +1,8 @@
-"""ZIP archives as tables: their listings and the lines of their members."""
+"""ZIP archives as tables: their listings and the lines of their members.
+
+An archive is a row with either ``zip_bytes`` or the ``file_uri`` of a file. A file is opened in
+the task as a seekable stream, so its size does not matter and its bytes are in no shuffle.
+"""
 
 from functools import partial
 
@@ -9,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType
 
 from examlake.schemas import BYTES, INT, LONG, TEXT, struct_of
+from examlake.sources.files import spread, task_storage
 from examlake.sources.task_io import inflate, list_intact
 
 LISTING = ArrayType(struct_of(ordinal=INT, member_name=TEXT, size_bytes=LONG))
@@ -18,21 +23,29 @@ BLOCK_BYTES = 2 << 20
 BLOCKS_PER_PIECE = 16
 
 
-def list_members(content: Column) -> Column:
-    """The entries of an intact ZIP in archive order, folders included; null for anything else."""
-    arrow_type, block_bytes = to_arrow_type(LISTING), BLOCK_BYTES
+def with_members(archives: DataFrame, to_open: Column | None = None) -> DataFrame:
+    """Add ``members``: the entries of an intact ZIP in archive order, folders included.
+
+    It is null for anything else, and for rows that do not meet the condition ``to_open``.
+    """
+    storage, arrow_type = task_storage(archives.sparkSession), to_arrow_type(LISTING)
+    list_one = partial(list_intact, storage=storage, block_bytes=BLOCK_BYTES)
 
     def listing(contents: pa.Array) -> pa.Array:
-        return pa.array([list_intact(found, block_bytes) for found in contents], arrow_type)
+        return pa.array(map(list_one, contents), arrow_type)
 
+    in_table = "zip_bytes" in archives.columns
+    content = F.col("zip_bytes" if in_table else "file_uri")
+    content = content if to_open is None else F.when(to_open, content)
     # The flag keeps the optimizer from repeating this costly call in every filter on its result.
-    return F.arrow_udf(listing, LISTING).asNondeterministic()(content)
+    members = F.arrow_udf(listing, LISTING).asNondeterministic()(content)
+    return (archives if in_table else spread(archives)).withColumn("members", members)
 
 
 def read_lines(
     archives: DataFrame, members: Column, tasks: int | None = None, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """The lines of chosen members of intact archives (``zip_bytes``), byte for byte.
+    """The lines of chosen members of intact archives, byte for byte.
 
     ``members`` is an array of structs, each with the ``ordinal`` of an entry. The result has
     the struct's fields, ``line_no`` from 0 and ``line_bytes`` without the LF or CRLF. A member
@@ -42,14 +55,18 @@ def read_lines(
     no more than that: it hands on blocks of lines, and the blocks of a large member are spread
     over ``tasks`` tasks (by default, as many as Spark sees fit) before they become rows.
     """
-    wanted = archives.select("zip_bytes", members.alias("members")).where(F.size("members") > 0)
+    in_table = "zip_bytes" in archives.columns
+    content = ("zip_bytes", F.lit(None).cast(TEXT)) if in_table else ("file_uri", "file_stamp")
+    wanted = archives.select(*content, members).toDF("content", "file_stamp", "members")
+    wanted = wanted.where(F.size("members") > 0)
     block = struct_of(
         member=wanted.schema["members"].dataType.elementType,
         block_no=LONG,
         first_line=LONG,
         lines=ArrayType(BYTES),
     )
-    blocks = wanted.mapInArrow(partial(inflate, block_bytes=block_bytes), block)
+    storage = task_storage(archives.sparkSession)
+    blocks = wanted.mapInArrow(partial(inflate, storage=storage, block_bytes=block_bytes), block)
     blocks = blocks.withColumn("piece", F.floor(F.col("block_no") / BLOCKS_PER_PIECE))
     if tasks:
         blocks = blocks.repartition(tasks, "member", "piece")

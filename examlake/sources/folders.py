@@ -13,10 +13,15 @@ ANY_AGE = "36500d"
 _UNNAMED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def hadoop_settings(spark: SparkSession) -> Any:
+    """Hadoop's configuration as the session's own readers see it."""
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """Hadoop's file system and path objects for a URI."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+    return location.getFileSystem(hadoop_settings(spark)), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -25,6 +30,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString().rstrip("/")
 
 
+def resolved(spark: SparkSession, path: str) -> str:
+    """The URI of an existing path behind any mount table, which only Hadoop could follow."""
+    system, location = locate(spark, path)
+    return system.resolvePath(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     system, location = locate(spark, path)
@@ -48,6 +59,11 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted({found.getPath().toString() for found in system.globStatus(location) or ()})
 
 
+def escaped(text: Column) -> Column:
+    """Any text as one file name, by percent-escapes."""
+    return F.replace(F.url_encode(text), F.lit("+"), F.lit("%20"))
+
+
 def unescaped(text: Column) -> Column:
     """Undo the percent-escapes of a path. A plus sign is itself, not a space."""
     return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

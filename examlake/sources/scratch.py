@@ -4,9 +4,7 @@ A written table outlives any executor, cuts the lineage of iterative jobs, and t
 size, from which Spark decides whether a join may broadcast it.
 """
 
-import atexit
-import shutil
-import tempfile
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,17 +13,17 @@ from examlake.sources import folders
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named in ``spark.checkpoint.dir``.
+
+    Only a local session may leave that unset, and then uses a folder in its warehouse.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    own_folder = tempfile.mkdtemp(prefix="examlake-")
-    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-    context.setCheckpointDir(own_folder)
-    return context.getCheckpointDir()
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/scratch"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from examlake import schemas
 from examlake.sources import folders
+from examlake.sources.tables import Table
 
 TABLES = {
     "delivery_zips": schemas.UPLOADS,
@@ -13,11 +14,15 @@ TABLES = {
     "raw_exams": schemas.RAW_EXAMS,
     "arrival_events": schemas.ARRIVAL_EVENTS,
     "notifications": schemas.NOTIFICATIONS,
+    "withdrawal_requests": schemas.WITHDRAWAL_REQUESTS,
 }
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` with its declared schema; a missing column is an error."""
-    path = folders.literal(f"{data_dir}/{name}.parquet")
-    schemas.require_fields(spark.read.parquet(path).schema, TABLES[name], path)
-    return spark.read.schema(TABLES[name]).parquet(path)
+    """Read ``<data_dir>/<name>.parquet`` with its declared schema, which every file must have."""
+    path = f"{data_dir}/{name}.parquet"
+    found = spark.read.parquet(folders.literal(path))
+    schemas.require_fields(found.schema, TABLES[name], path)
+    if len(found.inputFiles()) > 1:
+        Table(spark, folders.resolved(spark, path), TABLES[name]).verify()
+    return spark.read.schema(TABLES[name]).parquet(folders.literal(path))

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from examlake.schemas import BINARY_FILE, TEXT, conform, require_fields
+from examlake.schemas import BINARY_FILE, TEXT, conform
 from examlake.sources import folders
-from examlake.sources.scratch import Workspace
+from examlake.sources.files import require_fields_in_each
+
+Step = Callable[[DataFrame], DataFrame]
 
 # Up to this many partition keys become a literal filter that prunes folders before they are
 # listed. A larger selection is joined to the whole table instead.
@@ -22,12 +24,14 @@ MAX_LITERAL_KEYS = 10_000
 # one small file could hand a task any number of them.
 MAX_FILE_ROWS = 1_000_000
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 class _Selection(NamedTuple):
     """The folders to list for some partitions, and how to narrow their rows to exactly those."""
 
     paths: list[str]
-    narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    narrow: Step = lambda rows: rows
 
 
 @dataclass(frozen=True)
@@ -43,39 +47,44 @@ class Table:
     path: str
     schema: StructType
     partition_by: tuple[str, ...] = ()
+    max_file_rows: int = MAX_FILE_ROWS
+    part_of: "tuple[Table, str | int] | None" = None
 
     def partition(self, value: str | int) -> "Table":
         """One folder of the first partition column, as a table without that column."""
         column, *others = self.partition_by
         schema = StructType([field for field in self.schema if field.name != column])
-        return Table(self.spark, f"{self.path}/{column}={value}", schema, tuple(others))
+        folder = f"{self.path}/{column}={value}"
+        return Table(self.spark, folder, schema, tuple(others), part_of=(self, value))
 
     def exists(self) -> bool:
         """Whether anything was ever written."""
         return folders.exists(self.spark, self.path)
 
     def is_complete(self) -> bool:
-        """Whether an ``overwrite`` of this folder ran to its end."""
-        return folders.exists(self.spark, f"{self.path}/_SUCCESS")
+        """Whether an ``overwrite`` of this unpartitioned folder ended, and no other has begun."""
+        is_marked = folders.exists(self.spark, f"{self.path}/_SUCCESS")
+        return is_marked and bool(folders.matching(self.spark, self.path, "*.parquet"))
 
     def read(self, within: DataFrame | None = None, verify: bool = False) -> DataFrame:
-        """All rows, or those of the selected partitions.
-
-        With ``verify``, it is an error if the files lack a declared column. One of them is
-        looked at, as when Spark infers a schema.
-        """
+        """All rows, or those of the selected partitions; see ``verify`` for that option."""
         selection = self._select(within)
-        if not selection.paths:
-            return self._no_rows()
-        rows = self._rows(selection)
-        if verify and (found := rows.select("_file").first()):
-            footer = self.spark.read.parquet(folders.literal(found["_file"])).schema
-            require_fields(footer, self._no_rows().drop(*self.partition_by).schema, self.path)
+        if verify:
+            self._verify(selection)
+        rows = self._as_rewritten()
+        if rows is None:
+            rows = self._rows(selection) if selection.paths else self._no_rows()
+        elif within is not None:
+            rows = rows.join(within, within.columns, "left_semi")
         return rows.select(*self.schema.names)
 
+    def verify(self) -> None:
+        """Raise, naming the file, if any lacks a declared column or holds it with another type."""
+        self._verify(self._select(None))
+
     def files(self, within: DataFrame | None = None) -> DataFrame:
-        """Each selected file's partition values and ``length``, from the listing alone."""
-        return self._files(self._select(within)).select(*self.partition_by, "length")
+        """Each selected file's partition values, ``length`` and ``file_uri``, from the listing."""
+        return self._files(self._select(within))
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together to write few files; large ones are split again."""
@@ -89,58 +98,112 @@ class Table:
         """Make these rows the whole table."""
         self._overwriter(rows, "static").parquet(self.path)
 
+    def discard(self) -> None:
+        """Overwrite the table with no rows, such that it does not count as complete."""
+        writer = self._overwriter(self._no_rows(), "static")
+        writer.option(_MARK_SUCCESS, "false").parquet(self.path)
+
+    def add_to_partitions(self, rows: DataFrame) -> None:
+        """Add rows as further files of their partitions. Doing so again adds them again."""
+        self.finish_rewrite()
+        self._writer(rows).mode("append").parquet(self.path)
+
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which the rows fall, and no others."""
+        self.finish_rewrite()
         self._overwriter(rows, "dynamic").parquet(self.path)
 
     def replace(self, rows: DataFrame, within: DataFrame | None) -> None:
         """Replace the selected partitions, or all, including those for which there are no rows.
 
-        A dynamic overwrite skips a partition that gets no rows. Such a partition is known by
-        still having its old files afterwards, and is then overwritten with no rows by name.
+        A failure can leave them half replaced, so this suits rows that can be computed again.
         """
         if within is None:
             self.overwrite(rows)
-            return
-        selection = self._select(within)
-        if not selection.paths:
-            self.overwrite_partitions(rows)
-            return
-        with Workspace(self.spark) as work:
-            old_files = work.keep(self._files(selection).select("_file"))
-            self.overwrite_partitions(rows)
-            if not old_files.isEmpty():
-                self._clear(self._files(selection).join(old_files, "_file", "left_semi"), work)
-
-    def upsert(self, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite the partitions that ``changes`` touch as ``merge`` of their stored rows."""
-        stored = self.read(within=changes.select(*self.partition_by))
-        self.overwrite_partitions(self.clustered(merge(stored)))
-
-    def _clear(self, files: DataFrame, work: Workspace) -> None:
-        """Overwrite the innermost partitions that hold these files, and no other folder.
-
-        The list is kept first, since a task that is run again would not find the files any more.
+        else:
+            self.finish_rewrite()
+            self._replace(rows, within)
+
+    def rewrite(self, within: DataFrame, change: Step, arrange: Step | None = None) -> None:
+        """Replace the selected partitions by a ``change`` of their own rows, all or nothing.
+
+        The new rows go to a log first, and the keys of their partitions after them, which commits
+        the change. From then on ``read`` sees it, and the next write finishes it if this one
+        fails. ``arrange`` deals the rows to files in place of ``clustered``.
+        """
+        self.finish_rewrite()
+        self._logged_rows.overwrite(change(self.read(within)))
+        self._log("keys", within.schema).overwrite(within.distinct())
+        self.finish_rewrite(arrange)
+
+    def upsert(self, changes: DataFrame, merge: Step) -> None:
+        """``rewrite`` the partitions that ``changes`` touch as ``merge`` of their stored rows."""
+        self.rewrite(changes.select(*self.partition_by), merge)
+
+    def finish_rewrite(self, arrange: Step | None = None) -> None:
+        """Put a committed ``rewrite`` in place, if there is one, and blank its log."""
+        if (keys := self._committed_keys()) is not None:
+            self._replace((arrange or self.clustered)(self._logged_rows.read()), keys)
+            self._log("keys", keys.schema).discard()
+            self._logged_rows.discard()
+
+    def _log(self, part: str, schema: StructType) -> "Table":
+        return Table(self.spark, f"{self.path}/_rewrite/{part}", schema)
+
+    @property
+    def _logged_rows(self) -> "Table":
+        return self._log("rows", self.schema)
+
+    def _committed_keys(self) -> DataFrame | None:
+        """The partitions of a rewrite that is committed, but perhaps not yet in place."""
+        keys = self._log("keys", StructType())
+        return self.spark.read.parquet(folders.literal(keys.path)) if keys.is_complete() else None
+
+    def _as_rewritten(self) -> DataFrame | None:
+        """All rows as an unfinished rewrite will leave them; None if there is no such rewrite."""
+        if self.part_of:
+            whole, value = self.part_of
+            rows = whole._as_rewritten()
+            return None if rows is None else rows.where(F.col(whole.partition_by[0]) == value)
+        if (keys := self._committed_keys()) is None:
+            return None
+        others = self._rows(self._select(None)).join(keys, keys.columns, "left_anti")
+        return others.unionByName(self._logged_rows.read())
+
+    def _replace(self, rows: DataFrame, within: DataFrame) -> None:
+        """A dynamic overwrite skips partitions that get no rows; their old files give them away.
+
+        One more such overwrite puts a marker, which readers pass over, in the place of them all.
         """
-        partition = F.regexp_extract("_file", rf"\A(.*/{self.partition_by[-1]}=[^/]*)/[^/]*\z", 1)
-        found = files.select(partition.alias("folder")).where(F.col("folder") != "").distinct()
-        for (folder,) in work.keep(found).toLocalIterator():
-            self._overwriter(self._no_rows(), "static").parquet(folder)
+        selection = self._select(within)
+        old_files = self._files(selection) if selection.paths else None
+        self._overwriter(rows, "dynamic").parquet(self.path)
+        if old_files is not None:
+            markers = old_files.select(*self.partition_by).distinct().withColumn("_", F.lit(""))
+            markers.write.partitionBy(*self.partition_by).mode("overwrite").options(
+                partitionOverwriteMode="dynamic", **{"mapreduce.output.basename": "_emptied"}
+            ).text(self.path)
+
+    def _verify(self, selection: _Selection) -> None:
+        if selection.paths:
+            in_files = [field for field in self.schema if field.name not in self.partition_by]
+            require_fields_in_each(self._files(selection), StructType(in_files))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return (
             conform(rows, self.schema, self.path)
             .write.partitionBy(*self.partition_by)
             .option("compression", "snappy")
-            .option("maxRecordsPerFile", MAX_FILE_ROWS)
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            .option("maxRecordsPerFile", self.max_file_rows)
+            .option(_MARK_SUCCESS, "true")
         )
 
     def _overwriter(self, rows: DataFrame, scope: str) -> DataFrameWriter:
         return self._writer(rows).mode("overwrite").option("partitionOverwriteMode", scope)
 
     def _no_rows(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.schema).limit(0)
+        blanks = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+        return self.spark.range(1).select(*blanks).limit(0)
 
     def _select(self, within: DataFrame | None) -> _Selection:
         if not self.exists():
@@ -173,17 +236,23 @@ class Table:
             if self.schema[name].dataType == TEXT
         }
         rows = reader.parquet(*map(folders.literal, selection.paths))
-        rows = rows.withColumns(unnamed_folders | {"_file": folders.scanned_file()})
-        return selection.narrow(rows)
+        return selection.narrow(rows.withColumns(unnamed_folders))
 
     def _files(self, selection: _Selection) -> DataFrame:
-        """Partition values come from the paths: Spark finds none in folders without files."""
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        """The data files that are there now, and are still there when the result is evaluated.
+
+        Partition values come from the paths: Spark finds none in folders without files.
+        """
+        reader = self.spark.read.format("binaryFile").options(
+            recursiveFileLookup=True, ignoreMissingFiles=True
+        )
         file = folders.scanned_file()
         values = (
             folders.partition_value(file, name).cast(self.schema[name].dataType).alias(name)
             for name in self.partition_by
         )
         listed = reader.schema(BINARY_FILE).load([*map(folders.literal, selection.paths)])
-        files = selection.narrow(listed.select(*values, "length", file.alias("_file")))
+        if self.partition_by:
+            listed = listed.where(F.col("path").rlike(rf"/{self.partition_by[-1]}=[^/]*/[^/]*\z"))
+        files = selection.narrow(listed.select(*values, "length", file.alias("file_uri")))
         return files.coalesce(self.spark.sparkContext.defaultParallelism)

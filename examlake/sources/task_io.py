@@ -8,22 +8,31 @@ import io
 import lzma
 import posixpath
 import re
+import shutil
 import struct
 import sys
 import uuid
 import zipfile
 import zlib
-from collections.abc import Iterator
-from itertools import chain, count
-from urllib.parse import quote
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from typing import BinaryIO
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A file that is still being written has this ending, and is not an upload yet.
+UNFINISHED = ".uploading"
+
+_LISTED = pa.schema(
+    {"name": pa.string(), "size_bytes": pa.int64(), "micros": pa.int64(), "file_stamp": pa.string()}
+)
+
 # The ways in which opening or inflating a damaged, encrypted or foreign object fails.
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -38,19 +47,132 @@ _DAMAGE = (
 )
 
 
-def list_intact(content: pa.Scalar, block_bytes: int) -> list[tuple[int, str, int]] | None:
+class StorageFailure(Exception):
+    """The storage failed. That says nothing about the file, so the task fails and is retried."""
+
+
+class Storage:
+    """Arrow's file systems for qualified Hadoop URIs, each opened once per task."""
+
+    def __init__(self, s3_options: Mapping[str, str]) -> None:
+        self.s3_options = s3_options
+        self._systems: dict[str, tuple[fs.FileSystem, str]] = {}
+
+    def locate(self, uri: str) -> tuple[fs.FileSystem, str]:
+        """The file system of a URI, and the path in it."""
+        scheme, host, path = re.fullmatch("([^:]+):(//[^/]*|)(.*)", uri, re.DOTALL).groups()
+        origin = f"{re.sub('^s3[an]$', 's3', scheme)}:{host}/"
+        if origin not in self._systems:
+            if origin.startswith("s3:") and self.s3_options:
+                self._systems[origin] = fs.S3FileSystem(**self.s3_options), host[2:]
+            else:
+                self._systems[origin] = fs.FileSystem.from_uri(origin)
+        system, root = self._systems[origin]
+        return system, root.rstrip("/") + path
+
+    def describe(self, uri: str) -> fs.FileInfo:
+        """What is at a URI now."""
+        system, path = self.locate(uri)
+        return system.get_file_info(path)
+
+    def open(self, uri: str) -> BinaryIO:
+        """A file as a seekable stream; one that is gone reads as empty."""
+        system, path = self.locate(uri)
+        try:
+            return io.BufferedReader(_RangeReader(system.open_input_file(path)), 1 << 20)
+        except FileNotFoundError:
+            return io.BytesIO()
+
+    @contextmanager
+    def create(self, uri: str) -> Iterator[BinaryIO]:
+        """A stream whose bytes become the file only once they are all written."""
+        system, path = self.locate(uri)
+        folder = posixpath.dirname(path)
+        draft = f"{folder}/.{uuid.uuid4().hex}{UNFINISHED}"
+        system.create_dir(folder)
+        with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
+            yield stream
+        system.move(draft, path)
+
+
+class _RangeReader(io.RawIOBase):
+    """Reads that tell a failing storage from a damaged archive's impossible offsets."""
+
+    def __init__(self, file: pa.NativeFile) -> None:
+        self._file, self._size, self._position = file, file.size(), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + (0, self._position, self._size)[whence]
+        if position < 0:
+            raise OSError("an offset before the start of the file")
+        self._position = position
+        return position
+
+    def readinto(self, buffer: memoryview) -> int:
+        wanted = min(len(buffer), self._size - self._position)
+        try:
+            content = self._file.read_at(wanted, self._position) if wanted > 0 else b""
+        except OSError as failure:
+            raise StorageFailure(str(failure)) from failure
+        buffer[: len(content)] = content
+        self._position += len(content)
+        return len(content)
+
+    def close(self) -> None:
+        self._file.close()
+        io.RawIOBase.close(self)
+
+
+def _stamp(file: fs.FileInfo) -> str | None:
+    """Text that changes when a file is written again."""
+    return f"{file.size}@{file.mtime_ns}" if file.is_file else None
+
+
+def list_folder(
+    batches: Iterator[pa.RecordBatch], storage: Storage, folder: str
+) -> Iterator[pa.RecordBatch]:
+    """Every file below a folder, but for unfinished ones and Hadoop's local checksums."""
+    system, root = storage.locate(folder)
+    for _ in batches:
+        rows = [
+            (file.path[len(root) + 1 :], file.size, file.mtime_ns // 1000, _stamp(file))
+            for file in system.get_file_info(fs.FileSelector(root, True, recursive=True))
+            if file.is_file
+            and not file.base_name.endswith(UNFINISHED)
+            and not re.fullmatch(r"\..*\.crc", file.base_name)
+        ]
+        listed = pa.Table.from_struct_array(pa.array(rows, pa.struct(_LISTED)))
+        yield from listed.to_batches(max_chunksize=10_000)
+
+
+def _open_content(content: pa.Scalar, storage: Storage) -> BinaryIO:
+    """An archive that is given as its bytes, or as the URI of its file."""
+    value = content.as_py()
+    return storage.open(value) if isinstance(value, str) else io.BytesIO(value)
+
+
+def list_intact(
+    content: pa.Scalar, storage: Storage, block_bytes: int
+) -> list[tuple[int, str, int]] | None:
     """Position, name and unpacked size of every entry; None unless all pass their checksums."""
     if not content.is_valid:
         return None
-    try:
-        with zipfile.ZipFile(io.BytesIO(content.as_py())) as archive:
-            entries = archive.infolist()
-            for entry in entries:
-                with archive.open(entry) as stream:
-                    while stream.read(block_bytes):
-                        pass
-    except _DAMAGE:
-        return None
+    with _open_content(content, storage) as file:
+        try:
+            with zipfile.ZipFile(file) as archive:
+                entries = archive.infolist()
+                for entry in entries:
+                    with archive.open(entry) as stream:
+                        while stream.read(block_bytes):
+                            pass
+        except _DAMAGE:
+            return None
     return [(ordinal, entry.filename, entry.file_size) for ordinal, entry in enumerate(entries)]
 
 
@@ -66,11 +188,18 @@ def _line_blocks(archive: zipfile.ZipFile, ordinal: int, block_bytes: int) -> It
             yield pc.split_pattern(pa.array([text], pa.binary()), b"\n")
 
 
-def inflate(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Turn rows of ``zip_bytes`` and wanted ``members`` into one row per block of lines."""
+def inflate(
+    batches: Iterator[pa.RecordBatch], storage: Storage, block_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """Turn rows of ``content`` and wanted ``members`` into one row per block of lines.
+
+    A file that no longer has the ``file_stamp`` with which it was listed gives none.
+    """
     for batch in batches:
-        for content, members in zip(batch["zip_bytes"], batch["members"]):
-            with zipfile.ZipFile(io.BytesIO(content.as_py())) as archive:
+        for content, stamp, members in zip(batch["content"], batch["file_stamp"], batch["members"]):
+            if stamp.is_valid and stamp.as_py() != _stamp(storage.describe(content.as_py())):
+                continue
+            with _open_content(content, storage) as file, zipfile.ZipFile(file) as archive:
                 for index, member in enumerate(members):
                     blocks = _line_blocks(archive, member["ordinal"].as_py(), block_bytes)
                     first_line = 0
@@ -86,45 +215,75 @@ def inflate(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
                         first_line += len(lines.values)
 
 
-def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a qualified Hadoop URI."""
-    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe="/:@"))
-
+def for_each_row(
+    batches: Iterator[pa.RecordBatch], storage: Storage, action: Callable[..., None]
+) -> Iterator[pa.RecordBatch]:
+    """Call ``action`` with the storage and each row's values by name."""
+    for batch in batches:
+        for index in range(len(batch)):
+            action(storage, **batch.slice(index, 1).to_pylist()[0])
+        yield batch.select(["file_uri"])
 
-def _is_taken(system: fs.FileSystem, path: str) -> bool:
-    return system.get_file_info(path).type != fs.FileType.NotFound
 
+def put_file(storage: Storage, file_uri: str, content: bytes) -> None:
+    """Write one file."""
+    with storage.create(file_uri) as stream:
+        stream.write(content)
 
-def _is_unchanged(file: fs.FileInfo, seen_second: int | None) -> bool:
-    return file.is_file and (seen_second is None or file.mtime_ns // 10**9 <= seen_second)
 
+def move_file(storage: Storage, file_uri: str, file_stamp: str, kept_uri: str) -> None:
+    """Rename a file, never onto another one.
 
-def put_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    """Write each ``content`` to its ``target`` below the folder. No reader sees half a file."""
-    system, root = _open_folder(folder)
-    for batch in batches:
-        for target, content in zip(batch["target"].to_pylist(), batch["content"]):
-            path = f"{root}/{target}"
-            hidden = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}"
-            system.create_dir(posixpath.dirname(path))
-            with system.open_output_stream(hidden, compression=None) as stream:
-                stream.write(content.as_buffer())
-            system.move(hidden, path)
-        yield batch.select(["target"])
+    A file that is gone was moved by an earlier attempt, and one with a new stamp is a new upload.
+    """
+    source, target = storage.describe(file_uri), storage.describe(kept_uri)
+    if _stamp(source) != file_stamp:
+        return
+    if target.type == fs.FileType.NotFound:
+        system, _ = storage.locate(kept_uri)
+        system.create_dir(posixpath.dirname(target.path))
+        system.move(source.path, target.path)
+    elif target.size != source.size:
+        raise FileExistsError(f"{kept_uri} is in the way of {file_uri}")
 
 
-def move_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    """Rename each ``source`` below the folder to its ``target``, never onto another file.
+def leave_out_lines(
+    storage: Storage, file_uri: str, is_archive: bool, ids: list[bytes], verbatim: str
+) -> None:
+    """Write a file again without the lines whose first field is one of the ``ids``.
 
-    A taken name gets a numbered suffix. A source that is gone was moved by an earlier attempt,
-    and one that was modified after its ``seen_second`` is left alone.
+    In an archive, each member's header stays, as do members with ``verbatim`` in their name.
     """
-    system, root = _open_folder(folder)
+    unwanted = set(ids)
+
+    def copy_lines(source: BinaryIO, target: BinaryIO) -> None:
+        while lines := source.readlines(1 << 20):
+            fields = (re.split(rb"[|;]|\r?\n", line, maxsplit=1)[0] for line in lines)
+            target.write(b"".join(x for x, field in zip(lines, fields) if field not in unwanted))
+
+    with storage.create(file_uri) as target, storage.open(file_uri) as source:
+        if not is_archive:
+            copy_lines(source, target)
+            return
+        with zipfile.ZipFile(source) as old, zipfile.ZipFile(target, "w") as new:
+            for entry in old.infolist():
+                renewed = zipfile.ZipInfo(entry.filename, entry.date_time)
+                renewed.compress_type = entry.compress_type
+                with old.open(entry) as member, new.open(renewed, "w", force_zip64=True) as copy:
+                    if verbatim in entry.filename:
+                        shutil.copyfileobj(member, copy)
+                    else:
+                        copy.write(member.readline())
+                        copy_lines(member, copy)
+
+
+def read_layouts(batches: Iterator[pa.RecordBatch], storage: Storage) -> Iterator[pa.RecordBatch]:
+    """Add each Parquet file's column names and types as one text, reading only its footer."""
+
+    def layout(uri: str) -> str:
+        system, path = storage.locate(uri)
+        return repr([(field.name, field.type) for field in pq.read_schema(path, filesystem=system)])
+
     for batch in batches:
-        for move in batch.to_pylist():
-            source, target = f"{root}/{move['source']}", f"{root}/{move['target']}"
-            if _is_unchanged(system.get_file_info(source), move["seen_second"]):
-                names = chain([target], (f"{target}.{number}" for number in count(2)))
-                system.create_dir(posixpath.dirname(target))
-                system.move(source, next(name for name in names if not _is_taken(system, name)))
-        yield batch.select(["target"])
+        layouts = pa.array(map(layout, batch["file_uri"].to_pylist()), pa.string())
+        yield batch.append_column("layout", layouts)

@@ -1,7 +1,8 @@
 """Large text files as numbered lines, without any file passing through a single task.
 
 A file is either a plain file directly in the folder, or a subfolder of parts that follow each
-other in the order of their names, as Spark and Hadoop write them.
+other in the order of their names, as Spark and Hadoop write them. A file that was restored from
+elsewhere has a further folder with the ``label`` of its upload; otherwise its label is empty.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,15 +11,44 @@ from pyspark.sql import functions as F
 from examlake.functions.text import BYTE_ORDER_MARK
 from examlake.operators.ranking import stitch_slices
 from examlake.sources import folders
+from examlake.sources.files import list_files
 from examlake.sources.scratch import Workspace
 
+TEXT_FILE_KEY = ["file_name", "label"]
 
-def read_text_files(spark: SparkSession, folder: str, work: Workspace) -> DataFrame:
+
+def list_text_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file's ``TEXT_FILE_KEY``, ``modified_at``, ``size_bytes`` and stored ``parts``.
+
+    ``is_hidden`` marks a name that starts with a dot or underscore, which Spark will not read.
+    """
+    name = F.col("name")
+    is_marker = (name == "_SUCCESS") | name.rlike("/[._]")
+    part = F.struct("file_uri", "file_stamp", name)
+    return (
+        list_files(spark, folder)
+        .where(~is_marker)
+        .groupBy(*_identity(name))
+        .agg(
+            F.max("modified_at").alias("modified_at"),
+            F.sum("size_bytes").alias("size_bytes"),
+            F.collect_list(part).alias("parts"),
+            F.bool_or(name.rlike(r"\A[._]")).alias("is_hidden"),
+        )
+    )
+
+
+def read_text_files(
+    spark: SparkSession, folder: str, work: Workspace, files: DataFrame | None = None
+) -> DataFrame:
     """``file_name``, ``line_no`` from 0 and ``line_text`` without its LF or CRLF.
 
     Splits are read in parallel and only know the order of their own lines. They are written
     to the workspace once, which pins that order; the lengths of the earlier splits then give
     each line its number. Bytes that are not UTF-8 are kept for the parser to find.
+
+    ``files`` chooses files by ``TEXT_FILE_KEY`` and gives their lines its other columns. These
+    are joined split by split, so a large file is no heavy key.
     """
     reader = spark.read.options(lineSep="\n", recursiveFileLookup=True)
     splits = work.keep(
@@ -33,11 +63,13 @@ def read_text_files(spark: SparkSession, folder: str, work: Workspace) -> DataFr
     extents = (
         splits.groupBy("part", "split_start")
         .agg(F.min("position").alias("start"), F.count("*").alias("length"))
-        .withColumn("file_name", _file_name(F.substring_index(path, "/", 1)))
+        .select("*", *_identity(path))
     )
-    shifts = stitch_slices(extents, ["file_name"], ["part", "split_start"])
+    shifts = stitch_slices(extents, TEXT_FILE_KEY, ["part", "split_start"])
+    if files is not None:
+        shifts = shifts.join(files, TEXT_FILE_KEY)
     return splits.join(work.keep(shifts), ["part", "split_start"]).select(
-        "file_name",
+        *(["file_name"] if files is None else files.columns),
         (F.col("position") + F.col("shift")).alias("line_no"),
         F.col("line_bytes").cast("string").alias("line_text"),
     )
@@ -50,23 +82,24 @@ def write_text_files(lines: DataFrame, folder: str, part_lines: int = 250_000) -
     Lines end in CRLF, which preserves a carriage return at the end of the text itself. Readers
     drop a byte order mark at the start of a part, so one that belongs to the text is doubled.
     """
+    key = [name for name in TEXT_FILE_KEY if name in lines.columns]
     blank_headers = (
-        lines.groupBy("file_name")
+        lines.groupBy(*key)
         .agg(F.bool_or(F.col("line_no") == 0).alias("has_header"))
         .where(~F.col("has_header"))
-        .select("file_name", F.lit(0).alias("line_no"), F.lit("").alias("line_text"))
+        .select(*key, F.lit(0).alias("line_no"), F.lit("").alias("line_text"))
     )
     part = F.format_string("%012d", F.floor(F.col("line_no") / part_lines))
-    in_part = Window.partitionBy("file_name", "part").orderBy("line_no")
+    in_part = Window.partitionBy(*key, "part").orderBy("line_no")
     opens_part = F.row_number().over(in_part) == 1
     guard = F.when(opens_part & F.col("line_text").startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK)
     (
         lines.unionByName(blank_headers)
         .withColumn("part", part)
         .withColumn("line_text", F.concat(guard.otherwise(""), "line_text"))
-        .sortWithinPartitions("file_name", "part", "line_no")
-        .select("file_name", "part", "line_text")
-        .write.partitionBy("file_name", "part")
+        .sortWithinPartitions(*key, "part", "line_no")
+        .select(*key, "part", "line_text")
+        .write.partitionBy(*key, "part")
         .text(folder, lineSep="\r\n")
     )
 
@@ -76,6 +109,10 @@ def _without_carriage_return(line: Column) -> Column:
     return F.when(F.endswith(line, F.lit(b"\r")), shortened).otherwise(line)
 
 
-def _file_name(entry: Column) -> Column:
+def _identity(path: Column) -> list[Column]:
+    """The ``TEXT_FILE_KEY`` of the file that a path below the folder belongs to."""
+    entry = F.substring_index(path, "/", 1)
     written_name = folders.partition_value(F.concat(F.lit("/"), entry), "file_name")
-    return F.when(entry.startswith("file_name="), written_name).otherwise(entry)
+    label = F.when(path.contains("/label="), folders.partition_value(path, "label")).otherwise("")
+    name = F.when(entry.startswith("file_name="), written_name).otherwise(entry)
+    return [name.alias("file_name"), label.alias("label")]

@@ -3,97 +3,80 @@
 A plain file is an upload: its path below the folder is its ``zip_path``, and its modification
 time is its upload time. Copying a file loses that time, though it decides which version of a
 delivery is the newest, and not every object name is a legal file name. An upload restored from
-elsewhere is therefore named ``<percent-escaped name>@<upload time in microseconds>us``.
+elsewhere is therefore named by a label, ``<name>@<bucket>@<upload time in microseconds>us``,
+with name and bucket percent-escaped. A file name that would be too long goes on in a subfolder.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examlake.schemas import BINARY_FILE, TEXT, struct_of
 from examlake.sources import folders
-from examlake.sources.task_io import move_files, put_files
+from examlake.sources.files import for_each_file, list_files, spread
+from examlake.sources.task_io import move_file, put_file
 
-# A task holds an upload whole. A larger file comes without its bytes, to be reported rather
-# than fail the run; a delivery of that size should be sent unzipped.
-MAX_UPLOAD_BYTES = 1 << 30
+_LABEL = r"\A([^@]*)@([^@]*)@(-?[0-9]{1,18})us\z"
 
-_RESTORED = r"\A(.*)@(-?[0-9]{1,18})us\z"
+# The longest file name that common file systems take, and what marks a name's continuation.
+_MAX_NAME_BYTES, _CONTINUED = 255, "+/"
 
 
 def read_uploads(spark: SparkSession, folder: str, bucket: str | None = None) -> DataFrame:
-    """Every file below the folder, whole. Spark passes over empty and hidden files."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return _as_uploads(reader.schema(BINARY_FILE).load(folders.literal(folder)), folder, bucket)
-
-
-def stream_uploads(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """Files as they appear below the folder, however old their modification times.
-
-    A replayed batch may name files that were consumed and moved meanwhile; they are skipped.
-    """
-    reader = spark.readStream.format("binaryFile").options(
-        recursiveFileLookup=True,
-        ignoreMissingFiles=True,
-        maxFileAge=folders.ANY_AGE,
-        maxFilesPerTrigger=files_per_batch,
+    """Every file below the folder by name, time, size and ``file_uri``. None is opened."""
+    origin = read_label(F.replace("name", F.lit(_CONTINUED)))
+    return list_files(spark, folder).select(
+        F.coalesce(origin["name"], "name").alias("zip_path"),
+        F.coalesce(origin["bucket"], F.lit(bucket)).alias("zip_bucket"),
+        F.coalesce(origin["time"], "modified_at").alias("modified_at"),
+        "size_bytes",
+        "file_uri",
+        "file_stamp",
     )
-    return _as_uploads(reader.schema(BINARY_FILE).load(folders.literal(folder)), folder, None)
 
 
 def restore_uploads(uploads: DataFrame, folder: str) -> None:
-    """Write rows of uploads back as files, keeping their names and upload times."""
-    spark = uploads.sparkSession
-    folders.make(spark, folder)
-    name = F.format_string("%s@%dus", _file_name(F.col("zip_path")), F.unix_micros("modified_at"))
-    files = uploads.select(name.alias("target"), F.col("zip_bytes").alias("content"))
-    _run_tasks(files, partial(put_files, folder=folders.qualified(spark, folder)))
+    """Write rows with ``zip_bytes`` back as files, keeping their names, buckets and times."""
+    files = uploads.select(restored_uri(uploads.sparkSession, folder), "zip_bytes")
+    for_each_file(files.toDF("file_uri", "content"), put_file)
+
 
+def restored_uri(spark: SparkSession, folder: str) -> Column:
+    """The file below the folder as which a row's upload is restored."""
+    name = label(F.col("zip_path"), F.col("zip_bucket"), F.col("modified_at"))
+    in_its_folder = F.regexp_replace(name, r"\A([A-Za-z0-9]+)%2F", "$1/")
+    return F.concat(F.lit(f"{folders.qualified(spark, folder)}/"), storable(in_its_folder))
 
-def move_uploads(moves: DataFrame, root: str) -> None:
-    """Move each ``file_uri`` to its ``processed_path``, both below the root. Safe to repeat.
 
-    A file that was uploaded again since its ``modified_at`` stays, to be loaded in its turn.
+def move_uploads(moves: DataFrame) -> None:
+    """Move each ``file_uri`` to its ``kept_uri``. This is safe to repeat.
+
+    A file that no longer has its ``file_stamp`` was uploaded again, and stays for its own turn.
     """
-    root = folders.qualified(moves.sparkSession, root)
-    # A name may come from anywhere; with its dot folders escaped it cannot lead out of the root.
-    target = F.regexp_replace("processed_path", r"(?<=/)\.(?=\.?/)", "%2E")
-    source = folders.below(root, F.col("file_uri"))
-    seen = F.when(~source.rlike(_RESTORED), F.unix_seconds("modified_at"))
-    files = moves.select(source, target, seen).toDF("source", "target", "seen_second")
-    _run_tasks(files.repartition("target"), partial(move_files, folder=root))
-
-
-def _run_tasks(files: DataFrame, task: partial) -> None:
-    files.mapInArrow(task, struct_of(target=TEXT)).write.format("noop").mode("append").save()
-
-
-def _file_name(object_name: Column) -> Column:
-    """A path for any object name: one folder at most, and nothing that Spark hides or expands."""
-    escaped = F.url_encode(object_name)
-    for pattern, replacement in (
-        (r"\+", "%20"),
-        (r"\*", "%2A"),
-        (r"\A([A-Za-z0-9]+)%2F", "$1/"),
-        (r"(\A|/)\.", "$1%2E"),
-        (r"(\A|/)_", "$1%5F"),
-    ):
-        escaped = F.regexp_replace(escaped, pattern, replacement)
-    return escaped
-
-
-def _as_uploads(files: DataFrame, folder: str, bucket: str | None) -> DataFrame:
-    name = folders.below(folders.qualified(files.sparkSession, folder), F.col("path"))
-    restored = name.rlike(_RESTORED)
-    original_name = folders.unescaped(F.regexp_extract(name, _RESTORED, 1))
-    original_time = F.timestamp_micros(F.regexp_extract(name, _RESTORED, 2).try_cast("bigint"))
-    fits = F.col("length") <= MAX_UPLOAD_BYTES
-    files = files.where(fits).union(files.where(~fits).withColumn("content", F.lit(None)))
-    return files.select(
-        F.coalesce(F.when(restored, original_name), name).alias("zip_path"),
-        F.lit(bucket).cast("string").alias("zip_bucket"),
-        F.coalesce(F.when(restored, original_time), "modificationTime").alias("modified_at"),
-        F.col("path").alias("file_uri"),
-        F.col("content").alias("zip_bytes"),
+    for_each_file(spread(moves.select("file_uri", "file_stamp", "kept_uri")), move_file)
+
+
+def label(name: Column, bucket: Column, time: Column) -> Column:
+    """The label of a restored upload."""
+    return F.format_string("%s@%s@%dus", *map(folders.escaped, (name, bucket)), F.unix_micros(time))
+
+
+def read_label(text: Column) -> dict[str, Column]:
+    """The ``name``, ``bucket`` and ``time`` in a label; null if the text is none."""
+    name, bucket, micros = (
+        F.when(text.rlike(_LABEL), F.regexp_extract(text, _LABEL, group)) for group in (1, 2, 3)
     )
+    time = F.timestamp_micros(micros.cast("bigint"))
+    return {"name": folders.unescaped(name), "bucket": folders.unescaped(bucket), "time": time}
+
+
+def storable(path: Column) -> Column:
+    """A relative path from anywhere, changed only if it would leave its folder or be too long."""
+
+    def stored(name: Column) -> Column:
+        continued = F.regexp_replace(name, "(?s)(.{60})(?=...)", f"$1{_CONTINUED}")
+        return (
+            F.when(name.isin(".", ".."), F.concat(F.lit("%2E"), F.substr(name, F.lit(2))))
+            .when(F.octet_length(name) > _MAX_NAME_BYTES, continued)
+            .otherwise(name)
+        )
+
+    return F.array_join(F.transform(F.array_remove(F.split(path, "/"), ""), stored), "/")

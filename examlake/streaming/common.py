@@ -78,8 +78,8 @@ def add_to_totals(
 ) -> None:
     """Add a batch's sums, one row per key, to the stored ones and compute ``derived`` anew.
 
-    Only the partitions that the batch touches are rewritten. Each stored row has the number of
-    the last batch in it, so a repeated batch is not added twice.
+    Only the partitions that the batch touches are rewritten, all or none of them. Each stored row
+    has the number of the last batch in it, so a repeated batch is not added twice.
     """
     is_stored = F.isnotnull("batch_id")
     already_added = F.coalesce(F.max("batch_id") >= batch_id, F.lit(False))

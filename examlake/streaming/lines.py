@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from examlake.lake import Lake
+from examlake.operators.quality import MALFORMED
 from examlake.plans.curate import curate
 from examlake.plans.ingest import parse
 from examlake.plans.text_load import source_lines
@@ -13,8 +14,6 @@ from examlake.schemas import LONG, TEXT, TEXT_LIST, struct_of
 from examlake.sources.tables import Table
 from examlake.streaming.common import append_batch, start
 
-MALFORMED = "malformed"
-
 
 def curated_lines(lake: Lake, kind: RecordKind) -> Table:
     """The hot, rejected and malformed tables of the stream, one per ``zone``."""

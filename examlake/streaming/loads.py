@@ -8,13 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from examlake.lake import Lake
 from examlake.plans import events, ledger
-from examlake.plans.load import load_uploads
+from examlake.plans.load import load_landing
 from examlake.schemas import HOSPITAL, LONG, NOTIFICATIONS, TEXT, TIME, struct_of
-from examlake.sources import folders
 from examlake.sources.scratch import Workspace
 from examlake.sources.tables import Table
-from examlake.sources.uploads import stream_uploads
-from examlake.streaming.common import FILES_PER_BATCH, append_batch, first_sightings, start
+from examlake.streaming.common import append_batch, first_sightings, start
 
 
 def undecodable_messages(lake: Lake) -> Table:
@@ -38,23 +36,20 @@ def run_requests(lake: Lake) -> Table:
 
 
 def watch_landing(
-    lake: Lake,
-    load_time: datetime | None = None,
-    every: str | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
+    lake: Lake, load_time: datetime | None = None, every: str | None = None
 ) -> StreamingQuery:
-    """Run the whole load on each batch of files that appears in the landing folder.
+    """Run the whole load, at each trigger, on whatever has landed since the last.
 
-    Without a ``load_time`` each batch is stamped with its own. The ledger makes a replayed
-    batch harmless. Spark takes a path only once, so a correction needs a name of its own.
+    Spark's file source takes a path only once, and would miss a correction that is sent under a
+    name used before. So the stream only keeps the time, and each batch lists the folder. The
+    ledger makes a replayed batch harmless. Without a ``load_time`` each is stamped with its own.
     """
-    folders.make(lake.spark, lake.landing)
-    return start(
-        stream_uploads(lake.spark, lake.landing, files_per_batch),
-        lambda uploads, _: load_uploads(lake, uploads, load_time),
-        lake.progress("landing"),
-        every,
-    )
+    clock = lake.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+
+    def handle(*_: object) -> None:
+        load_landing(lake.spark, lake.root, load_time)
+
+    return start(clock, handle, lake.progress("landing"), every)
 
 
 def load_on_notification(

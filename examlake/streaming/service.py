@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from examlake.functions.dates import as_utc
 from examlake.lake import Lake
 from examlake.plans.curate import hot_rows
-from examlake.plans.extend import Growth, add_part
+from examlake.plans.extend import Growth, waiting_parts, with_growth
 from examlake.plans.ingest import of_kind
 from examlake.records import EXAMS, KINDS, PATIENTS, RecordKind
 from examlake.schemas import FILED_SERVICE, HOSPITAL, LONG, SERVICE_FOLDERS, struct_of
@@ -58,9 +58,12 @@ def join_streams(
         with Workspace(lake.spark) as work:
             hospitals = work.keep(batch.select(HOSPITAL).distinct())
             run_for_each(lake.spark, KINDS, partial(_remember, lake, batch, batch_id))
-            sides = (_growth(lake, kind, hospitals, batch_id) for kind in (PATIENTS, EXAMS))
-            year = as_utc(load_time).year
-            add_part(live_service(lake), hospitals, *sides, year, f"batch-{batch_id}")
+            sides = [_growth(lake, kind, hospitals, batch_id) for kind in (PATIENTS, EXAMS)]
+            year, part = as_utc(load_time).year, f"batch-{batch_id}"
+            live_service(lake).rewrite(
+                waiting_parts(hospitals),
+                lambda waiting: with_growth(waiting, *sides, year, part, work),
+            )
 
     both = patients.unionByName(exams, allowMissingColumns=True)
     return start(both, handle, lake.progress("live_service"), every)

@@ -71,6 +71,19 @@ EXAM_LINES = [
     "",
     EXAM_HEADER,
 ]
+MENDABLE = b"\n".join(
+    [
+        b"p1;is a header",
+        "p1;2020-03-05;HOSP;RT-PCR;x;não;;".encode("latin-1"),
+        b"p2;5/3/2020;HOSP;RT-PCR;x;one semicolon too many;;;",
+        b"p2|2020-03-05|short",
+        *(
+            exam_line("p2", result, collected).encode()
+            for collected in ("2020-02-30", "2020-3-05", "5/3/2020 10:30", "31/2/2020 10:30")
+            for result in ("a;b", " ")
+        ),
+    ]
+)
 
 
 def write_snapshot(folder: Path, **tables: list[dict]) -> str:
@@ -89,6 +102,7 @@ def write_awkward_snapshot(folder: Path) -> str:
         raw_exams=_exams(chance),
         arrival_events=_events(chance, uploads),
         notifications=_messages(chance, uploads),
+        withdrawal_requests=_requests(),
         **_text_tables(),
     )
 
@@ -138,9 +152,24 @@ def _uploads() -> list[dict]:
         upload("input/checksumMaio.zip", stored.replace(b"SANTOS", b"SANTAS", 1)),
         upload("input/Março.zip", whole),
         upload("drafts/Maio.zip", whole),
+        upload("backup/" + "pasta com acentuação/" * 12 + "x" * 300, whole),
+        upload("input/" + "longo" * 60 + "Maio.zip", small("7", 4, "long name")),
+        upload("input/aMaio.zip.zip", small("7", 5, "same stem")),
+        upload("input/fixMaio.zip", small("7", 6, "before the rollback"), -30_000),
+        upload("input/fixMaio_v2.zip", b"", 20),
+        upload("input/fixMaio_v3.zip", small("7", 6, "same time as a bad one"), 20),
+        upload("input/fix_v1Maio_v4.zip", zipped(("7_Pacientes_6", ""), ("7_Exames_6", exams)), 20),
+        upload("input/mendMaio.zip", zipped(("7_Pacientes_7", not_utf8), ("7_Exames_7", MENDABLE))),
     ]
 
 
+def _requests() -> list[dict]:
+    named = [(hospital, "p1") for hospital in ("HOSPA", "7", "", None, HOSPITALS[4], "unknown")]
+    named += [("007", patient_id) for patient_id in (" p1", "p9", "ID_PACIENTE", "", None)]
+    columns = "request_id", "requested_at", "id_entidade", "id_paciente"
+    return [dict(zip(columns, (n, at(n), *key))) for n, key in enumerate(named + named[:2])]
+
+
 def _origin(chance: random.Random, marker: str) -> dict:
     return {
         "id_entidade": chance.choice(HOSPITALS),

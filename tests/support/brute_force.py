@@ -23,6 +23,7 @@ MARKERS = {"patients": "Pacientes", "exams": "Exames"}
 FIELDS = {"patients": PATIENT_HEADER.lower().split("|"), "exams": EXAM_HEADER.lower().split("|")}
 SCHEMAS = {"patients": RAW_PATIENTS, "exams": RAW_EXAMS}
 LOADED_AT = datetime(2021, 6, 12, 13, 45, 10, tzinfo=timezone.utc)
+ROLLED_BACK_TO = datetime(2021, 5, 22, tzinfo=timezone.utc)
 
 
 def unzip(content: bytes) -> list[tuple[str, bytes]] | None:
@@ -78,8 +79,27 @@ def parse_line(line: bytes, role: str) -> dict | str:
 def is_hot(record: dict) -> bool:
     if "de_exame" in record:
         needed = [record["id_paciente"], record["de_origem"], record["de_exame"]]
-        return all([*needed, record["de_resultado"].split()])
-    return all(record[name] for name in ("id_paciente", "aa_nascimento", "cd_municipio", "cd_pais"))
+        return all([*needed, (record["de_resultado"] or "").split()])
+    needed = (record[name] for name in ("id_paciente", "cd_municipio", "cd_pais"))
+    return all(needed) and record["aa_nascimento"] != ""
+
+
+def repair(line: bytes, role: str) -> tuple[list[str], str]:
+    repairs = [] if is_utf8(line) else ["latin1"]
+    text = line.decode("latin-1" if repairs else "utf-8")
+    if "|" not in text and text.count(";") == len(FIELDS[role]) - 1:
+        repairs, text = [*repairs, "semicolons"], text.replace(";", "|")
+    fields = text.split("|")
+    if role == "exams" and len(fields) >= 8:
+        if re.fullmatch(r"\d{4}-\d\d-\d\d", fields[1], re.ASCII):
+            fields[1] = "/".join(reversed(fields[1].split("-")))
+        elif re.fullmatch(r".* \d\d:\d\d", fields[1], re.ASCII) and parse_date(fields[1][:-6]):
+            fields[1] = fields[1][:-6]
+    return repairs + ["date"] * ("|".join(fields) != text), "|".join(fields)
+
+
+def line_owner(line: bytes, line_no: int) -> str | None:
+    return re.split(b"[|;]", line)[0].decode(errors="surrogateescape") if line_no else None
 
 
 def decode(payload: str | None) -> tuple:
@@ -253,9 +273,12 @@ class Snapshot:
                 yield *record, old[record], new[record]
 
     def delivery_ledger(self):
-        for path, (one, other) in self.accepted.items():
+        uses = Counter()
+        for path, (one, other) in sorted(self.accepted.items()):
             stem = ("/" + path.removeprefix("/")).replace("/input/", "").replace(".zip", "")
+            uses[stem] += 1
             kept_at = f"processed/{stem}_2021_06_12_13_45_10_000000.zip"
+            kept_at += f".{uses[stem]}" if uses[stem] > 1 else ""
             sizes = len(self.uploads[path]["zip_bytes"]), len(one.lines), len(other.lines)
             yield path, *one.key, other.key[1], kept_at, *sizes, LOADED_AT
 
@@ -287,6 +310,57 @@ class Snapshot:
                 stored += [(row["id_entidade"], f"{zone}_{role}") for zone in zones]
         return [(*key, rows) for key, rows in Counter(stored).items()]
 
+    def stored_after_refresh(self):
+        """The table, hospital and patient of every stored row."""
+        for row in self.refresh_service():
+            yield f"service_{row['route']}", row["id_entidade"], row["id_paciente"]
+        for role in MARKERS:
+            for row in self.merged(role):
+                for zone in ("raw", "hot" if is_hot(row) else "rejected"):
+                    yield f"{zone}_{role}", row["id_entidade"], row["id_paciente"]
+        for path, *_, line_no, _, line in self.malformed_lines():
+            yield "quarantine", self.accepted[path][0].key[0], line_owner(line, line_no)
+        for pair in self.accepted.values():
+            yield "ledger", pair[0].key[0], None
+            for file in pair:
+                for line_no, line in enumerate(file.lines):
+                    yield "stage", file.key[0], line_owner(line, line_no)
+
+    def withdraw_patient(self):
+        requests = self.table("withdrawal_requests")
+        asked = set(filter(all, ((row["id_entidade"], row["id_paciente"]) for row in requests)))
+        owners = defaultdict(list)
+        for table, hospital, owner in self.stored_after_refresh():
+            owners[table, hospital].append(owner)
+        for (table, hospital), ids in owners.items():
+            gone = [owner for owner in ids if (hospital, owner) in asked]
+            yield table, hospital, len(ids), len(ids) - len(gone), len(set(gone)), 0
+
+    def rollback_loads(self):
+        earlier = Snapshot(self.data_dir)
+        earlier.uploads = {
+            path: row for path, row in self.uploads.items() if row["modified_at"] < ROLLED_BACK_TO
+        }
+        served = Counter(row["id_entidade"] for row in earlier.refresh_service())
+        for role in MARKERS:
+            restored = {file.key: file.path for file in earlier.current(role)}
+            after = defaultdict(list)
+            for row in earlier.merged(role):
+                after[row["id_entidade"], row["delivery"]].append(row)
+            for file in self.current(role):
+                if file.path not in earlier.uploads:
+                    rows, source = after[file.key], restored.get(file.key)
+                    outcome = "earlier_archive" if source else "history" if rows else "removed"
+                    counts = len(file.rows), len(rows), sum(map(is_hot, rows)), served[file.key[0]]
+                    yield role, *file.key, outcome, source, *counts
+
+    def recover_quarantined_lines(self):
+        for path, role, _, line_no, _, line in self.malformed_lines():
+            repairs, text = repair(line, role)
+            record = parse_line(text.encode(), role)
+            zone = "malformed" if isinstance(record, str) else ("rejected", "hot")[is_hot(record)]
+            yield path, role, line_no, repairs, text, zone
+
     def load_text_files(self):
         lines = {"patients": self.table("patient_lines"), "exams": self.table("exam_lines")}
         for line in lines["patients"]:

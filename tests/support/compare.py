@@ -8,7 +8,10 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from examlake.lake import Lake
+from examlake.plans import serve
 from examlake.queries.sql import statement
+from examlake.records import KINDS
 from examlake.sources.snapshot import TABLES
 
 
@@ -53,6 +56,12 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     )
 
 
+def assert_served_as_rebuilt(lake: Lake) -> None:
+    """The service tables hold what a full rebuild from the hot zones in 2021 would give."""
+    rebuilt = serve.exams_per_patient(*(lake.hot(kind).read() for kind in KINDS), 2021)
+    assert_same_rows(serve.read_service(lake), rebuilt)
+
+
 def _frozen(value: object) -> object:
     if isinstance(value, dict):
         value = list(value.values())

@@ -55,6 +55,15 @@ def test_a_day_of_operations(spark, lake, tmp_path, capsys):
     with pytest.raises(FileExistsError):
         run("import-history", str(tmp_path))
 
+    frame(spark, [patient("p1")], RAW_PATIENTS).write.parquet(str(tmp_path / "requests"))
+    run("withdraw", str(tmp_path / "requests"))
+    assert lake.patient_master.read().count() == lake.patient_history.read().count() == 1
+    run("recover", *as_of)
+    run("compact", "--target-mib", "1")
+    assert_same_rows(serve.read_service(lake).select("id_paciente"), [("p2",)])
+    run("roll-back", "2021-01-01", *as_of)
+    assert serve.read_service(lake).isEmpty()
+
 
 @pytest.mark.parametrize(
     ("command", "written"),

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from examlake.operators import joins, skew
-from examlake.operators.joins import JOIN_TYPES, merge_join
+from examlake.operators.joins import JOIN_TYPES, KeyCensus, count_keys, merge_join
 from tests.support.compare import assert_same_rows, records
 
 
@@ -86,6 +86,16 @@ def test_a_side_is_hashed_only_if_it_fits(sides, monkeypatch, capsys):
         assert ("ShuffledHashJoin" in capsys.readouterr().out) == hashed
 
 
+def test_a_census_spares_the_count_and_changes_no_row(spark, sides):
+    census = count_keys(*sides, ["k"], ["k"], heavy_rows=3)
+    assert census.left_rows == sides[0].count()
+    for known in (census, KeyCensus()):
+        joined = merge_join(*sides, ["k"], how="outer", census=known)
+        assert_same_rows(joined, nested_loops(*sides, ["k"], ["k"], "outer"))
+    unreadable = spark.range(1).select(F.raise_error("was read").cast("string").alias("k"))
+    merge_join(unreadable, unreadable, ["k"], how="left", left_is_smaller=True, census=census)
+
+
 def test_a_table_joins_to_itself(sides):
     left = sides[0]
     joined = merge_join(left, left, ["k"], heavy_rows=3)

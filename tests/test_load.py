@@ -1,7 +1,9 @@
 """The batch loads on real folders: zones, corrections, failures and restarts."""
 
+import io
 import itertools
 import os
+import zipfile
 from contextlib import nullcontext
 from datetime import datetime
 from functools import partial
@@ -10,25 +12,17 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from examlake.plans import curate, events, extend, ledger, serve, text_load
+from examlake.plans import curate, events, ledger, serve, text_load
 from examlake.plans.history import import_history
-from examlake.plans.load import (
-    STEPS,
-    LoadStopped,
-    MalformedDelivery,
-    Run,
-    UploadChanged,
-    load_landing,
-    load_uploads,
-)
+from examlake.plans.load import load_landing, load_uploads
 from examlake.plans.patients import current_patients, upsert_patients
+from examlake.plans.runs import STEPS, LoadStopped, MalformedDelivery, Run, UploadChanged
 from examlake.records import EXAMS, PATIENTS
 from examlake.reports.zones import row_counts
 from examlake.schemas import ARRIVAL_EVENTS, RAW_EXAMS, RAW_PATIENTS, SERVICE
 from examlake.sources.scratch import shared_folder
 from examlake.sources.tables import Table
 from examlake.sources.uploads import read_uploads
-from examlake.streaming.loads import watch_landing
 from tests.support.builders import (
     BUCKET,
     EXAM_HEADER,
@@ -44,7 +38,7 @@ from tests.support.builders import (
     patient_line,
     text_file,
 )
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, assert_served_as_rebuilt
 
 LOAD_TIME = datetime(2021, 6, 12, 13, 45, 10)
 
@@ -140,14 +134,31 @@ def test_an_archive_from_another_folder_is_loaded_but_stays_there(spark, lake, t
     assert_same_rows(ledger.read_ledger(lake).select("processed_path", "exam_rows"), [(None, 4)])
 
 
-def test_an_oversized_upload_is_reported_without_being_read(lake, monkeypatch, set_conf):
-    monkeypatch.setattr("examlake.sources.uploads.MAX_UPLOAD_BYTES", 100)
-    set_conf("spark.sql.sources.binaryFile.maxLength", "100")
-    land(lake, "input/aMaio.zip", FIRST)
+def test_an_archive_of_any_size_is_read_in_place(lake):
+    # Its members lie beyond 4 GiB, which takes ZIP64; the gap before them takes no room on disk.
+    path = land(lake, "input/aMaio.zip", b"")
+    with path.open("wb") as file:
+        file.seek(5 << 30)
+        with zipfile.ZipFile(io.BytesIO(FIRST)) as small, zipfile.ZipFile(file, "w") as large:
+            for name in small.namelist():
+                large.writestr(name, small.read(name))
     load(lake)
-    land(lake, "input/bMaio.zip", FIRST)
-    watch_landing(lake).awaitTermination()
-    assert_same_rows(lake.bad_uploads.read().select("status"), [("too_large",)] * 2)
+    assert counts(lake) == FIRST_COUNTS
+    assert ledger.read_ledger(lake).first()["size_bytes"] > 5 << 30
+
+
+def test_hidden_and_empty_files_are_seen_and_each_ledger_row_has_its_own_bytes(lake):
+    names = ["input/_aMaio.zip", "input/_aMaio.zip.zip", "input/.b/cMaio.zip", "input/_aMaio.zip"]
+    contents = {f"Exames_{n}": delivery("A", n, [patient_line("p1")], []) for n in range(4)}
+    land(lake, "input/emptyMaio.zip", b"")
+    for number, (name, content) in enumerate(zip(names, contents.values())):
+        land(lake, name, content)
+        if number >= 2:
+            load(lake)
+    entries = ledger.read_ledger(lake).collect()
+    kept = {row.exam_delivery: Path(lake.root, row.processed_path).read_bytes() for row in entries}
+    assert kept == contents
+    assert_same_rows(lake.bad_uploads.read().select("status"), [("unreadable",)])
 
 
 def test_a_correction_replaces_its_delivery_whole_and_touches_no_other(lake):
@@ -172,8 +183,7 @@ def test_a_correction_replaces_its_delivery_whole_and_touches_no_other(lake):
     assert ledger.read_stage(lake).select("zip_path").distinct().count() == 5
 
 
-def test_a_large_hospital_is_added_to_until_a_correction_or_a_retry_rebuilds_it(lake, monkeypatch):
-    monkeypatch.setattr(extend, "MIN_EXTENDED_BYTES", 0)
+def test_a_hospital_is_added_to_until_a_correction_or_a_retry_rebuilds_it(lake):
     clock = itertools.count()
 
     def send(hospital, number, patient_ids, exam_ids):
@@ -182,8 +192,7 @@ def test_a_large_hospital_is_added_to_until_a_correction_or_a_retry_rebuilds_it(
 
     def parts_after_load():
         load(lake)
-        rebuilt = serve.exams_per_patient(lake.hot(PATIENTS).read(), lake.hot(EXAMS).read(), 2021)
-        assert_same_rows(serve.read_service(lake), rebuilt)
+        assert_served_as_rebuilt(lake)
         return {row.part for row in lake.service.files().where("hospital = 'A'").collect()}
 
     send("A", 1, "abc", "ad")
@@ -207,6 +216,52 @@ def test_a_large_hospital_is_added_to_until_a_correction_or_a_retry_rebuilds_it(
     assert parts_after_load() == {"base"}
 
 
+def test_a_load_serves_what_was_curated_again_before_it(lake):
+    lines = [patient_line("p1")], [exam_line("p1", collected="")]
+    rules = curate.plausibility_rules(day(0))
+    for hospital in "AB":
+        land(lake, f"input/{hospital}Maio.zip", delivery(hospital, 1, *lines))
+    load(lake)
+    for hospital in "AB":
+        curate.recurate_delivery(lake, EXAMS, hospital, "Exames_1", rules)
+    land(lake, "input/AJunho.zip", delivery("A", 2, [patient_line("p2")], []))
+    load(lake)
+    served = serve.read_service(lake).select("id_entidade", "id_paciente", "de_exame")
+    assert_same_rows(served, [("A", "p1", None), ("A", "p2", None), ("B", "p1", None)])
+
+
+def test_a_stopped_run_is_finished_even_if_its_upload_was_replaced(lake):
+    land(lake, "input/aMaio.zip", delivery("A", 1, [patient_line("first")], []))
+    with pytest.raises(LoadStopped):
+        load(lake, stop_after="curated")
+    land(lake, "input/aMaio.zip", delivery("A", 2, [patient_line("second")], []), 1)
+    load(lake)
+    entered = ledger.read_ledger(lake).select("patient_delivery")
+    assert_same_rows(entered, [("Pacientes_1",), ("Pacientes_2",)])
+    assert_same_rows(serve.read_service(lake).select("id_paciente"), [("first",), ("second",)])
+
+
+def test_the_newest_version_wins_whether_it_came_zipped_or_not(lake):
+    def served():
+        load(lake)
+        return [row["id_paciente"] for row in serve.read_service(lake).collect()]
+
+    patients = text_file(PATIENT_HEADER, [patient_line("text"), "short"]).encode()
+    land(lake, "text/pacientes/A_Pacientes_1.csv", patients, 10)
+    land(lake, "text/exames/A_Exames_1.csv", b"", 9)
+    land(lake, "text/exames/A_Exames_2.csv", b"no partner")
+    land(lake, "input/olderMaio.zip", delivery("A", 1, [patient_line("older")], []), 5)
+    assert served() == ["text"]
+    assert files(lake, "landing") == {"landing/text/exames/A_Exames_2.csv"}
+    entry = ledger.read_ledger(lake).where("upload_form = 'text'").first()
+    kept = Path(lake.root, entry.processed_path, "pacientes/A_Pacientes_1.csv")
+    assert (kept.read_bytes(), entry.patient_line_count) == (patients, 3)
+    assert lake.malformed(PATIENTS).read().count() == 1
+
+    land(lake, "input/newerMaio.zip", delivery("A", 1, [patient_line("newer")], []), 15)
+    assert served() == ["newer"]
+
+
 def test_the_first_load_of_a_year_brings_every_hospitals_ages_up_to_date(lake):
     land(lake, "input/aMaio.zip", delivery("HOSPA", 1, [patient_line("p1")], []))
     load(lake)

@@ -1,13 +1,14 @@
 """Co-grouping, ranking, trimming, components, parsing and rules, on heavy and ordinary keys."""
 
 import random
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from examlake.operators import components, skew
 from examlake.operators.cogroup import cogroup
+from examlake.operators.joins import attach
 from examlake.operators.parsing import Layout, parse_lines
 from examlake.operators.quality import apply_rules, passes
 from examlake.operators.ranking import histogram, order_statistics
@@ -99,27 +100,21 @@ def test_components_of_chains_stars_and_random_links(spark, monkeypatch):
     assert len(steps) <= 12
 
 
-def test_gather_keeps_small_keys_whole_and_cuts_large_ones(spark):
-    rows = spark.range(0, 6000, 1, 6).withColumn("k", F.when(F.col("id") < 600, F.col("id") % 20))
-    gathered = skew.gather(rows, ["k"], piece_rows=500)
-    placed = gathered.select("k", F.spark_partition_id()).distinct().collect()
-    tasks = Counter(row["k"] for row in placed)
-    assert tasks.pop(None) > 3
-    assert set(tasks.values()) == {1}
-    assert_same_rows(gathered, rows)
-
-
 def test_salts_do_not_depend_on_the_order_in_which_a_task_meets_its_rows(spark):
     rows = spark.range(0, 500, 1, 4)
     reordered = rows.sortWithinPartitions(F.desc("id"))
     assert_same_rows(*(r.withColumn("salt", skew.salt(r, F.lit(7))) for r in (rows, reordered)))
 
 
-def test_thinning_applies_only_within_its_size_bound(spark, monkeypatch):
-    rows, partners = spark.range(10), spark.range(3)
-    assert skew.thinned_for(rows, partners, ["id"]).count() == 3
-    monkeypatch.setattr(skew, "MAX_FILTER_KEYS", 2)
-    assert skew.thinned_for(rows, partners, ["id"]) is rows
+@pytest.mark.parametrize("limit", [1000, 0], ids=["broadcast", "salted"])
+def test_a_table_is_attached_by_broadcast_only_within_its_size_bound(spark, limit, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", limit)
+    rows = spark.createDataFrame([("a",), ("a",), (None,), ("b",)], "k string")
+    table = spark.createDataFrame([("a", 1), (None, 2)], "k string, v int")
+    assert skew.is_small(table) == bool(limit)
+    assert not skew.is_small(table.withColumn("long", F.lit("x" * 1000)))
+    expected = [("a", 1), ("a", 1), (None, 2), ("b", None)]
+    assert_same_rows(attach(rows, table, ["k"], "left"), expected)
 
 
 def test_any_layout_can_be_parsed(spark):

@@ -3,13 +3,15 @@
 import csv
 import json
 import random
+import shutil
 import zipfile
-from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from examlake.schemas import (
@@ -22,15 +24,15 @@ from examlake.schemas import (
     SchemaMismatch,
     struct_of,
 )
-from examlake.sources import archives, exports, tables
+from examlake.sources import archives, exports, files, tables
 from examlake.sources.scratch import Workspace, shared_folder
 from examlake.sources.snapshot import read_table
 from examlake.sources.tables import Table
 from examlake.sources.textfiles import read_text_files, write_text_files
-from examlake.sources.uploads import move_uploads, read_uploads, restore_uploads
+from examlake.sources.uploads import move_uploads, read_uploads, restore_uploads, storable
 from tests.support.brute_force import split_lines
-from tests.support.builders import day, exam, frame, upload, zipped
-from tests.support.compare import assert_same_rows
+from tests.support.builders import arrow_table, day, exam, frame, upload, zipped
+from tests.support.compare import assert_same_rows, records
 
 ODD_NAMES = ["A", "A_2", "007", "", "a/b=c", "{x,y}", "[1]*?", "%41+ ", "São", "a:b\\c"]
 
@@ -46,7 +48,7 @@ def test_archive_lines_do_not_depend_on_where_blocks_end(spark, method):
     contents = [random_text(seed, 400) for seed in range(3)] + [b"\n", b"\r", b"a\r\r\n"]
     content = zipped(*((f"m{n}", text) for n, text in enumerate(contents)), method=method)
     rows = spark.createDataFrame([(content,)], "zip_bytes binary")
-    listed = rows.withColumn("members", archives.list_members(F.col("zip_bytes")))
+    listed = archives.with_members(rows)
     lines = archives.read_lines(listed, F.col("members"), tasks=8, block_bytes=7)
     assert_same_rows(
         lines.select("ordinal", "line_no", "line_bytes"),
@@ -55,40 +57,59 @@ def test_archive_lines_do_not_depend_on_where_blocks_end(spark, method):
     assert lines.where("ordinal = 0").select(F.spark_partition_id()).distinct().count() > 1
 
 
-def test_damage_anywhere_in_an_archive_never_fails_the_job(spark):
+@pytest.mark.parametrize("as_files", [False, True])
+def test_damage_anywhere_in_an_archive_never_fails_the_job(spark, tmp_path, as_files):
     # A made-up archive with each of its bytes corrupted in turn, and cut at each length.
     whole = zipped(("A_Exames_1.csv", "abc\n" * 50))
     flipped = [whole[:n] + bytes([whole[n] ^ 0xFF]) + whole[n + 1 :] for n in range(len(whole))]
-    rows = [(False, content) for content in flipped]
-    rows += [(True, whole[:n]) for n in range(len(whole))]
-    listed = spark.createDataFrame(rows, "cut boolean, zip_bytes binary").withColumn(
-        "members", archives.list_members(F.col("zip_bytes"))
-    )
-    assert listed.where("cut AND members IS NOT NULL").isEmpty()
+    rows = [upload(f"flipped{n}", content) for n, content in enumerate(flipped)]
+    rows += [upload(f"cut{n}", whole[:n]) for n in range(len(whole))]
+    uploads = frame(spark, rows, UPLOADS)
+    if as_files:
+        restore_uploads(uploads, str(tmp_path))
+        uploads = read_uploads(spark, str(tmp_path))
+    listed = archives.with_members(uploads)
+    assert listed.where("zip_path LIKE 'cut%' AND members IS NOT NULL").isEmpty()
     lines = archives.read_lines(listed, F.col("members"))
     assert_same_rows(lines.select("line_bytes").distinct(), [(b"abc",)])
 
 
 def test_restored_uploads_keep_any_name_and_their_exact_time(spark, tmp_path):
-    names = ["input/a.zip", "/input/a.zip", "input/a.zip/b", "input/", "../up", "_a/.b", "x@1us"]
-    uploads = [upload(name, b"content", n / 7) for n, name in enumerate(names + ODD_NAMES)]
+    names = ["input/a.zip", "/input/a.zip", "input/a.zip/b", "input/", "../up", "_a/.b", "x@@1us"]
+    names += ["é/" * 200, "." * 400]
+    uploads = [upload(name, b"x" * n, n / 7) for n, name in enumerate(names + ODD_NAMES)]
     rows, folder = frame(spark, uploads, UPLOADS), tmp_path / "land ing%20"
     restore_uploads(rows, str(folder))
-    columns = ["zip_path", "modified_at", "zip_bytes"]
-    assert_same_rows(read_uploads(spark, str(folder)).select(*columns), rows.select(*columns))
+    columns = ["zip_path", "zip_bucket", "modified_at", "size_bytes"]
+    expected = rows.withColumn("size_bytes", F.length("zip_bytes")).select(*columns)
+    assert_same_rows(read_uploads(spark, str(folder)).select(*columns), expected)
     assert list(tmp_path.iterdir()) == [folder]
 
 
 def test_moving_overwrites_nothing_stays_below_the_root_and_may_repeat(spark, tmp_path):
-    targets = {"a": "processed/x.zip", "b": "processed/x.zip", "c": "processed/../../c.zip"}
-    for name in targets:
+    def move(name, target):
         (tmp_path / name).write_text(name)
-    rows = [(f"file:{tmp_path / name}", target, datetime.now()) for name, target in targets.items()]
-    moves = spark.createDataFrame(rows, ["file_uri", "processed_path", "modified_at"])
-    for _ in range(2):
-        move_uploads(moves, str(tmp_path))
+        listed = files.list_files(spark, str(tmp_path)).where(F.col("name") == name)
+        kept_uri = F.concat(F.lit(f"file:{tmp_path}/"), storable(F.lit(target)))
+        moves = spark.createDataFrame(listed.withColumn("kept_uri", kept_uri).toArrow())
+        for _ in range(2):
+            move_uploads(moves)
+
+    move("a", "processed/x.zip")
+    move("c", "processed/../../c.zip")
     assert [path.name for path in tmp_path.iterdir()] == ["processed"]
-    assert sorted(path.read_text() for path in tmp_path.rglob("*.zip*")) == ["a", "b", "c"]
+    with pytest.raises(PythonException, match="is in the way"):
+        move("bb", "processed/x.zip")
+    assert sorted(path.read_text() for path in tmp_path.rglob("*.zip")) == ["a", "c"]
+
+
+def test_tasks_get_the_sessions_s3_settings(spark):
+    session = spark.newSession()
+    # The address and the key are made up.
+    session.conf.set("fs.s3a.endpoint", "storage.example")
+    session.conf.set("fs.s3a.access.key", "made-up")
+    options = files.task_storage(session).s3_options
+    assert options == {"endpoint_override": "storage.example", "access_key": "made-up"}
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, set_conf):
@@ -140,10 +161,63 @@ def test_a_folder_that_was_emptied_altogether_can_be_filled_again(spark, table):
     for rows in ([], [], [(2, "007", "y")]):
         table.replace(spark.createDataFrame(rows, table.schema), within)
         assert_same_rows(table.read(within), rows)
-        assert_same_rows(table.files(within).drop("length"), [row[1:] for row in rows])
+        assert_same_rows(table.files(within).select("a", "b"), [row[1:] for row in rows])
     assert table.files(within.limit(0)).isEmpty()
 
 
+def test_clearing_many_partitions_takes_no_more_jobs_than_clearing_two(spark, tmp_path):
+    def jobs_to_clear(partitions):
+        table = Table(spark, str(tmp_path / str(partitions)), struct_of(n=LONG, id=LONG), ("id",))
+        rows = spark.range(partitions).withColumn("n", F.col("id"))
+        table.overwrite(rows)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", table.path)
+        table.replace(rows.limit(0), rows.select("id"))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert table.read().isEmpty()
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(table.path))
+
+    assert jobs_to_clear(200) <= jobs_to_clear(2)
+
+
+@pytest.mark.parametrize("committed", [False, True])
+def test_a_rewrite_that_fails_happens_wholly_or_not_at_all(spark, table, committed, monkeypatch):
+    def add(rows):
+        return rows.withColumn("n", F.col("n") + 10)
+
+    def die_in_mid_swap(*_):
+        shutil.rmtree(Path(table.path, "a=A/b=x"))
+        raise OSError("the process died")
+
+    def die_after_logging(*arguments, overwrite=Table.overwrite):
+        overwrite(*arguments)
+        raise OSError("the process died")
+
+    within, others = spark.createDataFrame([("A",)], "a string"), table.read().where("a != 'A'")
+    untouched = records(others)
+    failure = ("_replace", die_in_mid_swap) if committed else ("overwrite", die_after_logging)
+    with monkeypatch.context() as broken, pytest.raises(OSError, match="died"):
+        broken.setattr(Table, *failure)
+        table.rewrite(within, add)
+    for seen in (table.read(within), table.partition("A").read()):
+        assert_same_rows(seen.select("n"), [(11 if committed else 1,)] * 2)
+
+    table.rewrite(within, add)
+    assert_same_rows(table.read(within).select("n"), [(21 if committed else 11,)] * 2)
+    assert_same_rows(table.read().where("a != 'A'"), untouched)
+
+
+def test_a_later_file_without_a_column_is_named(spark, table, tmp_path):
+    pq.write_table(pa.table({"other": [1]}), Path(table.path, "a=A_2/b=x/zz.parquet"))
+    with pytest.raises(SchemaMismatch, match="zz.parquet: n should be bigint"):
+        table.read(verify=True)
+    exams = arrow_table([exam()], RAW_EXAMS)
+    (folder := tmp_path / "raw_exams.parquet").mkdir()
+    pq.write_table(exams, folder / "1.parquet")
+    pq.write_table(exams.drop_columns("dt_coleta"), folder / "2.parquet")
+    with pytest.raises(SchemaMismatch, match="2.parquet: dt_coleta"):
+        read_table(spark, str(tmp_path), "raw_exams")
+
+
 def test_a_stray_file_does_not_get_the_folder_around_it_cleared(spark, table):
     stray = Path(table.path, "a=A/notes.txt")
     stray.write_text("keep")

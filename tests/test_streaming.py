@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from examlake.plans import ledger, serve
 from examlake.plans.history import store_raw
 from examlake.records import EXAMS, PATIENTS
+from examlake.reports.zones import upload_report
 from examlake.schemas import ARRIVAL_EVENTS, NOTIFICATIONS, RAW_EXAMS, RAW_PATIENTS, TEXT_LINES
 from examlake.streaming import common, lines, loads, monitors, service
 from examlake.streaming.replay import periods
@@ -34,14 +35,14 @@ LOAD_TIME = datetime(2021, 6, 12)
 
 @pytest.fixture
 def catch_up(monkeypatch):
-    """Run a job such that each batch fails once after its writes, and is replayed on restart."""
-    failed_before = set()
+    """Run a job such that its next batch fails after its writes, and is replayed on restart."""
+    handled = []
 
     def start(stream, handle, progress, every):
         def handle_then_fail(batch, batch_id):
             handle(batch, batch_id)
-            if batch_id not in failed_before:
-                failed_before.add(batch_id)
+            handled.append(batch_id)
+            if len(handled) == 1:
                 raise OSError("lost before its progress was saved")
 
         return common.start(stream, handle_then_fail, progress, every)
@@ -50,9 +51,11 @@ def catch_up(monkeypatch):
         monkeypatch.setattr(module, "start", start)
 
     def run(job):
+        handled.clear()
         with pytest.raises(StreamingQueryException, match="lost before its progress"):
             job().awaitTermination()
         job().awaitTermination()
+        assert handled[0] == handled[1]
 
     return run
 
@@ -84,6 +87,17 @@ def test_archives_may_land_in_any_order(lake, catch_up):
     assert lake.read_landing().isEmpty()
 
 
+def test_a_correction_under_a_used_name_is_loaded_even_with_the_same_time(lake, catch_up):
+    for content in (b"", *(delivery("A", 1, [patient_line(name)], []) for name in ("p1", "p2"))):
+        land(lake, "input/aMaio.zip", content)
+        catch_up(partial(loads.watch_landing, lake, LOAD_TIME))
+    assert_same_rows(serve.read_service(lake).select("id_paciente"), [("p2",)])
+    assert_same_rows(
+        upload_report(lake).select("upload_no", "status", "patient_rows", "service_rows"),
+        [(1, "unreadable", 0, None), (2, "accepted", 0, 1), (3, "accepted", 1, 1)],
+    )
+
+
 def test_a_queue_loads_an_archive_once_and_keeps_bad_payloads(lake, feed, catch_up):
     land(lake, "input/aMaio.zip", delivery("A", 1, [patient_line("p1")], [exam_line("p1")]))
     late, early = message(1, "input/aMaio.zip", 9), message(2, "/input/aMaio.zip", 3)
