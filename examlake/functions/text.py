@@ -11,6 +11,8 @@ WHITE_SPACE = r"\t-\r\x1c-\x1f\x85\p{Z}"
 
 BYTE_ORDER_MARK = "\ufeff"
 
+DIGEST_LENGTH = 64
+
 # Each precomposed letter of the Latin blocks, with the letter that carries its accents.
 _BASE_LETTERS = {
     letter: decomposed[0]
@@ -60,6 +62,14 @@ def fold(text: Column) -> Column:
     return strip_accents(normalize_text(text))
 
 
+def short_key(text: Column) -> Column:
+    """A key to group or join free text by: the text if it is short, and else its SHA-256.
+
+    Only digests have ``DIGEST_LENGTH`` bytes, so the two kinds of key never meet.
+    """
+    return F.when(F.octet_length(text) < DIGEST_LENGTH, text).otherwise(F.sha2(text, 256))
+
+
 def recode(text: Column, sentinel: str, replacement: str) -> Column:
     """Replace one whole value, by exact case."""
     return F.when(text == sentinel, replacement).otherwise(text)

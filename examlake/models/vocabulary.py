@@ -12,9 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from examlake.functions.numbers import parse_number
-from examlake.functions.text import fold, matches, squeeze
+from examlake.functions.text import DIGEST_LENGTH, fold, matches, short_key, squeeze
+from examlake.functions.units import decades_between
 from examlake.operators.columns import most_frequent, with_column_once
+from examlake.operators.joins import attach
 from examlake.operators.skew import lookup
+from examlake.reports.results import with_result_text
 from examlake.schemas import HOSPITAL, MEASURE_KEY, VISIT_KEY
 from examlake.session import run_together
 from examlake.sources.scratch import materialize
@@ -28,9 +31,9 @@ MEANINGS = {
     "inconclusive": "inconclusivo|indeterminado",
 }
 
-# Two units are taken for one quantity on two scales if each has this many values, and their
-# medians are a power of ten apart to within this part of a decade.
-MIN_VALUES, SCALE_TOLERANCE = 20, 0.2
+# A conversion is doubted if both units have this many values, and their medians are further than
+# this part of a decade from what the units say.
+MIN_VALUES, SCALE_TOLERANCE = 20, 0.5
 
 SOURCE_KEY = [HOSPITAL, *MEASURE_KEY]
 _ANALYTE = ["exam", "analyte"]
@@ -58,7 +61,8 @@ def learn_measures(hot_exams: DataFrame) -> DataFrame:
 
     Names that differ only in case, spacing or accents take the spelling that most hospitals
     use, and so does each analyte's unit. A missing unit is the one that the same hospital
-    usually gives. A unit that the values do not show to be convertible is left as it is.
+    usually gives. Factors come from the units' prefixes, never from the values. A unit that
+    measures something else, or whose values belie it, is left as it is and ``needs_review``.
     """
     value = F.when(F.col("number") > 0, F.col("number"))
     uses = materialize(
@@ -89,6 +93,7 @@ def learn_measures(hot_exams: DataFrame) -> DataFrame:
             *_ANALYTE,
             F.when(factor.isNull(), F.col("own_unit")).otherwise(F.col("unit")).alias("unit"),
             F.coalesce(factor, F.lit(1.0)).alias("factor"),
+            factor.isNull().alias("needs_review"),
             "exam_rows",
         )
     )
@@ -98,24 +103,30 @@ def learn_wordings(hot_exams: DataFrame) -> DataFrame:
     """The ``wordings`` of a vocabulary.
 
     Within an exam, results with one of the ``MEANINGS``, or that differ only in accents, take
-    the wording that most hospitals use for it.
+    the wording that most hospitals use for it. Long results are voted on by their digests.
     """
-    result = F.col("de_resultado")
+    result, folded = F.col("de_resultado"), F.col("folded")
+    worded = with_column_once(hot_exams, "number", parse_number(result)).where(F.isnull("number"))
+    is_long = F.octet_length(result) >= DIGEST_LENGTH
     uses = materialize(
-        with_column_once(hot_exams, "number", parse_number(result))
-        .where(F.isnull("number"))
-        .groupBy(HOSPITAL, "de_exame", result)
+        worded.groupBy(
+            HOSPITAL,
+            "de_exame",
+            short_key(result).alias("result_key"),
+            F.when(is_long, short_key(fold(result))).alias("folded"),
+        )
         .agg(F.count("*").alias("exam_rows"))
-        .withColumn("folded", fold(result))
-        .withColumn("meaning", _meaning(F.col("folded")))
+        .withColumn("folded", F.coalesce(folded, fold(F.col("result_key"))))
+        .withColumn("meaning", _meaning(folded))
     )
-    sense = [fold(F.col("de_exame")), "meaning", F.when(F.isnull("meaning"), F.col("folded"))]
-    return materialize(
-        _vote(uses, result, sense, "wording")
-        .where((F.col("wording") != result) | F.isnotnull("meaning"))
-        .select("de_exame", result, "wording", "meaning")
+    sense = [fold(F.col("de_exame")), "meaning", F.when(F.isnull("meaning"), folded)]
+    chosen = materialize(
+        _vote(uses, F.col("result_key"), sense, "wording")
+        .where((F.col("wording") != F.col("result_key")) | F.isnotnull("meaning"))
+        .select("de_exame", "result_key", "wording", "meaning")
         .distinct()
     )
+    return materialize(with_result_text(chosen, "wording", hot_exams))
 
 
 def recode(hot_exams: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -126,8 +137,9 @@ def recode(hot_exams: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     one. What the vocabulary has not seen is left as it was sent.
     """
     result = F.col("de_resultado")
-    known = lookup(hot_exams, vocabulary.measures, SOURCE_KEY, "left")
-    known = lookup(known, vocabulary.wordings, ["de_exame", "de_resultado"], "left")
+    keyed = hot_exams.withColumn("result_key", short_key(result))
+    known = attach(keyed, vocabulary.measures, SOURCE_KEY, "left")
+    known = attach(known, vocabulary.wordings, ["de_exame", "result_key"], "left")
     known = known.withColumn("number", parse_number(F.regexp_replace(result, r"\A[<>]=? ?", "")))
     is_number = F.isnotnull("number")
     return known.select(
@@ -171,10 +183,10 @@ def _pooled_level() -> Column:
 
 def _conversion_factor() -> Column:
     """What turns ``own_unit`` into ``unit``, or null if that is unknown."""
-    decades = F.col("unit_level") - F.col("own_level")
-    clean_step = (F.col("analyte") != "") & (F.abs(decades - F.rint(decades)) <= SCALE_TOLERANCE)
+    decades = decades_between(F.col("own_unit"), F.col("unit"))
+    error = F.abs(F.col("unit_level") - F.col("own_level") - decades)
     return F.when(F.col("own_unit").eqNullSafe(F.col("unit")), 1.0).when(
-        clean_step, F.pow(10.0, F.rint(decades))
+        F.coalesce(error, F.lit(0.0)) <= SCALE_TOLERANCE, F.pow(10.0, decades)
     )
 
 

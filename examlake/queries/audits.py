@@ -49,8 +49,9 @@ def small_patient_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publishable_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the current patient records with places hidden wherever under five would share one."""
-    return patients.withhold_places(inputs.patients(spark, data_dir))
+    """Give each patient's traits without any id, hiding places that under five would share."""
+    traits = inputs.patients(spark, data_dir).select(*patients.QUASI_IDENTIFIERS)
+    return patients.withhold_places(traits)
 
 
 def unserved_exams(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from examlake.queries.inputs import hot_exams, hot_patients
-from examlake.reports import results, volumes
+from examlake.reports import markers, results, volumes
 
 
 def exam_volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,3 +74,8 @@ def analyte_monthly_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 def trimmed_reference_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each analyte's usual level and spread, removing outliers pass by pass."""
     return results.usual_levels(hot_exams(spark, data_dir))
+
+
+def analytes_by_test_result(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each analyte's values between days with a positive and a negative virus test."""
+    return markers.by_test_result(hot_exams(spark, data_dir))

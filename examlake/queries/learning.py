@@ -5,12 +5,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from examlake.models import blood, demand, identity, vocabulary
-from examlake.queries.inputs import hot_exams, new_lake
+from examlake.models import blood, demand, identity, nowcast, vocabulary
+from examlake.queries.inputs import hot_exams, new_lake, raw
+from examlake.records import EXAMS
 from examlake.reports.results import blood_counts
+from examlake.sources import folders
 
 TEST_FROM = date(2021, 2, 1)
 FORECAST_HISTORY = (date(2020, 3, 1), date(2021, 3, 14))
+NOWCAST_DAY = date(2021, 3, 4)
 
 log = logging.getLogger(__name__)
 
@@ -20,11 +23,18 @@ def link_reissued_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.link_ids(hot_exams(spark, data_dir))
 
 
-def predict_positive_from_blood_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn to predict a positive test from the blood count, report how well, and score all."""
+def predict_positive_from_blood_count(
+    spark: SparkSession, data_dir: str, report_folder: str | None = None
+) -> DataFrame:
+    """Learn to predict a positive test from the blood count, report how well, and score all.
+
+    The report is logged, and written to ``report_folder``, which must be new; or to a new lake.
+    """
     scored = blood.score_positivity(blood.labelled_counts(hot_exams(spark, data_dir), TEST_FROM))
-    quality = new_lake(spark).store("reports/positivity_model", blood.held_out_quality(scored))
-    log.info("positivity model on the test rows: %s", quality.first().asDict())
+    report_folder = report_folder or f"{new_lake(spark).root}/reports/positivity_model"
+    blood.held_out_quality(scored).write.parquet(report_folder)
+    quality = spark.read.parquet(folders.literal(report_folder)).first().asDict()
+    log.info("positivity model on the test rows, as written to %s: %s", report_folder, quality)
     return scored
 
 
@@ -38,6 +48,13 @@ def forecast_daily_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.backtest(hot_exams(spark, data_dir), *FORECAST_HISTORY)
 
 
+def nowcast_recent_cases(
+    spark: SparkSession, data_dir: str, as_of: date = NOWCAST_DAY
+) -> DataFrame:
+    """Correct the last eight weeks' cases for undelivered exams, next to what came later."""
+    return nowcast.backtest(raw(spark, data_dir, EXAMS), as_of)
+
+
 def harmonise_lab_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn common names, units and wordings, and recode every accepted exam to them."""
     exams = hot_exams(spark, data_dir)

@@ -4,8 +4,9 @@ SELECT id_entidade, id_paciente, dt_coleta, de_exame, de_analito, cd_unidade,
        count(DISTINCT number) + count(DISTINCT de_resultado) FILTER (number IS NULL)
            AS different_results,
        count(*) AS exam_rows,
-       first(de_resultado ORDER BY data_carga, de_resultado) AS first_result,
-       last(de_resultado ORDER BY data_carga, de_resultado) AS last_result
+       first(de_resultado ORDER BY number NULLS FIRST, de_resultado) AS one_result,
+       last(de_resultado ORDER BY number NULLS FIRST, de_resultado) AS other_result,
+       id_paciente = 'SEMCADASTRO' AS is_placeholder
 FROM (
     SELECT *, CASE WHEN regexp_full_match(de_resultado, '-?[0-9]+([.,][0-9]+)?')
                    THEN try_cast(replace(de_resultado, ',', '.') AS DOUBLE) END AS number

@@ -1,7 +1,8 @@
 -- The positive values that moved over threefold since a sample of the last seven days.
 -- uses: measurements
 SELECT *, lag(dt_coleta) OVER timeline AS previous_date,
-       lag(result_value) OVER timeline AS previous_value
+       lag(result_value) OVER timeline AS previous_value,
+       id_paciente = 'SEMCADASTRO' AS is_placeholder
 FROM (
     SELECT id_entidade, id_paciente, dt_coleta, de_exame, de_analito, cd_unidade,
            last(result_value ORDER BY data_carga, result_value) AS result_value

@@ -16,6 +16,9 @@ from examlake.schemas import EXAM_FIELDS, RAW_EXAMS, RAW_PATIENTS
 WITHHELD_CODES = {"cd_municipio": "MMMM", "cd_cepreduzido": "CCCC"}
 HIDDEN = "HIDDEN"
 
+# Ids under which hospitals file the exams of anyone who is not registered.
+PLACEHOLDER_IDS = ("SEMCADASTRO",)
+
 # A member whose name holds this word documents the delivery and is never loaded.
 DICTIONARY_MARKER = "Dicionario"
 

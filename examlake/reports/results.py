@@ -1,15 +1,25 @@
 """Lab results: what is measured, in which units, and how the values are distributed."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from examlake.functions.dates import month_start
 from examlake.functions.numbers import is_comma_decimal, is_numeric_text, parse_number, parse_range
-from examlake.functions.text import is_present, normalize_text, strip_accents
+from examlake.functions.text import (
+    DIGEST_LENGTH,
+    is_present,
+    normalize_text,
+    short_key,
+    strip_accents,
+)
 from examlake.operators.columns import most_frequent, with_column_once
-from examlake.operators.ranking import histogram, order_statistics
+from examlake.operators.joins import attach
+from examlake.operators.ranking import MIDDLE_RANKS, histogram, order_statistics
 from examlake.operators.skew import lookup
 from examlake.operators.trimming import trim_outliers
+from examlake.records import PLACEHOLDER_IDS
 from examlake.schemas import HOSPITAL, MEASURE_KEY, PATIENT_KEY, VISIT_KEY
 from examlake.sources.scratch import materialize
 
@@ -74,14 +84,29 @@ def catalog(hot_exams: DataFrame) -> DataFrame:
 def frequent_results(hot_exams: DataFrame, one_in: int = 1000) -> DataFrame:
     """The pairs of exam and result text that make up at least one in ``one_in`` exams.
 
-    The counts are exact. Frequent texts collapse before the shuffle, and unlike a sketch this
-    has no final merge that every task's summary must pass through.
+    The counts are exact. Frequent texts collapse before the shuffle, long ones go through it as
+    digests, and unlike a sketch this has no final merge that every task's summary must pass.
     """
-    counted = hot_exams.groupBy("de_exame", "de_resultado").agg(
-        F.count("*").alias("estimated_rows")
-    )
+    key = short_key(F.col("de_resultado")).alias("result_key")
+    counted = hot_exams.groupBy("de_exame", key).agg(F.count("*").alias("estimated_rows"))
     total = counted.agg(F.sum("estimated_rows")).scalar()
-    return counted.where(F.col("estimated_rows") * one_in >= total)
+    winners = materialize(counted.where(F.col("estimated_rows") * one_in >= total))
+    spelled = with_result_text(winners, "result_key", hot_exams)
+    return spelled.select("de_exame", F.col("result_key").alias("de_resultado"), "estimated_rows")
+
+
+def with_result_text(rows: DataFrame, key: str, hot_exams: DataFrame) -> DataFrame:
+    """Stored rows with a column of results' ``short_key`` turned back into the results.
+
+    The exams are read again only if some key is a digest.
+    """
+    digests = rows.where(F.octet_length(key) == DIGEST_LENGTH).select(key).distinct()
+    if digests.isEmpty():
+        return rows
+    result = F.col("de_resultado")
+    texts = hot_exams.select(short_key(result).alias(key), result.alias("_text"))
+    spelled = rows.join(attach(texts, digests, [key]).distinct(), key, "left")
+    return spelled.withColumn(key, F.coalesce("_text", key)).select(*rows.columns)
 
 
 def out_of_range(hot_exams: DataFrame) -> DataFrame:
@@ -145,31 +170,42 @@ def latest(hot_exams: DataFrame) -> DataFrame:
     )
 
 
-def contradictions(hot_exams: DataFrame) -> DataFrame:
+def contradictions(
+    hot_exams: DataFrame, placeholder_ids: Collection[str] = PLACEHOLDER_IDS
+) -> DataFrame:
     """The analytes for which one patient has different results on one day in the same unit.
 
     Numbers compare by value, so a resend with another decimal mark contradicts nothing.
+    ``one_result`` and ``other_result`` are two that disagree. ``is_placeholder`` marks the ids
+    that stand for many people, whose results are expected to differ.
     """
-    result = F.col("de_resultado")
-    reading = F.coalesce((parse_number(result) + 0.0).cast("string"), F.concat(F.lit("="), result))
+    result, number = F.col("de_resultado"), F.col("number")
+    reading = F.struct(number, F.when(number.isNull(), result).alias("words"))
+    dated = hot_exams.where(F.isnotnull("dt_coleta") & is_present(F.col("de_analito")))
     return (
-        hot_exams.where(F.isnotnull("dt_coleta") & is_present(F.col("de_analito")))
+        with_column_once(dated, "number", parse_number(result) + 0.0)
         .groupBy(*VISIT_KEY, *MEASURE_KEY)
         .agg(
             F.count_distinct(reading).alias("different_results"),
             F.count("*").alias("exam_rows"),
-            F.min(F.struct("data_carga", result))["de_resultado"].alias("first_result"),
-            F.max(F.struct("data_carga", result))["de_resultado"].alias("last_result"),
+            F.min(F.struct(number, result))["de_resultado"].alias("one_result"),
+            F.max(F.struct(number, result))["de_resultado"].alias("other_result"),
         )
         .where(F.col("different_results") > 1)
+        .withColumn("is_placeholder", F.col("id_paciente").isin(*placeholder_ids))
     )
 
 
-def sudden_changes(hot_exams: DataFrame, within_days: int = 7, factor: float = 3.0) -> DataFrame:
+def sudden_changes(
+    hot_exams: DataFrame,
+    within_days: int = 7,
+    factor: float = 3.0,
+    placeholder_ids: Collection[str] = PLACEHOLDER_IDS,
+) -> DataFrame:
     """Delta checks: positive values that moved by over ``factor`` times since a recent sample.
 
-    Such a jump is the usual sign of mixed-up specimens or units. Of a day's values the one
-    loaded last counts.
+    Such a jump is the usual sign of mixed-up specimens or units, unless the id stands for many
+    people, as ``is_placeholder`` tells. Of a day's values the one loaded last counts.
     """
     timeline = Window.partitionBy(*PATIENT_KEY, *MEASURE_KEY).orderBy("dt_coleta")
     value, previous = F.col("result_value"), F.col("previous_value")
@@ -182,6 +218,7 @@ def sudden_changes(hot_exams: DataFrame, within_days: int = 7, factor: float = 3
         .withColumn("previous_value", F.lag(value).over(timeline))
         .where(F.datediff("dt_coleta", "previous_date") <= within_days)
         .where(F.greatest(value, previous) > factor * F.least(value, previous))
+        .withColumn("is_placeholder", F.col("id_paciente").isin(*placeholder_ids))
     )
 
 
@@ -204,14 +241,11 @@ def monthly_shift(hot_exams: DataFrame, min_values: int = 10) -> DataFrame:
     keys = [*series, "month_start"]
     dated = measurements(hot_exams.where(F.isnotnull("dt_coleta")))
     dated = dated.withColumn("month_start", month_start("dt_coleta"))
-    middle = {
-        "lower": lambda size: F.floor((size + 1) / 2),
-        "upper": lambda size: F.floor(size / 2) + 1,
-    }
+    counted = materialize(histogram(dated, keys, F.col("result_value")))
     timeline = Window.partitionBy(*series).orderBy("month_start")
     follows = F.add_months(F.lag("month_start").over(timeline), 1) == F.col("month_start")
     return (
-        order_statistics(materialize(histogram(dated, keys, F.col("result_value"))), keys, middle)
+        order_statistics(counted, keys, MIDDLE_RANKS)
         .where(F.col("value_count") >= min_values)
         .select(*keys, "value_count", ((F.col("lower") + F.col("upper")) / 2).alias("median_value"))
         .withColumn("previous_median", F.when(follows, F.lag("median_value").over(timeline)))

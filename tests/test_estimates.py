@@ -11,10 +11,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from examlake.models import blood, demand, identity, vocabulary
+from examlake.models import blood, demand, identity, nowcast, vocabulary
 from examlake.queries import inputs, laboratory, learning
 from examlake.queries.sql import statement
-from examlake.reports import volumes
+from examlake.records import EXAMS
+from examlake.reports import markers, results, volumes
 from examlake.reports.results import BLOOD_ANALYTES, blood_counts
 from examlake.schemas import MEASURE_KEY, RAW_EXAMS, VISIT_KEY
 from tests.support.builders import day, exam, frame
@@ -228,6 +229,72 @@ def test_a_planted_vocabulary_is_recovered(spark):
     )
 
 
+def test_units_are_converted_by_their_prefixes_or_flagged(spark):
+    cases = {
+        "creatinine": (("mg/dL", "1.0"), ("umol/L", "88.4"), ("umol/L", 1.0, True)),
+        "free T4": (("ng/dL", "1.0"), ("pmol/L", "12.87"), ("pmol/L", 1.0, True)),
+        "CRP": (("mg/L", "10"), ("mg/dL", "2"), ("mg/L", 10.0, False)),
+        "ferritin": (("ng/mL", "90"), ("µg/L", "100"), ("ng/mL", 1.0, False)),
+        "platelets": (("/mm³", "200000"), ("mil/mm³", "210"), ("/mm³", 1000.0, False)),
+        "mislabelled": (("g/dL", "14"), ("g/L", "14"), ("g/L", 1.0, True)),
+    }
+    rows = [
+        exam(id_entidade=hospital, de_analito=analyte, cd_unidade=unit, de_resultado=value)
+        for analyte, (usual, other, _) in cases.items()
+        for hospital, (unit, value) in zip("ABC", (usual, usual, other))
+    ]
+    learned = vocabulary.learn_measures(frame(spark, rows * 20, RAW_EXAMS))
+    assert_same_rows(
+        learned.where("id_entidade = 'C'").select("analyte", "unit", "factor", "needs_review"),
+        [(analyte, *expected) for analyte, (*_, expected) in cases.items()],
+    )
+
+
+def test_long_results_are_counted_by_digest_and_come_back_as_text(spark):
+    usual, unaccented = "laudo sem alterações " * 9, "laudo sem alteracoes " * 9
+    texts = zip("ABC", (usual, usual, unaccented))
+    rows = [exam(id_entidade=hospital, de_resultado=text) for hospital, text in texts]
+    exams = frame(spark, rows, RAW_EXAMS)
+    assert_same_rows(results.frequent_results(exams, one_in=2), [("RT-PCR", usual, 2)])
+    recoded = vocabulary.recode(exams, vocabulary.learn(exams))
+    assert_same_rows(recoded.select("result_text"), [(usual,)] * 3)
+
+
+def test_markers_are_the_same_when_every_group_is_heavy(spark, awkward_dir):
+    found = markers.by_test_result(inputs.hot_exams(spark, awkward_dir), heavy_rows=1)
+    assert_same_rows(found, stated("analytes_by_test_result", awkward_dir))
+
+
+def test_the_nowcast_beats_the_reported_counts_and_never_looks_ahead(spark, large_dir):
+    rows = records(learning.nowcast_recent_cases(spark, large_dir))
+    for column, loaded_by in (("reported_cases", "2021-03-04"), ("final_cases", "9999-01-01")):
+        cases = f"""
+            SELECT id_entidade, date_trunc('week', first_day)::DATE AS week_start,
+                   count(*) AS {column}
+            FROM (SELECT id_entidade, id_paciente, min(dt_coleta) AS first_day
+                  FROM ({statement("hot_exams")})
+                  WHERE de_exame = 'RT-PCR' AND de_resultado = 'detectado'
+                    AND data_carga <= '{loaded_by}'
+                  GROUP BY ALL)
+            WHERE first_day BETWEEN '2021-01-04' AND '2021-02-28' GROUP BY ALL
+        """
+        found = [pick(row, ["id_entidade", "week_start", column]) for row in rows if row[column]]
+        assert_same_rows(found, run_sql(cases, large_dir))
+
+    def error(column, key):
+        misses = defaultdict(float)
+        for row in rows:
+            misses[pick(row, key)] += row[column] - row["final_cases"]
+        return sum(map(abs, misses.values()))
+
+    for key, limit in ((["id_entidade", "week_start"], 0.9), (["week_start"], 0.5)):
+        assert error("nowcast", key) <= limit * error("reported_cases", key)
+    assert all(row["nowcast"] >= row["reported_cases"] for row in rows)
+    known = inputs.raw(spark, large_dir, EXAMS).where(F.col("data_carga") <= learning.NOWCAST_DAY)
+    again = nowcast.nowcast(known.union(known), learning.NOWCAST_DAY)
+    assert_same_rows(again, [pick(row, again.columns) for row in rows])
+
+
 def test_recoding_keeps_every_hot_exam_as_it_was_sent(spark, data_dir):
     sent = [*VISIT_KEY, *MEASURE_KEY, "de_resultado"]
     hot = stated("hot_exams", data_dir)

@@ -1,10 +1,12 @@
 """Every query with a fixed result, against SQL or a brute-force version."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from examlake.queries.catalog import all_queries
 from examlake.queries.sql import is_stated
-from examlake.reports.patients import small_groups
+from examlake.reports.patients import QUASI_IDENTIFIERS, small_groups
+from examlake.schemas import PATIENT_KEY
 from tests.support.awkward import write_snapshot
 from tests.support.brute_force import Snapshot
 from tests.support.compare import assert_same_rows, stated
@@ -41,4 +43,7 @@ def test_the_comparison_notices_a_difference(other):
 
 
 def test_publishable_patients_form_no_small_group(spark, data_dir):
-    assert small_groups(QUERIES["publishable_patients"](spark, data_dir)).isEmpty()
+    published = QUERIES["publishable_patients"](spark, data_dir)
+    assert published.columns == QUASI_IDENTIFIERS
+    numbered = published.withColumns(dict.fromkeys(PATIENT_KEY, F.monotonically_increasing_id()))
+    assert small_groups(numbered).isEmpty()
