@@ -5,12 +5,11 @@ significantly between the classes. A rare word counts as its stem if that is a c
 one common symbol. Each model backs off to its own continuation counts, and from there to those
 of both classes together, so an expression that one class has never used is unlikely in it but
 not impossible. A text's log-likelihood ratio per word is mapped to a probability by a logistic
-curve (Platt, 1999).
+curve (Platt, 1999) that is centred where the fewest examples are misjudged.
 """
 
 import math
 from collections.abc import Iterator, Sequence
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -34,8 +33,11 @@ from examlake.sources.scratch import Workspace
 MAX_EXAMPLES = 30_000
 MAX_CUES = 2_000
 
-# A cue's G statistic must exceed this: chi-squared with one degree of freedom at p = 0.0001.
-MIN_EVIDENCE = 15.14
+# A cue's G statistic must exceed this: chi-squared with one degree of freedom at p = 0.01.
+MIN_EVIDENCE = 6.63
+
+# Cues are chosen by their presence in excerpts of this many words.
+EXCERPT_WORDS = 100
 
 STEM_BYTES = (4, 5, 6, 7)
 DISCOUNT = 0.75
@@ -170,20 +172,26 @@ def _with_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many of a batch's texts, and of its toxic ones, each word and stem occurs."""
+    """In how many of a batch's texts, and of its toxic ones, each word and stem is present.
+
+    A long text holds almost any word, so it counts by the chance that an excerpt of it does.
+    """
     for batch in bounded(batches):
         words = split_words(batch["text"].to_pylist(), BY_PUNCTUATION)
         forms = _forms(words.distinct).dictionary_encode()
         of_word = forms.indices.to_numpy().reshape(len(STEM_BYTES) + 1, -1).astype(np.int64)
         texts = np.repeat(np.arange(len(batch)), words.per_text)
-        pairs, _ = np.unique(of_word[:, words.codes] * len(batch) + texts, return_counts=True)
+        pairs, times = np.unique(of_word[:, words.codes] * len(batch) + texts, return_counts=True)
         form, text = np.divmod(pairs, len(batch))
-        in_toxic = batch["toxic"].to_numpy()[text] == 1
+        outside = 1 - EXCERPT_WORDS / np.maximum(words.per_text, EXCERPT_WORDS)
+        # Whole multiples of a power of two add up exactly, in whatever order tasks finish.
+        presence = np.rint((1 - outside[text] ** times) * 1024) / 1024
+        in_toxic = presence * batch["toxic"].to_numpy()[text]
         yield pa.record_batch(
             {
                 "form": forms.dictionary.cast(pa.binary()),
-                "texts": np.bincount(form, minlength=len(forms.dictionary)),
-                "toxic": np.bincount(form[in_toxic], minlength=len(forms.dictionary)),
+                "texts": np.bincount(form, presence).astype(float),
+                "toxic": np.bincount(form, in_toxic).astype(float),
             }
         )
 
@@ -204,7 +212,7 @@ def _choose_cues(examples: DataFrame, max_cues: int) -> list[bytes]:
         - log_likelihood(all_texts, all_toxic)
     )
     strongest = (
-        examples.mapInArrow(_count_forms, "form binary, texts long, toxic long")
+        examples.mapInArrow(_count_forms, "form binary, texts double, toxic double")
         .groupBy("form")
         .agg(evidence.alias("evidence"))
         .where(F.col("evidence") > MIN_EVIDENCE)
@@ -232,23 +240,23 @@ def _count_bigrams(examples: DataFrame, cues: list[bytes]) -> np.ndarray:
 
 
 def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
-    """Fit the logistic curve to a histogram of the examples' ratios, by Newton's method."""
+    """Fit the curve to a histogram of the examples' ratios; it is flat if no cut tells anything."""
     ratio = F.round(_ratio_per_word(F.col("text"), model), 3).alias("ratio")
-    histogram = examples.select(ratio, "toxic").groupBy("ratio", "toxic").count().toArrow()
-    ordered = histogram.sort_by([("ratio", "ascending"), ("toxic", "ascending")])
-    ratios, toxic, weights = (found.to_numpy() for found in ordered.columns)
-    positives, negatives = weights @ toxic, weights @ (1 - toxic)
+    by_ratio = examples.select(ratio, "toxic").groupBy("ratio")
+    histogram = by_ratio.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).toArrow().sort_by("ratio")
+    ratios, toxic, ordinary = (found.to_numpy() for found in histogram.columns)
+    positives, negatives = toxic.sum(), ordinary.sum()
     if not positives:
         return model
-    # Targets just short of 0 and 1 keep the slope finite when the classes do not overlap.
-    targets = np.where(toxic, (positives + 1) / (positives + 2), 1 / (negatives + 2))
-    scale = max(ratios.std(), 1e-3)
-    inputs, fit, ridge = np.stack([ratios / scale, np.ones(len(ratios))]), np.zeros(2), 0.01
-    for _ in range(100):
-        scores = (1 + np.tanh(fit @ inputs / 2)) / 2
-        curvature = (inputs * weights * scores * (1 - scores)) @ inputs.T + ridge * np.eye(2)
-        step = np.linalg.solve(curvature, inputs @ (weights * (targets - scores)) - ridge * fit)
-        fit += step / max(1, np.abs(step).max() / 2)
-    if fit[0] <= 0:
+    errors = toxic.cumsum() + negatives - ordinary.cumsum()
+    if errors.min() >= min(positives, negatives):
         return model._replace(intercept=math.log((positives + 1) / (negatives + 1)))
-    return model._replace(slope=float(fit[0] / scale), intercept=float(fit[1]))
+    best = np.flatnonzero(errors == errors.min())
+    cut = ratios[best[len(best) // 2] :][:2].mean()
+    # Targets just short of 0 and 1 keep the slope finite when the classes do not overlap.
+    targets = toxic * (positives + 1) / (positives + 2) + ordinary / (negatives + 2)
+    slopes = np.geomspace(0.01, 100, 400) / ratios.std()
+    log_odds = np.outer(slopes, ratios - cut)
+    losses = np.logaddexp(0, log_odds) @ (toxic + ordinary) - log_odds @ targets
+    slope = float(slopes[losses.argmin()])
+    return model._replace(slope=slope, intercept=-slope * float(cut))

@@ -15,7 +15,7 @@ def test_groups_match_sql(spark, corpus_dir):
 
 def test_buckets_that_overflow_are_partitioned_again(spark, monkeypatch):
     spills, keep = [], exact_dedup.Workspace.keep
-    monkeypatch.setattr(exact_dedup.Workspace, "keep", lambda *both: spills.append(1) or keep(*both))
+    monkeypatch.setattr(exact_dedup.Workspace, "keep", lambda *a: spills.append(a) or keep(*a))
     monkeypatch.setattr(exact_dedup, "PLANNED_LOAD", 3)
     rows = [(number, prose(number % 100, 40)) for number in range(300)] + [(300, "big " * 5000)]
     found = exact_duplicates(documents(spark, rows), table_bytes=2000)

@@ -66,7 +66,8 @@ def test_a_roomy_filter_scores_like_exact_quantised_counts(spark, order, limit):
     model = train_language_model(documents(spark, enumerate(training)), order, 2000, 20_000)
     assert model.summary.shards > 1
     found = score_documents(with_clashes(documents(spark, enumerate(texts))), model, limit)
-    assert_same_rows(found.select("doc_id", "score"), enumerate(plain_scores(training, texts, order)))
+    expected = enumerate(plain_scores(training, texts, order))
+    assert_same_rows(found.select("doc_id", "score"), expected)
 
 
 def test_false_positives_are_the_same_either_way(spark):

@@ -14,7 +14,7 @@ from examlake.llm import queries
 from examlake.llm.piece_model import parse_model
 from examlake.llm.pieces import decode_documents, encode_documents
 from examlake.llm.transducer import Encoder
-from tests.llm.support import documents, stored, with_clashes
+from tests.llm.support import stored, with_clashes
 from tests.support.compare import assert_same_rows, records
 
 

@@ -49,14 +49,15 @@ def test_nulls_repeats_and_clashing_columns(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sharding, "RANGES", 12)
     rows = [(number % 7 or None, f"text {number % 20}") for number in range(200)] + [(9, None)]
     docs = with_clashes(documents(spark, rows))
-    result = assign_shards(docs.withColumn("SLOT", F.lit("x")), ["doc_id"], equal_weights(3), ["text"])
+    with_slot = docs.withColumn("SLOT", F.lit("replaced"))
+    result = assign_shards(with_slot, ["doc_id"], equal_weights(3), ["text"])
     assert_untouched(result.drop("shard", "slot"), docs)
     assert_gapless(found := result.collect())
     assert len(found) == len(rows)
     assert len({(row.doc_id, row.shard) for row in found}) == 8
 
     write_shards(result, str(tmp_path / "shards"), rows_per_file=20)
-    files = [pq.ParquetFile(path).read()["slot"].to_pylist() for path in tmp_path.rglob("*.parquet")]
+    files = [pq.read_table(path)["slot"].to_pylist() for path in tmp_path.rglob("*.parquet")]
     assert sum(map(len, files)) == len(rows)
     assert all(slots == sorted(slots) and len(slots) <= 20 for slots in files)
 
