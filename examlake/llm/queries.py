@@ -71,7 +71,7 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's licence labels: those of the base phrases, and with them the templates'."""
+    """Each document's licence labels: those of the base phrases, and of covered ``spans``."""
 
     def listed(labels: Column) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
@@ -85,6 +85,7 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         listed(F.col("phrases.label")).alias("base_labels"),
         listed(F.concat("phrases.label", "spans.label")).alias("labels"),
         "score",
+        "spans",
     )
 
 

@@ -36,7 +36,8 @@ def test_matching_statistics_and_occurrences_match_brute_force(sequences, text):
 
 def test_base_phrases_match_sql_and_keep_their_labels(spark, corpus_dir):
     found = queries.license_findings(spark, corpus_dir)
-    assert_same_rows(found.drop("labels", "score"), run_sql(sql.LICENSE_PHRASE_PLACES, corpus_dir))
+    expected = run_sql(sql.LICENSE_PHRASE_PLACES, corpus_dir)
+    assert_same_rows(found.drop("labels", "score", "spans"), expected)
     for row in records(found):
         labels = row["labels"].split(",")
         assert labels == sorted(set(labels))
