@@ -47,6 +47,11 @@ class Workspace:
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(folders.literal(path))
 
+    def remove_at_exit(self) -> None:
+        """Have the folder, as far as it is written, removed when the application ends."""
+        system, own_folder = folders.locate(self._spark, self._folder)
+        system.deleteOnExit(own_folder)
+
     def __enter__(self) -> "Workspace":
         return self
 
@@ -56,5 +61,8 @@ class Workspace:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Keep rows that a lazy result will read after the call has returned."""
-    return Workspace(rows.sparkSession).keep(rows)
+    """Keep rows that a lazy result will read after the call, until the application ends."""
+    work = Workspace(rows.sparkSession)
+    kept = work.keep(rows)
+    work.remove_at_exit()
+    return kept
