@@ -146,7 +146,7 @@ def score_documents(
     texts, summary = texts_of(docs, id_col, text_col).drop("text_hash"), model.summary
     if summary.size_bytes > max_broadcast_bytes:
         return _score_at_shards(texts, model)
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(_in_memory(model.table.toArrow())))
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(_fetch(model.table)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
@@ -239,15 +239,23 @@ def _build_shard(
     )
 
 
-def _in_memory(rows: pa.Table) -> _Shards:
-    """Rows of a model's table, in the order of their shards, as arrays."""
-    order = np.argsort(rows["shard"].to_numpy())
-    cells, words, counts = (
-        _unpacked((rows[name][index] for index in order), np.uint64)
-        for name in ("cells", "words", "counts")
+def _fetch(table: DataFrame) -> _Shards:
+    """A whole model, copied shard by shard into place so that the driver holds it only once."""
+    sizes = table.select("shard", "n_cells", "n_words", "n").toArrow().sort_by("shard")
+    bounds, word_bounds = (
+        np.cumsum([0, *sizes[name].to_pylist()]) for name in ("n_cells", "n_words")
     )
-    bounds = np.concatenate([[0], rows["n_cells"].to_numpy()[order].cumsum()])
-    return _Shards(cells, bounds, words, counts.astype(np.min_scalar_type(counts.max(initial=0))))
+    whole = _Shards(
+        cells=np.empty(bounds[-1], np.uint64),
+        bounds=bounds,
+        words=np.empty(word_bounds[-1], np.uint64),
+        counts=np.empty(word_bounds[-1], np.min_scalar_type(max(sizes["n"].to_pylist()))),
+    )
+    for row in table.toLocalIterator(prefetchPartitions=True):
+        for name, ends in (("cells", bounds), ("words", word_bounds), ("counts", word_bounds)):
+            start, end = ends[row["shard"] : row["shard"] + 2]
+            getattr(whole, name)[start:end] = np.frombuffer(row[name], np.uint64)
+    return whole
 
 
 def _scores(
@@ -293,7 +301,9 @@ def _score_at_shards(texts: DataFrame, model: LanguageModel) -> DataFrame:
     def answer(shard: pa.Table, asked: pa.Table) -> pa.Table:
         keys = _unpacked(asked["keys"], np.uint64)
         ends = np.cumsum([len(part.as_buffer()) // 8 for part in asked["keys"]], dtype=np.int64)
-        found = _in_memory(shard).look_up(keys, np.zeros(len(keys), np.int64))
+        cells, words = (_unpacked(shard[name], np.uint64) for name in ("cells", "words"))
+        own = _Shards(cells, np.array([0, len(cells)]), words, _unpacked(shard["counts"], np.int64))
+        found = own.look_up(keys, np.zeros(len(keys), np.int64))
         levels, exact = (
             pa.array([part.tobytes() for part in np.split(values, ends)[:-1]], pa.binary())
             for values in found
