@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, NumericType, StringType, StructType, TimestampType
@@ -70,14 +69,11 @@ def row_hash(rows: DataFrame) -> Column:
     none of their columns, so filters and column pruning still reach the scan. Other rows are
     hashed by their values and their input partition.
     """
-    try:
+    if _is_parquet_scan(rows):
         origin = rows.metadataColumn("_metadata")
-        place = F.hash(origin["file_name"], origin["row_index"])
-        rows.select(place)
-    except AnalysisException:
-        values = [field.name for field in rows.schema if _is_plain(field.dataType)]
-        return F.hash(F.spark_partition_id(), *values)
-    return place
+        return F.hash(origin["file_name"], origin["row_index"])
+    values = [field.name for field in rows.schema if _is_plain(field.dataType)]
+    return F.hash(F.spark_partition_id(), *values)
 
 
 def salt(rows: DataFrame, buckets: Column) -> Column:
@@ -107,6 +103,14 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small(table) else table
 
 
+def _is_parquet_scan(rows: DataFrame) -> bool:
+    """Whether each row is one row of a file. After a join or a distinct, its place means little."""
+    plan = rows._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter", "SubqueryAlias"):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"
+
+
 def _is_plain(kind: DataType) -> bool:
     if isinstance(kind, StructType):
         return all(_is_plain(field.dataType) for field in kind)

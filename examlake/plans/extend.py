@@ -78,9 +78,9 @@ def in_step(lake: Lake) -> Iterator[None]:
             lake.served.overwrite(compared.withColumn("version", version))
 
 
-def waiting_parts(hospitals: DataFrame) -> DataFrame:
-    """The partitions that hold these hospitals' patients without exams."""
-    return hospitals.select(HOSPITAL, F.lit(serve.WAITING)).toDF("hospital", "part")
+def service_parts(hospitals: DataFrame, *parts: str) -> DataFrame:
+    """The keys of these parts of these hospitals' service rows."""
+    return hospitals.select(HOSPITAL, F.explode(F.lit(list(parts)))).toDF("hospital", "part")
 
 
 def with_growth(
@@ -131,7 +131,7 @@ def _extend(lake: Lake, states: DataFrame, year: int, part: str, work: Workspace
         old, new = states.where(~F.col("is_new")), states.where("is_new")
         return Growth(*(lake.hot(kind).read(deliveries_of(some, kind)) for some in (old, new)))
 
-    table, parts = lake.service, waiting_parts(states)
+    table, parts = lake.service, service_parts(states, serve.WAITING)
     inputs = partial(table.read, parts), partial(growth, PATIENTS), partial(growth, EXAMS)
     rows = with_growth(*run_together(lake.spark, *inputs), year, part, work)
     table.replace(table.clustered(rows), parts)

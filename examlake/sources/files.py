@@ -62,6 +62,7 @@ def for_each_file(rows: DataFrame, action: Callable[..., None]) -> None:
 def require_fields_in_each(files: DataFrame, declared: StructType) -> None:
     """Raise, naming a file, unless every Parquet ``file_uri`` has all the declared fields.
 
+    A field that names one of the file's folders need not be in it.
     Tasks read all the footers. One file of each distinct layout is then put to Spark itself.
     """
     spark = files.sparkSession
@@ -69,4 +70,5 @@ def require_fields_in_each(files: DataFrame, declared: StructType) -> None:
         partial(read_layouts, storage=task_storage(spark)), "file_uri string, layout string"
     )
     for _, uri in layouts.groupBy("layout").agg(F.min("file_uri")).toLocalIterator():
-        require_fields(spark.read.parquet(folders.literal(uri)).schema, declared, uri)
+        in_file = StructType([field for field in declared if f"/{field.name}=" not in uri])
+        require_fields(spark.read.parquet(folders.literal(uri)).schema, in_file, uri)

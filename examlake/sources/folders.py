@@ -42,6 +42,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder."""
+    system, location = locate(spark, path)
+    return system.getFileStatus(location).isDirectory()
+
+
 def make(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     system, location = locate(spark, path)

@@ -21,8 +21,7 @@ TABLES = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with its declared schema, which every file must have."""
     path = f"{data_dir}/{name}.parquet"
-    found = spark.read.parquet(folders.literal(path))
-    schemas.require_fields(found.schema, TABLES[name], path)
-    if len(found.inputFiles()) > 1:
+    schemas.require_fields(spark.read.parquet(folders.literal(path)).schema, TABLES[name], path)
+    if folders.is_folder(spark, path):
         Table(spark, folders.resolved(spark, path), TABLES[name]).verify()
     return spark.read.schema(TABLES[name]).parquet(folders.literal(path))

@@ -186,8 +186,7 @@ class Table:
 
     def _verify(self, selection: _Selection) -> None:
         if selection.paths:
-            in_files = [field for field in self.schema if field.name not in self.partition_by]
-            require_fields_in_each(self._files(selection), StructType(in_files))
+            require_fields_in_each(self._files(selection), self.schema)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return (

@@ -6,6 +6,7 @@ import nothing else from the package.
 
 import io
 import lzma
+import os
 import posixpath
 import re
 import shutil
@@ -70,10 +71,10 @@ class Storage:
         system, root = self._systems[origin]
         return system, root.rstrip("/") + path
 
-    def describe(self, uri: str) -> fs.FileInfo:
-        """What is at a URI now."""
+    def stamp(self, uri: str) -> str | None:
+        """The ``file_stamp`` that a listing would give a file now; None if it is gone."""
         system, path = self.locate(uri)
-        return system.get_file_info(path)
+        return _stamp(system, system.get_file_info(path))
 
     def open(self, uri: str) -> BinaryIO:
         """A file as a seekable stream; one that is gone reads as empty."""
@@ -129,9 +130,12 @@ class _RangeReader(io.RawIOBase):
         io.RawIOBase.close(self)
 
 
-def _stamp(file: fs.FileInfo) -> str | None:
-    """Text that changes when a file is written again."""
-    return f"{file.size}@{file.mtime_ns}" if file.is_file else None
+def _stamp(system: fs.FileSystem, file: fs.FileInfo) -> str | None:
+    """Text that changes when a file is written again, even locally with its old time kept."""
+    if not file.is_file:
+        return None
+    changed = os.stat(file.path).st_ctime_ns if system.type_name == "local" else ""
+    return f"{file.size}@{file.mtime_ns}@{changed}"
 
 
 def list_folder(
@@ -141,7 +145,7 @@ def list_folder(
     system, root = storage.locate(folder)
     for _ in batches:
         rows = [
-            (file.path[len(root) + 1 :], file.size, file.mtime_ns // 1000, _stamp(file))
+            (file.path[len(root) + 1 :], file.size, file.mtime_ns // 1000, _stamp(system, file))
             for file in system.get_file_info(fs.FileSelector(root, True, recursive=True))
             if file.is_file
             and not file.base_name.endswith(UNFINISHED)
@@ -197,7 +201,7 @@ def inflate(
     """
     for batch in batches:
         for content, stamp, members in zip(batch["content"], batch["file_stamp"], batch["members"]):
-            if stamp.is_valid and stamp.as_py() != _stamp(storage.describe(content.as_py())):
+            if stamp.is_valid and stamp.as_py() != storage.stamp(content.as_py()):
                 continue
             with _open_content(content, storage) as file, zipfile.ZipFile(file) as archive:
                 for index, member in enumerate(members):
@@ -236,11 +240,11 @@ def move_file(storage: Storage, file_uri: str, file_stamp: str, kept_uri: str) -
 
     A file that is gone was moved by an earlier attempt, and one with a new stamp is a new upload.
     """
-    source, target = storage.describe(file_uri), storage.describe(kept_uri)
-    if _stamp(source) != file_stamp:
+    if storage.stamp(file_uri) != file_stamp:
         return
+    (system, source_path), (_, target_path) = map(storage.locate, (file_uri, kept_uri))
+    source, target = system.get_file_info([source_path, target_path])
     if target.type == fs.FileType.NotFound:
-        system, _ = storage.locate(kept_uri)
         system.create_dir(posixpath.dirname(target.path))
         system.move(source.path, target.path)
     elif target.size != source.size:

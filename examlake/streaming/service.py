@@ -15,8 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 from examlake.functions.dates import as_utc
 from examlake.lake import Lake
 from examlake.plans.curate import hot_rows
-from examlake.plans.extend import Growth, waiting_parts, with_growth
+from examlake.plans.extend import Growth, service_parts, with_growth
 from examlake.plans.ingest import of_kind
+from examlake.plans.serve import WAITING
 from examlake.records import EXAMS, KINDS, PATIENTS, RecordKind
 from examlake.schemas import FILED_SERVICE, HOSPITAL, LONG, SERVICE_FOLDERS, struct_of
 from examlake.session import run_for_each
@@ -60,9 +61,10 @@ def join_streams(
             run_for_each(lake.spark, KINDS, partial(_remember, lake, batch, batch_id))
             sides = [_growth(lake, kind, hospitals, batch_id) for kind in (PATIENTS, EXAMS)]
             year, part = as_utc(load_time).year, f"batch-{batch_id}"
+            is_waiting = F.col("part") == WAITING
             live_service(lake).rewrite(
-                waiting_parts(hospitals),
-                lambda waiting: with_growth(waiting, *sides, year, part, work),
+                service_parts(hospitals, WAITING, part),
+                lambda stored: with_growth(stored.where(is_waiting), *sides, year, part, work),
             )
 
     both = patients.unionByName(exams, allowMissingColumns=True)

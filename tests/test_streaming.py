@@ -88,7 +88,8 @@ def test_archives_may_land_in_any_order(lake, catch_up):
 
 
 def test_a_correction_under_a_used_name_is_loaded_even_with_the_same_time(lake, catch_up):
-    for content in (b"", *(delivery("A", 1, [patient_line(name)], []) for name in ("p1", "p2"))):
+    first, second = (delivery("A", 1, [patient_line(name)], []) for name in ("p1", "p2"))
+    for content in (bytes(len(first)), first, second):
         land(lake, "input/aMaio.zip", content)
         catch_up(partial(loads.watch_landing, lake, LOAD_TIME))
     assert_same_rows(serve.read_service(lake).select("id_paciente"), [("p2",)])
