@@ -18,8 +18,9 @@ from pyspark.sql.types import ArrayType, StructType
 from pyspark.sql.window import Window
 
 from examlake.llm.batches import batch_of
-from examlake.llm.corpus import column, key_columns, unused_name
+from examlake.llm.corpus import key_columns, unused_name
 from examlake.llm.quotas import route, share_budget
+from examlake.operators.columns import column
 from examlake.schemas import LONG, TEXT, struct_of
 from examlake.sources.scratch import materialize
 

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from examlake.llm.corpus import column, unused_name
+from examlake.llm.corpus import unused_name
+from examlake.operators.columns import column
 
 # Shards are numbered in this many ranges in all, or in one each if there are more shards. That
 # bounds the broadcast table of offsets and splits a heavy shard over many tasks.

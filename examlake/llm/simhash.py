@@ -9,7 +9,7 @@ compared. Copies are folded first, so all of this works on distinct fingerprints
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import combinations, repeat
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,7 @@ BUCKET_LIMIT = 64
 LINKS_PER_BLOCK = 1 << 20
 
 _SEGMENT_KEY = ["segment", "value"]
+_VOTES_AT_ONCE = np.iinfo(np.uint16).max
 
 
 def near_duplicates(
@@ -80,11 +81,14 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     few words make one shingle. No words give zero, which links like any other fingerprint.
     """
     words = text.lower().split()
-    runs = zip(*(words[start:] for start in range(min(shingle_words, len(words)))))
+    runs = zip(*(islice(words, start, None) for start in range(min(shingle_words, len(words)))))
     hashes = np.fromiter(
         map(xxhash.xxh64_intdigest, map(b" ".join, runs), repeat(HASH_SEED)), "<u8"
     )
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
+    votes = np.zeros(BITS, np.int64)
+    for start in range(0, len(hashes), _VOTES_AT_ONCE):
+        bits = np.unpackbits(hashes[start : start + _VOTES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
     return int(np.packbits(votes > len(hashes) // 2).view("<i8")[0])
 
 

@@ -26,7 +26,8 @@ from examlake.llm.batches import (
     with_ends,
     word_hashes,
 )
-from examlake.llm.corpus import column, texts_of, utf8
+from examlake.llm.corpus import texts_of, utf8
+from examlake.operators.columns import column
 from examlake.sources.scratch import Workspace
 
 # The most labelled documents that a model is fitted on, and the most cues that it has.
