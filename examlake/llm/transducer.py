@@ -12,16 +12,15 @@ its arcs are free after a piece with which they are stable, and infinitely heavy
 
 import re
 import struct
-from functools import lru_cache
+from collections.abc import Callable
 from itertools import pairwise
 from math import inf
 
 from examlake.llm.piece_model import BYTE, NORMAL, SPACE_MARK, PieceModel
 
-# How many shortest paths, and how many weights of piece pairs, a task remembers, and the longest
-# segment that is worth remembering.
-MAX_REMEMBERED = 400_000
-MAX_REMEMBERED_CHARS = 48
+# Paths and weights are remembered until this many characters have been composed, which bounds
+# the memory that they take.
+REMEMBERED_CHARS = 5_000_000
 
 # How much heavier than any piece a fallback arc is in a unigram model.
 FALLBACK_PENALTY = 10.0
@@ -64,6 +63,59 @@ def _compile_segments(pieces: list[str]) -> re.Pattern:
     return re.compile(f"[ {SPACE_MARK}]*(?:{runs}.)", re.DOTALL)
 
 
+class _Merges(dict):
+    """How BPE builds each piece from its characters: a list of (first part, last part, rank).
+
+    The rank is that of the next merge, and infinite at the end. The list is empty for a piece
+    that its own characters never merge into.
+    """
+
+    def __init__(self, ranks: dict[str, float]) -> None:
+        super().__init__()
+        self.ranks = ranks
+
+    def __missing__(self, piece: str) -> list[tuple[str, str, float]]:
+        parts, steps, rank = list(piece), [], 0.0
+        while rank < inf:
+            ranks = [self.ranks.get(left + right, inf) for left, right in pairwise(parts)]
+            steps.append((parts[0], parts[-1], rank := min(ranks, default=inf)))
+            if rank < inf:
+                index = ranks.index(rank)
+                parts[index] += parts.pop(index + 1)
+        return self.setdefault(piece, steps if len(parts) == 1 else [])
+
+    def is_stable(self, before: str, piece: str) -> bool:
+        """Whether two pieces side by side are each built before any merge reaches across."""
+        own = self[piece]
+        if not own or not before:
+            return bool(own)
+        earlier, left, right = self[before], 0, 0
+        while True:
+            (_, last, left_rank), (first, _, right_rank) = earlier[left], own[right]
+            across = self.ranks.get(last + first, inf)
+            if across < left_rank and across <= right_rank:
+                return False
+            if right_rank < left_rank:
+                right += 1
+            elif left_rank < inf:
+                left += 1
+            else:
+                return True
+
+
+class _Arc(dict):
+    """An arc that emits ``ids``. It maps the piece before it to its weight, found on demand."""
+
+    __slots__ = ("piece", "ids", "_weigh")
+
+    def __init__(self, piece: str, ids: bytes, weigh: Callable[[str, str], float]) -> None:
+        self.piece, self.ids, self._weigh = piece, ids, weigh
+
+    def __missing__(self, before: str) -> float:
+        weight = self[before] = self._weigh(before, self.piece)
+        return weight
+
+
 class Encoder(dict):
     """The compiled transducers, which remember the piece ids of segments seen in mid-text.
 
@@ -72,38 +124,36 @@ class Encoder(dict):
 
     def __init__(self, model: PieceModel) -> None:
         super().__init__()
-        self._is_bpe = model.is_bpe
         self._normaliser = _compile_normaliser(model)
         self._root: dict = {}
+        self._arcs: list[_Arc] = []
         self._ranks: dict[str, float] = {}
         self._byte_ids: dict[int, bytes] = {}
+        self._merges = _Merges(self._ranks)
+        self._weigh = self._bpe_weight if model.is_bpe else self._unigram_weight
         for number, (piece, score, kind) in enumerate(zip(model.pieces, model.scores, model.kinds)):
             if kind == BYTE:
                 self._byte_ids[int(piece[1:-1], 16)] = struct.pack("<i", number)
             elif kind == NORMAL:
-                state = self._root
-                for character in piece:
-                    state = state.setdefault(character, {})
-                state[_EMIT] = (piece, 0.0 if model.is_bpe else -score, struct.pack("<i", number))
+                self._add_arc(piece, struct.pack("<i", number))
                 self._ranks[piece] = -score
-        heaviest = max(self._ranks.values(), default=0.0)
-        self._fallback_weight = 0.0 if model.is_bpe else heaviest + FALLBACK_PENALTY
+        self._fallback_weight = max(self._ranks.values(), default=0.0) + FALLBACK_PENALTY
         self._segments = _compile_segments(list(self._ranks))
-        self._is_stable = lru_cache(MAX_REMEMBERED)(self._survives_merging)
+        self._opening = _Arc("", b"", self._weigh)
+        self._composed_chars = 0
 
     def encode(self, text: str) -> bytes:
         """The piece ids on the shortest path through a whole text."""
+        if self._composed_chars > REMEMBERED_CHARS:
+            self._composed_chars = 0
+            for remembered in (self, *self._arcs):
+                remembered.clear()
         segments = iter(self._segments.findall(text))
         opening = self._shortest_path(self._normalise(next(segments, ""), _AT_START))
         return opening + b"".join(map(self.__getitem__, segments))
 
     def __missing__(self, segment: str) -> bytes:
-        ids = self._shortest_path(self._normalise(segment, _IN_TEXT))
-        if len(self) >= MAX_REMEMBERED:
-            self.clear()
-        if len(segment) <= MAX_REMEMBERED_CHARS:
-            self[segment] = ids
-        return ids
+        return self.setdefault(segment, self._shortest_path(self._normalise(segment, _IN_TEXT)))
 
     def _normalise(self, segment: str, state: int) -> str:
         output = []
@@ -120,40 +170,36 @@ class Encoder(dict):
         """Compose a normalised text with the pieces, relaxing each arc as it is made.
 
         The lattice has a state for each position. That suffices for BPE too, where only one
-        finite path, and so only one last piece, reaches a position.
+        finite path, and so only one last piece, reaches a position. A character's fallback arc is
+        added when it is first met.
         """
-        size, root, is_bpe, is_stable = len(text), self._root, self._is_bpe, self._is_stable
-        distance = [0.0] + [inf] * size
-        arrival = [("", 0.0, b"")] * (size + 1)
+        self._composed_chars += len(text)
+        root, end = self._root, len(text)
+        distance, arrival = [0.0] + [inf] * end, [self._opening] * (end + 1)
         for start, character in enumerate(text):
-            so_far, before = distance[start], arrival[start][0]
-            state, end = root.get(character), start + 1
-            if state is None or _EMIT not in state:
-                state = {**(state or {}), _EMIT: self._fallback_arc(character)}
-            while state is not None:
-                arc = state.get(_EMIT)
-                if arc and so_far + arc[1] < distance[end]:
-                    if not is_bpe or is_stable(before, arc[0]):
-                        distance[end], arrival[end] = so_far + arc[1], arc
-                state = state.get(text[end]) if end < size else None
-                end += 1
+            if _EMIT not in root.get(character, ()):
+                self._add_arc(character, b"".join(map(self._byte_ids.get, character.encode())))
+            state, reached, so_far, before = root, start, distance[start], arrival[start].piece
+            while reached < end and (state := state.get(text[reached])):
+                reached += 1
+                if so_far < distance[reached] and (arc := state.get(_EMIT)) is not None:
+                    if (total := so_far + arc[before]) < distance[reached]:
+                        distance[reached], arrival[reached] = total, arc
         path = []
-        while size:
-            piece, _, ids = arrival[size]
-            path.append(ids)
-            size -= len(piece)
+        while end:
+            path.append(arrival[end].ids)
+            end -= len(arrival[end].piece)
         return b"".join(reversed(path))
 
-    def _fallback_arc(self, character: str) -> tuple[str, float, bytes]:
-        ids = b"".join(self._byte_ids[byte] for byte in character.encode())
-        return character, self._fallback_weight, ids
-
-    def _survives_merging(self, before: str, piece: str) -> bool:
-        """Whether merging the characters of two pieces, best rank first, gives those two."""
-        parts = list(before + piece)
-        while ranks := [self._ranks.get(left + right, inf) for left, right in pairwise(parts)]:
-            if (best := min(ranks)) == inf:
-                break
-            index = ranks.index(best)
-            parts[index] += parts.pop(index + 1)
-        return parts == ([before, piece] if before else [piece])
+    def _add_arc(self, piece: str, ids: bytes) -> None:
+        state = self._root
+        for character in piece:
+            state = state.setdefault(character, {})
+        state[_EMIT] = _Arc(piece, ids, self._weigh)
+        self._arcs.append(state[_EMIT])
+
+    def _unigram_weight(self, _: str, piece: str) -> float:
+        return self._ranks.get(piece, self._fallback_weight)
+
+    def _bpe_weight(self, before: str, piece: str) -> float:
+        return 0.0 if self._merges.is_stable(before, piece) else inf
