@@ -20,16 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from examlake.llm import bloom
-from examlake.llm.batches import (
-    BATCH_BYTES,
-    BY_SPACE,
-    bounded,
-    scrambled,
-    split_words,
-    with_ends,
-    word_hashes,
-)
-from examlake.llm.corpus import column, texts_of, utf8
+from examlake.llm.batches import BY_SPACE, bounded, scrambled, split_words, with_ends, word_hashes
+from examlake.llm.corpus import texts_of, utf8
+from examlake.operators.columns import column
 from examlake.sources.scratch import Workspace, materialize
 
 ORDER = 2
@@ -38,6 +31,10 @@ MAX_BROADCAST_BYTES = 256 << 20
 # There is one shard for so many bytes of training text and order: about a million n-grams.
 SHARD_TEXT_BYTES = 16 << 20
 
+# Tasks take text in small steps, to leave room for the model. Texts that ask the shards go in
+# larger blocks, in which more of their n-grams recur.
+STEP_BYTES, BLOCK_BYTES = 512 << 10, 4 << 20
+
 # A task sums its n-grams up whenever it has gathered this many more.
 GATHERED_KEYS = 3 << 20
 
@@ -149,7 +146,7 @@ def score_documents(
     shared = docs.sparkSession.sparkContext.broadcast(tuple(_fetch(model.table)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches):
+        for batch in bounded(batches, STEP_BYTES):
             keys, places, starts = _distinct_ngrams(batch, summary.order)
             found = _Shards(*shared.value).look_up(keys, _shard_of(keys, summary.shards))
             yield _scores(batch["doc_id"], *found, places, starts, summary)
@@ -187,12 +184,21 @@ def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
 
 def _by_shard(shards: int, keys: np.ndarray, **more: np.ndarray) -> pa.RecordBatch:
     """Sorted keys, and arrays beside them, packed into one row for each shard that has any."""
-    shard, firsts = np.unique(_shard_of(keys, shards), return_index=True)
-    packed = {
-        name: pa.array([part.tobytes() for part in np.split(values, firsts[1:])])
-        for name, values in {"keys": keys, **more}.items()
-    }
-    return pa.record_batch({"shard": shard.astype(np.int32), **packed})
+    bounds = _run_bounds(_shard_of(keys, shards))
+    packed = {name: _packed(values, bounds) for name, values in {"keys": keys, **more}.items()}
+    shard = _shard_of(keys[bounds[:-1]], shards).astype(np.int32)
+    return pa.record_batch({"shard": shard, **packed})
+
+
+def _run_bounds(values: np.ndarray) -> np.ndarray:
+    """The positions between which equal values follow each other."""
+    return np.flatnonzero(np.r_[True, values[1:] != values[:-1], True]).astype(np.int32)
+
+
+def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The values between each two bounds as one binary value, without copying them."""
+    buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
 def _unpacked(packed: Iterable[pa.BinaryScalar], kind: type) -> np.ndarray:
@@ -203,12 +209,15 @@ def _count_ngrams(
     batches: Iterator[pa.RecordBatch], order: int, shards: int
 ) -> Iterator[pa.RecordBatch]:
     def summed(gathered: list[np.ndarray]) -> pa.RecordBatch:
-        keys, counts = np.unique(np.concatenate(gathered), return_counts=True)
+        keys = np.concatenate(gathered)
         gathered.clear()
-        return _by_shard(shards, keys, counts=counts.astype(np.uint32))
+        keys.sort()
+        bounds = _run_bounds(keys)
+        keys = keys[bounds[:-1]]
+        return _by_shard(shards, keys, counts=np.diff(bounds))
 
     gathered: list[np.ndarray] = []
-    for batch in bounded(batches):
+    for batch in bounded(batches, STEP_BYTES):
         gathered.append(_ngrams(batch, order)[0].ravel())
         if sum(map(len, gathered)) >= GATHERED_KEYS:
             yield summed(gathered)
@@ -240,7 +249,7 @@ def _build_shard(
 
 
 def _fetch(table: DataFrame) -> _Shards:
-    """A whole model, copied shard by shard into place so that the driver holds it only once."""
+    """A whole model, copied shard by shard into place so that it is in memory only once."""
     sizes = table.select("shard", "n_cells", "n_words", "n").toArrow().sort_by("shard")
     bounds, word_bounds = (
         np.cumsum([0, *sizes[name].to_pylist()]) for name in ("n_cells", "n_words")
@@ -300,14 +309,12 @@ def _score_at_shards(texts: DataFrame, model: LanguageModel) -> DataFrame:
 
     def answer(shard: pa.Table, asked: pa.Table) -> pa.Table:
         keys = _unpacked(asked["keys"], np.uint64)
-        ends = np.cumsum([len(part.as_buffer()) // 8 for part in asked["keys"]], dtype=np.int64)
+        sizes = (len(part.as_buffer()) // keys.itemsize for part in asked["keys"])
+        bounds = np.cumsum([0, *sizes], dtype=np.int32)
         cells, words = (_unpacked(shard[name], np.uint64) for name in ("cells", "words"))
         own = _Shards(cells, np.array([0, len(cells)]), words, _unpacked(shard["counts"], np.int64))
         found = own.look_up(keys, np.zeros(len(keys), np.int64))
-        levels, exact = (
-            pa.array([part.tobytes() for part in np.split(values, ends)[:-1]], pa.binary())
-            for values in found
-        )
+        levels, exact = (_packed(values, bounds) for values in found)
         answers = asked.select(["block", "shard"])
         return answers.append_column("levels", levels).append_column("exact", exact)
 
@@ -317,7 +324,7 @@ def _score_at_shards(texts: DataFrame, model: LanguageModel) -> DataFrame:
         _, places, starts = _distinct_ngrams(block, summary.order)
         return pa.table(_scores(block["doc_id"].combine_chunks(), *found, places, starts, summary))
 
-    block_count = max(1, math.ceil(_text_bytes(texts) / (2 * BATCH_BYTES)))
+    block_count = max(1, math.ceil(_text_bytes(texts) / BLOCK_BYTES))
     block_no = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(block_count))
     with Workspace(texts.sparkSession) as work:
         blocks = work.keep(texts.withColumn("block", block_no)).groupBy("block")
