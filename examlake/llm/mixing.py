@@ -27,7 +27,7 @@ from examlake.sources.scratch import materialize
 Weights = Mapping[str | None, float]
 
 # The most memberships that all distinct patterns may have together. It bounds the flow network,
-# which is solved on the driver, and every table that is broadcast.
+# which is solved in memory, and every table that is broadcast.
 MAX_MEMBERSHIPS = 200_000
 
 MAX_EPOCHS = 3
