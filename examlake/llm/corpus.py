@@ -11,12 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-DOCUMENT_KEY = ("doc_id", "text_hash")
-
+from examlake.operators.columns import column
 
-def column(name: str) -> Column:
-    """The column of exactly this name, be there dots or backticks in it."""
-    return F.col("`" + name.replace("`", "``") + "`")
+DOCUMENT_KEY = ("doc_id", "text_hash")
 
 
 def unused_name(rows: DataFrame, wish: str) -> str:
@@ -53,11 +50,11 @@ def keep_documents(docs: DataFrame, kept: DataFrame, id_col: str, text_col: str)
     key, place = unused_name(docs, "key"), unused_name(docs, "place")
     others = F.to_json(F.struct(*(column(name) for name in docs.columns if name != text_col)))
     once = (
-        docs.withColumn(key, F.struct(*key_columns(id_col, text_col)))
+        docs.withColumn(key, F.concat_ws(":", *key_columns(id_col, text_col)))
         .withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(others)))
         .where(F.col(place) == 1)
     )
-    wanted = kept.select(F.struct(*DOCUMENT_KEY).alias(key)).distinct()
+    wanted = kept.select(F.concat_ws(":", *DOCUMENT_KEY).alias(key)).distinct()
     return once.join(wanted, key).drop(key, place)
 
 
