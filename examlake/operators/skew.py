@@ -34,7 +34,7 @@ def heaviest(
 def fetch_heaviest(
     counted: DataFrame, keys: Sequence[str], load: Column, heavy_rows: int
 ) -> pa.Table:
-    """The rows of ``heaviest`` on the driver, the heaviest first."""
+    """The rows of ``heaviest`` in memory, the heaviest first."""
     heavy = counted.where(load > heavy_rows)
     return heavy.orderBy(load.desc(), *keys).limit(MAX_HEAVY_KEYS).toArrow()
 

@@ -223,6 +223,8 @@ def _exams(chance: random.Random) -> list[dict]:
         )
         for _ in range(2100)
     ]
+    virus_tests = zip([*map(day, [0, 0, 31, 62]), None], ["Detectado", *["Não detectado"] * 2] * 2)
+    rows += [exam("busy", dt_coleta=when, de_resultado=result) for when, result in virus_tests]
     shared_panels = [("c", "b"), ("b", "p1"), ("p1", "a"), ("x", "y", "z"), ("alone",)]
     rows += [
         exam(who, dt_coleta=day(n), de_exame="Hemograma", de_analito=name, de_resultado=f"{n + 1}")

@@ -262,7 +262,9 @@ def test_long_results_are_counted_by_digest_and_come_back_as_text(spark):
 
 def test_markers_are_the_same_when_every_group_is_heavy(spark, awkward_dir):
     found = markers.by_test_result(inputs.hot_exams(spark, awkward_dir), heavy_rows=1)
-    assert_same_rows(found, stated("analytes_by_test_result", awkward_dir))
+    expected = stated("analytes_by_test_result", awkward_dir)
+    assert expected
+    assert_same_rows(found, expected)
 
 
 def test_the_nowcast_beats_the_reported_counts_and_never_looks_ahead(spark, large_dir):
