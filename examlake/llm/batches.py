@@ -33,11 +33,11 @@ class Words(NamedTuple):
 
 
 def bounded(
-    batches: Iterable[pa.RecordBatch], max_bytes: int = BATCH_BYTES
+    batches: Iterable[pa.RecordBatch], max_bytes: int = BATCH_BYTES, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with at most ``max_bytes`` of ``text``, plus one whole text."""
+    """The same rows in batches with at most ``max_bytes`` of a column, plus one whole value."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         _, firsts, counts = np.unique(
             (sizes.cumsum() - sizes) // max_bytes, return_index=True, return_counts=True
         )

@@ -1,27 +1,30 @@
 """Scoring texts with an n-gram language model that is held in a log-frequency Bloom filter.
 
-Every n-gram of the training texts is counted exactly, under a 64-bit hash, and none is pruned.
-The hashes are cut into shards of even size, and each shard's filter is built where it was
-counted. A shard also lists the exact counts of its single words.
+Every n-gram of the training texts is counted under its hash, and none is pruned. The hashes are
+cut into shards of even size, and each shard's filter is built where it was counted. A shard also
+lists the exact counts of its single words.
 
 A model that passes a size check is broadcast, and scoring is then one pass without a shuffle.
 For a larger one the probes travel to the shards instead. Both ways give the same scores.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from examlake.llm import bloom
-from examlake.llm.batches import BY_SPACE, bounded, scrambled, split_words, with_ends, word_hashes
+from examlake.llm import bloom, ngrams
+from examlake.llm.batches import bounded
 from examlake.llm.corpus import texts_of, utf8
+from examlake.llm.ngrams import KeySpace
+from examlake.llm.packing import pack, pack_rows, run_bounds, unpack, unpack_rows, unpack_sorted
 from examlake.operators.columns import column
 from examlake.sources.scratch import Workspace, materialize
 
@@ -31,12 +34,12 @@ MAX_BROADCAST_BYTES = 256 << 20
 # There is one shard for so many bytes of training text and order: about a million n-grams.
 SHARD_TEXT_BYTES = 16 << 20
 
-# Tasks take text in small steps, to leave room for the model. Texts that ask the shards go in
-# larger blocks, in which more of their n-grams recur.
-STEP_BYTES, BLOCK_BYTES = 512 << 10, 4 << 20
+# Of a model that is not broadcast, a task holds a part of this size. It answers for up to
+# TEXT_PER_PART times as much text; for more, further tasks get a copy of the part.
+PART_BYTES, TEXT_PER_PART = 128 << 20, 16
 
-# A task sums its n-grams up whenever it has gathered this many more.
-GATHERED_KEYS = 3 << 20
+# Texts that ask the shards are compressed in bundles, and ask in blocks, where n-grams recur.
+BUNDLE_BYTES, BLOCK_BYTES = 32 << 10, 4 << 20
 
 # What is added to every word's count, and to that of the one unknown word.
 PSEUDO_COUNT = 0.1
@@ -45,23 +48,25 @@ PSEUDO_COUNT = 0.1
 # That is Witten-Bell smoothing with the number of different successors taken from Heaps' law.
 NOVELTY, NOVELTY_POWER = 4.0, 2 / 3
 
-# The key of the token that ends a text, and is the context of the next one's first. Keys of
-# single tokens are odd, and those of longer n-grams even.
-_END = xxhash.xxh3_64_intdigest(b" ") | 1
-
 _SHARD = "shard int, cells binary, words binary, counts binary, n_cells long, n_words long, n long"
+_SHARD_SIZES = ["shard", "n_cells", "n_words", "n"]
+_ANSWERS = "block long, part int, levels binary, exact binary"
 _SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
 
 
 class Summary(NamedTuple):
-    """A model's order and number of shards, and its training tokens: all and distinct."""
+    """A model's keys, its training tokens, all and distinct, and the size of its filters."""
 
-    order: int
-    shards: int
+    space: KeySpace
     tokens: int
     distinct_tokens: int
     filter_cells: int
 
+    @property
+    def shards(self) -> int:
+        """The number of shards."""
+        return self.space.shards
+
     @property
     def size_bytes(self) -> int:
         """The most memory that the whole model takes."""
@@ -76,15 +81,17 @@ class LanguageModel(NamedTuple):
 
 
 class _Shards(NamedTuple):
-    """Some shards in memory. The filter of the i-th is ``cells[bounds[i]:bounds[i + 1]]``."""
+    """Shards from ``first`` on. The filter of the i-th is ``cells[bounds[i]:bounds[i + 1]]``."""
 
+    first: int
     cells: np.ndarray
     bounds: np.ndarray
     words: np.ndarray
     counts: np.ndarray
 
-    def look_up(self, keys: np.ndarray, shard: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def look_up(self, keys: np.ndarray, space: KeySpace) -> tuple[np.ndarray, np.ndarray]:
         """Each key's level in the filter, and its exact count if it is a single token."""
+        shard = space.shard_of(keys) - self.first
         levels = bloom.probe(self.cells, self.bounds[shard], np.diff(self.bounds)[shard], keys)
         exact = np.zeros(len(keys), np.int64)
         if len(self.words):
@@ -100,30 +107,30 @@ def train_language_model(
     bits_per_entry: int = bloom.BITS_PER_ENTRY,
     shard_text_bytes: int = SHARD_TEXT_BYTES,
     text_col: str = "text",
+    fan_out: int = ngrams.FAN_OUT,
 ) -> LanguageModel:
     """Count all n-grams up to ``order`` of all texts, and store the counts as a sharded filter.
 
     A text's tokens are its words, which end at ASCII white space and have A-Z lower-cased, and
     one end token. A null text is empty, and repeated rows count again. Without rows the model
-    knows no token and gives every text the probability 1.
+    knows no token and gives every text the probability 1. ``fan_out`` changes the way by which
+    counts reach their shards, never the model.
     """
+    if order < 1 or fan_out < 2:
+        raise ValueError("order must be at least 1, and fan_out at least 2")
     texts = docs.select(utf8(column(text_col)).alias("text"))
-    shards = max(1, math.ceil(order * _text_bytes(texts) / shard_text_bytes))
-    counted = texts.mapInArrow(
-        partial(_count_ngrams, order=order, shards=shards), "shard int, keys binary, counts binary"
-    )
-    nothing = F.lit(b"")
-    every_shard = docs.sparkSession.range(shards).select(F.col("id").cast("int"), nothing, nothing)
+    with_end_token = F.octet_length("text").cast("long") + 8
+    text_bytes = texts.agg(F.sum(with_end_token)).first()[0] or 0
+    space = ngrams.key_space(order, text_bytes, shard_text_bytes)
 
     def build(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        yield _build_shard(key[0], batches, bits_per_entry)
+        yield _build_shard(key[0], *ngrams.summed(batches), bits_per_entry)
 
-    by_shard = counted.union(every_shard).repartition(shards, "shard").groupBy("shard")
-    table = materialize(by_shard.applyInArrow(build, _SHARD))
+    table = materialize(ngrams.counts_by_shard(texts, space, fan_out).applyInArrow(build, _SHARD))
     totals = table.agg(F.sum("n"), F.sum("n_words"), F.sum("n_cells")).first()
-    return LanguageModel(table, Summary(order, shards, *totals))
+    return LanguageModel(table, Summary(space, *totals))
 
 
 def score_documents(
@@ -132,6 +139,7 @@ def score_documents(
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
     id_col: str = "doc_id",
     text_col: str = "text",
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """One row per input row, with the model's log10 probability of the whole text as ``score``.
 
@@ -142,98 +150,23 @@ def score_documents(
     """
     texts, summary = texts_of(docs, id_col, text_col).drop("text_hash"), model.summary
     if summary.size_bytes > max_broadcast_bytes:
-        return _score_at_shards(texts, model)
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(_fetch(model.table)))
+        return _score_at_shards(texts, model, part_bytes)
+    sizes = model.table.select(*_SHARD_SIZES).toArrow()
+    whole = _assembled(sizes, model.table.toLocalIterator(prefetchPartitions=True))
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(whole))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, STEP_BYTES):
-            keys, places, starts = _distinct_ngrams(batch, summary.order)
-            found = _Shards(*shared.value).look_up(keys, _shard_of(keys, summary.shards))
+        for batch in bounded(batches, ngrams.TEXT_STEP_BYTES):
+            keys, places, starts = summary.space.distinct_ngrams(batch)
+            found = _Shards(*shared.value).look_up(keys, summary.space)
             yield _scores(batch["doc_id"], *found, places, starts, summary)
 
     return texts.mapInArrow(score, _SCORES)
 
 
-def _text_bytes(texts: DataFrame) -> int:
-    """The texts' size, with some bytes for each end token."""
-    return texts.agg(F.sum(F.octet_length("text").cast("long") + 8)).first()[0] or 0
-
-
-def _ngrams(batch: pa.RecordBatch | pa.Table, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """In row n - 1, the key of the n-gram that ends at each token; and where each text starts."""
-    words = split_words(batch["text"].to_pylist(), BY_SPACE)
-    tokens, starts = with_ends(word_hashes(words) | 1, words.per_text, _END)
-    keys = [tokens]
-    for length in range(1, order):
-        context = np.roll(keys[-1], 1)
-        context[starts] = _END
-        keys.append(scrambled(scrambled(context + np.uint64(length)) + tokens) & ~np.uint64(1))
-    return np.stack(keys), starts
-
-
-def _distinct_ngrams(batch: pa.RecordBatch | pa.Table, order: int) -> tuple[np.ndarray, ...]:
-    """``_ngrams`` as sorted distinct keys and positions in them."""
-    keys, starts = _ngrams(batch, order)
-    distinct, places = np.unique(keys.ravel(), return_inverse=True)
-    return distinct, places.reshape(keys.shape), starts
-
-
-def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
-    return (((keys >> 32) * np.uint64(shards)) >> 32).view(np.int64)
-
-
-def _by_shard(shards: int, keys: np.ndarray, **more: np.ndarray) -> pa.RecordBatch:
-    """Sorted keys, and arrays beside them, packed into one row for each shard that has any."""
-    bounds = _run_bounds(_shard_of(keys, shards))
-    packed = {name: _packed(values, bounds) for name, values in {"keys": keys, **more}.items()}
-    shard = _shard_of(keys[bounds[:-1]], shards).astype(np.int32)
-    return pa.record_batch({"shard": shard, **packed})
-
-
-def _run_bounds(values: np.ndarray) -> np.ndarray:
-    """The positions between which equal values follow each other."""
-    return np.flatnonzero(np.r_[True, values[1:] != values[:-1], True]).astype(np.int32)
-
-
-def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The values between each two bounds as one binary value, without copying them."""
-    buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
-
-
-def _unpacked(packed: Iterable[pa.BinaryScalar], kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(value.as_buffer() for value in packed), kind)
-
-
-def _count_ngrams(
-    batches: Iterator[pa.RecordBatch], order: int, shards: int
-) -> Iterator[pa.RecordBatch]:
-    def summed(gathered: list[np.ndarray]) -> pa.RecordBatch:
-        keys = np.concatenate(gathered)
-        gathered.clear()
-        keys.sort()
-        bounds = _run_bounds(keys)
-        keys = keys[bounds[:-1]]
-        return _by_shard(shards, keys, counts=np.diff(bounds))
-
-    gathered: list[np.ndarray] = []
-    for batch in bounded(batches, STEP_BYTES):
-        gathered.append(_ngrams(batch, order)[0].ravel())
-        if sum(map(len, gathered)) >= GATHERED_KEYS:
-            yield summed(gathered)
-    if gathered:
-        yield summed(gathered)
-
-
 def _build_shard(
-    shard: pa.Scalar, batches: Iterator[pa.RecordBatch], bits_per_entry: int
+    shard: pa.Scalar, keys: np.ndarray, counts: np.ndarray, bits_per_entry: int
 ) -> pa.RecordBatch:
-    """Add up a shard's counts batch by batch, so that a frequent n-gram takes no more room."""
-    keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
-    for batch in batches:
-        more_keys, more = _unpacked(batch["keys"], np.uint64), _unpacked(batch["counts"], np.uint32)
-        keys, places = np.unique(np.concatenate([keys, more_keys]), return_inverse=True)
-        counts = np.bincount(places, np.concatenate([counts, more]), len(keys)).astype(np.int64)
     cells, single = bloom.build(keys, counts, bits_per_entry), keys & 1 == 1
     return pa.record_batch(
         {
@@ -248,21 +181,20 @@ def _build_shard(
     )
 
 
-def _fetch(table: DataFrame) -> _Shards:
-    """A whole model, copied shard by shard into place so that it is in memory only once."""
-    sizes = table.select("shard", "n_cells", "n_words", "n").toArrow().sort_by("shard")
-    bounds, word_bounds = (
-        np.cumsum([0, *sizes[name].to_pylist()]) for name in ("n_cells", "n_words")
-    )
+def _assembled(sizes: pa.Table, rows: Iterable[Mapping]) -> _Shards:
+    """Consecutive shards, each copied into place as it arrives."""
+    sizes = sizes.sort_by("shard").to_pydict()
+    bounds, word_bounds = (np.cumsum([0, *sizes[name]]) for name in ("n_cells", "n_words"))
     whole = _Shards(
+        first=sizes["shard"][0],
         cells=np.empty(bounds[-1], np.uint64),
         bounds=bounds,
         words=np.empty(word_bounds[-1], np.uint64),
-        counts=np.empty(word_bounds[-1], np.min_scalar_type(max(sizes["n"].to_pylist()))),
+        counts=np.empty(word_bounds[-1], np.min_scalar_type(max(sizes["n"]))),
     )
-    for row in table.toLocalIterator(prefetchPartitions=True):
+    for row in rows:
         for name, ends in (("cells", bounds), ("words", word_bounds), ("counts", word_bounds)):
-            start, end = ends[row["shard"] : row["shard"] + 2]
+            start, end = ends[row["shard"] - whole.first :][:2]
             getattr(whole, name)[start:end] = np.frombuffer(row[name], np.uint64)
     return whole
 
@@ -299,39 +231,85 @@ def _scores(
     )
 
 
-def _score_at_shards(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """Each block of texts asks the shards about its distinct n-grams, and scores the answers."""
-    summary = model.summary
+def _score_at_shards(texts: DataFrame, model: LanguageModel, part_bytes: int) -> DataFrame:
+    """Each block of texts asks the shards about its distinct n-grams, and scores the answers.
+
+    The bundles are numbered in a stored table, so a block that is computed again after a loss
+    has the same texts. Asking and scoring read the blocks from one shuffle.
+    """
+    spark, summary, space = texts.sparkSession, model.summary, model.summary.space
+    cores = spark.sparkContext.defaultParallelism
+    width = max(1, min(space.shards * part_bytes // summary.size_bytes, space.shards // cores))
 
     def ask(block: pa.Table) -> pa.Table:
-        asked = _by_shard(summary.shards, _distinct_ngrams(block, summary.order)[0])
-        return pa.table(asked).append_column("block", pa.repeat(block["block"][0], len(asked)))
-
-    def answer(shard: pa.Table, asked: pa.Table) -> pa.Table:
-        keys = _unpacked(asked["keys"], np.uint64)
-        sizes = (len(part.as_buffer()) // keys.itemsize for part in asked["keys"])
-        bounds = np.cumsum([0, *sizes], dtype=np.int32)
-        cells, words = (_unpacked(shard[name], np.uint64) for name in ("cells", "words"))
-        own = _Shards(cells, np.array([0, len(cells)]), words, _unpacked(shard["counts"], np.int64))
-        found = own.look_up(keys, np.zeros(len(keys), np.int64))
-        levels, exact = (_packed(values, bounds) for values in found)
-        answers = asked.select(["block", "shard"])
-        return answers.append_column("levels", levels).append_column("exact", exact)
+        keys, _ = ngrams.tallied([space.ngrams(unpack_rows(block["bundle"]))[0]])
+        asked = pa.table(space.by_part(width, keys))
+        return asked.append_column("block", pa.repeat(block["block"][0], len(asked)))
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        answers = answers.sort_by("shard")
-        found = _unpacked(answers["levels"], np.uint8), _unpacked(answers["exact"], np.int64)
-        _, places, starts = _distinct_ngrams(block, summary.order)
-        return pa.table(_scores(block["doc_id"].combine_chunks(), *found, places, starts, summary))
-
-    block_count = max(1, math.ceil(_text_bytes(texts) / BLOCK_BYTES))
-    block_no = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(block_count))
-    with Workspace(texts.sparkSession) as work:
-        blocks = work.keep(texts.withColumn("block", block_no)).groupBy("block")
-        asked = blocks.applyInArrow(ask, "shard int, keys binary, block long")
-        answers = (
-            model.table.groupBy("shard")
-            .cogroup(asked.groupBy("shard"))
-            .applyInArrow(answer, "block long, shard int, levels binary, exact binary")
-        )
+        rows, answers = unpack_rows(block["bundle"]), answers.sort_by("part")
+        found = unpack(answers["levels"], np.uint8)[0], unpack(answers["exact"], np.int64)[0]
+        _, places, starts = space.distinct_ngrams(rows)
+        return pa.table(_scores(rows["doc_id"].combine_chunks(), *found, places, starts, summary))
+
+    with Workspace(spark) as work:
+        bundled = texts.mapInArrow(_bundle, "bundle binary, size long")
+        bundles = work.keep(bundled.withColumn("number", F.monotonically_increasing_id()))
+        text_bytes = bundles.agg(F.sum("size")).first()[0] or 1
+        block_count = math.ceil(text_bytes / BLOCK_BYTES)
+        tasks = max(cores, math.ceil(text_bytes / (8 * BLOCK_BYTES)))
+        block_no = F.pmod(F.xxhash64("number"), F.lit(block_count)).alias("block")
+        blocks = bundles.select(block_no, "bundle").repartition(tasks, "block").groupBy("block")
+        asked = blocks.applyInArrow(ask, "part int, keys binary, block long")
+        least_tasks = math.ceil(text_bytes / (TEXT_PER_PART * part_bytes))
+        answers = _answers(asked, model, width, least_tasks).repartition(tasks, "block")
         return materialize(blocks.cogroup(answers.groupBy("block")).applyInArrow(score, _SCORES))
+
+
+def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in bounded(batches):
+        bundles = list(bounded([batch], BUNDLE_BYTES))
+        sizes = [rows.nbytes for rows in bundles]
+        yield pa.record_batch({"bundle": list(map(pack_rows, bundles)), "size": sizes})
+
+
+def _answers(asked: DataFrame, model: LanguageModel, width: int, least_tasks: int) -> DataFrame:
+    """Stream the questions past the parts of the model, copied to fill ``least_tasks`` tasks."""
+    parts = math.ceil(model.summary.shards / width)
+    copies = math.ceil(least_tasks / parts)
+    first_copy = F.floor(F.col("shard") / width) * copies
+    held = model.table.withColumn("task", F.explode(F.sequence(first_copy, first_copy + copies - 1)))
+    questions = asked.withColumn("task", F.col("part") * copies + F.col("block") % copies)
+    return (
+        held.unionByName(questions, allowMissingColumns=True)
+        .repartitionById(parts * copies, F.col("task").cast("int"))
+        .sortWithinPartitions("task", F.isnotnull("block"))
+        .mapInArrow(partial(_answer, space=model.summary.space), _ANSWERS)
+    )
+
+
+def _answer(batches: Iterator[pa.RecordBatch], space: KeySpace) -> Iterator[pa.RecordBatch]:
+    """Read a part's shards, and then answer its questions a few at a time."""
+    for phase, runs in groupby(_phases(batches), itemgetter(0)):
+        if phase % 2 == 0:
+            part = _part(pa.Table.from_batches([rows for _, rows in runs]))
+            continue
+        for _, asked in runs:
+            keys, bounds = unpack_sorted(asked["keys"])
+            levels, exact = (pack(values, bounds) for values in part.look_up(keys, space))
+            answers = asked.select(["block", "part"])
+            yield answers.append_column("levels", levels).append_column("exact", exact)
+
+
+def _part(shards: pa.Table) -> _Shards:
+    rows = (batch.to_pylist()[0] for batch in shards.to_batches(max_chunksize=1))
+    return _assembled(shards.select(_SHARD_SIZES), rows)
+
+
+def _phases(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Runs of one task's shards, under an even number, and of its questions, under the next."""
+    for batch in bounded(batches, column="keys"):
+        is_question = batch["block"].is_valid().to_numpy(zero_copy_only=False)
+        phases = 2 * batch["task"].to_numpy() + is_question
+        for start, end in pairwise(run_bounds(phases)):
+            yield phases[start], batch.slice(start, end - start)

@@ -10,6 +10,7 @@ import pytest
 
 from examlake.llm import bloom, queries, sql
 from examlake.llm.lm_scoring import score_documents, train_language_model
+from examlake.llm.ngrams import key_space
 from tests.llm.support import ODD_TEXTS, documents, prose, run_sql, stored, with_clashes
 from tests.support.compare import assert_same_rows, records
 
@@ -76,6 +77,35 @@ def test_false_positives_are_the_same_either_way(spark):
     assert_same_rows(score_documents(docs, model, 0), score_documents(docs, model))
 
 
+def test_counts_reach_many_shards_in_steps_unchanged(spark):
+    docs = documents(spark, enumerate([*map(prose, range(30)), *ODD_TEXTS[:-2]]))
+    direct, stepped = (
+        train_language_model(docs, shard_text_bytes=3000, fan_out=fan_out) for fan_out in (99, 3)
+    )
+    assert 9 < direct.summary.shards < 99
+    assert stepped.summary == direct.summary
+    assert_same_rows(stepped.table, direct.table)
+
+
+@pytest.mark.parametrize("part_bytes", [1 << 20, 10_000], ids=["wide parts", "copied parts"])
+def test_a_small_model_answers_many_blocks_from_its_parts(spark, part_bytes):
+    training = documents(spark, enumerate(map(prose, range(40))))
+    model = train_language_model(training, shard_text_bytes=2000)
+    assert model.summary.shards > 16
+    docs = documents(spark, [*enumerate(ODD_TEXTS), *[(None, ODD_TEXTS[-1])] * 4])
+    at_shards = score_documents(docs, model, 0, part_bytes=part_bytes)
+    assert_same_rows(at_shards, score_documents(docs, model))
+    assert score_documents(docs.limit(0), model, 0).collect() == []
+
+
+def test_few_longer_ngrams_share_a_key():
+    words = np.random.default_rng(5).integers(0, 10**5, 10**6)
+    text = " ".join(map(str, words)).encode()
+    keys, _ = key_space(2, len(text), 1 << 20).ngrams(pa.record_batch({"text": [text]}))
+    assert len(np.unique(keys[0])) == len(np.unique(words)) + 1
+    assert len(np.unique(keys[1])) > 0.999 * len(np.unique(words[1:] * 10**5 + words[:-1]))
+
+
 def test_held_out_text_scores_above_its_words_reversed(spark):
     def counting(start):
         return [str(number % 50) for number in range(start, start + 30)]
