@@ -6,24 +6,26 @@ partitioned again by a new hash, until every bucket has fitted. A hash only choo
 and the first slot: two texts are equal when all their bytes are.
 
 Each scan task first folds the copies that it reads itself, so a text that makes up a third of
-the corpus enters the shuffle once per table load, not once per copy. Spill files lie in the
-shared checkpoint folder, where they outlive a lost executor.
+the corpus enters the shuffle once per table load, not once per copy. Where even those records
+would overfill a bucket, they are folded further in salted buckets. Spill files lie in the shared
+checkpoint folder, where they outlive a lost executor.
 """
 
 import hashlib
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
 from itertools import count
 from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from examlake.llm.batches import BATCH_BYTES, batch_of, bounded
 from examlake.llm.corpus import keep_documents, texts_of
+from examlake.operators.joins import attach
 from examlake.schemas import BYTES, LONG, TEXT, struct_of
 from examlake.sources.scratch import Workspace, materialize
 
@@ -33,6 +35,9 @@ TABLE_BYTES = 64 << 20
 RECORD_BYTES = 256
 PLANNED_LOAD = 0.5
 
+# However long a text is, a bucket may get this many of its records.
+MIN_FAN_IN = 4
+
 
 class Record(NamedTuple):
     """A row that stands for ``copies`` rows. It carries its text until its group is settled."""
@@ -48,6 +53,7 @@ class Record(NamedTuple):
 
 
 _INPUTS = Record._fields[:5]
+_VERDICT = ("keep_row", "keep_id", "copies", "text_sha256")
 _SPILL = struct_of(
     row_no=LONG,
     doc_id=LONG,
@@ -80,23 +86,31 @@ def exact_duplicates(
     rows = texts_of(docs, id_col, text_col).withColumns(
         {"row_no": F.monotonically_increasing_id(), "copies": F.lit(1)}
     )
-    size = F.octet_length("text") + F.lit(RECORD_BYTES).cast("long")
     fold = partial(_fold_copies, fold_case=fold_case, table_bytes=table_bytes)
     settle = partial(_settle_bucket, table_bytes=table_bytes)
     with Workspace(spark) as work:
-        spill = work.keep(rows.select(*_INPUTS).mapInArrow(fold, _SPILL).withColumn("size", size))
-        members, settled = spill, [spill.limit(0)]
+        members = _spilled(rows, fold, work)
+        spill, folds = _fold_heavy_groups(members, table_bytes, work)
+        settled = [members.limit(0)]
         for level in count():
             open_bytes = spill.agg(F.sum("size")).first()[0]
             if not open_bytes:
                 break
-            needed = math.ceil(open_bytes / (table_bytes * PLANNED_LOAD))
-            buckets = spill.where(F.isnotnull("size")).select(*_INPUTS).repartition(
-                max(needed, spark.sparkContext.defaultParallelism), F.xxhash64(F.lit(level), "text")
-            )
-            spill = work.keep(buckets.mapInArrow(settle, _SPILL).withColumn("size", size))
+            buckets = _in_buckets(spill, open_bytes, table_bytes, F.xxhash64(F.lit(level), "text"))
+            spill = _spilled(buckets, settle, work)
             settled.append(spill.where(F.isnull("size")))
-        return materialize(_verdicts(members, reduce(DataFrame.union, settled)))
+        records = reduce(DataFrame.union, settled).select("row_no", *_VERDICT)
+        for folded in reversed(folds):
+            records = work.keep(records.union(_passed_on(records, folded).select(records.columns)))
+        verdicts = _passed_on(records, members).select(
+            "doc_id",
+            "keep_id",
+            F.col("copies").alias("group_size"),
+            (F.col("row_no") == F.col("keep_row")).alias("kept"),
+            "text_sha256",
+            "text_hash",
+        )
+        return materialize(verdicts)
 
 
 def drop_exact_duplicates(
@@ -107,20 +121,52 @@ def drop_exact_duplicates(
     return keep_documents(docs, verdicts.where("kept"), id_col, text_col)
 
 
-def _verdicts(members: DataFrame, settled: DataFrame) -> DataFrame:
-    """Pass each record's verdict on to the rows it stood for, at most a table load of them."""
+def _spilled(records: DataFrame, group: Callable, work: Workspace) -> DataFrame:
+    """The spill file that ``group`` makes. Records that carry their text on have a ``size``."""
+    grouped = records.select(*_INPUTS).mapInArrow(group, _SPILL)
+    size = F.octet_length("text") + F.lit(RECORD_BYTES).cast("long")
+    return work.keep(grouped.withColumns({"size": size, "content": F.xxhash64("text")}))
+
+
+def _in_buckets(spill: DataFrame, open_bytes: int, table_bytes: int, key: Column) -> DataFrame:
+    """The records that carry a text, in partitions that should each fit a table."""
+    needed = math.ceil(open_bytes / (table_bytes * PLANNED_LOAD))
+    cores = spill.sparkSession.sparkContext.defaultParallelism
+    return spill.where(F.isnotnull("size")).repartition(max(needed, cores), key)
+
+
+def _fold_heavy_groups(
+    spill: DataFrame, table_bytes: int, work: Workspace
+) -> tuple[DataFrame, list[DataFrame]]:
+    """Fold each text whose records would overfill a bucket, until none does.
+
+    Returns the records that remain, and for each pass those that it folded into another. Only
+    the heavy texts are shuffled, and each pass leaves one record per salt.
+    """
+    suspects, light, folds = spill.where(F.isnotnull("size")), spill.limit(0), []
+    salts = F.ceil(F.least(F.count("*") / MIN_FAN_IN, F.sum("size") / table_bytes)).alias("salts")
+    # Different texts with one hash look heavy but never fold, so a pass without effect is the last.
+    while not folds or not folds[-1].isEmpty():
+        groups = suspects.groupBy("content").agg(salts, F.sum("size").alias("bytes"))
+        heavy = work.keep(groups.where(F.col("salts") > 1))
+        heavy_bytes = heavy.agg(F.sum("bytes")).first()[0]
+        if not heavy_bytes:
+            break
+        marked = attach(suspects, heavy.drop("bytes"), ["content"], "left")
+        light = light.unionByName(marked.where(F.isnull("salts")).drop("salts"))
+        salted = F.xxhash64("content", F.pmod(F.xxhash64("row_no", "salts"), F.col("salts")))
+        buckets = _in_buckets(marked.where(F.isnotnull("salts")), heavy_bytes, table_bytes, salted)
+        fold = partial(_fold_runs, table_bytes=table_bytes)
+        folded = _spilled(buckets.sortWithinPartitions("content"), fold, work)
+        folds.append(folded.where(F.isnull("size")))
+        suspects = folded.where(F.isnotnull("size"))
+    return light.unionByName(suspects), folds
+
+
+def _passed_on(records: DataFrame, members: DataFrame) -> DataFrame:
+    """Each member with the verdict of the record that stood for it and a table load of others."""
     rows = members.select("row_no", "doc_id", "text_hash", F.col("keep_row").alias("record"))
-    records = settled.select(
-        F.col("row_no").alias("record"), "keep_row", "keep_id", "copies", "text_sha256"
-    )
-    return rows.join(records, "record").select(
-        "doc_id",
-        "keep_id",
-        F.col("copies").alias("group_size"),
-        (F.col("row_no") == F.col("keep_row")).alias("kept"),
-        "text_sha256",
-        "text_hash",
-    )
+    return rows.join(records.withColumnRenamed("row_no", "record"), "record")
 
 
 class ContentTable:
@@ -174,6 +220,16 @@ def _fold_copies(
     yield from _batches(table.results(final=False))
 
 
+def _fold_runs(batches: Iterator[pa.RecordBatch], table_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Group records whose copies follow each other, starting a new table only between texts."""
+    table = ContentTable(table_bytes)
+    for record in _records(batches):
+        while not table.add(record):
+            yield from _batches(table.results(final=False))
+            table = ContentTable(table_bytes)
+    yield from _batches(table.results(final=False))
+
+
 def _settle_bucket(batches: Iterator[pa.RecordBatch], table_bytes: int) -> Iterator[pa.RecordBatch]:
     """Settle the groups that fit one table. The others' records are all refused, and spilled."""
     table = ContentTable(table_bytes)

@@ -45,3 +45,21 @@ def test_one_row_stays_of_ties_repeats_and_null_ids(spark, fold_case, kept):
     result = drop_exact_duplicates(docs, fold_case)
     assert_same_rows(result.select("doc_id", "text"), expected)
     assert_untouched(result, docs)
+
+
+def test_no_bucket_gets_all_the_records_of_a_text_that_every_task_reads(spark, monkeypatch):
+    long_text, most = prose(1, 2000), []
+    texts = [(long_text, long_text.upper(), prose(2, 400), f"own {n}")[n % 4] for n in range(120)]
+    in_buckets = exact_dedup._in_buckets
+
+    def watched(spill, open_bytes, table_bytes, key):
+        buckets = in_buckets(spill, min(open_bytes, table_bytes), table_bytes, key)
+        most.append(buckets.groupBy(key).count().agg({"count": "max"}).first()[0])
+        return buckets
+
+    monkeypatch.setattr(exact_dedup, "_in_buckets", watched)
+    found = exact_duplicates(documents(spark, enumerate(texts)), table_bytes=8000)
+    groups = [[n for n in range(120) if texts[n].lower() == text.lower()] for text in texts]
+    expected = [(n, ids[-1], len(ids), n == ids[-1]) for n, ids in enumerate(groups)]
+    assert_same_rows(found.select("doc_id", "keep_id", "group_size", "kept"), expected)
+    assert max(most) <= 3 * exact_dedup.MIN_FAN_IN
