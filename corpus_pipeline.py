@@ -17,8 +17,8 @@ from examlake.sources.scratch import Workspace, materialize
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model fitted on the snapshot's labels takes for toxic."""
-    return drop_toxic(docs, queries.toxicity_model(docs, sf_dir))
+    """Drop the documents that a model of the snapshot's labelled texts takes for toxic."""
+    return drop_toxic(docs, queries.toxicity_model(spark, sf_dir))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -52,10 +52,10 @@ def alternating_weights(sources: list[str | None]) -> Weights:
     return dict(zip(sources, cycle(SOURCE_WEIGHTS)))
 
 
-def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
-    """A model fitted on these documents and the snapshot's labels that are not held out."""
-    labels = read_table(docs.sparkSession, data_dir, "labels")
-    return fit_toxicity(docs, labels.where(~is_held_out(TOXICITY_FOLDS)))
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model fitted on the snapshot's own documents, by the labels that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out(TOXICITY_FOLDS))
+    return fit_toxicity(read_table(spark, data_dir), labels)
 
 
 def tokenizer(folder: str | None = None) -> PieceModel:
@@ -152,10 +152,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic, by a model that never saw held-out labels."""
-    docs = read_table(spark, data_dir)
-    scored = docs.select(
+    scored = read_table(spark, data_dir).select(
         "doc_id",
         is_held_out(TOXICITY_FOLDS).alias("held_out"),
-        toxicity(F.col("text"), toxicity_model(docs, data_dir)).alias("score"),
+        toxicity(F.col("text"), toxicity_model(spark, data_dir)).alias("score"),
     )
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))

@@ -7,7 +7,7 @@ import pytest
 import corpus_pipeline
 from examlake.llm import queries
 from examlake.sources.scratch import materialize
-from tests.llm.support import insulting, prose, write_snapshot
+from tests.llm.support import documents, insulting, prose, write_snapshot
 from tests.support.compare import assert_same_rows, records
 
 
@@ -36,6 +36,13 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     assert_same_rows(corpus_pipeline.run(spark, data_dir), docs)
 
 
+def test_the_toxicity_stage_filters_documents_that_the_labels_do_not_name(spark, odd_corpus_dir):
+    clean = [(5000 + n, prose(700 + n)) for n in range(5)]
+    docs = documents(spark, [*clean, (6000, insulting(800)), (6001, insulting(801))])
+    kept = corpus_pipeline.without_toxic(spark, docs, odd_corpus_dir)
+    assert_same_rows(kept.select("doc_id", "text"), clean)
+
+
 def test_odd_texts_go_through_every_stage(spark, odd_corpus_dir):
     encoded = records(corpus_pipeline.run(spark, odd_corpus_dir))
     assert encoded and all(row["round_trip"] for row in encoded)
