@@ -277,8 +277,8 @@ def _answers(asked: DataFrame, model: LanguageModel, width: int, least_tasks: in
     """Stream the questions past the parts of the model, copied to fill ``least_tasks`` tasks."""
     parts = math.ceil(model.summary.shards / width)
     copies = math.ceil(least_tasks / parts)
-    first_copy = F.floor(F.col("shard") / width) * copies
-    held = model.table.withColumn("task", F.explode(F.sequence(first_copy, first_copy + copies - 1)))
+    first = F.floor(F.col("shard") / width) * copies
+    held = model.table.withColumn("task", F.explode(F.sequence(first, first + copies - 1)))
     questions = asked.withColumn("task", F.col("part") * copies + F.col("block") % copies)
     return (
         held.unionByName(questions, allowMissingColumns=True)

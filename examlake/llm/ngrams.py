@@ -94,9 +94,9 @@ def counts_by_shard(texts: DataFrame, space: KeySpace, fan_out: int = FAN_OUT) -
     counts = texts.mapInArrow(partial(_count, space=space, width=widths[0]), _COUNTS)
     for wide, narrow in pairwise(widths):
         counts = _narrowed(counts, space, wide, narrow)
-    nothing = F.lit(None).cast("binary")
-    shards = texts.sparkSession.range(space.shards).select(F.col("id").cast("int"), nothing, nothing)
-    return counts.union(shards).repartition(space.shards, "part").groupBy("part")
+    shards, nothing = texts.sparkSession.range(space.shards), F.lit(None).cast("binary")
+    blanks = shards.select(F.col("id").cast("int"), nothing, nothing)
+    return counts.union(blanks).repartition(space.shards, "part").groupBy("part")
 
 
 def summed(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
