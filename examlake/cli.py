@@ -28,9 +28,10 @@ from examlake.plans import (
 from examlake.queries import inputs
 from examlake.queries.catalog import all_queries
 from examlake.records import EXAMS, KINDS, PATIENTS
-from examlake.reports import volumes, zones
+from examlake.reports import integrity, volumes, zones
 from examlake.schemas import ARRIVAL_EVENTS, NOTIFICATIONS, RAW_EXAMS, RAW_PATIENTS, TEXT_LINES
 from examlake.session import build_session
+from examlake.sources.scratch import materialize
 from examlake.streaming import lines, loads, monitors, service
 from examlake.streaming.common import read_stream
 
@@ -138,6 +139,15 @@ def _status(lake: Lake, _: Namespace) -> None:
     lake.bad_uploads.read().show(truncate=False)
 
 
+def _verify(lake: Lake, _: Namespace) -> None:
+    """Check each zone against the one before it, and fail if any disagrees."""
+    faults = materialize(integrity.check_lake(lake).where("NOT agrees"))
+    if failed := faults.count():
+        faults.show(truncate=False)
+        raise SystemExit(f"{lake.root} fails {failed} of its checks")
+    print("All zones agree.")
+
+
 def _watch_landing(lake: Lake, args: Namespace) -> None:
     """Stream: load uploads as they land."""
     loads.watch_landing(lake, args.load_time, args.every).awaitTermination()
@@ -213,6 +223,7 @@ _COMMANDS: dict[Callable[[Lake, Namespace], None], list[str]] = {
     _dashboard: [],
     _export: ["format"],
     _status: [],
+    _verify: [],
     _watch_landing: ["--load-time", "--every"],
     _watch_queue: ["feed", "bucket", "--load-time", "--every"],
     _watch_requests: ["feed", "--every"],
