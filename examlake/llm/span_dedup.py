@@ -4,9 +4,12 @@ A span is a run of several consecutive sentences. Every span is hashed, equal sp
 corpus are brought together, and all sentences that a span other than the first covers are cut.
 Only hashes and positions meet in that shuffle. Each block of texts settles its own repeats
 beforehand, so a passage that is in a third of all documents arrives once per block.
+
+Text that runs on without stops, such as a transcript, is cut into clauses that count as sentences.
 """
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -15,6 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -26,9 +30,13 @@ from examlake.schemas import BYTES, INT, LONG, struct_of
 
 BLOCK_BYTES = 16 << 20
 
+# A sentence of more than RUN_ON_WORDS words is cut into clauses of at most CLAUSE_WORDS.
+RUN_ON_WORDS, CLAUSE_WORDS = 50, 10
+
 # A sentence ends with a line, with . ! or ? and closing quotes before white space, or with a
 # full-width stop. The white space after it belongs to it.
 _SENTENCE_END = re.compile(r"""(?:[.!?]["')\]]*\s|\n|。|！|？)\s*""".encode())
+_WORD_GAP = re.compile(rb"\s+")
 
 _SPANS = "high long, low long, position long, text_hash long, start int, end int, settled boolean"
 _CLEANED = struct_of(
@@ -60,7 +68,8 @@ def remove_repeated_spans(
     Earlier means a smaller id, or an earlier start in the same text. Sentences are compared with
     A-Z lower-cased and white space squeezed, by 128-bit hashes. One row per input row:
     ``doc_id``, the remaining ``text``, ``removed_sentences``, ``removed_words``, and
-    ``removed_spans`` as half-open ranges of the original's UTF-8 bytes.
+    ``removed_spans`` as half-open ranges of the original's UTF-8 bytes. By the default rule, a
+    passage of over 50 words without a stop is cut to within ten words of either end.
 
     A null text stays null, and one that is cut entirely becomes empty. A null id comes last, and
     different texts under one id are ordered by their hash. Rows with the same id and text are one
@@ -88,10 +97,29 @@ def remove_repeated_spans(
 
 
 def sentence_bounds(text: bytes) -> list[int]:
-    """The offsets between which a text's sentences lie. Every sentence has a word."""
+    """The offsets between which a text's sentences and clauses lie. Each has a word."""
     first = len(text) - len(text.lstrip())
     bounds = [first, *(found.end() for found in _SENTENCE_END.finditer(text, first))]
-    return bounds if bounds[-1] == len(text) else [*bounds, len(text)]
+    if bounds[-1] != len(text):
+        bounds.append(len(text))
+    wide = [(start, end) for start, end in pairwise(bounds) if end - start > 2 * RUN_ON_WORDS]
+    breaks = [start + offset for start, end in wide for offset in _clause_breaks(text[start:end])]
+    return sorted(bounds + breaks)
+
+
+def _clause_breaks(sentence: bytes) -> list[int]:
+    """Where a run-on sentence is cut, by winnowing (Schleimer, Wilkerson and Aiken, 2003).
+
+    Of any ``CLAUSE_WORDS`` gaps in a row, the one whose two words have the least hash is a break.
+    That depends on nearby words alone, so a passage is cut alike wherever it stands.
+    """
+    words = sentence.lower().split()
+    if len(words) <= RUN_ON_WORDS:
+        return []
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, map(b" ".join, pairwise(words))), np.uint64)
+    least = sliding_window_view(hashes, CLAUSE_WORDS).argmin(axis=1)
+    gap_ends = np.fromiter(map(re.Match.end, _WORD_GAP.finditer(sentence)), np.int64)
+    return gap_ends[np.unique(least + np.arange(len(least)))].tolist()
 
 
 def _read_sentences(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -172,5 +200,6 @@ def _cut(text: bytes | None, cuts: list[list[int]] | None) -> tuple:
             merged.append((start, end))
     edges = [0, *(edge for cut in merged for edge in cut), len(text)]
     parts = [text[start:end] for start, end in pairwise(edges)]
-    sentences = sum(len(sentence_bounds(part)) - 1 for part in parts[1::2])
+    bounds = sentence_bounds(text)
+    sentences = sum(bisect_left(bounds, end) - bisect_left(bounds, start) for start, end in merged)
     return b"".join(parts[::2]), sentences, sum(len(part.split()) for part in parts[1::2]), merged

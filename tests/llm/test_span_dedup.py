@@ -1,6 +1,7 @@
 """Sentence-span removal against a version that compares every run of sentences."""
 
 import random
+from collections import Counter
 from itertools import pairwise
 
 import pytest
@@ -30,12 +31,39 @@ def plain_removal(rows, rule, longest):
         yield doc_id, text and (content[: bounds[0]] + b"".join(rest)).decode(), len(cut)
 
 
+def run_on(seed, words):
+    return " ".join(prose(seed, words).replace(".", "").lower().split())
+
+
 def test_sentences_end_at_stops_and_lines():
     text = '\n "One." Two 3.5 three!\tFour\n\nfive? 六。七'.encode()
     found = [text[start:end].decode() for start, end in pairwise(sentence_bounds(text))]
     assert found == ['"One." ', "Two 3.5 three!\t", "Four\n\n", "five? ", "六。", "七"]
 
 
+@pytest.mark.parametrize("words", [run_on(1, 400).split(), ["same"] * 51, ["é", "ß"] * 90])
+def test_only_sentences_of_over_fifty_words_are_cut_into_clauses(words):
+    ordinary, long = " ".join(words[:50]) + ". ", " \t".join(words) + " \n"
+    text = (ordinary + long).encode()
+    first, *clauses = (text[start:end].decode() for start, end in pairwise(sentence_bounds(text)))
+    assert (first, "".join(clauses)) == (ordinary, long)
+    assert all(1 <= len(clause.split()) <= 10 and clause[-1].isspace() for clause in clauses)
+
+
+def test_a_passage_without_stops_is_cut_wherever_it_stands(spark):
+    rows = []
+    for seed in range(40):
+        passage = " ".join(f"p{seed}x{number}" for number in range(51))
+        for doc_id in (seed, 100 + seed):
+            before, after = run_on(1000 + doc_id, doc_id % 23), run_on(2000 + doc_id, doc_id % 17)
+            rows.append((doc_id, f"{before} {passage} {after}"))
+    given = dict(rows)
+    for row in records(remove_repeated_spans(documents(spark, rows))):
+        lost = Counter(given[row["doc_id"]].split()) - Counter(row["text"].split())
+        assert all(word.startswith("p") for word in lost)
+        assert len(lost) >= 31 if row["doc_id"] >= 100 else not lost
+
+
 def test_the_query_matches_brute_force_and_its_spans_explain_its_texts(spark, corpus_dir):
     texts = {row["doc_id"]: row["text"] for row in stored(corpus_dir)}
     found = records(queries.texts_without_repeats(spark, corpus_dir))
