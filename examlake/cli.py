@@ -93,12 +93,12 @@ def _compact(lake: Lake, args: Namespace) -> None:
 
 
 def _withdraw(lake: Lake, args: Namespace) -> None:
-    """Take the patients that a table of requests names out of everything stored."""
+    """Take the patients that a table of requests names out of everything stored or loaded later."""
     of_streams = [service.live_service(lake)]
     for kind in KINDS:
         of_streams += [service.seen(lake, kind), lines.curated_lines(lake, kind)]
     requests = lake.spark.read.parquet(args.feed)
-    withdraw.withdraw_patients(lake.spark, lake.root, requests, of_streams)
+    withdraw.withdraw_patients(lake.spark, lake.root, requests, of_streams, bar_later_loads=True)
 
 
 def _roll_back(lake: Lake, args: Namespace) -> None:

@@ -108,6 +108,11 @@ class Lake:
         schema = struct_of(zip_path=TEXT, modified_at=TIME, run_no=LONG, taken_back_at=TIME)
         return self.table("taken_back", schema)
 
+    @property
+    def barred(self) -> Table:
+        """The withdrawn patients that loads leave out. Short ids can be guessed from digests."""
+        return self.table("patients/barred", schemas.BARRED_PATIENTS)
+
     @property
     def bad_uploads(self) -> Table:
         """The uploads that were refused, unreadable or incomplete."""

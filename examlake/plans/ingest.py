@@ -11,6 +11,7 @@ from examlake.lake import Lake
 from examlake.operators.columns import named
 from examlake.operators.parsing import FAULTS, parse_lines
 from examlake.operators.quality import HOT, REJECTED, passes
+from examlake.plans.erasure import without_barred
 from examlake.plans.triage import FILE_KEY
 from examlake.records import KINDS, RecordKind
 from examlake.schemas import DELIVERY_KEY, MALFORMED_LINES, conform
@@ -101,8 +102,10 @@ def ingest(
     """Replace the deliveries of ``files`` in the raw zone and the quarantine by their ``lines``.
 
     A delivery is replaced whole, even by no rows, so running this again adds nothing. Staged
-    lines bring their fate, and are not parsed a second time to find the malformed ones.
+    lines bring their fate, and are not parsed a second time to find the malformed ones. The lines
+    of barred patients are left out.
     """
+    lines = without_barred(lake, lines)
     faulty = faulty_lines(lines if "fate" in lines.columns else classify(lines, kinds))
     writes = []
     for kind in kinds:

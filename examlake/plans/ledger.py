@@ -65,10 +65,13 @@ def entries(lake: Lake, accepted: DataFrame, tallies: DataFrame, load_time: date
     return placed.join(summaries, UPLOAD_KEY).withColumn("loaded_at", F.lit(load_time))
 
 
-def commit(lake: Lake, run_no: int) -> None:
-    """End a run whose zones are all written: move its files, then enter it in the ledger."""
-    journal = lake.journal.partition(run_no).read()
+def move_files(journal: DataFrame) -> None:
+    """Move a run's uploads to the places that its journal gives them."""
     move_uploads(journal.select(F.inline("moves")))
+
+
+def commit(lake: Lake, run_no: int, journal: DataFrame) -> None:
+    """End a run whose zones are written and whose files are moved, by entering it in the ledger."""
     lake.ledger.partition(run_no).overwrite(journal)
     folders.make(lake.spark, f"{lake.ledger.path}/_finished/{run_no}")
 

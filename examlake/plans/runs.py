@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from examlake.functions.dates import as_utc
 from examlake.functions.names import STAMP_FORMAT
 from examlake.lake import Lake
-from examlake.plans import curate, extend, history, ingest, ledger, triage
+from examlake.plans import curate, erasure, extend, history, ingest, ledger, triage
 from examlake.schemas import DELIVERY_KEY
 from examlake.sources.scratch import Workspace
 
@@ -135,7 +135,9 @@ class Run:
         finished("curated")
         extend.update_service(self._lake, load_time.year, f"run-{self.number}")
         finished("service")
-        ledger.commit(self._lake, self.number)
+        ledger.move_files(journal)
+        erasure.erase_barred(self._lake, self.number)
+        ledger.commit(self._lake, self.number, journal)
         log.info("run %d is in the ledger", self.number)
 
     def write_stage(self, intake: Intake, files: DataFrame, load_time: datetime) -> None:

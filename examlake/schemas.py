@@ -163,6 +163,8 @@ LEDGER = struct_of(
     moves=ArrayType(struct_of(file_uri=TEXT, file_stamp=TEXT, kept_uri=TEXT)),
 )
 
+BARRED_PATIENTS = struct_of(id_entidade=TEXT, id_sha256=TEXT)
+
 # A hot delivery in the ``version`` that the service tables hold, with the year of its ages.
 SERVED_DELIVERIES = struct_of(
     file_role=TEXT, id_entidade=TEXT, delivery=TEXT, version=LONG, year=INT

@@ -336,6 +336,11 @@ class Snapshot:
             gone = [owner for owner in ids if (hospital, owner) in asked]
             yield table, hospital, len(ids), len(ids) - len(gone), len(set(gone)), 0
 
+    def load_without_withdrawn(self):
+        for table, hospital, _, remaining, *_ in self.withdraw_patient():
+            if remaining:
+                yield table, hospital, remaining, 0
+
     def rollback_loads(self):
         earlier = Snapshot(self.data_dir)
         earlier.uploads = {

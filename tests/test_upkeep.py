@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from examlake.plans import curate, extend, ledger, serve
+from examlake.plans import curate, erasure, extend, ledger, serve
 from examlake.plans.compact import compact_lake, compact_table
 from examlake.plans.history import import_history
 from examlake.plans.load import load_landing
@@ -18,6 +18,7 @@ from examlake.plans.rollback import roll_back
 from examlake.plans.withdraw import withdraw_patients
 from examlake.queries.upkeep import compact_zones
 from examlake.records import EXAMS, PATIENTS
+from examlake.reports.integrity import check_lake
 from examlake.schemas import LONG, RAW_EXAMS, RAW_PATIENTS, TEXT, struct_of
 from examlake.sources.tables import Table
 from tests.support.brute_force import Snapshot
@@ -52,6 +53,28 @@ def fail(*_):
     raise OSError("the process died")
 
 
+def holders(lake):
+    for path in files(lake):
+        if path.suffix == ".parquet":
+            content = repr(pq.ParquetFile(path).read().to_pylist()).encode()
+        elif zipfile.is_zipfile(path):
+            with zipfile.ZipFile(path) as archive:
+                content = b"".join(map(archive.read, archive.infolist()))
+        else:
+            content = path.read_bytes()
+        if b"leaver" in content:
+            yield path.relative_to(lake.root).parts[0]
+
+
+def land_leaver(lake):
+    patients = text_file(PATIENT_HEADER, map(patient_line, ["leaver", "p1"]), "\r\n")
+    exams = text_file(EXAM_HEADER, [exam_line("leaver", " "), "leaver;bad", exam_line("p1")])
+    names = "HOSPA_Pacientes_1", "HOSPA_Pacientes_2", "HOSPA_Exames_2"
+    land(lake, "input/aMaio.zip", zipped(*zip(names, (patients, patients, exams + "leaver"))))
+    land(lake, "text/pacientes/HOSPA_Pacientes_3", patients.encode())
+    land(lake, "text/exames/HOSPA_Exames_3", exams.encode())
+
+
 def test_compaction_keeps_each_tables_rows_in_fewer_files(spark, sample_dir):
     report = records(compact_zones(spark, sample_dir))
     expected = Counter(row[:2] for row in Snapshot(sample_dir).stored_after_refresh())
@@ -90,32 +113,15 @@ def test_a_large_folder_is_compacted_to_several_files_near_the_target(spark, tmp
 
 
 def test_no_file_holds_a_withdrawn_patient(spark, lake):
-    def holders():
-        for path in files(lake):
-            if path.suffix == ".parquet":
-                content = repr(pq.ParquetFile(path).read().to_pylist()).encode()
-            elif zipfile.is_zipfile(path):
-                with zipfile.ZipFile(path) as archive:
-                    content = b"".join(map(archive.read, archive.infolist()))
-            else:
-                content = path.read_bytes()
-            if b"leaver" in content:
-                yield path.relative_to(lake.root).parts[0]
-
     import_history(lake, history(spark, [patient("leaver")], [exam("leaver")]), LOAD_TIME)
-    patients = text_file(PATIENT_HEADER, map(patient_line, ["leaver", "p1"]), "\r\n")
-    exams = text_file(EXAM_HEADER, [exam_line("leaver", " "), "leaver;bad", exam_line("p1")])
-    names = "HOSPA_Pacientes_1", "HOSPA_Pacientes_2", "HOSPA_Exames_2"
-    land(lake, "input/aMaio.zip", zipped(*zip(names, (patients, patients, exams + "leaver"))))
-    land(lake, "text/pacientes/HOSPA_Pacientes_3", patients.encode())
-    land(lake, "text/exames/HOSPA_Exames_3", exams.encode())
+    land_leaver(lake)
     load_landing(spark, lake.root, LOAD_TIME)
     zones = {"stage", "raw", "replaced", "curated", "quarantine", "service", "processed"}
-    assert set(holders()) == zones
+    assert set(holders(lake)) == zones
 
     withdraw_patients(spark, lake.root, [("HOSPA", "leaver"), ("HOSPB", "p1")])
 
-    assert not set(holders())
+    assert not set(holders(lake))
     assert_same_rows(serve.read_service(lake).select("id_paciente"), [("p1",)] * 4)
     with zipfile.ZipFile(next(Path(lake.root).glob("processed/aMaio*"))) as kept:
         remaining = text_file(PATIENT_HEADER, [patient_line("p1")], "\r\n")
@@ -125,6 +131,26 @@ def test_no_file_holds_a_withdrawn_patient(spark, lake):
     assert files(lake) == before
 
 
+def test_a_barred_patient_stays_out_of_a_later_load_that_fails_and_is_resumed(
+    spark, lake, monkeypatch
+):
+    for _ in range(2):
+        requests = [("HOSPA", "leaver"), ("HOSPB", "p1"), ("HOSPA", None), ("HOSPA", "")]
+        withdraw_patients(spark, lake.root, requests, bar_later_loads=True)
+    assert lake.barred.read().count() == 2
+    land_leaver(lake)
+
+    with monkeypatch.context() as broken, pytest.raises(OSError, match="died"):
+        broken.setattr(erasure, "erase_from_kept_files", fail)
+        load_landing(spark, lake.root, LOAD_TIME)
+    assert set(holders(lake)) == {"landing", "stage", "processed"}
+    load_landing(spark, lake.root, LOAD_TIME)
+
+    assert not set(holders(lake))
+    assert_same_rows(serve.read_service(lake).select("id_paciente"), [("p1",)] * 4)
+    assert check_lake(lake).where("NOT agrees").isEmpty()
+
+
 def test_a_rollback_survives_a_failure_and_frees_the_delivery_for_older_uploads(
     spark, lake, monkeypatch
 ):
