@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from examlake.plans import curate, erasure, extend, ledger, serve
+from examlake.plans import curate, erasure, extend, ledger, serve, text_load
 from examlake.plans.compact import compact_lake, compact_table
 from examlake.plans.history import import_history
 from examlake.plans.load import load_landing
@@ -151,6 +151,20 @@ def test_a_barred_patient_stays_out_of_a_later_load_that_fails_and_is_resumed(
     assert check_lake(lake).where("NOT agrees").isEmpty()
 
 
+def test_a_bar_holds_for_the_exact_id_at_its_own_hospital(spark, lake, tmp_path):
+    withdraw_patients(spark, lake.root, [("HOSPA", "p1")], bar_later_loads=True)
+    (folder := tmp_path / "exams").mkdir()
+    for hospital in ("HOSPA", "HOSPB"):
+        lines = [exam_line("p1"), exam_line(" p1"), "p1;bad"]
+        (folder / f"{hospital}_Exames_1.csv").write_bytes(text_file(EXAM_HEADER, lines).encode())
+
+    text_load.ingest_folder(lake, EXAMS, str(folder), LOAD_TIME)
+
+    stored = lake.raw(EXAMS).read().select("id_entidade", "id_paciente")
+    assert_same_rows(stored, [("HOSPA", " p1"), ("HOSPB", " p1"), ("HOSPB", "p1")])
+    assert_same_rows(lake.malformed(EXAMS).read().select("id_entidade"), [("HOSPB",)])
+
+
 def test_a_rollback_survives_a_failure_and_frees_the_delivery_for_older_uploads(
     spark, lake, monkeypatch
 ):
