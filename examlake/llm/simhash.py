@@ -164,7 +164,8 @@ def _meetings(buckets: DataFrame, segments: list[np.ndarray]) -> DataFrame:
     """Pairs of buckets whose segment ``values`` differ in one bit at most, with their members.
 
     A variant belongs to two values only, the wildcard clear and the wildcard set, so no key of
-    this join has more than one row on either side.
+    this join has more than one row on either side. It must be a merge join: Spark sizes the
+    variants by the stored buckets, which are far fewer, and would gather them for a broadcast.
     """
     wildcards = F.array(*(F.lit(bits.tolist()) for bits in segments))[F.col("segment")]
     bit = F.expr("shiftleft(1L, wildcard)")
@@ -173,7 +174,7 @@ def _meetings(buckets: DataFrame, segments: list[np.ndarray]) -> DataFrame:
     )
     is_set = F.col("variant") == F.col("value")
     with_bit = variants.where(is_set).select("variant", "wildcard", F.col("members").alias("those"))
-    neighbours = variants.where(~is_set).join(with_bit, ["variant", "wildcard"])
+    neighbours = variants.where(~is_set).join(with_bit.hint("merge"), ["variant", "wildcard"])
     shared = buckets.where(F.size("members") > 1)
     return (
         neighbours.select("segment", F.array("value", "variant"), "members", "those")

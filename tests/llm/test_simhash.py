@@ -4,10 +4,12 @@ import random
 import re
 import string
 
+import numpy as np
 import pytest
 import xxhash
 
 from examlake.llm import queries, simhash
+from examlake.sources.scratch import materialize
 from tests.llm.support import assert_untouched, documents, prose, stored, with_clashes
 from tests.support.compare import assert_same_rows
 
@@ -71,3 +73,10 @@ def test_one_row_stays_of_near_copies_ties_repeats_and_null_ids(spark):
     expected = [(2, text + " more"), (2, other), (None, "alone"), (7, None)]
     assert_same_rows(result.select("doc_id", "text"), expected)
     assert_untouched(result, docs)
+
+
+def test_variants_are_not_broadcast_however_small_their_buckets_are(spark):
+    buckets = spark.range(50).selectExpr("0 AS segment", "id AS value", "array(id) AS members")
+    meetings = simhash._meetings(materialize(buckets), np.array_split(np.arange(64), 2))
+    assert meetings.collect()
+    assert "Broadcast" not in meetings._jdf.queryExecution().executedPlan().toString()
