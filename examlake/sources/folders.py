@@ -6,12 +6,11 @@ from typing import Any
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from examlake.sources.task_io import UNNAMED_PARTITION
+
 # File streams ignore files much older than the newest they have seen, unless told this age.
 ANY_AGE = "36500d"
 
-# The folder name that Spark gives to an empty partition value.
-_UNNAMED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 
 def hadoop_settings(spark: SparkSession) -> Any:
     """Hadoop's configuration as the session's own readers see it."""
@@ -83,7 +82,7 @@ def scanned_file() -> Column:
 def partition_value(path: Column, column: str) -> Column:
     """The text for which Spark named a folder of the path ``<column>=...``."""
     name = F.substring_index(F.substring_index(path, f"/{column}=", -1), "/", 1)
-    return F.when(name == _UNNAMED_PARTITION, "").otherwise(unescaped(name))
+    return F.when(name == UNNAMED_PARTITION, "").otherwise(unescaped(name))
 
 
 def below(folder: str, uri: Column) -> Column:

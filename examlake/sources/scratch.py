@@ -35,28 +35,29 @@ class Workspace:
     """A fresh folder for one job's intermediate tables.
 
     Used in a ``with`` block, it removes that folder, and nothing else, when the block ends.
+    It lies in the shared folder, or ``inside`` another one under a name that readers pass over.
     """
 
-    def __init__(self, spark: SparkSession) -> None:
+    def __init__(self, spark: SparkSession, inside: str | None = None) -> None:
         self._spark = spark
-        self._folder = new_folder(spark, "work")
+        self.folder = f"{inside}/_work-{uuid.uuid4().hex}" if inside else new_folder(spark, "work")
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once and read them back from storage."""
-        path = f"{self._folder}/{uuid.uuid4().hex}"
+        path = f"{self.folder}/{uuid.uuid4().hex}"
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(folders.literal(path))
 
     def remove_at_exit(self) -> None:
         """Have the folder, as far as it is written, removed when the application ends."""
-        system, own_folder = folders.locate(self._spark, self._folder)
+        system, own_folder = folders.locate(self._spark, self.folder)
         system.deleteOnExit(own_folder)
 
     def __enter__(self) -> "Workspace":
         return self
 
     def __exit__(self, *_: object) -> None:
-        system, own_folder = folders.locate(self._spark, self._folder)
+        system, own_folder = folders.locate(self._spark, self.folder)
         system.delete(own_folder, True)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from examlake.schemas import BINARY_FILE, TEXT, conform
 from examlake.sources import folders
 from examlake.sources.files import require_fields_in_each
+from examlake.sources.partitioned import MARK_SUCCESS, PartitionWriter, empty_partitions
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -24,8 +25,6 @@ MAX_LITERAL_KEYS = 10_000
 # one small file could hand a task any number of them.
 MAX_FILE_ROWS = 1_000_000
 
-_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-
 
 class _Selection(NamedTuple):
     """The folders to list for some partitions, and how to narrow their rows to exactly those."""
@@ -101,7 +100,7 @@ class Table:
     def discard(self) -> None:
         """Overwrite the table with no rows, such that it does not count as complete."""
         writer = self._overwriter(self._no_rows(), "static")
-        writer.option(_MARK_SUCCESS, "false").parquet(self.path)
+        writer.option(MARK_SUCCESS, "false").parquet(self.path)
 
     def add_to_partitions(self, rows: DataFrame) -> None:
         """Add rows as further files of their partitions. Doing so again adds them again."""
@@ -179,25 +178,25 @@ class Table:
         old_files = self._files(selection) if selection.paths else None
         self._overwriter(rows, "dynamic").parquet(self.path)
         if old_files is not None:
-            markers = old_files.select(*self.partition_by).distinct().withColumn("_", F.lit(""))
-            markers.write.partitionBy(*self.partition_by).mode("overwrite").options(
-                partitionOverwriteMode="dynamic", **{"mapreduce.output.basename": "_emptied"}
-            ).text(self.path)
+            empty_partitions(old_files.select(*self.partition_by), self.path)
 
     def _verify(self, selection: _Selection) -> None:
         if selection.paths:
             require_fields_in_each(self._files(selection), self.schema)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame) -> DataFrameWriter | PartitionWriter:
+        rows = conform(rows, self.schema, self.path)
+        if self.partition_by and folders.qualified(self.spark, self.path).startswith("file:"):
+            writer = PartitionWriter(rows, self.partition_by)
+        else:
+            writer = rows.write.partitionBy(*self.partition_by)
         return (
-            conform(rows, self.schema, self.path)
-            .write.partitionBy(*self.partition_by)
-            .option("compression", "snappy")
+            writer.option("compression", "snappy")
             .option("maxRecordsPerFile", self.max_file_rows)
-            .option(_MARK_SUCCESS, "true")
+            .option(MARK_SUCCESS, "true")
         )
 
-    def _overwriter(self, rows: DataFrame, scope: str) -> DataFrameWriter:
+    def _overwriter(self, rows: DataFrame, scope: str) -> DataFrameWriter | PartitionWriter:
         return self._writer(rows).mode("overwrite").option("partitionOverwriteMode", scope)
 
     def _no_rows(self) -> DataFrame:

@@ -5,6 +5,7 @@ import nothing else from the package.
 """
 
 import io
+import json
 import lzma
 import os
 import posixpath
@@ -17,6 +18,8 @@ import zipfile
 import zlib
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -30,6 +33,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A file that is still being written has this ending, and is not an upload yet.
 UNFINISHED = ".uploading"
 
+# The folder name that Spark gives to an empty partition value, and what it escapes in others.
+UNNAMED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_ESCAPED = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+
+# The rows that a task holds before it writes them as one row group.
+_ROW_GROUP_BYTES = 32 << 20
+
 _LISTED = pa.schema(
     {"name": pa.string(), "size_bytes": pa.int64(), "micros": pa.int64(), "file_stamp": pa.string()}
 )
@@ -84,6 +94,11 @@ class Storage:
         except FileNotFoundError:
             return io.BytesIO()
 
+    def make_folder(self, uri: str) -> None:
+        """Create a folder and its parents, unless they exist."""
+        system, path = self.locate(uri)
+        system.create_dir(path)
+
     @contextmanager
     def create(self, uri: str) -> Iterator[BinaryIO]:
         """A stream whose bytes become the file only once they are all written."""
@@ -281,6 +296,105 @@ def leave_out_lines(
                         copy_lines(member, copy)
 
 
+def write_drafts(
+    batches: Iterator[pa.RecordBatch],
+    storage: Storage,
+    root: str,
+    drafts: str,
+    keys: list[str],
+    max_rows: int,
+    compression: str,
+) -> Iterator[pa.RecordBatch]:
+    """Write rows that are sorted by their partition ``keys`` as drafts of a table's files.
+
+    Gives one row, unless there are none: the ``file_uri`` of this attempt's list of drafts, and
+    whether it ``replaces`` a partition, that is, whether one of their folders exists already.
+    """
+    system, table = storage.locate(root)
+    attempt, listed = uuid.uuid4().hex, []
+    _, own_folder = storage.locate(f"{drafts}/{attempt}")
+    for (values, _), slices in groupby(_file_slices(batches, keys, max_rows), itemgetter(0)):
+        if not listed:
+            system.create_dir(own_folder)
+        name = f"part-{attempt}-{len(listed):05d}.{compression}.parquet"
+        draft, folder = f"{own_folder}/{name}", "/".join([table, *map(_folder_name, keys, values)])
+        row_groups = _row_groups(map(itemgetter(1), slices))
+        rows = next(row_groups)
+        with (
+            system.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream,
+            pq.ParquetWriter(
+                stream, rows.schema, compression=compression, store_schema=False
+            ) as writer,
+        ):
+            writer.write_table(rows)
+            for rows in row_groups:
+                writer.write_table(rows)
+        exists = system.get_file_info(folder).type != fs.FileType.NotFound
+        listed.append({"draft": draft, "folder": folder, "values": values, "exists": exists})
+    if listed:
+        file_uri, replaces = f"{drafts}/{attempt}/list", any(file["exists"] for file in listed)
+        put_file(storage, file_uri, json.dumps(listed).encode())
+        yield pa.record_batch({"file_uri": [file_uri], "replaces": [replaces]})
+
+
+def occupied_partitions(
+    batches: Iterator[pa.RecordBatch], storage: Storage, keys: list[str]
+) -> Iterator[pa.RecordBatch]:
+    """The keys of the existing partitions for which some lists of ``write_drafts`` have files."""
+    columns = pa.struct(dict.fromkeys(keys, pa.string()))
+    for batch in batches:
+        for file_uri in batch["file_uri"].to_pylist():
+            with storage.open(file_uri) as listed:
+                found = [tuple(file["values"]) for file in json.load(listed) if file["exists"]]
+            yield pa.RecordBatch.from_struct_array(pa.array(found, columns))
+
+
+def place_drafts(storage: Storage, file_uri: str) -> None:
+    """Move the files on a list of ``write_drafts`` into their folders. This is safe to repeat."""
+    system, _ = storage.locate(file_uri)
+    with storage.open(file_uri) as listed:
+        for file in json.load(listed):
+            target = f"{file['folder']}/{posixpath.basename(file['draft'])}"
+            if not system.get_file_info(target).is_file:
+                system.create_dir(file["folder"])
+                system.move(file["draft"], target)
+
+
+def _folder_name(key: str, value: str) -> str:
+    escaped = _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", value)
+    return f"{key}={escaped or UNNAMED_PARTITION}"
+
+
+def _file_slices(
+    batches: Iterator[pa.RecordBatch], keys: list[str], max_rows: int
+) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Runs of rows without their keys, each under its partition and the number of its file."""
+    partition, written = None, 0
+    for batch in batches:
+        runs = (pc.run_end_encode(batch[key]).run_ends.to_pylist() for key in keys)
+        rows, names = batch.drop_columns(keys), [batch[key].cast(pa.binary()) for key in keys]
+        for start, end in pairwise(sorted({0}.union(*runs))):
+            values = tuple(name[start].as_py().decode(errors="replace") for name in names)
+            if values != partition:
+                partition, written = values, 0
+            while start < end:
+                taken = min(end - start, max_rows - written % max_rows)
+                yield (partition, written // max_rows), rows.slice(start, taken)
+                start, written = start + taken, written + taken
+
+
+def _row_groups(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held, size = [], 0
+    for rows in slices:
+        held.append(rows)
+        size += rows.nbytes
+        if size >= _ROW_GROUP_BYTES:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def read_layouts(batches: Iterator[pa.RecordBatch], storage: Storage) -> Iterator[pa.RecordBatch]:
     """Add each Parquet file's column names and types as one text, reading only its footer."""
 

@@ -300,3 +300,27 @@ def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_tasks_write_local_partitions_into_the_folders_that_spark_would(spark, tmp_path):
+    names = ODD_NAMES + [f"x{chr(code)}" for code in range(1, 128)]
+    schema = struct_of(n=LONG, a=TEXT)
+    rows = spark.createDataFrame([(n, name) for name in names for n in range(3)], schema)
+    own, plain = tmp_path / "own", tmp_path / "plain"
+    table = Table(spark, str(own), schema, ("a",), max_file_rows=2)
+    table.overwrite(rows.coalesce(1))
+    rows.write.partitionBy("a").parquet(str(plain))
+    assert {path.name for path in own.glob("[!.]*")} == {path.name for path in plain.glob("[!.]*")}
+    assert_same_rows(table.read(), rows)
+    footers = [pq.read_metadata(path) for path in own.glob("a=A/*")]
+    assert sorted(footer.num_rows for footer in footers) == [1, 2]
+    assert all("arrow" in footer.created_by for footer in footers)
+
+
+def test_a_write_with_a_failing_task_leaves_no_file_and_replaces_none(spark, table):
+    before = set(Path(table.path).rglob("*"))
+    n = F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("bad row"))
+    rows = spark.range(0, 8, 1, 1).select(n, F.lit("A"), F.lit("x")).toDF("n", "a", "b")
+    with pytest.raises(Exception, match="bad row"):
+        table.overwrite_partitions(rows)
+    assert set(Path(table.path).rglob("*")) == before
