@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 # Work on a text takes arrays of some thirty times its size, so it is done in batches this large.
 BATCH_BYTES = 2 << 20
 
+CACHED_KEYS = 1 << 15
+
 
 def _folding(separators: bytes) -> bytes:
     """A table for ``bytes.translate`` that lower-cases A-Z and turns separators into spaces."""
@@ -71,7 +73,7 @@ def with_ends(values: np.ndarray, per_text: np.ndarray, end: int) -> tuple[np.nd
 
 def word_hashes(words: Words) -> np.ndarray:
     """A 64-bit hash of each word in turn."""
-    hashes = map(xxhash.xxh3_64_intdigest, words.distinct.to_pylist())
+    hashes = map(xxhash.xxh3_64_intdigest, words.distinct.to_numpy(zero_copy_only=False))
     return np.fromiter(hashes, np.uint64, len(words.distinct))[words.codes]
 
 
@@ -80,3 +82,31 @@ def scrambled(keys: np.ndarray) -> np.ndarray:
     keys = (keys ^ (keys >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     keys = (keys ^ (keys >> 27)) * np.uint64(0x94D049BB133111EB)
     return keys ^ (keys >> 31)
+
+
+def cached_steps(length: int) -> Iterator[slice]:
+    """Slices of a long array of keys, each so short that work on it stays in the CPU's cache."""
+    return (slice(start, start + CACHED_KEYS) for start in range(0, length, CACHED_KEYS))
+
+
+def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct ones of some 64-bit hashes, and the position of each among them.
+
+    Sorting values is much faster than sorting positions, so each key carries its position in
+    place of its lowest bits. The few that differ only there are put in order afterwards.
+    """
+    low_bits = np.uint64((1 << len(keys).bit_length()) - 1)
+    order = keys & ~low_bits
+    order |= np.arange(len(keys), dtype=np.uint64)
+    order.sort()
+    order &= low_bits
+    order = order.view(np.int64)
+    keys = keys[order]
+    if (keys[1:] < keys[:-1]).any():
+        settled = keys.argsort(kind="stable")
+        keys, order = keys[settled], order[settled]
+    is_first = np.ones(len(keys), bool)
+    is_first[1:] = keys[1:] != keys[:-1]
+    places = np.empty(len(keys), np.int64)
+    places[order] = is_first.cumsum() - 1
+    return keys.compress(is_first), places

@@ -5,11 +5,9 @@ back by probing upwards until a probe fails, so it may come out too high but nev
 bits of an entry lie in one 64-bit cell, which makes a probe one memory access.
 """
 
-from itertools import count
-
 import numpy as np
 
-from examlake.llm.batches import scrambled
+from examlake.llm.batches import cached_steps, scrambled
 
 # With these, about one probe in sixty for an absent entry succeeds.
 BITS_PER_ENTRY = 10
@@ -17,6 +15,10 @@ HASHES = 5
 
 MAX_LEVEL = 63
 
+# Six bits of a hash choose one bit of a cell. This table does that for two at once.
+_BIT = np.uint64(1) << np.arange(64, dtype=np.uint64)
+_TWO_BITS = np.bitwise_or.outer(_BIT, _BIT).ravel()
+
 
 def level_of(counts: np.ndarray) -> np.ndarray:
     """The quantised form of counts: their number of binary digits."""
@@ -33,21 +35,26 @@ def build(keys: np.ndarray, counts: np.ndarray, bits_per_entry: int) -> np.ndarr
     """The cells of a filter that holds these keys, sized for their number of entries."""
     levels = level_of(counts)
     cells = np.zeros(int(levels.sum()) * bits_per_entry // 64 + 1, np.uint64)
-    for level in count(1):
-        keys, levels = keys[levels >= level], levels[levels >= level]
-        if not len(keys):
-            return cells
-        np.bitwise_or.at(cells, *_entries(keys, level, np.uint64(len(cells))))
+    for level in range(1, int(levels.max(initial=0)) + 1):
+        reaching = np.flatnonzero(levels >= level)
+        keys, levels = keys[reaching], levels[reaching]
+        for step in cached_steps(len(keys)):
+            np.bitwise_or.at(cells, *_entries(keys[step], level, np.uint64(len(cells))))
+    return cells
 
 
 def probe(cells: np.ndarray, starts: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The level of each key in its own filter, which is ``sizes`` cells from ``starts`` on."""
+
+    def held(asked: np.ndarray, level: int) -> np.ndarray:
+        places, masks = _entries(keys[asked], level, sizes[asked].view(np.uint64))
+        return asked.compress(cells[starts[asked] + places] & masks == masks)
+
     levels, rising = np.zeros(len(keys), np.uint8), np.arange(len(keys))
     for level in range(1, MAX_LEVEL + 1):
-        places, masks = _entries(keys[rising], level, sizes[rising].view(np.uint64))
-        rising = rising[cells[starts[rising] + places] & masks == masks]
         if not len(rising):
             break
+        rising = np.concatenate([held(rising[step], level) for step in cached_steps(len(rising))])
         levels[rising] = level
     return levels
 
@@ -56,6 +63,7 @@ def _entries(keys: np.ndarray, level: int, sizes: np.ndarray) -> tuple[np.ndarra
     """The cell and the bits in it that stand for each key at one level."""
     hashes = scrambled(keys + np.uint64(level << 1))
     masks = np.zeros(len(keys), np.uint64)
-    for shift in range(0, 6 * HASHES, 6):
-        masks |= np.uint64(1) << ((hashes >> shift) & 63)
+    for chosen in range(0, HASHES, 2):
+        table = _TWO_BITS if chosen + 1 < HASHES else _BIT
+        masks |= table.take((hashes.view(np.int64) >> 6 * chosen) & (len(table) - 1))
     return (((hashes >> 32) * sizes) >> 32).view(np.int64), masks

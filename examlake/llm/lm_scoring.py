@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from examlake.llm import bloom, ngrams
-from examlake.llm.batches import bounded
+from examlake.llm.batches import bounded, distinct_keys
 from examlake.llm.corpus import texts_of, utf8
 from examlake.llm.ngrams import KeySpace
 from examlake.llm.packing import pack, pack_rows, run_bounds, unpack, unpack_rows, unpack_sorted
@@ -289,14 +289,19 @@ def _answers(asked: DataFrame, model: LanguageModel, width: int, least_tasks: in
 
 
 def _answer(batches: Iterator[pa.RecordBatch], space: KeySpace) -> Iterator[pa.RecordBatch]:
-    """Read a part's shards, and then answer its questions a few at a time."""
+    """Read a part's shards, and then answer its questions a few at a time.
+
+    Every block asks about the frequent n-grams, whose probes grow longer with the corpus. Those
+    are probed once for all the blocks that are answered together.
+    """
     for phase, runs in groupby(_phases(batches), itemgetter(0)):
         if phase % 2 == 0:
             part = _part(pa.Table.from_batches([rows for _, rows in runs]))
             continue
         for _, asked in runs:
             keys, bounds = unpack_sorted(asked["keys"])
-            levels, exact = (pack(values, bounds) for values in part.look_up(keys, space))
+            keys, places = distinct_keys(keys)
+            levels, exact = (pack(found[places], bounds) for found in part.look_up(keys, space))
             answers = asked.select(["block", "part"])
             yield answers.append_column("levels", levels).append_column("exact", exact)
 
@@ -308,7 +313,7 @@ def _part(shards: pa.Table) -> _Shards:
 
 def _phases(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     """Runs of one task's shards, under an even number, and of its questions, under the next."""
-    for batch in bounded(batches, column="keys"):
+    for batch in bounded(batches, ngrams.KEY_STEP_BYTES, "keys"):
         is_question = batch["block"].is_valid().to_numpy(zero_copy_only=False)
         phases = 2 * batch["task"].to_numpy() + is_question
         for start, end in pairwise(run_bounds(phases)):

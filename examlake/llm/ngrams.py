@@ -17,7 +17,16 @@ import xxhash
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from examlake.llm.batches import BY_SPACE, bounded, scrambled, split_words, with_ends, word_hashes
+from examlake.llm.batches import (
+    BY_SPACE,
+    bounded,
+    cached_steps,
+    distinct_keys,
+    scrambled,
+    split_words,
+    with_ends,
+    word_hashes,
+)
 from examlake.llm.packing import pack, pack_sorted, run_bounds, unpack, unpack_sorted
 
 FAN_OUT = 4096
@@ -57,14 +66,16 @@ class KeySpace(NamedTuple):
         for length in range(1, self.order):
             context = np.roll(keys[length - 1], 1)
             context[starts] = _END
-            keys[length] = scrambled(scrambled(context + np.uint64(length)) + tokens)
+            for step in cached_steps(len(tokens)):
+                mixed = scrambled(context[step] + np.uint64(length))
+                keys[length, step] = scrambled(mixed + tokens[step])
         keys[1:] &= np.uint64(2**64 - 2 ** (64 - self.key_bits))
         return keys, starts
 
     def distinct_ngrams(self, rows: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, ...]:
         """``ngrams`` as sorted distinct keys and positions in them."""
         keys, starts = self.ngrams(rows)
-        distinct, places = np.unique(keys.ravel(), return_inverse=True)
+        distinct, places = distinct_keys(keys.ravel())
         return distinct, places.reshape(keys.shape), starts
 
     def shard_of(self, keys: np.ndarray) -> np.ndarray:
@@ -105,7 +116,7 @@ def summed(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
     for batch in bounded(batches, KEY_STEP_BYTES, "keys"):
         more_keys, _ = unpack_sorted(batch["keys"].drop_null())
         more, _ = unpack(batch["counts"].drop_null(), np.int64)
-        keys, places = np.unique(np.concatenate([keys, more_keys]), return_inverse=True)
+        keys, places = distinct_keys(np.concatenate([keys, more_keys]))
         counts = np.bincount(places, np.concatenate([counts, more]), len(keys)).astype(np.int64)
     return keys, counts
 

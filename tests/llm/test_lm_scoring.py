@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from examlake.llm import bloom, queries, sql
+from examlake.llm import bloom, lm_scoring, queries, sql
+from examlake.llm.batches import distinct_keys
 from examlake.llm.lm_scoring import score_documents, train_language_model
 from examlake.llm.ngrams import key_space
 from tests.llm.support import ODD_TEXTS, documents, prose, run_sql, stored, with_clashes
@@ -120,3 +121,26 @@ def test_held_out_text_scores_above_its_words_reversed(spark):
 def test_a_model_of_nothing_knows_no_token(spark):
     model = train_language_model(documents(spark, []))
     assert_same_rows(score_documents(documents(spark, [(1, "a b")]), model), [(1, 3, 0, 0.0, 0.0)])
+
+
+@pytest.mark.parametrize("size", [0, 1, 5000])
+@pytest.mark.parametrize("bits", [8, 64], ids=["only low bits differ", "hashes"])
+def test_distinct_keys_are_those_of_a_plain_sort(size, bits):
+    keys = np.tile(np.random.default_rng(2).integers(0, 2**bits, size, np.uint64), 2)
+    for found, expected in zip(distinct_keys(keys), np.unique(keys, return_inverse=True)):
+        assert np.array_equal(found, expected)
+
+
+def test_an_ngram_that_many_blocks_ask_about_is_probed_once(monkeypatch):
+    space = key_space(2, 1000, 1 << 20)
+    keys, _, _ = space.distinct_ngrams(pa.record_batch({"text": [prose(1).encode()]}))
+    shard = lm_scoring._build_shard(pa.scalar(0), keys, np.ones(len(keys), np.int64), 10)
+    question = space.by_part(1, keys).to_pylist()[0]
+    questions = pa.Table.from_pylist([question | {"block": block} for block in range(20)])
+    rows = pa.concat_tables([pa.table(shard), questions], promote_options="default")
+    rows = rows.append_column("task", pa.repeat(0, len(rows))).combine_chunks()
+    probed, probe = [], bloom.probe
+    monkeypatch.setattr(bloom, "probe", lambda *a: probed.append(len(a[-1])) or probe(*a))
+    answers = pa.Table.from_batches(lm_scoring._answer(rows.to_batches(), space))
+    assert answers["block"].to_pylist() == list(range(20))
+    assert sum(probed) == len(keys)
