@@ -31,6 +31,7 @@ class _Selection(NamedTuple):
 
     paths: list[str]
     narrow: Step = lambda rows: rows
+    is_join: bool = False
 
 
 @dataclass(frozen=True)
@@ -214,7 +215,9 @@ class Table:
         if not keys:
             return _Selection([])
         if len(keys) > MAX_LITERAL_KEYS:
-            return _Selection([self.path], lambda rows: rows.join(within, columns, "left_semi"))
+            return _Selection(
+                [self.path], lambda rows: rows.join(within, columns, "left_semi"), is_join=True
+            )
         values, labels = zip(*keys)
         paths, is_selected = self._folders_like(columns[0], values), label.isin(*labels)
         return _Selection(paths, lambda rows: rows.where(is_selected))
@@ -253,4 +256,6 @@ class Table:
         if self.partition_by:
             listed = listed.where(F.col("path").rlike(rf"/{self.partition_by[-1]}=[^/]*/[^/]*\z"))
         files = selection.narrow(listed.select(*values, "length", file.alias("file_uri")))
-        return files.coalesce(self.spark.sparkContext.defaultParallelism)
+        cores = self.spark.sparkContext.defaultParallelism
+        # A coalesced task is charged with the join's table once for each of its many splits.
+        return files.repartition(cores) if selection.is_join else files.coalesce(cores)

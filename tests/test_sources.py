@@ -324,3 +324,11 @@ def test_a_write_with_a_failing_task_leaves_no_file_and_replaces_none(spark, tab
     with pytest.raises(Exception, match="bad row"):
         table.overwrite_partitions(rows)
     assert set(Path(table.path).rglob("*")) == before
+
+
+def test_a_listing_that_is_narrowed_by_a_join_is_not_coalesced(spark, table, monkeypatch, capsys):
+    monkeypatch.setattr(tables, "MAX_LITERAL_KEYS", 0)
+    listed = table.files(spark.createDataFrame([("A", "x")], "a string, b string"))
+    listed.explain()
+    assert "Coalesce" not in capsys.readouterr().out
+    assert_same_rows(listed.select("a", "b"), [("A", "x")])
