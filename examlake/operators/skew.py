@@ -1,6 +1,6 @@
 """Finding the keys that are too heavy for one task, and sharing their rows out."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -91,6 +91,23 @@ def split_heavy(
     return lookup(rows, heavy, keys, "left_anti"), lookup(rows, heavy, keys, "left_semi")
 
 
+def within_keys(
+    rows: DataFrame,
+    keys: Sequence[str],
+    summarize: Callable[[DataFrame], DataFrame],
+    heavy_rows: int = HEAVY_ROWS,
+) -> DataFrame:
+    """Apply aggregations that all group by ``keys`` and more, with one shuffle for all of them.
+
+    Groups of a row or two gain nothing from being combined before a shuffle, and scattered rows
+    compress badly. So an ordinary key's rows travel together and as they are. Those of a heavy key
+    are combined first and spread by their whole group.
+    """
+    ordinary, heavy = split_heavy(rows, keys, heavy_rows)
+    summary = summarize(ordinary.repartition(*keys))
+    return summary if heavy is None else summary.union(summarize(heavy))
+
+
 def is_small(table: DataFrame) -> bool:
     """Whether a stored table of plain columns takes at most ``MAX_BROADCAST_BYTES`` in memory."""
     texts = (field.name for field in table.schema if isinstance(field.dataType, StringType))

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import partial
+from operator import methodcaller
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from examlake.functions.numbers import age_text
 from examlake.lake import Lake
 from examlake.operators.joins import merge_join
+from examlake.operators.skew import within_keys
 from examlake.plans.patients import current_patients
 from examlake.records import EXAMS, PATIENTS
 from examlake.schemas import DELIVERY_KEY, EXAM_FIELDS, HOSPITAL, PATIENT_KEY, SERVICE
@@ -54,7 +56,8 @@ def exams_per_patient(
 
 def exams_per_patient_once(patients: DataFrame, exams: DataFrame, year: int) -> DataFrame:
     """Service rows in which resends count once: current patient records and distinct exams."""
-    once = current_patients(patients), exams.select(HOSPITAL, *EXAM_FIELDS.names).distinct()
+    records = exams.select(HOSPITAL, *EXAM_FIELDS.names)
+    once = current_patients(patients), within_keys(records, PATIENT_KEY, methodcaller("distinct"))
     kept = run_together(exams.sparkSession, *(partial(materialize, rows) for rows in once))
     return exams_per_patient(*kept, year)
 

@@ -147,3 +147,13 @@ def test_a_null_rule_fails_and_later_rules_rescue_nothing(spark):
             (None, "rejected", ["small", "large"]),
         ],
     )
+
+
+@BOTH_WAYS
+def test_summaries_within_keys_equal_plain_ones(spark, heavy_rows):
+    def counted(some):
+        return some.groupBy("key", "value").count()
+
+    keys = [None] * 20 + ["a"] * 20 + ["b", "b", "c", ""]
+    rows = spark.createDataFrame([(key, n // 2) for n, key in enumerate(keys)], ["key", "value"])
+    assert_same_rows(skew.within_keys(rows, ["key"], counted, heavy_rows), counted(rows))
