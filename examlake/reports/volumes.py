@@ -7,6 +7,7 @@ from examlake.functions.dates import month_start
 from examlake.functions.numbers import age_band
 from examlake.functions.text import matches
 from examlake.operators.columns import named
+from examlake.operators.skew import within_keys
 from examlake.reports.epidemiology import virus_found
 from examlake.schemas import EXAM_FIELDS, HOSPITAL, PATIENT_KEY, VISIT_KEY
 
@@ -119,22 +120,27 @@ def dashboard(service: DataFrame) -> DataFrame:
         "exam": F.col("de_exame"),
     }
     sums = [F.sum(name).alias(name) for name in ("service_rows", "exam_rows")]
-    return (
-        service.groupBy("route", *PATIENT_KEY, *named(labels))
-        .agg(
-            F.count("*").alias("service_rows"),
-            F.count("de_exame").alias("exam_rows"),
-            F.bool_or(virus_found()).alias("positive"),
-        )
-        .withColumns({name: F.col(name).cast("string") for name in labels})
-        .unpivot(
-            ["route", *PATIENT_KEY, "service_rows", "exam_rows", "positive"],
-            list(labels),
-            "panel",
-            "label",
+    panels = [
+        F.struct(F.lit(name).alias("panel"), F.col(name).cast("string").alias("label"))
+        for name in labels
+    ]
+
+    def per_patient(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy("route", *PATIENT_KEY, *labels)
+            .agg(
+                F.count("*").alias("service_rows"),
+                F.count("exam").alias("exam_rows"),
+                F.bool_or("positive").alias("positive"),
+            )
+            .select("*", F.inline(F.array(*panels)))
+            .groupBy("route", "panel", "label", *PATIENT_KEY)
+            .agg(*sums, F.bool_or("positive").alias("positive"))
         )
-        .groupBy("route", "panel", "label", *PATIENT_KEY)
-        .agg(*sums, F.bool_or("positive").alias("positive"))
+
+    facts = service.select("route", *PATIENT_KEY, *named(labels), virus_found().alias("positive"))
+    return (
+        within_keys(facts, PATIENT_KEY, per_patient)
         .groupBy("route", "panel", "label")
         .agg(
             *sums,
