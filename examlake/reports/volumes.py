@@ -81,16 +81,16 @@ def estimated_reach(hot_exams: DataFrame) -> DataFrame:
 
 def resent_exams(hot_exams: DataFrame) -> DataFrame:
     """Exam records that came more than once, within one delivery or across several."""
-    return (
-        hot_exams.groupBy(HOSPITAL, *EXAM_FIELDS.names)
-        .agg(
+
+    def counted(exams: DataFrame) -> DataFrame:
+        return exams.groupBy(HOSPITAL, *EXAM_FIELDS.names).agg(
             F.count("*").alias("copies"),
             F.count_distinct("delivery").alias("deliveries"),
             F.min("data_carga").alias("first_loaded"),
             F.max("data_carga").alias("last_loaded"),
         )
-        .where(F.col("copies") > 1)
-    )
+
+    return within_keys(hot_exams, PATIENT_KEY, counted).where(F.col("copies") > 1)
 
 
 def by_place(service: DataFrame) -> DataFrame:
