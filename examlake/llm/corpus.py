@@ -65,8 +65,11 @@ def spread_join(
 
     The rows are salted by ``spread_by``, and the table is copied only to the salts that a key
     really has. A hot key thus reaches every task, and a rare one costs no copies.
+
+    Both sides grow with the corpus and take many times their stored size in memory, so they are
+    merged, never gathered for a broadcast.
     """
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
-    copies = salted.select(*keys, "salt").distinct().join(table, list(keys))
-    return salted.join(copies, [*keys, "salt"]).drop("salt")
+    copies = salted.select(*keys, "salt").distinct().join(table.hint("merge"), list(keys))
+    return salted.join(copies.hint("merge"), [*keys, "salt"]).drop("salt")

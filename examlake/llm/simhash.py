@@ -107,7 +107,7 @@ def group_fingerprints(
         links = work.keep(_links(distinct, max_distance, bucket_limit, work))
         roots = connected_components(_premerged(links)).withColumnRenamed("node", "fingerprint")
         groups = materialize(
-            distinct.join(roots, "fingerprint", "left").withColumn(
+            distinct.join(roots.hint("merge"), "fingerprint", "left").withColumn(
                 "root", F.coalesce("root", "fingerprint")
             )
         )

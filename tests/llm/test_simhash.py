@@ -80,3 +80,10 @@ def test_variants_are_not_broadcast_however_small_their_buckets_are(spark):
     meetings = simhash._meetings(materialize(buckets), np.array_split(np.arange(64), 2))
     assert meetings.collect()
     assert "Broadcast" not in meetings._jdf.queryExecution().executedPlan().toString()
+
+
+def test_no_table_of_fingerprints_is_broadcast_to_label_the_documents(spark):
+    prints = spark.range(50).selectExpr("id AS doc_id", "0L AS text_hash", "id AS fingerprint")
+    groups = simhash.group_fingerprints(materialize(prints))
+    assert [row.component_id for row in groups.collect()] == [0] * 50
+    assert "Broadcast" not in groups._jdf.queryExecution().executedPlan().toString()
