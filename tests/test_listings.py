@@ -86,3 +86,15 @@ def test_an_unfinished_rewrite_of_listed_partitions_is_seen(spark, table, monkey
     table.rewrite(spark.createDataFrame([("A",)], "a string"), lambda rows: rows.where("b = 'x'"))
     assert_same_rows(table.read(), [row for row in ROWS if row != (1, "A", "")])
     assert_same_rows(table.partition("A").read(columns=["n"]), [(1,)])
+
+
+def test_a_folder_is_emptied_at_once_only_if_all_in_it_is_replaced(spark, table):
+    stray = Path(table.path, "a=007/_notes")
+    stray.write_text("keep")
+    kept = set(Path(table.path, "a=A_2/b=x").iterdir()) | {stray}
+    new_rows = [(2, a, b) for _, a, b in ROWS if (a, b) != ("A_2", "x")]
+    for _ in range(2):
+        table.overwrite_partitions(spark.createDataFrame(new_rows, table.schema))
+        assert_same_rows(table.read(), [*new_rows, (1, "A_2", "x")])
+        assert all(path.exists() for path in kept)
+        assert [path.parent.name for path in Path(table.path, "a=A").rglob("*_emptied*")] == ["a=A"]
