@@ -8,10 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 
+from examlake.plans.history import store_raw
+from examlake.plans.withdraw import withdraw_patients
+from examlake.records import EXAMS, PATIENTS
+from examlake.reports import zones
 from examlake.schemas import BYTES, DATE, LONG, TEXT, TEXT_LIST, TIME, SchemaMismatch, struct_of
 from examlake.sources import listings
 from examlake.sources.tables import SOURCE_FILE, Table
-from tests.support.builders import day
+from tests.support.builders import day, exam, frame, patient
 from tests.support.compare import assert_same_rows
 
 NAMES = ["A", "A_2", "007", "", "a/b=c", "{x,y}", "[1]*?", "%41+ ", "São", "a:b\\c"]
@@ -30,6 +34,29 @@ def table(spark, tmp_path):
     return stored
 
 
+@pytest.fixture
+def history(spark):
+    """Made-up records: patients 1 and 2 of hospitals A and B, with one exam each."""
+    owners = [{"id_entidade": hospital, "id_paciente": n} for hospital in "AB" for n in "12"]
+    return {
+        kind: frame(spark, [{**record(), **owner} for owner in owners], kind.raw_schema)
+        for kind, record in ((PATIENTS, patient), (EXAMS, exam))
+    }
+
+
+@pytest.fixture
+def decoded(monkeypatch):
+    """For each read of small files, the columns that it takes from them."""
+    reads = []
+
+    def noting(listing, stored, copied, read=listings.read_if_small):
+        reads.append(tuple(stored.names))
+        return read(listing, stored, copied)
+
+    monkeypatch.setattr(listings, "read_if_small", noting)
+    return reads
+
+
 def final_plan(rows):
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString()
@@ -98,3 +125,12 @@ def test_a_folder_is_emptied_at_once_only_if_all_in_it_is_replaced(spark, table)
         assert_same_rows(table.read(), [*new_rows, (1, "A_2", "x")])
         assert all(path.exists() for path in kept)
         assert [path.parent.name for path in Path(table.path, "a=A").rglob("*_emptied*")] == ["a=A"]
+
+
+def test_a_withdrawal_searches_the_ids_alone(spark, lake, history, decoded):
+    store_raw(lake, {EXAMS: history[EXAMS]})
+    withdraw_patients(spark, lake.root, [("A", "1")])
+    assert decoded[0] == ("id_paciente",)
+    others = history[EXAMS].where("id_entidade != 'A' OR id_paciente != '1'")
+    assert_same_rows(lake.raw(EXAMS).read(), others)
+    assert_same_rows(zones.file_counts(lake), [("raw_exams", "A", 1, 1), ("raw_exams", "B", 2, 1)])
