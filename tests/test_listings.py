@@ -134,3 +134,10 @@ def test_a_withdrawal_searches_the_ids_alone(spark, lake, history, decoded):
     others = history[EXAMS].where("id_entidade != 'A' OR id_paciente != '1'")
     assert_same_rows(lake.raw(EXAMS).read(), others)
     assert_same_rows(zones.file_counts(lake), [("raw_exams", "A", 1, 1), ("raw_exams", "B", 2, 1)])
+
+
+def test_counting_the_rows_of_deliveries_decodes_no_column(lake, history, decoded):
+    store_raw(lake, history)
+    counts = zones.delivery_counts(lake.raw, "rows").drop("delivery")
+    assert_same_rows(counts, [(kind.role, hospital, 2) for kind in history for hospital in "AB"])
+    assert decoded == [(), ()]
