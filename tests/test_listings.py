@@ -12,6 +12,7 @@ from examlake.plans.history import store_raw
 from examlake.plans.withdraw import withdraw_patients
 from examlake.records import EXAMS, PATIENTS
 from examlake.reports import zones
+from examlake.reports.integrity import check_lake
 from examlake.schemas import BYTES, DATE, LONG, TEXT, TEXT_LIST, TIME, SchemaMismatch, struct_of
 from examlake.sources import listings
 from examlake.sources.tables import SOURCE_FILE, Table
@@ -141,3 +142,10 @@ def test_counting_the_rows_of_deliveries_decodes_no_column(lake, history, decode
     counts = zones.delivery_counts(lake.raw, "rows").drop("delivery")
     assert_same_rows(counts, [(kind.role, hospital, 2) for kind in history for hospital in "AB"])
     assert decoded == [(), ()]
+
+
+def test_a_check_of_the_lake_decodes_the_raw_rows_once(lake, history, decoded):
+    store_raw(lake, {EXAMS: history[EXAMS]})
+    found = check_lake(lake).select("check", "expected_rows", "stored_rows", "agrees")
+    assert_same_rows(found, [("curated_exams", 2, 0, False)] * 2)
+    assert [bool(columns) for columns in decoded] == [False, True]
