@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from examlake.functions.numbers import age_text
 from examlake.lake import Lake
-from examlake.operators.joins import merge_join
+from examlake.operators.joins import KeyCensus, count_keys, merge_join
 from examlake.operators.skew import within_keys
 from examlake.plans.patients import current_patients
 from examlake.records import EXAMS, PATIENTS
@@ -39,18 +39,23 @@ def route() -> Column:
 
 
 def exams_per_patient(
-    patients: DataFrame, exams: DataFrame, year: int, carried: Sequence[str] = ()
+    patients: DataFrame,
+    exams: DataFrame,
+    year: int,
+    carried: Sequence[str] = (),
+    census: KeyCensus | None = None,
 ) -> DataFrame:
     """The service rows of hot patients and hot exams, with ``route`` and the age in ``year``.
 
     Every patient row meets every exam row of the same hospital and id. One that meets none is
     kept with null exam columns. A placeholder id that collects a large share of all exams is
     spread over many tasks by the join. ``carried`` names further columns of either side to keep.
+    A ``census`` of both sides' patients spares the join its own count.
     """
     aged = patients.withColumn("vl_idade", age_text(year, F.col("aa_nascimento")))
     wanted = [*SERVICE.names, *carried]
     sides = (side.drop(*set(side.columns).difference(wanted)) for side in (aged, exams))
-    joined = merge_join(*sides, PATIENT_KEY, how="left", left_is_smaller=True)
+    joined = merge_join(*sides, PATIENT_KEY, how="left", left_is_smaller=True, census=census)
     return joined.select(*wanted, route())
 
 
@@ -77,15 +82,13 @@ def publish(lake: Lake, rows: DataFrame) -> None:
 
 def refresh(lake: Lake, year: int) -> None:
     """Rebuild both service tables from the whole of the hot zones."""
-    patients, exams = (lake.hot(kind).read() for kind in (PATIENTS, EXAMS))
-    publish(lake, exams_per_patient(patients, exams, year))
+    publish(lake, _from_hot_zones(lake, None, year))
     record_served(lake, year)
 
 
 def rebuild(lake: Lake, hospitals: DataFrame, year: int) -> None:
     """Replace some hospitals' service rows. Ids never match across hospitals, so that is exact."""
-    patients, exams = (lake.hot(kind).read(hospitals) for kind in (PATIENTS, EXAMS))
-    table, rows = lake.service, filed(exams_per_patient(patients, exams, year), "base")
+    table, rows = lake.service, filed(_from_hot_zones(lake, hospitals, year), "base")
     are_few = hospitals.distinct().count() <= FEW_HOSPITALS
     table.replace(rows if are_few else table.clustered(rows), hospitals.toDF("hospital"))
 
@@ -108,3 +111,15 @@ def record_served(lake: Lake, year: int) -> None:
 def read_service(lake: Lake) -> DataFrame:
     """Both stored service tables together, with ``route``."""
     return lake.service.read().drop("hospital", "part")
+
+
+def _from_hot_zones(lake: Lake, hospitals: DataFrame | None, year: int) -> DataFrame:
+    """The service rows of some hospitals, or of all. Only the ids are read to find heavy ones."""
+    reads = (
+        partial(lake.hot(kind).read, hospitals, columns=columns)
+        for columns in ((), PATIENT_KEY)
+        for kind in (PATIENTS, EXAMS)
+    )
+    patients, exams, *keys = run_together(lake.spark, *reads)
+    census = count_keys(*keys, PATIENT_KEY, PATIENT_KEY)
+    return exams_per_patient(patients, exams, year, census=census)

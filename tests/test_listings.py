@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 
-from examlake.plans.history import store_raw
+from examlake.plans import serve
+from examlake.plans.history import store_curated, store_raw
 from examlake.plans.withdraw import withdraw_patients
 from examlake.records import EXAMS, PATIENTS
 from examlake.reports import zones
@@ -149,3 +150,11 @@ def test_a_check_of_the_lake_decodes_the_raw_rows_once(lake, history, decoded):
     found = check_lake(lake).select("check", "expected_rows", "stored_rows", "agrees")
     assert_same_rows(found, [("curated_exams", 2, 0, False)] * 2)
     assert [bool(columns) for columns in decoded] == [False, True]
+
+
+def test_serving_counts_the_patients_from_their_ids_alone(lake, history, decoded):
+    store_curated(lake, history)
+    serve.refresh(lake, 2021)
+    assert decoded.count(("id_paciente",)) == 2
+    pairs = serve.read_service(lake).dropna(subset="de_exame").select("id_entidade", "id_paciente")
+    assert_same_rows(pairs, [(hospital, n) for hospital in "AB" for n in "12"])
