@@ -14,7 +14,8 @@ def zone_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw zones by hospital and delivery, and list what each delivery holds."""
     lake = inputs.new_lake(spark)
     store_raw(lake, inputs.raw_zones(spark, data_dir))
-    return deliveries.inventory({kind: lake.raw(kind).read() for kind in KINDS})
+    columns = deliveries.INVENTORY_COLUMNS
+    return deliveries.inventory({kind: lake.raw(kind).read(columns=columns) for kind in KINDS})
 
 
 def reject_reason_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,12 +14,15 @@ from examlake.sources.scratch import materialize
 
 LATE_AFTER_DAYS = 60
 
+# All that an inventory reads of the raw zones.
+INVENTORY_COLUMNS = (*DELIVERY_KEY, "id_paciente", "data_carga")
+
 
 def inventory(raw: Tables) -> DataFrame:
     """The rows, different patient ids and load days of each delivery."""
     patient = F.col("id_paciente")
     return (
-        _stacked(raw, *DELIVERY_KEY, "id_paciente", "data_carga")
+        _stacked(raw, *INVENTORY_COLUMNS)
         .groupBy("table_name", *DELIVERY_KEY)
         .agg(
             F.count("*").alias("row_count"),

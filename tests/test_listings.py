@@ -11,6 +11,7 @@ from pyspark.errors import PythonException
 from examlake.plans import serve
 from examlake.plans.history import store_curated, store_raw
 from examlake.plans.withdraw import withdraw_patients
+from examlake.queries.audits import zone_inventory
 from examlake.records import EXAMS, PATIENTS
 from examlake.reports import zones
 from examlake.reports.integrity import check_lake
@@ -158,3 +159,10 @@ def test_serving_counts_the_patients_from_their_ids_alone(lake, history, decoded
     assert decoded.count(("id_paciente",)) == 2
     pairs = serve.read_service(lake).dropna(subset="de_exame").select("id_entidade", "id_paciente")
     assert_same_rows(pairs, [(hospital, n) for hospital in "AB" for n in "12"])
+
+
+def test_an_inventory_decodes_only_ids_and_load_days(spark, lake, history, decoded):
+    store_raw(lake, history)
+    counts = zone_inventory(spark, lake.root).select("row_count", "patient_ids")
+    assert_same_rows(counts, [(2, 2)] * 4)
+    assert decoded[-2:] == [("id_paciente", "data_carga")] * 2
