@@ -144,7 +144,7 @@ class Run:
         """Copy the files' lines, each with its fate, into splittable Parquet."""
         lines = ingest.classify(intake.read_lines(files))
         stamp = F.lit(load_time.strftime(STAMP_FORMAT))
-        self._stage.overwrite(lines.withColumn("load_stamp", stamp))
+        self._stage.in_runs().overwrite(lines.withColumn("load_stamp", stamp))
 
     def write_raw(self, files: DataFrame, load_time: datetime) -> None:
         """Replace the current files' deliveries in the raw zone and the quarantine."""

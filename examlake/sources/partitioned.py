@@ -69,6 +69,7 @@ class PartitionWriter:
 
     rows: DataFrame
     keys: tuple[str, ...]
+    sorts: bool = True
     save_mode: str = "append"
     options: Mapping[str, object] = field(default_factory=dict)
     outdated: DataFrame | None = None
@@ -105,9 +106,11 @@ class PartitionWriter:
                 keys=keys,
                 max_rows=self.options["maxRecordsPerFile"] or sys.maxsize,
                 compression=self.options["compression"],
+                are_grouped=self.sorts,
             )
+            rows = self.rows.withColumns(as_text)
             # One number sorts faster than several texts, and a collision would only add files.
-            in_order = self.rows.withColumns(as_text).sortWithinPartitions(F.xxhash64(*keys))
+            in_order = rows.sortWithinPartitions(F.xxhash64(*keys)) if self.sorts else rows
             per_task = in_order.mapInArrow(write, "file_uri string, replaces long").toArrow()
             lists, replaced = spark.createDataFrame(per_task.select(["file_uri"])), []
             replacing = sum(per_task["replaces"].to_pylist()) if scope == "dynamic" else 0

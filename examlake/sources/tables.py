@@ -3,7 +3,7 @@
 import re
 import uuid
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -62,6 +62,15 @@ class Table:
     partition_by: tuple[str, ...] = ()
     max_file_rows: int = MAX_FILE_ROWS
     part_of: "tuple[Table, str | int] | None" = None
+    sorts: bool = True
+
+    def in_runs(self) -> "Table":
+        """The same table, for writing rows that mostly come partition by partition.
+
+        On a mounted file system a task then holds a row group at a time, and does not sort all
+        its rows. Rows in any other order are stored as well, but in more files.
+        """
+        return replace(self, sorts=False)
 
     def partition(self, value: str | int) -> "Table":
         """One folder of the first partition column, as a table without that column."""
@@ -244,7 +253,7 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter | PartitionWriter:
         rows = conform(rows, self.schema, self.path)
         if self._has_mounted_partitions():
-            writer = PartitionWriter(rows, self.partition_by)
+            writer = PartitionWriter(rows, self.partition_by, self.sorts)
         else:
             writer = rows.write.partitionBy(*self.partition_by)
         return (

@@ -318,8 +318,9 @@ def write_drafts(
     keys: list[str],
     max_rows: int,
     compression: str,
+    are_grouped: bool = True,
 ) -> Iterator[pa.RecordBatch]:
-    """Write rows that are grouped by their partition ``keys`` as drafts of a table's files.
+    """Write rows, which ``are_grouped`` by their partition ``keys`` or not, as drafts of files.
 
     Gives one row, unless there are none: the ``file_uri`` of this attempt's list of drafts, and
     in ``replaces`` the number of them whose partition folder exists already.
@@ -327,6 +328,7 @@ def write_drafts(
     system, table = storage.locate(root)
     attempt, listed = uuid.uuid4().hex, []
     _, own_folder = storage.locate(f"{drafts}/{attempt}")
+    batches = batches if are_grouped else _regrouped(batches, keys)
     for (values, _), slices in groupby(_file_slices(batches, keys, max_rows), itemgetter(0)):
         if not listed:
             system.create_dir(own_folder)
@@ -374,13 +376,13 @@ def leave_out_rows(storage: Storage, file_uri: str, unwanted: list[dict], drafts
 
 def _among(rows: pa.RecordBatch, values: pa.RecordBatch) -> pa.BooleanArray:
     """Whether each row equals one of the ``values``, in the text columns that those have."""
+    return pc.is_in(*(_as_one_key(side, values.schema.names) for side in (rows, values)))
 
-    def joined(side: pa.RecordBatch) -> pa.Array:
-        # No text has this byte, so different rows never get the same key.
-        texts = (side[name].cast(pa.binary()) for name in values.schema.names)
-        return pc.binary_join_element_wise(*texts, pa.scalar(b"\xff", pa.binary()))
 
-    return pc.is_in(joined(rows), joined(values))
+def _as_one_key(rows: pa.RecordBatch | pa.Table, names: list[str]) -> pa.Array | pa.ChunkedArray:
+    """Text columns joined by a byte that no text has, so that different rows differ in it."""
+    texts = (rows[name].cast(pa.binary()) for name in names)
+    return pc.binary_join_element_wise(*texts, pa.scalar(b"\xff", pa.binary()))
 
 
 def occupied_partitions(
@@ -427,6 +429,16 @@ def _folder_name(key: str, value: str) -> str:
     return f"{key}={escaped or UNNAMED_PARTITION}"
 
 
+def _regrouped(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
+    """The rows with those of each partition together, a row group's worth at a time."""
+    for rows in _row_groups(batches):
+        numbered = pc.dictionary_encode(_as_one_key(rows, keys).combine_chunks())
+        partitions = numbered.indices.to_numpy()
+        if (np.diff(partitions) < 0).any():
+            rows = rows.take(np.argsort(partitions, kind="stable"))
+        yield from rows.to_batches()
+
+
 def _file_slices(
     batches: Iterator[pa.RecordBatch], keys: list[str], max_rows: int
 ) -> Iterator[tuple[tuple, pa.RecordBatch]]:
