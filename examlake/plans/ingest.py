@@ -110,8 +110,9 @@ def ingest(
     writes = []
     for kind in kinds:
         deliveries = deliveries_of(files, kind)
+        raw, malformed = lake.raw(kind).in_runs(), lake.malformed(kind).in_runs()
         writes += [
-            partial(lake.raw(kind).replace, raw_rows(lines, kind, load_day), deliveries),
-            partial(lake.malformed(kind).replace, of_kind(faulty, kind), deliveries),
+            partial(raw.replace, raw_rows(lines, kind, load_day), deliveries),
+            partial(malformed.replace, of_kind(faulty, kind), deliveries),
         ]
     run_together(lake.spark, *writes)

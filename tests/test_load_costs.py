@@ -4,8 +4,9 @@ from datetime import datetime
 
 import pytest
 
-from examlake.plans.load import load_landing
+from examlake.plans.load import ingest_uploads, load_landing
 from examlake.plans.runs import LoadStopped
+from examlake.records import EXAMS
 from examlake.schemas import LONG, TEXT, struct_of
 from examlake.sources.tables import Table
 from tests.support.builders import (
@@ -56,3 +57,10 @@ def test_unsorted_rows_of_alternating_partitions_share_their_files(spark, tmp_pa
     table.in_runs().overwrite(rows)
     assert_same_rows(table.read(), rows)
     assert table.files().count() == 6
+
+
+def test_deliveries_are_merged_without_a_sort(lake, sorted_columns):
+    land_delivery(lake, "short")
+    ingest_uploads(lake, lake.read_landing(), LOAD_TIME)
+    assert lake.raw(EXAMS).read().count() == lake.malformed(EXAMS).read().count() == 1
+    assert not sorted_columns
