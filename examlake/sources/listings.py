@@ -7,6 +7,7 @@ a table of its own, made by tasks, and a task reads its share of the small files
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from examlake.sources import folders
-from examlake.sources.files import task_storage
+from examlake.sources.files import spread, task_storage
 from examlake.sources.scratch import materialize
 from examlake.sources.task_io import list_data_files, partition_folders, read_files
 
@@ -34,14 +35,19 @@ def list_if_many(
 ) -> DataFrame | None:
     """Partition values, ``length`` and ``file_uri`` of the selected files as they are now.
 
-    None unless the table has ``MANY_FOLDERS``. Tasks take over at the first level with so many.
+    None unless the table has ``MANY_FOLDERS``. Tasks take over as soon as that is certain and
+    there is a folder for each core.
     """
     storage, branches, depth = task_storage(spark), [root], 0
     while len(branches) < MANY_FOLDERS:
         if depth == len(keys):
             return None
-        name, depth = keys[depth].name, depth + 1
-        branches = [inner for uri in branches for inner in partition_folders(storage, uri, name)]
+        name = keys[depth].name
+        below = (inner for uri in branches for inner in partition_folders(storage, uri, name))
+        first = list(islice(below, MANY_FOLDERS))
+        if len(first) == MANY_FOLDERS and len(branches) >= spark.sparkContext.defaultParallelism:
+            break
+        branches, depth = [*first, *below], depth + 1
 
     def selected(paths: DataFrame, known: Sequence[StructField]) -> DataFrame:
         paths = paths.select(*partition_values(F.col("file_uri"), known), "*")
@@ -50,6 +56,7 @@ def list_if_many(
 
     walk = partial(list_data_files, storage=storage, keys=[key.name for key in keys[depth:]])
     starts = selected(spark.createDataFrame(pa.table({"file_uri": branches})), keys[:depth])
+    starts = starts if within is None else spread(starts)
     listed = starts.select("file_uri").mapInArrow(walk, "length long, file_uri string")
     return materialize(selected(listed, keys).select(*(key.name for key in keys), *listed.columns))
 

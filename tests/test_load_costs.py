@@ -8,6 +8,7 @@ from examlake.plans.load import ingest_uploads, load_landing
 from examlake.plans.runs import LoadStopped
 from examlake.records import EXAMS
 from examlake.schemas import LONG, TEXT, struct_of
+from examlake.sources import listings
 from examlake.sources.tables import Table
 from tests.support.builders import (
     EXAM_HEADER,
@@ -64,3 +65,19 @@ def test_deliveries_are_merged_without_a_sort(lake, sorted_columns):
     ingest_uploads(lake, lake.read_landing(), LOAD_TIME)
     assert lake.raw(EXAMS).read().count() == lake.malformed(EXAMS).read().count() == 1
     assert not sorted_columns
+
+
+def test_tasks_list_the_deliveries_of_a_few_hospitals(spark, tmp_path, monkeypatch):
+    def noting(*arguments, find=listings.partition_folders):
+        found.extend(folders := find(*arguments))
+        return folders
+
+    table = Table(spark, str(tmp_path / "t"), struct_of(id=LONG, a=LONG, b=LONG), ("a", "b"))
+    rows, found = spark.range(200).selectExpr("id", "id % 20 AS a", "id DIV 20 AS b"), []
+    table.overwrite(rows)
+    monkeypatch.setattr(listings, "MANY_FOLDERS", 30)
+    monkeypatch.setattr(listings, "partition_folders", noting)
+    assert_same_rows(table.read(), rows)
+    assert len(found) == 20 + 30
+    some = rows.where("id % 7 = 0")
+    assert_same_rows(table.read(some.select("a", "b")), some)
