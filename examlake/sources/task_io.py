@@ -228,25 +228,42 @@ def inflate(
 
     A file that no longer has the ``file_stamp`` with which it was listed gives none.
     """
-    for batch in batches:
-        for content, stamp, members in zip(batch["content"], batch["file_stamp"], batch["members"]):
+
+    def blocks(batch: pa.RecordBatch) -> Iterator[tuple[int, int, int, pa.Array]]:
+        ordinals = batch["members"].values.field("ordinal").to_pylist()
+        spans = pairwise(batch["members"].offsets.to_pylist())
+        for content, stamp, span in zip(batch["content"], batch["file_stamp"], spans):
             if stamp.is_valid and stamp.as_py() != storage.stamp(content.as_py()):
                 continue
             with _open_content(content, storage) as file, zipfile.ZipFile(file) as archive:
-                for index, member in enumerate(members):
-                    blocks = _line_blocks(archive, member["ordinal"].as_py(), block_bytes)
-                    first_line = 0
-                    for block_no, lines in enumerate(blocks):
-                        yield pa.record_batch(
-                            {
-                                "member": members.values.take([index]),
-                                "block_no": pa.array([block_no], pa.int64()),
-                                "first_line": pa.array([first_line], pa.int64()),
-                                "lines": lines,
-                            }
-                        )
+                for member in range(*span):
+                    first_line, found = 0, _line_blocks(archive, ordinals[member], block_bytes)
+                    for block_no, lines in enumerate(found):
+                        yield member, block_no, first_line, lines
                         first_line += len(lines.values)
 
+    def joined(batch: pa.RecordBatch, held: list[tuple]) -> pa.RecordBatch:
+        members, block_nos, first_lines, lines = zip(*held)
+        return pa.record_batch(
+            {
+                "member": batch["members"].values.take(pa.array(members, pa.int64())),
+                "block_no": pa.array(block_nos, pa.int64()),
+                "first_line": pa.array(first_lines, pa.int64()),
+                "lines": pa.concat_arrays(lines),
+            }
+        )
+
+    for batch in batches:
+        held, size = [], 0
+        for block in blocks(batch):
+            held.append(block)
+            size += block[-1].get_total_buffer_size()
+            if size >= block_bytes:
+                yield joined(batch, held)
+                held, size = [], 0
+        if held:
+            yield joined(batch, held)
+
 
 def for_each_row(
     batches: Iterator[pa.RecordBatch], storage: Storage, action: Callable[..., None]

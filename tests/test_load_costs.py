@@ -2,13 +2,14 @@
 
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
 
 from examlake.plans.load import ingest_uploads, load_landing
 from examlake.plans.runs import LoadStopped
 from examlake.records import EXAMS
 from examlake.schemas import LONG, TEXT, struct_of
-from examlake.sources import listings
+from examlake.sources import listings, task_io
 from examlake.sources.tables import Table
 from tests.support.builders import (
     EXAM_HEADER,
@@ -81,3 +82,15 @@ def test_tasks_list_the_deliveries_of_a_few_hospitals(spark, tmp_path, monkeypat
     assert len(found) == 20 + 30
     some = rows.where("id % 7 = 0")
     assert_same_rows(table.read(some.select("a", "b")), some)
+
+
+def test_small_members_leave_their_archives_in_one_batch():
+    content = zipped(("a", "1\n2\n"), ("b", ""), ("c", "3"))
+    archives = [
+        {"content": content, "file_stamp": None, "members": [{"ordinal": n} for n in wanted]}
+        for wanted in ([1], [2, 0], [1, 2])
+    ]
+    batches = [pa.RecordBatch.from_pylist(archives).slice(1)]
+    (blocks,) = task_io.inflate(batches, task_io.Storage({}), 1 << 20)
+    assert blocks["member"].field("ordinal").to_pylist() == [2, 0, 1, 2]
+    assert blocks["lines"].to_pylist() == [[b"3"], [b"1", b"2"], [], [b"3"]]
