@@ -48,6 +48,9 @@ TASK_WRITTEN = r"/part-[0-9a-f]{32}-[0-9]+\.snappy\.parquet$"
 # The names of files that Spark's readers pass over.
 _HIDDEN = re.compile(r"\A\.|\A_[^=]*\Z|\._COPYING_\Z")
 
+# The bytes that are fetched from a file at once. A smaller file takes a single request.
+_READ_BYTES = 1 << 20
+
 # The rows that a task holds before it writes them as one row group.
 _ROW_GROUP_BYTES = 32 << 20
 
@@ -104,9 +107,13 @@ class Storage:
         """A file as a seekable stream; one that is gone reads as empty."""
         system, path = self.locate(uri)
         try:
-            return io.BufferedReader(_RangeReader(system.open_input_file(path)), 1 << 20)
+            file = system.open_input_file(path)
         except FileNotFoundError:
             return io.BytesIO()
+        if file.size() > _READ_BYTES:
+            return io.BufferedReader(_RangeReader(file), _READ_BYTES)
+        with io.BufferedReader(_RangeReader(file), file.size() + 1) as whole:
+            return io.BytesIO(whole.read(file.size()))
 
     def make_folder(self, uri: str) -> None:
         """Create a folder and its parents, unless they exist."""

@@ -94,3 +94,16 @@ def test_small_members_leave_their_archives_in_one_batch():
     (blocks,) = task_io.inflate(batches, task_io.Storage({}), 1 << 20)
     assert blocks["member"].field("ordinal").to_pylist() == [2, 0, 1, 2]
     assert blocks["lines"].to_pylist() == [[b"3"], [b"1", b"2"], [], [b"3"]]
+
+
+def test_a_small_archive_is_inspected_with_one_read(tmp_path, monkeypatch):
+    def noting(file, buffer, read=task_io._RangeReader.readinto):
+        reads.append(read(file, buffer))
+        return reads[-1]
+
+    content, reads = zipped(("a", "1\n"), ("b", "23\n")), []
+    (tmp_path / "a.zip").write_bytes(content)
+    monkeypatch.setattr(task_io._RangeReader, "readinto", noting)
+    members = task_io.list_intact(pa.scalar(f"file:{tmp_path}/a.zip"), task_io.Storage({}), 100)
+    assert members == [(0, "a", 2), (1, "b", 3)]
+    assert reads == [len(content)]
