@@ -113,6 +113,11 @@ class Lake:
         """The withdrawn patients that loads leave out. Short ids can be guessed from digests."""
         return self.table("patients/barred", schemas.BARRED_PATIENTS)
 
+    @property
+    def recovering(self) -> Table:
+        """The deliveries to which an unfinished recovery of the quarantine has begun to add."""
+        return self.table("recovering", struct_of(file_role=TEXT, id_entidade=TEXT, delivery=TEXT))
+
     @property
     def bad_uploads(self) -> Table:
         """The uploads that were refused, unreadable or incomplete."""

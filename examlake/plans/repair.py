@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examlake.functions.dates import DAY_MONTH_YEAR, as_utc, parse_day_month_year
+from examlake.functions.dates import DAY_MONTH_YEAR, as_utc, parse_day_month_year, utc_day
 from examlake.functions.text import matches
 from examlake.lake import Lake
 from examlake.operators.columns import with_column_once
@@ -27,9 +27,10 @@ def recover_quarantine(
 ) -> DataFrame:
     """Load the quarantined lines that ``repair_lines`` makes whole, and keep only the others.
 
-    A delivery that gains rows is written again from its staged lines and curated by the standard
-    rules, and the quarantine changes last. So a second run, or one after a failure, doubles
-    nothing. Deliveries that were ingested without a load have no stage, and are left as they are.
+    The rows are curated by the standard rules and added to their deliveries, and the quarantine
+    changes last. After a failure those deliveries are written again from their staged lines, so no
+    run doubles a row. Deliveries that were ingested without a load have no stage, and are left as
+    they are.
 
     Returns every line that was in quarantine, with its ``repairs``, ``repaired_line`` and the
     ``zone`` that the repaired line belongs in.
@@ -42,6 +43,9 @@ def recover_quarantine(
     with Workspace(spark) as work:
         key = ["zip_path", "file_role", *DELIVERY_KEY]
         files = work.keep(ledger.current_files(lake).join(judged.where(is_recovered), key, "semi"))
+        loads = ledger.read_ledger(lake).select(*ledger.CONSUMED_KEY, "loaded_at")
+        loaded = files.join(loads, ledger.CONSUMED_KEY).select(*key, "loaded_at").distinct()
+        recovered = work.keep(judged.where(is_recovered).join(loaded, key))
 
         def shrink_quarantine(kind: RecordKind) -> None:
             lake.malformed(kind).rewrite(
@@ -50,10 +54,16 @@ def recover_quarantine(
             )
 
         if not files.isEmpty():
-            run_for_each(spark, KINDS, partial(_ingest_again, lake, files))
-            curate.curate_files(lake, files)
+            if lake.recovering.is_complete():
+                run_for_each(spark, KINDS, partial(_ingest_again, lake, files))
+                curate.curate_files(lake, files)
+            else:
+                lake.recovering.overwrite(files)
+                run_for_each(spark, KINDS, partial(_add_recovered, lake, recovered))
             extend.update_service(lake, as_utc(load_time).year)
             run_for_each(spark, KINDS, shrink_quarantine)
+    if lake.recovering.is_complete():
+        lake.recovering.discard()
     return judged
 
 
@@ -110,6 +120,14 @@ def _judged(lines: DataFrame, kind: RecordKind) -> DataFrame:
     )
 
 
+def _add_recovered(lake: Lake, recovered: DataFrame, kind: RecordKind) -> None:
+    line = F.col("repaired_line").cast("binary").alias("line_bytes")
+    lines = recovered.select("file_role", *DELIVERY_KEY, "loaded_at", "line_no", line)
+    records = lake.raw(kind).clustered(ingest.raw_rows(lines, kind, utc_day(F.col("loaded_at"))))
+    lake.raw(kind).add_to_partitions(records)
+    lake.curated(kind).add_to_partitions(curate.curate(records, kind))
+
+
 def _ingest_again(lake: Lake, files: DataFrame, kind: RecordKind) -> None:
     lines = ledger.staged_lines(lake, ingest.of_kind(files, kind))
     was_faulty = F.col("fate").isin(*FAULTS)

@@ -1,11 +1,13 @@
 """Work that a load must not do for each row or file. All deliveries here are made up."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
 
 from examlake.plans.load import ingest_uploads, load_landing
+from examlake.plans.repair import recover_quarantine
 from examlake.plans.runs import LoadStopped
 from examlake.records import EXAMS
 from examlake.schemas import LONG, TEXT, struct_of
@@ -20,7 +22,7 @@ from tests.support.builders import (
     text_file,
     zipped,
 )
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, records
 
 LOAD_TIME = datetime(2021, 6, 12)
 
@@ -107,3 +109,17 @@ def test_a_small_archive_is_inspected_with_one_read(tmp_path, monkeypatch):
     members = task_io.list_intact(pa.scalar(f"file:{tmp_path}/a.zip"), task_io.Storage({}), 100)
     assert members == [(0, "a", 2), (1, "b", 3)]
     assert reads == [len(content)]
+
+
+def test_recovery_leaves_a_deliverys_other_files_alone(spark, lake):
+    land_delivery(lake, "short", *[exam_line("p1").replace("|", ";")] * 2)
+    load_landing(spark, lake.root, LOAD_TIME)
+    zones = lake.raw(EXAMS), lake.hot(EXAMS)
+    stored = [(records(zone.read()), list(Path(zone.path).rglob("*.parquet"))) for zone in zones]
+    for _ in range(2):
+        recover_quarantine(spark, lake.root, datetime(2021, 7, 1))
+    for zone, (rows, files) in zip(zones, stored):
+        assert_same_rows(zone.read(), rows * 3)
+        assert all(file.exists() for file in files)
+    assert lake.service.read().count() == 3
+    assert_same_rows(lake.malformed(EXAMS).read(columns=["line_bytes"]), [(b"short",)])
