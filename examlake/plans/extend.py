@@ -128,8 +128,12 @@ def _delivery_states(lake: Lake, year: int) -> DataFrame:
 
 def _extend(lake: Lake, states: DataFrame, year: int, part: str, work: Workspace) -> None:
     def growth(kind: RecordKind) -> Growth:
-        old, new = states.where(~F.col("is_new")), states.where("is_new")
-        return Growth(*(lake.hot(kind).read(deliveries_of(some, kind)) for some in (old, new)))
+        old, new = (
+            lake.hot(kind).read(deliveries_of(states.where(F.col("is_new") == is_new), kind))
+            for is_new in (False, True)
+        )
+        # The new rows are needed three times, and lie in a file for each delivery.
+        return Growth(old, work.keep(new))
 
     table, parts = lake.service, service_parts(states, serve.WAITING)
     inputs = partial(table.read, parts), partial(growth, PATIENTS), partial(growth, EXAMS)

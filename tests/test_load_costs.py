@@ -6,18 +6,24 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 
+from examlake.plans import extend
+from examlake.plans.curate import curate
+from examlake.plans.history import import_history
 from examlake.plans.load import ingest_uploads, load_landing
 from examlake.plans.repair import recover_quarantine
 from examlake.plans.runs import LoadStopped
-from examlake.records import EXAMS
+from examlake.records import EXAMS, PATIENTS
 from examlake.schemas import LONG, TEXT, struct_of
 from examlake.sources import listings, task_io
 from examlake.sources.tables import Table
 from tests.support.builders import (
     EXAM_HEADER,
     PATIENT_HEADER,
+    exam,
     exam_line,
+    frame,
     land,
+    patient,
     patient_line,
     text_file,
     zipped,
@@ -123,3 +129,20 @@ def test_recovery_leaves_a_deliverys_other_files_alone(spark, lake):
         assert all(file.exists() for file in files)
     assert lake.service.read().count() == 3
     assert_same_rows(lake.malformed(EXAMS).read(columns=["line_bytes"]), [(b"short",)])
+
+
+def test_new_deliveries_are_opened_once_to_be_served(spark, lake, monkeypatch):
+    def noting(waiting, patients, exams, *others, grow=extend.with_growth):
+        opened.extend(exams.new.inputFiles())
+        return grow(waiting, patients, exams, *others)
+
+    def exams(delivery):
+        return frame(spark, [{**exam(), "delivery": delivery}], EXAMS.raw_schema)
+
+    patients, opened = frame(spark, [patient()], PATIENTS.raw_schema), []
+    import_history(lake, {PATIENTS: patients, EXAMS: exams("Exames_1")}, LOAD_TIME)
+    lake.curated(EXAMS).add_to_partitions(curate(exams("Exames_2"), EXAMS))
+    monkeypatch.setattr(extend, "with_growth", noting)
+    extend.update_service(lake, LOAD_TIME.year)
+    assert lake.service.read().count() == 2
+    assert opened and not any(lake.hot(EXAMS).path in file for file in opened)
