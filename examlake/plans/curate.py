@@ -67,7 +67,8 @@ def curate_files(lake: Lake, files: DataFrame) -> None:
 
     def replace(kind: RecordKind) -> None:
         deliveries = deliveries_of(files, kind)
-        lake.curated(kind).replace(curate(lake.raw(kind).read(deliveries), kind), deliveries)
+        curated = curate(lake.raw(kind).read(deliveries), kind)
+        lake.curated(kind).in_runs().replace(curated, deliveries)
 
     run_for_each(lake.spark, KINDS, replace)
 

@@ -146,3 +146,13 @@ def test_new_deliveries_are_opened_once_to_be_served(spark, lake, monkeypatch):
     extend.update_service(lake, LOAD_TIME.year)
     assert lake.service.read().count() == 2
     assert opened and not any(lake.hot(EXAMS).path in file for file in opened)
+
+
+def test_a_load_curates_without_a_sort(spark, lake, sorted_columns):
+    land_delivery(lake, *[exam_line("p1", " "), exam_line("p1")] * 2)
+    with pytest.raises(LoadStopped):
+        load_landing(spark, lake.root, LOAD_TIME, stop_after="curated")
+    curated = lake.curated(EXAMS)
+    assert_same_rows(curated.read(columns=["zone"]), [("hot",)] * 3 + [("rejected",)] * 2)
+    assert curated.files().count() == 2
+    assert not sorted_columns
