@@ -57,15 +57,17 @@ def join_streams(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with Workspace(lake.spark) as work:
-            hospitals = work.keep(batch.select(HOSPITAL).distinct())
             run_for_each(lake.spark, KINDS, partial(_remember, lake, batch, batch_id))
+            hospitals = work.keep(_senders(lake, batch_id))
             sides = [_growth(lake, kind, hospitals, batch_id) for kind in (PATIENTS, EXAMS)]
             year, part = as_utc(load_time).year, f"batch-{batch_id}"
-            is_waiting = F.col("part") == WAITING
-            live_service(lake).rewrite(
-                service_parts(hospitals, WAITING, part),
-                lambda stored: with_growth(stored.where(is_waiting), *sides, year, part, work),
-            )
+            table, waiting = live_service(lake), lake.table("live/waiting_before", FILED_SERVICE)
+            # Only the waiting rows cannot be computed again, so a failed batch finds them here.
+            if not waiting.is_complete():
+                waiting.overwrite(table.read(service_parts(hospitals, WAITING)))
+            rows = with_growth(waiting.read(), *sides, year, part, work)
+            table.replace(table.clustered(rows), service_parts(hospitals, WAITING, part))
+            waiting.discard()
 
     both = patients.unionByName(exams, allowMissingColumns=True)
     return start(both, handle, lake.progress("live_service"), every)
@@ -75,6 +77,12 @@ def _remember(lake: Lake, batch: DataFrame, batch_id: int, kind: RecordKind) ->
     append_batch(seen(lake, kind), of_kind(batch, kind).hint("rebalance", HOSPITAL), batch_id)
 
 
+def _senders(lake: Lake, batch_id: int) -> DataFrame:
+    """The hospitals of a remembered batch, from its folders."""
+    patients, exams = (seen(lake, kind).files() for kind in KINDS)
+    return patients.union(exams).where(F.col("batch_id") == batch_id).select(HOSPITAL).distinct()
+
+
 def _growth(lake: Lake, kind: RecordKind, hospitals: DataFrame, batch_id: int) -> Growth:
     rows = seen(lake, kind).read(hospitals)
     is_new = F.col("batch_id") == batch_id

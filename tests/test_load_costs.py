@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from examlake.plans import extend
 from examlake.plans.curate import curate
@@ -12,10 +13,12 @@ from examlake.plans.history import import_history
 from examlake.plans.load import ingest_uploads, load_landing
 from examlake.plans.repair import recover_quarantine
 from examlake.plans.runs import LoadStopped
-from examlake.records import EXAMS, PATIENTS
+from examlake.records import EXAMS, KINDS, PATIENTS
 from examlake.schemas import LONG, TEXT, struct_of
 from examlake.sources import listings, task_io
 from examlake.sources.tables import Table
+from examlake.streaming.common import read_stream
+from examlake.streaming.service import join_streams, live_service
 from tests.support.builders import (
     EXAM_HEADER,
     PATIENT_HEADER,
@@ -156,3 +159,28 @@ def test_a_load_curates_without_a_sort(spark, lake, sorted_columns):
     assert_same_rows(curated.read(columns=["zone"]), [("hot",)] * 3 + [("rejected",)] * 2)
     assert curated.files().count() == 2
     assert not sorted_columns
+
+
+def test_streamed_pairs_need_no_log_to_outlast_a_failed_batch(spark, lake, tmp_path, monkeypatch):
+    def send(kind, *rows):
+        frame(spark, rows, kind.raw_schema).write.parquet(f"{tmp_path}/{kind.role}", "append")
+
+    def catch_up():
+        streams = (read_stream(spark, f"{tmp_path}/{kind.role}", kind.raw_schema) for kind in KINDS)
+        join_streams(lake, *streams, LOAD_TIME).awaitTermination()
+
+    def die_after_clearing(table, rows, within, replace=Table._replace):
+        replace(table, rows.limit(0), within)
+        raise OSError("the process died")
+
+    send(PATIENTS, patient("p1"), patient("p2"))
+    send(EXAMS, exam("unknown"))
+    catch_up()
+    send(EXAMS, exam("p1"))
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="died"):
+        broken.setattr(Table, "_replace", die_after_clearing)
+        catch_up()
+    catch_up()
+    served = live_service(lake).read().selectExpr("id_paciente", "de_exame IS NULL")
+    assert_same_rows(served, [("p1", False), ("p2", True)])
+    assert not list(Path(lake.root).rglob("_rewrite"))
