@@ -30,7 +30,9 @@ def apply_rules(rows: DataFrame, rules: Rules) -> DataFrame:
     none = F.array().cast("array<string>")
     earlier = F.col("reject_reasons") if "reject_reasons" in rows.columns else none
     failures = [F.when(met, none).otherwise(F.array(F.lit(name))) for name, met in rules.items()]
+    # Most rows pass, and are spared an array for each rule.
+    reasons = F.when(passes(rules), earlier).otherwise(F.concat(earlier, *failures))
     zone = F.when(F.size("reject_reasons") == 0, HOT).otherwise(REJECTED)
-    return rows.withColumn("reject_reasons", F.concat(earlier, *failures)).select(
+    return rows.withColumn("reject_reasons", reasons).select(
         *rows.drop("zone", "reject_reasons").columns, zone.alias("zone"), "reject_reasons"
     )

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from examlake.operators.quality import apply_rules
 from examlake.plans import extend
 from examlake.plans.curate import curate
 from examlake.plans.history import import_history
@@ -184,3 +185,12 @@ def test_streamed_pairs_need_no_log_to_outlast_a_failed_batch(spark, lake, tmp_p
     served = live_service(lake).read().selectExpr("id_paciente", "de_exame IS NULL")
     assert_same_rows(served, [("p1", False), ("p2", True)])
     assert not list(Path(lake.root).rglob("_rewrite"))
+
+
+def test_reasons_are_put_together_only_for_rows_that_fail(spark):
+    rows = spark.range(3).selectExpr("nullif(id, 0) AS n")
+    judged = apply_rules(rows, {"small": rows["n"] > 1, "negative": rows["n"] > 0})
+    found = judged.selectExpr("n", "zone", "array_join(reject_reasons, ' ')")
+    expected = [(None, "rejected", "small negative"), (1, "rejected", "small"), (2, "hot", "")]
+    assert_same_rows(found, expected)
+    assert "ELSE concat(" in judged._jdf.queryExecution().optimizedPlan().toString()
