@@ -54,6 +54,9 @@ _READ_BYTES = 1 << 20
 # The rows that a task holds before it writes them as one row group.
 _ROW_GROUP_BYTES = 32 << 20
 
+# Up to this many rows, a file's dictionaries and statistics cost more than they save.
+_TINY_FILE_ROWS = 100
+
 # The rows, or the bytes, that a task gathers from files before it hands them to Spark.
 _BATCH_ROWS, _BATCH_BYTES = 8192, 8 << 20
 
@@ -372,9 +375,11 @@ def _write_parquet(
 ) -> None:
     row_groups = _row_groups(batches)
     rows = next(row_groups)
+    is_large = len(rows) > _TINY_FILE_ROWS
+    options = {"use_dictionary": is_large, "write_statistics": is_large, "store_schema": False}
     with (
         system.open_output_stream(path, compression=None, buffer_size=1 << 16) as stream,
-        pq.ParquetWriter(stream, rows.schema, compression=compression, store_schema=False) as file,
+        pq.ParquetWriter(stream, rows.schema, compression=compression, **options) as file,
     ):
         for rows in filter(len, chain([rows], row_groups)):
             file.write_table(rows)
@@ -537,7 +542,9 @@ def read_files(
         for place, uri in enumerate(files["file_uri"].to_pylist()):
             system, path = storage.locate(uri)
             with system.open_input_file(path) as source:
-                file = pq.ParquetFile(source, coerce_int96_timestamp_unit="us")
+                is_small = source.size() <= _READ_BYTES
+                content = pa.BufferReader(source.read_buffer()) if is_small else source
+                file = pq.ParquetFile(content, coerce_int96_timestamp_unit="us")
                 wanted = [name for name in file.schema_arrow.names if name.lower() in types]
                 for rows in file.iter_batches(_BATCH_ROWS, columns=wanted, use_threads=False):
                     held.append((place, len(rows), _as_declared(rows, types, uri)))

@@ -4,6 +4,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -194,3 +195,14 @@ def test_reasons_are_put_together_only_for_rows_that_fail(spark):
     expected = [(None, "rejected", "small negative"), (1, "rejected", "small"), (2, "hot", "")]
     assert_same_rows(found, expected)
     assert "ELSE concat(" in judged._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_only_files_of_many_rows_get_dictionaries_and_statistics(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "t"), struct_of(n=LONG, size=TEXT), ("size",))
+    rows = spark.range(0, 999, 1, 1).selectExpr("id % 5 AS n", "if(id < 9, 'few', 'many') AS size")
+    table.overwrite(rows)
+    assert_same_rows(table.read().where("n = 1"), rows.where("n = 1"))
+    for size in ("few", "many"):
+        (file,) = Path(table.path, f"size={size}").iterdir()
+        column = pq.read_metadata(file).row_group(0).column(0)
+        assert column.has_dictionary_page == column.is_stats_set == (size == "many")
