recover_quarantined_lines: serve only the recovered rows' pairs

Symptom: Recovering a few hundred quarantined lines shuffled most of the service tables a second time.
Evidence: A recovered row gives its delivery a new version, so its whole hospital was rebuilt. At sf0.1, a quarantine of 799 lines sent 67,979 hot rows through the join again and rewrote 60,006 service rows.
Fix: Add the recovered rows' pairs as a new part of the service tables and rewrite only the waiting patients. Older rows are filtered in their scan by the recovered patients' keys, which are broadcast only while they measure under the existing 64 MiB bound. After a failure the hospitals are rebuilt, as before.
Effect: at 1 GB of input CPU 1701 -> 1467 s, shuffle 2.73 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.79 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 6536 -> 6153 s, shuffle 16.60 -> 9.92 GB, spill 0.00 -> 0.00 GB, read 4.69 -> 4.70 GB, longest task 51 -> 57 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1598 -> 1957 s, shuffle 2.73 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -78,6 +78,35 @@ def in_step(lake: Lake) -> Iterator[None]:
             lake.served.overwrite(compared.withColumn("version", version))
 
 
+@contextmanager
+def adding(lake: Lake, patients: DataFrame, exams: DataFrame, year: int) -> Iterator[None]:
+    """Around a job that adds just these stored rows to the hot zones, in any of their deliveries.
+
+    The service tables are brought up to date before it. After it they get the pairs of those rows,
+    which spares a rebuild of their hospitals.
+    """
+    update_service(lake, year)
+    for table in (lake.curated(PATIENTS), lake.curated(EXAMS), lake.service):
+        table.finish_rewrite()
+    with Workspace(lake.spark) as work:
+        hospitals = work.keep(patients.select(HOSPITAL).union(exams.select(HOSPITAL)).distinct())
+        table, parts = lake.service, service_parts(hospitals, serve.WAITING)
+        # A read lists its files at once, so these do not see what the job adds.
+        waiting, old_patients, old_exams = run_together(
+            lake.spark,
+            partial(table.read, parts),
+            partial(lake.hot(PATIENTS).read, hospitals),
+            partial(lake.hot(EXAMS).read, patients.select(HOSPITAL)),
+        )
+        # Adding cannot be repeated, so these hospitals count as not served until it has succeeded.
+        lake.served.overwrite(work.keep(lake.served.read().join(hospitals, HOSPITAL, "left_anti")))
+        yield
+        sides = Growth(old_patients, patients), Growth(old_exams, exams)
+        rows = with_growth(waiting, *sides, year, uuid.uuid4().hex, work)
+        table.replace(table.clustered(rows), parts)
+    serve.record_served(lake, year)
+
+
 def service_parts(hospitals: DataFrame, *parts: str) -> DataFrame:
     """The keys of these parts of these hospitals' service rows."""
     return hospitals.select(HOSPITAL, F.explode(F.lit(list(parts)))).toDF("hospital", "part")

@@ -13,7 +13,7 @@ from examlake.operators.columns import with_column_once
 from examlake.operators.parsing import FAULTS, Layout, parse_lines
 from examlake.operators.quality import HOT, MALFORMED, REJECTED, passes
 from examlake.plans import curate, extend, ingest, ledger, runs
-from examlake.records import KINDS, RecordKind
+from examlake.records import EXAMS, KINDS, PATIENTS, RecordKind, Tables
 from examlake.schemas import DELIVERY_KEY
 from examlake.session import run_for_each
 from examlake.sources.scratch import Workspace, materialize
@@ -27,15 +27,15 @@ def recover_quarantine(
 ) -> DataFrame:
     """Load the quarantined lines that ``repair_lines`` makes whole, and keep only the others.
 
-    The rows are curated by the standard rules and added to their deliveries, and the quarantine
-    changes last. After a failure those deliveries are written again from their staged lines, so no
-    run doubles a row. Deliveries that were ingested without a load have no stage, and are left as
-    they are.
+    The rows are curated by the standard rules and added to their deliveries, the service tables
+    get their pairs, and the quarantine changes last. After a failure those deliveries are written
+    again from their staged lines, so no run doubles a row. Deliveries that were ingested without a
+    load have no stage, and are left as they are.
 
     Returns every line that was in quarantine, with its ``repairs``, ``repaired_line`` and the
     ``zone`` that the repaired line belongs in.
     """
-    lake = Lake(spark, root)
+    lake, year = Lake(spark, root), as_utc(load_time).year
     runs.resume(lake)
     patients, exams = (_judged(lake.malformed(kind).read(), kind) for kind in KINDS)
     judged = materialize(patients.union(exams))
@@ -57,10 +57,13 @@ def recover_quarantine(
             if lake.recovering.is_complete():
                 run_for_each(spark, KINDS, partial(_ingest_again, lake, files))
                 curate.curate_files(lake, files)
+                extend.update_service(lake, year)
             else:
+                records = {kind: work.keep(_records(recovered, kind)) for kind in KINDS}
+                hot = (curate.hot_rows(records[kind], kind) for kind in (PATIENTS, EXAMS))
                 lake.recovering.overwrite(files)
-                run_for_each(spark, KINDS, partial(_add_recovered, lake, recovered))
-            extend.update_service(lake, as_utc(load_time).year)
+                with extend.adding(lake, *hot, year):
+                    run_for_each(spark, KINDS, partial(_add_recovered, lake, records))
             run_for_each(spark, KINDS, shrink_quarantine)
     if lake.recovering.is_complete():
         lake.recovering.discard()
@@ -120,10 +123,14 @@ def _judged(lines: DataFrame, kind: RecordKind) -> DataFrame:
     )
 
 
-def _add_recovered(lake: Lake, recovered: DataFrame, kind: RecordKind) -> None:
+def _records(recovered: DataFrame, kind: RecordKind) -> DataFrame:
     line = F.col("repaired_line").cast("binary").alias("line_bytes")
     lines = recovered.select("file_role", *DELIVERY_KEY, "loaded_at", "line_no", line)
-    records = lake.raw(kind).clustered(ingest.raw_rows(lines, kind, utc_day(F.col("loaded_at"))))
+    return ingest.raw_rows(lines, kind, utc_day(F.col("loaded_at")))
+
+
+def _add_recovered(lake: Lake, recovered: Tables, kind: RecordKind) -> None:
+    records = lake.raw(kind).clustered(recovered[kind])
     lake.raw(kind).add_to_partitions(records)
     lake.curated(kind).add_to_partitions(curate.curate(records, kind))
 
